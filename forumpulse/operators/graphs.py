@@ -1,10 +1,12 @@
 """PageRank and connected components as loops of joins and aggregations.
 
-Each pass is written to the shared scratch folder, so a lost executor costs at most one pass.
+Every step is written to the shared scratch folder. So a lost executor costs at most one step, and each
+join is between two tables of known size, which lets adaptive execution split the partition of a hub.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,9 +18,7 @@ from forumpulse.store.scratch import materialize, materialize_and_measure
 _HOPS_PER_PASS = 10
 
 
-def page_rank(
-    links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-8, links_per_shard: int = 100_000
-) -> DataFrame:
+def page_rank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``rank`` of every ``node`` among ``links``, which has one ``weight`` per ``source`` and ``target``.
 
     Ranks add up to 1, and nodes without outgoing links pass theirs evenly to all. That makes them
@@ -27,113 +27,94 @@ def page_rank(
     neither does the relative error of any x.
 
     A pass sends the residual several hops along the links and then takes the mix of those hops that leaves
-    the least residual (restarted GMRES). That needs about a third of the hops of the power method.
-
-    The links of a node that has very many are cut into shards, which go to different tasks.
+    the least residual (restarted GMRES). Where two authors only answer each other, the power method needs
+    about three times as many hops.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     ends = links.select(F.col("source").alias("node"), "weight").unionByName(
         links.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    n_shards = F.floor(F.count("weight") / links_per_shard) + 1
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), n_shards.alias("n_shards")))
-    shares = materialize(
-        links.join(nodes, F.col("source") == F.col("node")).select(
-            "node",
-            F.pmod(F.xxhash64("target"), "n_shards").alias("shard"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-    )
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = materialize(links.join(nodes, F.col("source") == F.col("node")).select("node", "target", share))
 
-    state = nodes.select("node", "n_shards", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("hop_0"))
-    while True:
+    state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("residual"))
+    largest_residual = 0.0 if nodes.isEmpty() else 1.0
+    while largest_residual > tolerance:
         state, largest_residual = _improve(state, shares)
-        if largest_residual <= tolerance:
-            total = state.agg(F.sum("estimate")).scalar()
-            return state.select("node", (F.col("estimate") / total).alias("rank"))
+    total = state.agg(F.sum("estimate")).scalar()
+    return state.select("node", (F.col("estimate") / total).alias("rank"))
 
 
 def _improve(state: DataFrame, shares: DataFrame) -> tuple[DataFrame, float]:
-    """One pass. Returns the next state, whose ``hop_0`` is the residual, and its largest residual."""
-    size = _HOPS_PER_PASS
-    # Adding hop i to the estimate takes this difference off the residual. The last vector is the residual.
-    vectors = [*(f"(hop_{i} - hop_{i + 1})" for i in range(size)), "hop_0"]
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(vectors, 2))
-    hops, measured = materialize_and_measure(
-        _with_hops(state, shares), n_nodes=F.count("*"), products=F.expr(f"array({products})")
-    )
-    if not measured["n_nodes"]:
-        return hops, 0.0
-
+    """One pass. Returns the next state and its largest residual."""
+    hops = ["residual", *(f"hop_{number + 1}" for number in range(_HOPS_PER_PASS))]
+    reached = [state]
+    for hop, next_hop in zip(hops, hops[1:]):
+        sent = reached[-1].select("node", hop).join(shares, "node")
+        inflow = sent.groupBy("target").agg(F.sum(F.col(hop) * F.col("share")))
+        reached.append(materialize(inflow.toDF("node", next_hop)))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reached)
+    side_by_side = stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ["estimate", *hops]))
+
+    # Adding a hop to the estimate takes its difference from the next hop off the residual.
+    gains = [f"({hop} - {next_hop})" for hop, next_hop in zip(hops, hops[1:])]
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement([*gains, "residual"], 2))
+    table, measured = materialize_and_measure(side_by_side.fillna(0.0, hops), products=F.expr(f"array({products})"))
+
+    # Taking every hop once is the power method. That always converges, so the mix has to beat it.
+    mixes = [_least_squares(measured["products"], len(gains)), np.ones(len(gains))]
+    residuals = [F.col("residual") - _mixed(gains, mix) for mix in mixes]
+    norms = table.agg(*(F.struct(F.sum(F.abs(left)), F.max(F.abs(left))) for left in residuals)).first()
+    (_, largest), mix, residual = min(zip(norms, mixes, residuals), key=lambda option: option[0])
+    estimate = F.col("estimate") + _mixed(hops[:-1], mix)
+    return table.select("node", estimate.alias("estimate"), residual.alias("residual")), largest
+
+
+def _least_squares(products: list[float], size: int) -> np.ndarray:
+    """The mix of ``size`` vectors that comes closest to one more, given all their inner products."""
     upper = np.zeros((size + 1, size + 1))
-    upper[np.triu_indices(size + 1)] = measured["products"]
+    upper[np.triu_indices(size + 1)] = products
     gram = upper + np.triu(upper, 1).T
-    norms = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))[:size]
-    best = np.linalg.lstsq(gram[:size, :size] / np.outer(norms, norms), gram[:size, size] / norms)[0] / norms
-
-    # Taking every hop once is the power method. It always converges, so it is the fallback.
-    mixes = [best, np.ones(size)]
-    residuals = [F.col("hop_0") - _mix(vectors[:size], weights) for weights in mixes]
-    sizes = hops.agg(*(F.struct(F.sum(F.abs(residual)), F.max(F.abs(residual))) for residual in residuals)).first()
-    choice = 0 if sizes[0][0] <= sizes[1][0] else 1
-    estimate = F.col("estimate") + _mix([f"hop_{i}" for i in range(size)], mixes[choice])
-    improved = hops.select("node", "n_shards", estimate.alias("estimate"), residuals[choice].alias("hop_0"))
-    return improved, sizes[choice][1]
+    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))[:size]
+    scaled, *_ = np.linalg.lstsq(gram[:size, :size] / np.outer(lengths, lengths), gram[:size, size] / lengths)
+    return scaled / lengths
 
 
-def _with_hops(state: DataFrame, shares: DataFrame) -> DataFrame:
-    """Add ``hop_1``, ``hop_2`` and so on: what reaches each node of ``hop_0`` over that many links.
-
-    Every step moves all hops so far one link on. So each is used once, and the plan stays a chain.
-    """
-    walked = state
-    for n_hops in range(1, _HOPS_PER_PASS + 1):
-        arriving = (
-            walked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-            .join(shares, ["node", "shard"])
-            .selectExpr("target AS node", *(f"hop_{i} * share AS hop_{i + 1}" for i in range(n_hops)))
-        )
-        pooled = state.unionByName(arriving, allowMissingColumns=True)
-        walked = pooled.groupBy("node").sum().toDF(*pooled.columns)
-    return walked
-
-
-def _mix(vectors: list[str], weights: np.ndarray) -> Column:
+def _mixed(vectors: list[str], weights: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{vector} * {weight:.17e}" for vector, weight in zip(vectors, weights)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` at an end, ``a`` or ``b``, of an edge between two nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the node with the
-    lowest hash among itself and its neighbours. Whatever the graph's shape, that shrinks it by a constant
-    share on average, so even long chains take a logarithmic number of ever cheaper passes.
+    The graph is contracted until no edge is left (after Łącki, Mirrokni and Włodarczyk, 2018). A pass
+    merges nodes into nearby ones with a low hash. That shrinks any graph by a constant share on average,
+    so even long chains take a logarithmic number of ever cheaper passes.
     """
-    a, b, count = F.col("a"), F.col("b"), F.count("*")
-    ordered_ends = [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    edges = materialize(edges.where(a != b).select(ordered_ends).distinct())
+    a, b = F.col("a"), F.col("b")
     merges: list[DataFrame] = []
     while True:
-        seed = F.lit(len(merges))
-        lower_end = F.least(*(F.struct(F.xxhash64(seed, end).alias("hash"), end.alias("node")) for end in (a, b)))
-        merged_into = materialize(
-            edges.select(F.explode(F.array(a, b)).alias("node"), lower_end.alias("offer"))
-            .groupBy("node")
-            .agg(F.min("offer")["node"].alias("component"))
-        )
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            edges = edges.join(merged_into.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        edges, left = materialize_and_measure(edges.where(a != b).select(ordered_ends).distinct(), n=count)
-        if not left["n"]:
+        simple = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        edges, measured = materialize_and_measure(simple, n_edges=F.count("*"))
+        if not measured["n_edges"]:
             break
+        merges.append(_merge_targets(edges, seed=len(merges)))
+        for end in ("a", "b"):
+            edges = edges.join(merges[-1].toDF(end, "new"), end).withColumn(end, F.col("new")).drop("new")
 
-    labels = merges.pop()
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        later = labels.toDF("component", "later")
-        labels = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
+        followed = earlier.join(labels.toDF("component", "later"), "component", "left")
+        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
     return labels
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each node to its lowest neighbour by hash, or on to that one's lowest neighbour if it is lower."""
+    both_ways = edges.toDF("node", "other").union(edges.select("b", "a"))
+    offer = F.struct(F.xxhash64(F.lit(seed), "other").alias("hash"), "other")
+    lowest = materialize(both_ways.groupBy("node").agg(F.min(offer).alias("near")))
+    two_steps = lowest.join(lowest.toDF("via", "far"), F.col("near.other") == F.col("via"))
+    return materialize(two_steps.select("node", F.least("near", "far")["other"].alias("component")))

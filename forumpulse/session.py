@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches come back to more than the 100 generated classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few dozen forum folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # With the web page off, nobody reads the long description of each plan.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
