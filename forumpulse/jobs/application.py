@@ -21,14 +21,14 @@ def create_tables(store: Store) -> None:
 def run_application(store: Store, inputs: InputTables, run_id: str, shown: TimeRange) -> DataFrame:
     """Ingest, score and average posts and comments, and return both dashboard panels.
 
-    After a stop at any stage, a run with the same ``run_id`` does only what is left.
+    Each of the six tables is upserted, which creates it if it is missing. After a stop at any stage, a run
+    with the same ``run_id`` does only what is left.
     """
 
     def catch_up(kind: Kind) -> None:
         ingest_pulls(store, kind, inputs[kind.pulls], inputs["tracked_forums"], run_id)
         update_sentiment(store, kind, inputs["lexicon"])
 
-    create_tables(store)
     run_branches(store.spark, catch_up, KINDS)
     return dashboard(store, shown)
 

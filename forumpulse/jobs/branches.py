@@ -23,3 +23,8 @@ def run_branches(
     if errors:
         raise ExceptionGroup(f"failed for: {', '.join(map(str, errors))}", list(errors.values()))
     return {branch: future.result() for branch, future in futures.items()}
+
+
+def run_steps(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
+    """Run steps that do not depend on each other as branches, and return their results by name."""
+    return run_branches(spark, lambda name: steps[name](), steps)

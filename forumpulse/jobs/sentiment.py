@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.analytics.series import FRAME_SECONDS, SCORE, with_rolling_sentiment
-from forumpulse.jobs.branches import run_branches
+from forumpulse.jobs.branches import run_branches, run_steps
 from forumpulse.kinds import KEY, KINDS, Kind, union_kinds
 from forumpulse.operators.scoring import score_raw_text
+from forumpulse.schemas import BIGINT, struct
 from forumpulse.store.catalog import Store
 
 _SCORING = "scoring"
@@ -35,48 +36,51 @@ def score_pending(store: Store, kind: Kind, lexicon: DataFrame) -> None:
     """Score the stored rows that have a text and whose uuid has no score, and upsert the scores."""
     items, scores = store[kind.items], store[kind.scores]
     current, caught_up = items.version(), scores.version().last_step(_SCORING)
+    if caught_up == current.number:
+        return
     if caught_up is None:
         candidates, known = items.read(current), scores.read()
     else:
-        changed = items.changes(caught_up, current.number).select(KEY)
+        changed = items.written_since(caught_up, current).select(KEY)
         times = changed.select("api_timestamp")
         candidates = items.read_near(times, version=current).join(changed, KEY, "left_semi")
         known = scores.read_near(times)
     scores.upsert(score_rows(kind, unscored(kind, candidates, known), lexicon), step=(_SCORING, current.number))
 
 
-def refresh_averages(store: Store, kind: Kind) -> DataFrame:
-    """Upsert the averages whose frame holds a score written since the last refresh; at first, all.
-
-    Returns those rows with ``n_new``, the new scores in their frame, and their ``old_avg`` and ``new_avg``.
-    """
+def refresh_averages(store: Store, kind: Kind) -> None:
+    """Upsert the averages whose frame holds a score written since the last refresh; at first, all."""
     scores, averages = store[kind.scores], store[kind.averages]
-    current, before = scores.version(), averages.version()
-    caught_up = before.last_step(_AVERAGING)
+    current, caught_up = scores.version(), averages.version().last_step(_AVERAGING)
+    if caught_up == current.number:
+        return
     if caught_up is None:
-        touched, old = with_rolling_sentiment(scores.read(current), flag=F.lit(True)), averages.read(before)
+        touched = with_rolling_sentiment(scores.read(current), flag=F.lit(True))
     else:
-        new = scores.changes(caught_up, current.number).select(KEY)
-        times = new.select("api_timestamp")
+        new = scores.written_since(caught_up, current).select(KEY)
+        nearby = scores.read_near(new.select("api_timestamp"), FRAME_SECONDS, current)
         # New keys join the scores as rows without a value: frames count them, but means skip them.
         markers = new.distinct().withColumn("is_marker", F.lit(True))
-        pooled = scores.read_near(times, FRAME_SECONDS, current).unionByName(markers, allowMissingColumns=True)
-        framed = with_rolling_sentiment(pooled, flag=F.col("is_marker"))
+        framed = with_rolling_sentiment(nearby.unionByName(markers, allowMissingColumns=True), flag=F.col("is_marker"))
         touched = framed.where(F.isnull("is_marker") & (F.col("n_flagged") > 0))
-        old = averages.read_near(times, FRAME_SECONDS, before)
 
-    refreshed = touched.select(
+    rows = touched.select(
+        F.uuid().alias("uuid"),
         "subreddit",
         F.col("api_timestamp").alias("ingest_timestamp"),
+        F.col("frame_mean").alias("sentiment_score_avg"),
         F.col("n_flagged").alias("n_new"),
-        F.col("frame_mean").cast("float").alias("new_avg"),
     )
-    rows = refreshed.withColumns({"uuid": F.uuid(), "sentiment_score_avg": F.col("new_avg")})
     averages.upsert(rows, step=(_AVERAGING, current.number))
-    key = averages.spec.key
-    return refreshed.join(old, key, "left").select(
-        *key, "n_new", F.col("sentiment_score_avg").alias("old_avg"), "new_avg"
-    )
+
+
+def last_refresh(store: Store, kind: Kind) -> DataFrame:
+    """The averages that the last refresh wrote: the ``n_new`` scores in their frame, ``old_avg`` and ``new_avg``."""
+    averages = store[kind.averages]
+    version, key, average = averages.version_made_by(_AVERAGING), averages.spec.key, F.col("sentiment_score_avg")
+    new = averages.written_by(version, notes=struct(n_new=BIGINT)).select(*key, "n_new", average.alias("new_avg"))
+    old = averages.read_near(new.select("ingest_timestamp"), version=averages.version_before(version))
+    return new.join(old.select(*key, average.alias("old_avg")), key, "left").select(*key, "n_new", "old_avg", "new_avg")
 
 
 def rescore_all(store: Store, kind: Kind, lexicon: DataFrame, run_id: str) -> DataFrame:
@@ -85,30 +89,22 @@ def rescore_all(store: Store, kind: Kind, lexicon: DataFrame, run_id: str) -> Da
     Returns, per forum, how far the scores moved from those stored under the same keys.
     """
     scores = store[kind.scores]
-    after = scores.upsert(score_rows(kind, store[kind.items].read(), lexicon), step=("rescoring", run_id))
-    refresh_averages(store, kind)
-
-    before = scores.version(after.number - 1)
-    new, old = F.col("new").cast("double"), F.col("old").cast("double")
-    movement = (
-        scores.changes(before.number, after.number)
-        .select(*KEY, F.col(SCORE).alias("new"))
-        .join(scores.read(before).select(*KEY, F.col(SCORE).alias("old")), KEY, "left")
-        .groupBy("subreddit")
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.avg(new).alias("new_mean"),
-            F.count(old).alias("n_compared"),
-            F.avg(F.abs(new - old)).alias("mean_abs_change"),
-            F.count_if(new * old < 0).alias("n_flipped"),
-        )
+    version = scores.upsert(score_rows(kind, store[kind.items].read(), lexicon), step=("rescoring", run_id))
+    movement = _movement(scores.read(scores.version_before(version)), scores.written_by(version))
+    done = run_steps(
+        store.spark,
+        averages=lambda: refresh_averages(store, kind),
+        report=lambda: store.report(f"rescored/{kind.scores}", run_id, movement),
     )
-    return store.report(f"rescored/{kind.scores}", run_id, movement)
+    return done["report"]
 
 
 def unscored(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
-    """The items whose uuid has no row in ``scores``. A row with a null score counts as a row."""
-    return items.join(scores.select(F.col(kind.uid).alias("uuid")), "uuid", "left_anti")
+    """The items whose uuid has no row in ``scores``. A row with a null score counts as a row.
+
+    The merge join spreads the items evenly by uuid, which also spares the scorer its own shuffle.
+    """
+    return items.join(scores.select(F.col(kind.uid).alias("uuid")).hint("merge"), "uuid", "left_anti")
 
 
 def score_rows(kind: Kind, items: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -122,3 +118,19 @@ def scores_with_averages(store: Store, kind: Kind) -> DataFrame:
     time = F.col("api_timestamp").alias("ingest_timestamp")
     scores = store[kind.scores].read().select("subreddit", time, F.col(SCORE).alias("sentiment_score"))
     return scores.join(store[kind.averages].read().drop("uuid"), ["subreddit", "ingest_timestamp"], "left")
+
+
+def _movement(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
+    new, old = F.col("new").cast("double"), F.col("old").cast("double")
+    return (
+        new_scores.select(*KEY, F.col(SCORE).alias("new"))
+        .join(old_scores.select(*KEY, F.col(SCORE).alias("old")), KEY, "left")
+        .groupBy("subreddit")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.avg(new).alias("new_mean"),
+            F.count(old).alias("n_compared"),
+            F.avg(F.abs(new - old)).alias("mean_abs_change"),
+            F.count_if(new * old < 0).alias("n_flipped"),
+        )
+    )

@@ -61,7 +61,8 @@ def refresh_changed_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir)
     sentiment.refresh_averages(store, COMMENT)
     sentiment.score_pending(store, COMMENT, InputTables(spark, data_dir)["lexicon"])
-    return sentiment.refresh_averages(store, COMMENT)
+    sentiment.refresh_averages(store, COMMENT)
+    return sentiment.last_refresh(store, COMMENT)
 
 
 def rescore_all_posts(spark: SparkSession, data_dir: str) -> DataFrame:

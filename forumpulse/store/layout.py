@@ -1,12 +1,21 @@
-"""How rows lie in files: one folder per forum, newest first."""
+"""How rows lie in files: in slices of time, one folder per forum, newest first."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FORUM_FOLDER = "forum"
 
+# Days per slice, by the size in bytes that a table has reached. Thin slices keep upserts into a large
+# table cheap; in a small table they would only make tiny files.
+SLICE_DAYS_BY_SIZE = {0: 36_500, 4 << 30: 30, 1 << 40: 1}
+
+_BYTES_PER_TASK = 128 << 20
+_FEWEST_TASKS = 8
+
 
 def forum_folder(forum: Column) -> Column:
     """The folder name for a forum: its own name if that is plain, else a digest of it.
@@ -20,3 +29,13 @@ def forum_folder(forum: Column) -> Column:
 def age(time: Column | str) -> Column:
     """A number that puts the newest rows first when sorted in ascending order."""
     return -F.unix_micros(time)
+
+
+def slice_days(table_bytes: int) -> int:
+    """The slice width that suits a table of that size."""
+    return min(days for reached, days in SLICE_DAYS_BY_SIZE.items() if table_bytes >= reached)
+
+
+def writing_tasks(n_bytes: int) -> int:
+    """How many tasks should write that much Parquet. Even a small table has many folders to share out."""
+    return max(math.ceil(n_bytes / _BYTES_PER_TASK), _FEWEST_TASKS)

@@ -19,21 +19,20 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumpulse.functions.times import DAY, time_slot
+from forumpulse.store import layout
 from forumpulse.store.files import Location
-from forumpulse.store.layout import FORUM_FOLDER, age, forum_folder
-
-# Days per slice, by the size in bytes that a table has reached. Thin slices keep upserts into a large
-# table cheap; in a small table they would only make tiny files.
-SLICE_DAYS_BY_SIZE = {0: 36_500, 4 << 30: 30, 1 << 40: 1}
 
 # Where a row of a merge comes from. For each key the highest wins.
 _STORED, _REMOVED, _NEW = range(3)
 
+# The folders that a row lies in, and its place within them.
+_PLACE = ("slice", layout.FORUM_FOLDER, "age")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -70,7 +69,7 @@ class Version:
 
 
 class KeyedTable:
-    """A table with one row per key.
+    """A table with one row per key. Its first write creates it.
 
     Args:
         seed: Parquet rows that the table holds before its first write, which copies them in.
@@ -93,13 +92,18 @@ class KeyedTable:
         if number == 0:
             return Version()
         saved = json.loads(self._version_file(number).read_text())
-        return Version(**saved | {"slices": {int(n): write for n, write in saved["slices"].items()}})
+        saved["slices"] = {int(n): write for n, write in saved["slices"].items()}
+        saved["steps"] = {job: tuple(step) for job, step in saved["steps"].items()}
+        return Version(**saved)
 
     def version_made_by(self, job: str) -> Version:
         """The version that the last step of ``job`` made."""
         _, number = self.version().steps[job]
         return self.version(number)
 
+    def version_before(self, version: Version) -> Version:
+        return self.version(version.number - 1)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """All rows of a version, by default the current one. Later upserts do not change the result."""
         version = version or self.version()
@@ -122,19 +126,34 @@ class KeyedTable:
         version = version or self.version()
         if len(version.slices) <= 1:
             return self.read(version)
-        return self._scan(version, _slices_near(times, seconds, version.slice_days))
-
-    def changes(self, after: int, until: int) -> DataFrame:
-        """The rows, as given, of the upserts that made versions ``after + 1`` to ``until``."""
-        writes = (self.version(number).changes for number in range(after + 1, until + 1))
-        return self._read_flat([self.home / "changes" / write for write in writes if write])
+        second = F.unix_seconds(times.columns[0])
+        first, last = (F.floor((second + shift) / (version.slice_days * DAY)) for shift in (-seconds, seconds))
+        # There is at most one slice per calendar day, however many times there are.
+        wanted = times.select(F.explode(F.sequence(first, last))).distinct().collect()
+        return self._scan(version, (row[0] for row in wanted))
+
+    def written_by(self, version: Version, notes: StructType | None = None) -> DataFrame:
+        """The rows, as given, of the upsert that made a version, with those of its ``notes`` that are asked for."""
+        return self._read_changes([version], StructType([*self.spec.schema, *(notes or [])]))
+
+    def written_since(self, number: int, until: Version) -> DataFrame:
+        """The rows, as given, of all upserts after version ``number`` and up to ``until``."""
+        versions = [self.version(later) for later in range(number + 1, until.number + 1)]
+        return self._read_changes(versions, self.spec.schema)
+
+    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+        """The slices that only versions older than the last ``keep_versions`` use, for a retention job to expire."""
+        versions = [self.version(number + 1) for number in range(self.version().number)]
+        used = [{folder.path for folder in self._folders(version, version.slices)} for version in versions]
+        kept = max(keep_versions, 1)
+        return sorted(set().union(*used[:-kept]).difference(*used[-kept:]))
 
     def create(self) -> None:
         """Write the table with its seed rows, unless it exists."""
         base = self.version()
         if base.number == 0:
             slice_days = self._choose_slice_days(base)
-            slices = self._write(self._distribute(self.read(base), slice_days)) if self._seed else {}
+            slices = self._write(self._distribute(self.read(base), slice_days, [self._seed])) if self._seed else {}
             self._publish(Version(1, slice_days, slices))
 
     def upsert(
@@ -145,16 +164,15 @@ class KeyedTable:
         remove: DataFrame | None = None,
         step: tuple[str, str | int] | None = None,
     ) -> Version:
-        """Insert ``rows``, one per key, in place of stored rows with the same key.
+        """Insert ``rows``, one per key, in place of stored rows with the same key, and return the new version.
+
+        Columns that the table lacks are notes: they are kept only in the record of this upsert.
 
         Args:
             keep_stored: Columns in which a null leaves the stored value.
             remove: Keys to take out of the table, unless they are among ``rows``.
             step: A job's name and an id of its current step, such as a run id. If that is the last step
                 which the job applied, nothing is written again.
-
-        Returns:
-            The version that the upsert made.
         """
         base = self.version()
         steps = dict(base.steps)
@@ -166,33 +184,35 @@ class KeyedTable:
 
         changes_id = uuid4().hex
         saved = self.home / "changes" / changes_id
-        typed = (F.col(column.name).cast(column.dataType.simpleString()) for column in self.spec.schema)
-        rows.select(*typed).write.parquet(saved.path)
-        changes = self._read_flat([saved]).withColumn("origin", F.lit(_NEW))
-        if remove is not None:
-            removed = remove.select(*self.spec.key, F.lit(_REMOVED).alias("origin"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
+        changes, days = self._save_changes(rows, remove, saved)
 
         slice_days = self._choose_slice_days(base, saved)
-        same_slicing = slice_days == base.slice_days and self.spec.time is not None
-        touched = _slices_near(changes.select(self.spec.time), 0, slice_days) if same_slicing else base.slices
+        same_slicing = slice_days == base.slice_days
+        touched = {day // slice_days for day in days} if same_slicing else set(base.slices)
         slices = {n: write for n, write in base.slices.items() if n not in touched}
         if touched or not same_slicing:
             pooled = self._scan(base, touched).withColumn("origin", F.lit(_STORED)).unionByName(changes)
-            slices |= self._write(self._merge(self._distribute(pooled, slice_days), keep_stored))
+            distributed = self._distribute(pooled, slice_days, [saved, *self._folders(base, touched)])
+            slices |= self._write(self._merge(distributed, keep_stored))
         return self._publish(Version(base.number + 1, slice_days, slices, changes_id, steps))
 
-    def _distribute(self, rows: DataFrame, slice_days: int) -> DataFrame:
+    def _save_changes(self, rows: DataFrame, remove: DataFrame | None, folder: Location) -> tuple[DataFrame, list[int]]:
+        """Compute the input of an upsert once. Returns it as read back, and the epoch days that it falls on."""
+        typed = {column.name: F.col(column.name).cast(column.dataType.simpleString()) for column in self.spec.schema}
+        changes = rows.withColumns({**typed, "origin": F.lit(_NEW)})
+        if remove is not None:
+            removed = remove.select(*self.spec.key, F.lit(_REMOVED).alias("origin"))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        observation = Observation()
+        changes.observe(observation, F.collect_set(self._slot(days=1)).alias("days")).write.parquet(folder.path)
+        return self._read_flat([folder], _with_origin(self.spec.schema)), observation.get["days"]
+
+    def _distribute(self, rows: DataFrame, slice_days: int, sources: Iterable[Location]) -> DataFrame:
         """Give each task a stretch of the table's order, so that a large forum is shared by many tasks."""
-        time = self.spec.time
-        placed = rows.withColumns(
-            {
-                "slice": time_slot(time, slice_days * DAY) if time else F.lit(0),
-                FORUM_FOLDER: forum_folder(F.col("subreddit")),
-                "age": age(time) if time else F.lit(0),
-            }
-        )
-        return placed.repartitionByRange("slice", FORUM_FOLDER, "age", *self.spec.other_keys)
+        age = layout.age(self.spec.time) if self.spec.time else F.lit(0)
+        place = dict(zip(_PLACE, (self._slot(slice_days), layout.forum_folder(F.col("subreddit")), age)))
+        n_tasks = layout.writing_tasks(sum(source.size_in_bytes() for source in sources))
+        return rows.withColumns(place).repartitionByRange(n_tasks, *_PLACE, *self.spec.other_keys)
 
     def _merge(self, distributed: DataFrame, keep_stored: Collection[str]) -> DataFrame:
         """Reduce each key to one row. Equal keys share a task already, so this needs no further shuffle."""
@@ -204,7 +224,7 @@ class KeyedTable:
 
         cells = [winner(column) for column in self.spec.schema.names if column not in self.spec.key]
         return (
-            distributed.groupBy("slice", FORUM_FOLDER, "age", *self.spec.key)
+            distributed.groupBy(*_PLACE, *self.spec.key)
             .agg(F.max("origin").alias("origin"), *cells)
             .where(F.col("origin") != _REMOVED)
         )
@@ -212,9 +232,8 @@ class KeyedTable:
     def _write(self, distributed: DataFrame) -> dict[int, str]:
         write = uuid4().hex
         folder = self.home / "rows" / f"write={write}"
-        ordered = distributed.sortWithinPartitions("slice", FORUM_FOLDER, "age")
-        columns = ordered.select(*self.spec.schema.names, "slice", FORUM_FOLDER)
-        columns.write.partitionBy("slice", FORUM_FOLDER).parquet(folder.path)
+        ordered = distributed.sortWithinPartitions(*_PLACE).select(*self.spec.schema.names, *_PLACE[:-1])
+        ordered.write.partitionBy(*_PLACE[:-1]).parquet(folder.path)
         return {int(name.removeprefix("slice=")): write for name in folder.names("slice=*")}
 
     def _publish(self, version: Version) -> Version:
@@ -223,14 +242,15 @@ class KeyedTable:
 
     def _choose_slice_days(self, base: Version, *incoming: Location) -> int:
         """The slice width for the next version. Slices only ever get thinner, which rewrites the table."""
-        if self._slice_days:
-            return self._slice_days
-        if base.slice_days == min(SLICE_DAYS_BY_SIZE.values()):
-            return base.slice_days
+        if self._slice_days or base.slice_days == 1:
+            return self._slice_days or 1
         size = sum(folder.size_in_bytes() for folder in [*self._folders(base, base.slices), *incoming])
-        days = min(days for reached, days in SLICE_DAYS_BY_SIZE.items() if size >= reached)
+        days = layout.slice_days(size)
         return min(days, base.slice_days or days)
 
+    def _slot(self, days: int) -> Column:
+        return time_slot(self.spec.time, days * DAY) if self.spec.time else F.lit(0)
+
     def _folders(self, version: Version, slices: Iterable[int]) -> list[Location]:
         if version.number == 0:
             return [self._seed] if self._seed else []
@@ -240,15 +260,18 @@ class KeyedTable:
     def _scan(self, version: Version, slices: Iterable[int], forum: str | None = None) -> DataFrame:
         folders = self._folders(version, slices)
         if version.number == 0 or not folders:
-            return self._read_flat(folders)
-        reader = self._spark.read.schema(StructType([*self.spec.schema]).add(FORUM_FOLDER, "string"))
+            return self._read_flat(folders, self.spec.schema)
+        reader = self._spark.read.schema(StructType([*self.spec.schema]).add(layout.FORUM_FOLDER, "string"))
         rows = reader.option("basePath", (self.home / "rows").path).parquet(*(f.path for f in folders))
         if forum is not None:
-            rows = rows.where(F.col(FORUM_FOLDER) == forum_folder(F.lit(forum)))
+            rows = rows.where(F.col(layout.FORUM_FOLDER) == layout.forum_folder(F.lit(forum)))
         return rows.select(self.spec.schema.names)
 
-    def _read_flat(self, folders: Sequence[Location]) -> DataFrame:
-        schema = self.spec.schema
+    def _read_changes(self, versions: Iterable[Version], schema: StructType) -> DataFrame:
+        folders = [self.home / "changes" / version.changes for version in versions if version.changes]
+        return self._read_flat(folders, _with_origin(schema)).where(F.col("origin") == _NEW).drop("origin")
+
+    def _read_flat(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
         if not folders:
             # Unlike an empty createDataFrame, this is known to be empty when Spark plans a query.
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -259,8 +282,5 @@ class KeyedTable:
         return self.home / "versions" / f"{number:010d}.json"
 
 
-def _slices_near(times: DataFrame, seconds: int, slice_days: int) -> set[int]:
-    """The numbers of the slices within ``seconds`` of a time. There is at most one per calendar day."""
-    second = F.unix_seconds(times.columns[0])
-    first, last = (F.floor((second + shift) / (slice_days * DAY)) for shift in (-seconds, seconds))
-    return {row[0] for row in times.select(F.explode(F.sequence(first, last))).distinct().collect()}
+def _with_origin(schema: StructType) -> StructType:
+    return StructType([*schema]).add("origin", "integer")

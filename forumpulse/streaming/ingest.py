@@ -46,7 +46,7 @@ def ingest_batch(store: Store, kind: Kind, pulls: DataFrame, tracked_forums: Dat
     earlier = ledger.read_near(arrived.select("api_timestamp")).join(arrived.select(KEY).distinct(), KEY, "left_semi")
     step = ("stream_ingest", run_id)
     version = ledger.upsert(latest_cells(earlier.unionByName(arrived)), step=step)
-    merged = cell_values(ledger.changes(version.number - 1, version.number))
+    merged = cell_values(ledger.written_by(version))
     write_items(store[kind.items], merged, kind.optional_cells, step)
 
 

@@ -76,6 +76,7 @@ def start_sliding_sentiment(store: Store, scores: DataFrame, every: str | None =
         .groupBy("subreddit", F.window("api_timestamp", "5 hours", "1 hour"))
         .agg(F.count("*").alias("n_scores"), F.avg(SCORE).alias("mean_score"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
     )
     table = store.table(SLIDING_SENTIMENT)
     return start_stream(store, table.spec.name, windows, lambda changed, _: table.upsert(changed), every)

@@ -69,8 +69,8 @@ def start_early_replies(
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         version = table.upsert(batch, step=(name, batch_no))
-        arrived = table.changes(version.number - 1, version.number)
-        earlier = table.read_near(arrived.select("api_timestamp"), EARLY_SECONDS, table.version(version.number - 1))
+        arrived = table.written_by(version)
+        earlier = table.read_near(arrived.select("api_timestamp"), EARLY_SECONDS, table.version_before(version))
         new = arrived.join(earlier, table.spec.key, "left_anti")
         pairs = _replies(new, new.unionByName(earlier)).unionByName(_replies(earlier, new))
         store.append(name, batch_run_id(name, batch_no), pairs)
