@@ -1,15 +1,17 @@
 """A comment scorer learned from stored scores: ridge regression on the words of the body.
 
-Words are hashed into a fixed number of features, so the model's size does not grow with the data, and
-scoring needs no shuffle.
+One pass over all training comments finds the words whose comments depart most from the mean score. A
+second sums up the normal equations for those words, so there is no loop over the data. The model has a
+fixed size, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from forumpulse.operators.cleaning import clean
 from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize_and_measure
 
-N_FEATURES = 1 << 18
-
 
 def with_stored_scores(comments: DataFrame, comment_scores: DataFrame) -> DataFrame:
     """The comments that have a body, with the ``stored_score`` of their uuid, or null."""
@@ -30,45 +30,62 @@ def with_stored_scores(comments: DataFrame, comment_scores: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class LearnedScorer:
-    """A trained scorer. Where the training scores did not vary, there is only their mean."""
+    """A trained scorer. Where no word told anything about the scores, there is only their mean."""
 
     stop_words: StopWords
     mean_score: float | None
-    regression: LinearRegressionModel | None
+    regression: PipelineModel | None
 
     @classmethod
-    def fit(cls, comments: DataFrame, stop_words: StopWords, penalty: float = 4.0) -> LearnedScorer:
-        """Learn from the rows with a ``body`` and a ``stored_score``.
+    def fit(
+        cls, comments: DataFrame, stop_words: StopWords, n_words: int = 1_000, penalty: float = 5.0
+    ) -> LearnedScorer:
+        """Learn weights for ``n_words`` words, at most 4,096, from the rows with a ``body`` and a ``stored_score``.
 
         Minimises the sum of squared errors plus ``penalty`` times the sum of squared word weights, so a
         word's weight stays near zero until enough comments speak for it.
         """
         examples, scores = materialize_and_measure(
-            _with_features(comments.select("body", "stored_score").dropna(), stop_words),
+            _with_words(comments.select("body", "stored_score").dropna(), stop_words),
             n=F.count("*"),
             mean=F.avg("stored_score"),
-            deviation=F.stddev_samp("stored_score"),
+            deviation=F.stddev_pop("stored_score"),
         )
-        if not scores["deviation"]:
+        vocabulary = _telling_words(examples, scores["mean"], n_words, penalty) if scores["deviation"] else []
+        if not vocabulary:
             return cls(stop_words, scores["mean"], None)
+
         # MLlib averages the errors and measures them in standard deviations of the label.
         strength = penalty * scores["deviation"] / scores["n"]
-        ridge = LinearRegression(
-            labelCol="stored_score", regParam=strength, standardization=False, solver="l-bfgs", maxIter=25
-        )
-        return cls(stop_words, scores["mean"], ridge.fit(examples))
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="held"),
+            Normalizer(inputCol="held", outputCol="features"),
+            LinearRegression(labelCol="stored_score", regParam=strength, standardization=False, solver="normal"),
+        ]
+        return cls(stop_words, scores["mean"], Pipeline(stages=stages).fit(examples))
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Replace ``body`` by ``predicted_score``, from -1 to 1; it is null if nothing was learned from."""
         if self.regression is None:
             return comments.drop("body").withColumn("predicted_score", F.lit(self.mean_score).cast("double"))
-        predicted = self.regression.transform(_with_features(comments, self.stop_words))
+        predicted = self.regression.transform(_with_words(comments, self.stop_words))
         score = clip(F.col("prediction"), -1.0, 1.0).alias("predicted_score")
         return predicted.select(*comments.drop("body").columns, score)
 
 
-def _with_features(comments: DataFrame, stop_words: StopWords) -> DataFrame:
-    """Replace ``body`` by ``features``: which words it holds, as a vector of length 1."""
+def _with_words(comments: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Replace ``body`` by its distinct ``words``."""
     listed = word_lists(clean(comments.fillna("", ["body"]), "body"), stop_words)
-    hashed = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="words", outputCol="held").transform(listed)
-    return Normalizer(inputCol="held", outputCol="features").transform(hashed).drop("clean_text", "words", "held")
+    return listed.withColumn("words", F.array_distinct("words")).drop("clean_text")
+
+
+def _telling_words(examples: DataFrame, mean_score: float, n_words: int, penalty: float) -> list[str]:
+    """The ``n_words`` words that would each, on their own, take most off the squared error."""
+    excess = F.sum(F.col("stored_score") - mean_score)
+    gains = (
+        examples.select(F.explode("words").alias("word"), "stored_score")
+        .groupBy("word")
+        .agg(F.round(excess * excess / (F.count("*") + penalty), 9).alias("gain"))
+        .where(F.col("gain") > 0)
+    )
+    return [row.word for row in gains.orderBy(F.desc("gain"), "word").take(n_words)]

@@ -7,7 +7,7 @@ values travel from words to titles and back, and the pairs of words in a title a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.operators.cleaning import clean
@@ -36,21 +36,14 @@ def suggest_valences(posts: DataFrame, stop_words: StopWords, lexicon: DataFrame
         .withColumn("value", F.coalesce("known", F.lit(0.0)))
     )
 
+    uses = titles.select("title_no", n_posts, word)
+    neighbour_mean = F.sum(n_posts * F.col("others")) / F.col("weight")
     for _ in range(steps):
-        title_totals = (
-            titles.select("title_no", word)
-            .join(values.select("word", value), "word")
-            .groupBy("title_no")
-            .agg(F.sum(value).alias("title_total"))
+        values = materialize(
+            uses.join(values, "word")
+            .withColumn("others", F.sum(value).over(Window.partitionBy("title_no")) - value)
+            .groupBy("word", "n_titles", "weight", "known")
+            .agg(F.coalesce("known", neighbour_mean).alias("value"))
         )
-        word_totals = (
-            titles.join(title_totals, "title_no")
-            .select(word, (n_posts * F.col("title_total")).alias("part"))
-            .groupBy("word")
-            .agg(F.sum("part").alias("total"))
-        )
-        neighbour_mean = (F.col("total") - F.col("n_titles") * value) / F.col("weight")
-        updated = values.join(word_totals, "word").withColumn("value", F.coalesce("known", neighbour_mean))
-        values = materialize(updated.drop("total"))
 
     return values.where(F.col("known").isNull()).select("word", "n_titles", value.alias("valence"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from forumpulse.kinds import KEY
 from forumpulse.models.texts import whole_post_text
 from forumpulse.operators.scoring import score_text
 from forumpulse.operators.words import StopWords, word_lists
-from forumpulse.store.scratch import materialize, materialize_and_measure
+from forumpulse.store.scratch import materialize_and_measure
 
 TOPICS = schemas.struct(
     topic=schemas.INT,
@@ -25,9 +25,8 @@ TOPICS = schemas.struct(
     mean_sentiment=schemas.DOUBLE,
 )
 
-# Online training takes this many steps, each on a random batch of about this many posts.
-_STEPS = 30
-_POSTS_PER_STEP = 4_000
+# A step of online training learns little from fewer posts than this.
+_SMALLEST_BATCH = 1_000
 
 
 def discover_topics(
@@ -37,7 +36,9 @@ def discover_topics(
     *,
     n_topics: int = 10,
     n_top_words: int = 10,
-    vocabulary_size: int = 50_000,
+    vocabulary_size: int = 10_000,
+    max_post_share: float = 0.2,
+    steps: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """One row per topic and forum.
@@ -47,46 +48,56 @@ def discover_topics(
     the score of the forum's posts, each weighted by how much it is about the topic.
 
     The model knows the ``vocabulary_size`` words that most posts hold, less those held by a single post or
-    by over half of them. Every post with such a word is assigned, by its whole title and text.
+    by over ``max_post_share`` of them. Training takes ``steps`` random batches, which together are as large
+    as the table. Every post with a known word is then assigned, by its whole title and text.
     """
     texts, corpus = materialize_and_measure(word_lists(whole_post_text(posts, KEY), stop_words), n=F.count("*"))
-    held_by = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = held_by.where(F.col("count").between(2, corpus["n"] / 2)).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in telling.take(vocabulary_size)]
+    # A word counts once per post, so that a few very long posts do not get topics of their own.
+    word_sets = texts.select(*KEY, F.array_distinct("words").alias("words"))
+    counter = CountVectorizer(
+        vocabSize=vocabulary_size,
+        minDF=2,
+        maxDF=max(max_post_share * corpus["n"], 2),
+        inputCol="words",
+        outputCol="features",
+    ).fit(word_sets)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return posts.sparkSession.createDataFrame([], TOPICS)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = materialize(counter.transform(texts).select(*KEY, "features"))
+    documents = counter.transform(word_sets)
     model = LDA(
         k=n_topics,
-        maxIter=_STEPS,
-        subsamplingRate=min(_POSTS_PER_STEP / corpus["n"], 1.0),
+        maxIter=steps,
+        subsamplingRate=min(max(1 / steps, _SMALLEST_BATCH / corpus["n"]), 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(documents)
+    topics = sorted(model.describeTopics(n_top_words).collect())
+    top_words = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
 
-    weight, score = F.col("weight"), F.col("sentiment_score")
+    mixtures = model.transform(documents).select(*KEY, vector_to_array(F.col("topicDistribution")).alias("weights"))
     scores = score_text(texts.select(*KEY, "clean_text"), "clean_text", lexicon)
+    return _summarize(mixtures.join(scores, KEY), top_words)
+
+
+def _summarize(posts: DataFrame, top_words: list[str]) -> DataFrame:
+    """Total the topic ``weights`` and ``sentiment_score`` of posts by topic and forum."""
+    weight = F.col("weight")
     totals = (
-        model.transform(documents)
-        .select(*KEY, vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .join(scores, KEY)
-        .select("*", F.posexplode_outer("weights").alias("topic", "weight"))
+        posts.select("*", F.posexplode_outer("weights").alias("topic", "weight"))
         .where(weight > 0)
         .groupBy("topic", "subreddit")
         .agg(
             F.count_if(F.array_position("weights", F.array_max("weights")) == F.col("topic") + 1).alias("n_posts"),
             F.sum(weight).alias("weight"),
-            F.sum(weight * score).alias("weighted_score"),
+            F.sum(weight * F.col("sentiment_score")).alias("weighted_score"),
         )
     )
-    topics = sorted(model.describeTopics(n_top_words).collect())
-    top_words = F.lit([" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics])
     per_topic, per_forum = Window.partitionBy("topic"), Window.partitionBy("subreddit")
     described = {
-        "top_words": F.get(top_words, "topic"),
+        "top_words": F.get(F.lit(top_words), "topic"),
         "topic_sentiment": F.sum("weighted_score").over(per_topic) / F.sum(weight).over(per_topic),
         "share": weight / F.sum(weight).over(per_forum),
         "mean_sentiment": F.col("weighted_score") / weight,

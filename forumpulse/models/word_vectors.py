@@ -1,8 +1,8 @@
 """Finds words that are used alike, as candidates for the lexicon and the stop list.
 
-A word is described by the words around it, weighted by positive pointwise mutual information (Levy,
-Goldberg and Dagan, TACL 2015), and that description is hashed into a short vector. All of it is counting,
-so the result does not depend on how the texts are partitioned.
+A word is described by the common words around it, weighted by positive pointwise mutual information, and
+that description is reduced to its main axes (Levy, Goldberg and Dagan, TACL 2015). The texts are only
+counted, in two passes, so the result does not depend on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.operators.neighbours import nearest_neighbours
+from forumpulse.operators.projection import project_rows
+from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
@@ -20,52 +22,66 @@ _CONTEXT_SMOOTHING = 0.75
 
 def similar_words(cleaned: DataFrame, stop_words: StopWords, *, k: int = 5, min_count: int = 5) -> DataFrame:
     """For each word of ``clean_text`` that occurs ``min_count`` times, the ``k`` used most like it."""
-    vectors = materialize(word_vectors(cleaned, stop_words, min_count=min_count))
+    vectors = word_vectors(cleaned, stop_words, min_count=min_count)
     return nearest_neighbours(vectors, k).select("word", "place", "neighbour", "similarity")
 
 
 def word_vectors(
-    cleaned: DataFrame, stop_words: StopWords, *, min_count: int = 5, window: int = 3, dimensions: int = 512
+    cleaned: DataFrame,
+    stop_words: StopWords,
+    *,
+    min_count: int = 5,
+    window: int = 3,
+    n_contexts: int = 1_000,
+    dimensions: int = 64,
 ) -> DataFrame:
-    """A ``vector`` of length 1 for each ``word`` that occurs ``min_count`` times beside other words."""
-    position, count = F.col("position"), F.col("count")
-    following = F.slice("words", position + 2, window)
-    ordered = materialize(
-        word_lists(cleaned.select("clean_text"), stop_words)
-        .select("words", F.posexplode_outer("words").alias("position", "word"))
-        .select("word", F.explode(F.array_append(following, F.lit(None))).alias("context"))
+    """A ``vector`` of length 1 for each ``word`` that occurs ``min_count`` times and has a context.
+
+    The contexts are the ``n_contexts`` most frequent words, where they stand within ``window`` words.
+    """
+    texts = materialize(word_lists(cleaned.select("clean_text"), stop_words).select("words"))
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    vocabulary = materialize(counts.where(F.col("count") >= min_count))
+    contexts = top_rows(vocabulary, n_contexts, [F.desc("count"), "word"]).select(
+        F.col("word").alias("context"),
+        (F.col("place") - 1).alias("index"),
+        F.pow("count", _CONTEXT_SMOOTHING).alias("mass"),
+    )
+    contexts, totals = materialize_and_measure(contexts, mass=F.sum("mass"))
+    contexts = contexts.withColumn("share", F.col("mass") / F.lit(totals["mass"]))
+
+    profiles = _information(_meetings(texts, contexts, window)).join(vocabulary, "word", "left_semi")
+    return project_rows(materialize(profiles), width=n_contexts, dimensions=dimensions)
+
+
+def _meetings(texts: DataFrame, contexts: DataFrame, window: int) -> DataFrame:
+    """How often each word stands near each context. Even the most frequent word has only one row per context."""
+    nearby = [F.get("words", F.col("position") + offset) for offset in range(-window, window + 1) if offset]
+    return (
+        texts.select("words", F.posexplode("words").alias("position", "context"))
+        .join(F.broadcast(contexts), "context")
+        .select(F.explode(F.array(*nearby)).alias("word"), "index", "share")
         .where(F.col("word").isNotNull())
-        .groupBy("word", "context")
+        .groupBy("word", "index", "share")
         .count()
     )
-    # Each occurrence also gave one row without a context, so those rows count the words.
-    frequent = ordered.where(F.col("context").isNull() & (count >= min_count)).select("word")
-    forward = ordered.dropna()
-    pairs = forward.union(forward.select("context", "word", count))
-    margins, totals = materialize_and_measure(
-        pairs.groupBy("word").agg(F.sum(count).alias("margin")).join(frequent, "word"),
-        smoothed=F.sum(F.pow("margin", _CONTEXT_SMOOTHING)),
-    )
 
-    context_share = F.pow("context_margin", _CONTEXT_SMOOTHING) / F.lit(totals["smoothed"])
-    information = F.log(count / F.col("margin") / context_share)
-    context_hash = F.xxhash64("context")
-    entries = (
-        pairs.groupBy("word", "context")
-        .agg(F.sum(count).alias("count"))
-        .join(margins, "word")
-        .join(margins.toDF("context", "context_margin"), "context")
-        .where(information > 0)
-        .groupBy("word", F.pmod(context_hash, F.lit(dimensions)).cast("int").alias("dimension"))
-        .agg(F.sum(information * F.signum(context_hash)).alias("entry"))
+
+def _information(meetings: DataFrame) -> DataFrame:
+    """Per word, the ``indices`` of the contexts that it meets more often than by chance, and their ``values``.
+
+    A value is the pointwise mutual information, discounted where few meetings back it.
+    """
+    listed = meetings.groupBy("word").agg(
+        F.collect_list(F.struct("index", "share", "count")).alias("met"), F.sum("count").alias("n_meetings")
     )
-    entry = F.col("entry")
-    by_word = entries.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", entry))).alias("entries"),
-        F.sqrt(F.sum(entry * entry)).alias("length"),
+    n_meetings = F.col("n_meetings")
+    telling = F.filter("met", lambda met: met["count"] > n_meetings * met["share"])
+    values = F.transform(
+        "met", lambda met: F.log(met["count"] / n_meetings / met["share"]) * met["count"] / (met["count"] + 1)
     )
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda dimension: (F.coalesce(F.col("entries")[dimension], F.lit(0.0)) / F.col("length")).cast("float"),
+    return (
+        listed.withColumn("met", telling)
+        .where(F.size("met") > 0)
+        .select("word", F.col("met.index").alias("indices"), values.alias("values"))
     )
-    return by_word.where(F.col("length") > 0).select("word", vector.alias("vector"))

@@ -1,89 +1,98 @@
 """PageRank and connected components as loops of joins and aggregations.
 
-Every step is written to the shared scratch folder. So a lost executor costs at most one step, and each
-join is between two tables of known size, which lets adaptive execution split the partition of a hub.
+Every pass is written to the shared scratch folder, so a lost executor costs at most one pass.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations_with_replacement
+import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
-_HOPS_PER_PASS = 10
+_HOPS_PER_PASS = 12
 
+# A node's value is x0. A pass also keeps what that was one, two and four hops before its end.
+_HISTORY = {1: "x1", 2: "x2", 4: "x4"}
 
-def page_rank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+
+def page_rank(
+    links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-8, links_per_part: int = 100_000
+) -> DataFrame:
     """The ``rank`` of every ``node`` among ``links``, which has one ``weight`` per ``source`` and ``target``.
 
     Ranks add up to 1, and nodes without outgoing links pass theirs evenly to all. That makes them
     proportional to the solution of ``x = 1 + damping * inflow(x)``, which needs no global sum per hop. The
-    loop keeps an estimate of x and the residual of that equation. Once no residual exceeds ``tolerance``,
-    neither does the relative error of any x.
+    loop ends once a hop changes no x by more than ``tolerance`` of itself.
 
-    A pass sends the residual several hops along the links and then takes the mix of those hops that leaves
-    the least residual (restarted GMRES). Where two authors only answer each other, the power method needs
-    about three times as many hops.
+    Between passes each node jumps to where its values are heading, which saves over half of the hops.
+    Should a pass ever gain less than plain hops would, the jumps stop, so the loop always converges.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    routes = materialize(_routes(links, damping, links_per_part))
+    state = routes.where(F.isnull("share")).select("node", "n_parts", F.lit(1.0).alias("x0"))
+    routes = routes.drop("n_parts")
+    change = F.abs(F.col("x0") - F.col("x1"))
+    assured_change, jumps_help = math.inf, True
+    while True:
+        for hops_left in range(_HOPS_PER_PASS, 0, -1):
+            if hops_left in _HISTORY:
+                state = state.withColumn(_HISTORY[hops_left], F.col("x0"))
+            state = _hop(state, routes)
+        state, measured = materialize_and_measure(
+            state, largest=F.max(change / F.col("x0")), change=F.sum(change), total=F.sum("x0")
+        )
+        if (measured["largest"] or 0) <= tolerance:
+            return state.select("node", (F.col("x0") / F.lit(measured["total"])).alias("rank"))
+        jumps_help = jumps_help and measured["change"] <= assured_change
+        assured_change = measured["change"] * damping**_HOPS_PER_PASS
+        state = state.select("node", "n_parts", (_limit(damping) if jumps_help else F.col("x0")).alias("x0"))
+
+
+def _routes(links: DataFrame, damping: float, links_per_part: int) -> DataFrame:
+    """The links with the ``share`` that each passes on. Those of a hub are cut into several parts.
+
+    Each node also has a route to itself, without a share, along which it keeps what it knows.
+    """
     ends = links.select(F.col("source").alias("node"), "weight").unionByName(
         links.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(links.join(nodes, F.col("source") == F.col("node")).select("node", "target", share))
-
-    state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("residual"))
-    largest_residual = 0.0 if nodes.isEmpty() else 1.0
-    while largest_residual > tolerance:
-        state, largest_residual = _improve(state, shares)
-    total = state.agg(F.sum("estimate")).scalar()
-    return state.select("node", (F.col("estimate") / total).alias("rank"))
-
-
-def _improve(state: DataFrame, shares: DataFrame) -> tuple[DataFrame, float]:
-    """One pass. Returns the next state and its largest residual."""
-    hops = ["residual", *(f"hop_{number + 1}" for number in range(_HOPS_PER_PASS))]
-    reached = [state]
-    for hop, next_hop in zip(hops, hops[1:]):
-        sent = reached[-1].select("node", hop).join(shares, "node")
-        inflow = sent.groupBy("target").agg(F.sum(F.col(hop) * F.col("share")))
-        reached.append(materialize(inflow.toDF("node", next_hop)))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reached)
-    side_by_side = stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ["estimate", *hops]))
-
-    # Adding a hop to the estimate takes its difference from the next hop off the residual.
-    gains = [f"({hop} - {next_hop})" for hop, next_hop in zip(hops, hops[1:])]
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement([*gains, "residual"], 2))
-    table, measured = materialize_and_measure(side_by_side.fillna(0.0, hops), products=F.expr(f"array({products})"))
-
-    # Taking every hop once is the power method. That always converges, so the mix has to beat it.
-    mixes = [_least_squares(measured["products"], len(gains)), np.ones(len(gains))]
-    residuals = [F.col("residual") - _mixed(gains, mix) for mix in mixes]
-    norms = table.agg(*(F.struct(F.sum(F.abs(left)), F.max(F.abs(left))) for left in residuals)).first()
-    (_, largest), mix, residual = min(zip(norms, mixes, residuals), key=lambda option: option[0])
-    estimate = F.col("estimate") + _mixed(hops[:-1], mix)
-    return table.select("node", estimate.alias("estimate"), residual.alias("residual")), largest
-
-
-def _least_squares(products: list[float], size: int) -> np.ndarray:
-    """The mix of ``size`` vectors that comes closest to one more, given all their inner products."""
-    upper = np.zeros((size + 1, size + 1))
-    upper[np.triu_indices(size + 1)] = products
-    gram = upper + np.triu(upper, 1).T
-    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))[:size]
-    scaled, *_ = np.linalg.lstsq(gram[:size, :size] / np.outer(lengths, lengths), gram[:size, size] / lengths)
-    return scaled / lengths
-
-
-def _mixed(vectors: list[str], weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{vector} * {weight:.17e}" for vector, weight in zip(vectors, weights)))
+    n_parts = F.floor(F.count("weight") / links_per_part) + 1
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), n_parts.alias("n_parts")))
+    outward = links.join(nodes, F.col("source") == F.col("node")).select(
+        "node",
+        F.pmod(F.xxhash64("target"), "n_parts").alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    own = nodes.select("node", F.lit(0).alias("part"), F.col("node").alias("target"), "n_parts")
+    return outward.unionByName(own, allowMissingColumns=True)
+
+
+def _hop(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Send every node's value along its links once. Its other columns stay as they are."""
+    is_own = F.isnull("share")
+    kept = [F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns if name not in ("node", "x0")]
+    value = F.sum(F.coalesce(F.col("share") * F.col("x0"), F.lit(1.0)))
+    return (
+        state.select("*", F.explode_outer(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
+        .join(routes, ["node", "part"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(value.alias("x0"), *kept)
+    )
+
+
+def _limit(damping: float) -> Column:
+    """Where a node's values would end if their steps kept shrinking at the same rate (Aitken's process).
+
+    A step is two hops, because the values of two nodes that only link to each other swing back and forth.
+    """
+    step, step_before = F.col("x0") - F.col("x2"), F.col("x2") - F.col("x4")
+    rate = F.least(F.greatest(F.try_divide(step, step_before), F.lit(0.0)), F.lit(damping**2))
+    return F.greatest(F.col("x0") + step * rate / (1 - rate), F.lit(1.0))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,91 +1,88 @@
-"""Exact nearest neighbours by cosine among unit vectors, searched cell by cell."""
+"""Nearest neighbours by cosine among unit vectors, with an inverted file (Jégou et al., TPAMI 2011).
+
+The functions that run in tasks are nested, so that executors need no copy of this package.
+"""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.operators.ranking import top_rows
-from forumpulse.store.scratch import materialize
+from forumpulse.store.scratch import materialize, materialize_and_measure
 
-_MAX_CELLS = 1_024
+# Bounds the pivots that every task holds. Beyond it cells grow, and are searched in several parts.
+_MAX_CELLS = 65_536
 _QUERIES_PER_PRODUCT = 512
-# Allows for rounding error in the angles, in radians.
-_SLACK = 1e-3
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, *, block_size: int = 10_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, probes: int = 16) -> DataFrame:
     """For each ``word`` and ``vector``, the ``k`` nearest other words: ``neighbour``, ``similarity``, ``place``.
 
-    Words are grouped into cells around pivots. A word first searches its own block of its cell, and its
-    k-th neighbour there gives it a radius. It then searches the other blocks that the triangle inequality
-    cannot put outside that radius. A search is one matrix product between about ``block_size`` words on
-    either side, and hands back only ``k`` rows per word.
+    Words are grouped into cells of about ``cell_size`` around pivots, and each word searches the whole of
+    the ``probes`` cells that are nearest to it. The work thus grows with the number of words, not with its
+    square. Up to ``probes * cell_size`` words every cell is searched and the result is exact; beyond that,
+    more probes buy more certainty.
     """
-    n_words = vectors.count()
-    n_blocks = max(math.ceil(n_words / block_size), 1)
-    chosen = vectors.orderBy(F.xxhash64("word")).take(min(n_blocks, _MAX_CELLS))
-    pivots = np.array([row.vector for row in chosen])
-
-    @F.pandas_udf("array<double>")
-    def pivot_angles(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.arccos(np.clip(np.stack(batch) @ pivots.T, -1, 1))))
-
-    angles = pivot_angles("vector").alias("angles")
-    nearest = F.array_min("angles")
-    placed = materialize(
-        vectors.select("*", angles).select(
-            "word", "vector", nearest.alias("angle"), (F.array_position("angles", nearest) - 1).alias("cell")
-        )
-    )
-    cells = {row.cell: row for row in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect()}
-    sizes, radii = zip(*(cells.get(cell, (cell, 0, 0.0))[1:] for cell in range(max(len(chosen), 1))))
-    parts_of_cell = F.get(F.lit([max(math.ceil(size / block_size), 1) for size in sizes]), F.col("cell").cast("int"))
-    members = placed.withColumn("part", F.pmod(F.xxhash64("word"), parts_of_cell))
-
-    at_home = materialize(_search(members, members, ["cell", "part"], k))
-    radius = F.when(F.count("*") == k, F.acos(F.min("similarity"))).alias("radius")
-    reaching = members.join(at_home.groupBy("word").agg(radius), "word", "left").fillna(math.pi, ["radius"])
-    visits = (
-        reaching.select("word", "vector", "radius", F.struct("cell", "part").alias("home"), angles)
-        .select("word", "vector", "radius", "home", F.posexplode("angles").alias("cell", "angle"))
-        .where(F.col("angle") <= F.col("radius") + F.get(F.lit(list(radii)), "cell") + _SLACK)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts_of_cell - 1)))
-        .withColumns({name: F.col(name).cast("long") for name in ("cell", "part")})
-        .where(F.struct("cell", "part") != F.col("home"))
-        .withColumn("queue", F.pmod(F.hash("word"), F.lit(n_blocks)))
+    vectors, measured = materialize_and_measure(vectors, n_words=F.count("*"))
+    n_cells = min(math.ceil(measured["n_words"] / cell_size), _MAX_CELLS)
+    pivots = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word"), "word").take(n_cells)], np.float32)
+    placed = materialize(vectors.withColumn("cells", _nearest_pivots(pivots, probes)))
+    visits = placed.select("word", "vector", F.posexplode("cells").alias("choice", "cell"))
+
+    # A crowded cell is cut into parts and its visitors into queues, so that no search outgrows a task.
+    is_home = F.col("choice") == 0
+    loads = visits.groupBy("cell").agg(
+        F.ceil(F.count_if(is_home) / cell_size).alias("n_parts"), F.ceil(F.count("*") / cell_size).alias("n_queues")
     )
-    hosts = members.withColumn("queue", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    found = at_home.unionByName(_search(visits, hosts, ["cell", "part", "queue"], k))
+    visits = visits.join(F.broadcast(loads.where(F.col("n_parts") > 0)), "cell")
+    visitors = visits.withColumn("queue", F.pmod(F.hash("word"), "n_queues")).withColumn("part", _each("n_parts"))
+    members = visits.where(is_home).withColumn("part", F.pmod(F.xxhash64("word"), "n_parts"))
+    found = _search(visitors, members.withColumn("queue", _each("n_queues")), ["cell", "part", "queue"], k)
     return top_rows(found, k, [F.desc("similarity"), "neighbour"], per=["word"])
 
 
-def _search(queries: DataFrame, members: DataFrame, block: list[str], k: int) -> DataFrame:
-    """Each query word's ``k`` most similar other words among the members of its block."""
+def _nearest_pivots(pivots: np.ndarray, n: int) -> Column:
+    """The numbers of the ``n`` pivots that are nearest to ``vector``, the nearest first."""
+
+    @F.arrow_udf("array<int>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        similarity = batch.flatten().to_numpy().reshape(len(batch), -1) @ pivots.T
+        return pa.array(list(np.argsort(-similarity, axis=1, kind="stable")[:, :n].astype(np.int32)))
+
+    return nearest("vector")
+
 
-    def search_block(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _search(visitors: DataFrame, members: DataFrame, block: list[str], k: int) -> DataFrame:
+    """Each visitor's most similar other words, at least ``k`` if there are as many, among the members of its block."""
+
+    def search_block(asking: pa.Table, held: pa.Table) -> pa.Table:
+        found = [pa.table({"word": asking["word"][:0], "neighbour": held["word"][:0], "similarity": np.empty(0)})]
         if len(asking) and len(held):
-            candidates, n_best = np.stack(held["vector"]), min(k + 1, len(held))
+            # Sorted input makes the choice among equally similar words repeatable.
+            asking, held = asking.sort_by("word"), held.sort_by("word")
+            queries, candidates = (np.stack(side["vector"].to_numpy()) for side in (asking, held))
+            n_best = min(k + 1, len(held))
             for start in range(0, len(asking), _QUERIES_PER_PRODUCT):
-                batch = asking[start : start + _QUERIES_PER_PRODUCT]
-                similarity = np.stack(batch["vector"]) @ candidates.T
-                best = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:]
-                hits = {
-                    "word": batch["word"].to_numpy().repeat(n_best),
-                    "neighbour": held["word"].to_numpy()[best.ravel()],
-                    "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1),
-                }
-                found.append(pd.DataFrame(hits))
-        if not found:
-            return pd.DataFrame()
-        others = pd.concat(found).query("word != neighbour")
-        return others.sort_values("similarity", ascending=False).groupby("word").head(k)
-
-    asking, held = (side.select(*(F.col(c).alias(c) for c in [*block, "word", "vector"])) for side in (queries, members))
-    paired = asking.groupBy(block).cogroup(held.groupBy(block))
-    return paired.applyInPandas(search_block, "word string, neighbour string, similarity double")
+                similarity = queries[start : start + _QUERIES_PER_PRODUCT] @ candidates.T
+                rows = np.arange(len(similarity)).repeat(n_best)
+                best = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:].ravel()
+                hits = [asking["word"].take(start + rows), held["word"].take(best), similarity[rows, best].clip(-1, 1)]
+                found.append(pa.table(hits, schema=found[0].schema))
+        return pa.concat_tables(found)
+
+    # Both sides come from one table. Fresh aliases keep Spark from confusing their columns.
+    asking, held = (
+        side.select(*(F.col(name).alias(name) for name in [*block, "word", "vector"])).groupBy(block)
+        for side in (visitors, members)
+    )
+    found = asking.cogroup(held).applyInArrow(search_block, "word string, neighbour string, similarity double")
+    return found.where(F.col("word") != F.col("neighbour"))

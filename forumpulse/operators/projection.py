@@ -1,0 +1,51 @@
+"""Truncated singular value decomposition of a table of sparse rows with a bounded number of columns.
+
+The functions that run in tasks are nested, so that executors need no copy of this package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rows(rows: DataFrame, *, width: int, dimensions: int) -> DataFrame:
+    """Replace ``indices`` and ``values`` by ``vector``: the row's direction along the table's main axes.
+
+    The rows, none of them all zeros, count equally. Tasks add up the ``width`` by ``width`` product of the
+    table with itself, whose leading eigenvectors are the axes. ``rows`` are read twice.
+    """
+
+    def unit_rows(matrix: np.ndarray) -> np.ndarray:
+        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+
+    def dense(indices: pa.Array, values: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(indices), width))
+        row_numbers = np.arange(len(indices)).repeat(indices.value_lengths())
+        matrix[row_numbers, indices.flatten().to_numpy()] = values.flatten().to_numpy()
+        return unit_rows(matrix)
+
+    def self_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            matrix = dense(*batch.columns)
+            total += matrix.T @ matrix
+        yield pa.record_batch({"line": np.arange(width), "products": list(total)})
+
+    product = np.zeros((width, width))
+    parts = rows.select("indices", "values").mapInArrow(self_product, "line long, products array<double>")
+    for line, products in parts.groupBy("line").agg(Summarizer.sum(array_to_vector(F.col("products")))).collect():
+        product[line] = products.toArray()
+    axes = np.linalg.eigh(product).eigenvectors[:, -dimensions:].copy()
+
+    @F.arrow_udf("array<float>")
+    def along_axes(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(list(unit_rows(dense(indices, values) @ axes).astype(np.float32)))
+
+    return rows.withColumn("vector", along_axes("indices", "values")).drop("indices", "values")

@@ -19,6 +19,8 @@ def top_rows(
 
     Meant for short lists: up to a thousand places, Spark trims each task's rows before it shuffles them.
     """
+    if not per:
+        rows = rows.orderBy(*order).limit(n)
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn(into, place).where(F.col(into) <= n)
 

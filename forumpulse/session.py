@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and micro-batches come back to more than the 100 generated classes that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets equal steps of a plan share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Listing a few dozen forum folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # With the web page off, nobody reads the long description of each plan.
