@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.functions.text import tokens
 from forumpulse.kinds import KEY, Kind
+from forumpulse.operators.cleaning import clean
+from forumpulse.operators.joins import broadcast_if_small
 
 
 def scoring_backlog(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
@@ -38,6 +41,28 @@ def stale_scores(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_coverage(kind: Kind, items: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per forum, how much of the scored text the lexicon knows.
+
+    A text without a rated word scores 0 whatever it says, so a forum with many ``n_unrated_texts`` looks
+    more neutral than it is.
+    """
+    return (
+        clean(items.select(*KEY, kind.text).dropna(subset=kind.text), kind.text)
+        .select(*KEY, F.explode_outer(tokens("clean_text", min_length=2)).alias("word"))
+        .join(broadcast_if_small(lexicon), "word", "left")
+        .groupBy(KEY)
+        .agg(F.count("word").alias("n_tokens"), F.count("valence").alias("n_rated"))
+        .groupBy("subreddit")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.count_if(F.col("n_rated") == 0).alias("n_unrated_texts"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.try_divide(F.sum("n_rated"), F.sum("n_tokens")).alias("rated_share"),
+        )
+    )
+
+
 def key_collisions(items: DataFrame, accepted: DataFrame) -> DataFrame:
     """The keys under which an ingest of ``accepted`` would merge different ids, and the id that would stay."""
     stored = items.select(*KEY, "id", F.lit(True).alias("is_stored"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.analytics.series import FRAME_SECONDS
 from forumpulse.functions.numbers import parse_number
-from forumpulse.kinds import POST
+from forumpulse.functions.times import seconds_between
+from forumpulse.kinds import KEY, POST, Kind
 from forumpulse.operators.distributions import numeric_profile, text_profile
 from forumpulse.operators.ranking import number_rows
 from forumpulse.operators.runs import equal_state_runs
+from forumpulse.operators.scoring import score_raw_text
 from forumpulse.sources.archive import text_cell
 from forumpulse.sources.pulls import flat_column
 from forumpulse.store.scratch import materialize
@@ -61,3 +64,40 @@ def change_history(post_pulls: DataFrame, records_per_chunk: int = 100_000) -> D
         F.col("next_first.pulled_at").alias("valid_to"),
         "n_records",
     )
+
+
+def pull_delays(kind: Kind, pulls: DataFrame) -> DataFrame:
+    """Per forum, how long after their creation items were first pulled.
+
+    That is how long a rolling mean may still change. ``n_late`` counts the items that took over five hours.
+    """
+    delay = seconds_between("api_timestamp", "first_pulled_at")
+    return (
+        pulls.select("pulled_at", *(flat_column(kind, name).alias(name) for name in KEY))
+        .dropna(subset=KEY)
+        .groupBy(KEY)
+        .agg(F.min("pulled_at").alias("first_pulled_at"))
+        .groupBy("subreddit")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.count_if(delay > FRAME_SECONDS).alias("n_late"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
+def edit_shifts(kind: Kind, pulls: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each id whose last pulled text differs from its first: the ``first_score`` and the ``last_score``."""
+    texts = (
+        pulls.dropna(subset=["id", kind.text])
+        .groupBy("id")
+        .agg(F.min_by(kind.text, "record_no").alias("first"), F.max_by(kind.text, "record_no").alias("last"))
+        .where(F.col("first") != F.col("last"))
+        .unpivot("id", ["first", "last"], "version", "text")
+    )
+    scores = (
+        F.max(F.when(F.col("version") == version, F.col("sentiment_score"))).alias(f"{version}_score")
+        for version in ("first", "last")
+    )
+    return score_raw_text(texts, "text", lexicon).groupBy("id").agg(*scores)

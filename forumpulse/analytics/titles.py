@@ -5,6 +5,8 @@ Negators and "but" are usually stop words, so these scores differ from the store
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from forumpulse.operators.words import StopWords, without_stop_words
 from forumpulse.store.scratch import materialize
 
 
-def score_titles(clean_titles: DataFrame, stop_words: StopWords, lexicon: DataFrame) -> DataFrame:
-    """Each post's key and ``clean_text``, with the ``sentiment_score`` of that text less its stop words."""
-    stripped = without_stop_words(clean_titles, stop_words).select(*KEY, "clean_text", "kept_text")
+def score_titles(
+    clean_titles: DataFrame, stop_words: StopWords, lexicon: DataFrame, keep: Sequence[str] = ("clean_text",)
+) -> DataFrame:
+    """Each post's key and the columns ``keep``, with the ``sentiment_score`` of its text less the stop words."""
+    stripped = without_stop_words(clean_titles, stop_words).select(*KEY, *keep, "kept_text")
     return score_text(stripped, "kept_text", lexicon)
 
 

@@ -5,18 +5,21 @@ Left alone, ``from_json`` ignores whatever follows the first value and reads ``1
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# For each column type, the variant types of the JSON values that it takes.
+# For each column type, how the names start of the variant types that it takes.
 _ACCEPTED = {
-    T.StringType(): "^STRING",
-    T.BooleanType(): "^BOOLEAN",
-    T.IntegerType(): "^BIGINT",
-    T.DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)",
+    T.StringType(): ("STRING",),
+    T.BooleanType(): ("BOOLEAN",),
+    T.IntegerType(): ("BIGINT",),
+    T.DoubleType(): ("DECIMAL", "BIGINT", "DOUBLE"),
 }
 
 
@@ -33,5 +36,5 @@ def is_json_object(line: Column) -> Column:
 
 def typed_value(value: Column, data_type: T.DataType) -> Column:
     """A variant as ``data_type``; null if the JSON value is of another type or does not fit."""
-    has_type = F.schema_of_variant(value).rlike(_ACCEPTED[data_type])
+    has_type = reduce(or_, map(F.schema_of_variant(value).startswith, _ACCEPTED[data_type]))
     return F.when(has_type, F.try_variant_get(value, "$", data_type.simpleString()))

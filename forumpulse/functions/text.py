@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x09-\x0D\x1C-\x20]"
 _WHITE_SPACE_BUT_BLANK = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F]"
 
-# What cleaning removes. Brackets and tags never reach across a line feed.
-_BRACKETS = r"\[[^\]\n]*+\]"
+# What cleaning removes. Brackets and tags never reach across a line feed. If one is not closed, the rest
+# of its line is matched and put back, or each further opening mark would search that line again.
+_BRACKETS = r"\[(?:[^\]\n]*+(\])|([^\n]*+))"
 _LINK = r"(?:https?://|www\.)[^\x09-\x0D\x1C-\x20]++"
-_TAG = r"<[^>\n]*+>++"
+_TAG = r"(?=<)(?:<[^>\n]*+>++|([^\n]*+))"
 _PUNCTUATION = r"\p{Punct}"
 _WORD_WITH_DIGIT = r"(?<!\w)\p{Alpha}*+\d\w*+"
 
@@ -33,11 +34,20 @@ def fold_to_ascii(text: Column) -> Column:
     return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\P{ASCII}", "")).otherwise(lowered)
 
 
-def strip_markup(text: Column) -> Column:
-    """Turn each ``[...]`` into a space, then delete links, then delete ``<...>`` tags."""
-    stripped = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, _BRACKETS, " "), _LINK, ""), _TAG, "")
-    may_hold_markup = text.contains("[") | text.contains("://") | text.contains("www.") | text.contains("<")
-    return F.when(may_hold_markup, stripped).otherwise(text)
+def blank_brackets(text: Column) -> Column:
+    """Turn each ``[...]`` into one space."""
+    emptied = F.regexp_replace(text, _BRACKETS, "[$1$2")
+    return F.when(text.contains("["), F.replace(emptied, F.lit("[]"), F.lit(" "))).otherwise(text)
+
+
+def strip_links(text: Column) -> Column:
+    """Delete each link up to the next white space, even inside a word."""
+    return F.when(text.contains("://") | text.contains("www."), F.regexp_replace(text, _LINK, "")).otherwise(text)
+
+
+def strip_tags(text: Column) -> Column:
+    """Delete each ``<...>``, with any ``>`` right after it."""
+    return F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
 
 
 def strip_punctuation(text: Column) -> Column:

@@ -1,40 +1,40 @@
 """Merges the records of one store key cell by cell, in the order of their ``record_no``.
 
-Every cell is paired with the number of its record, so the latest cell is simply the greatest pair. Taking
-a maximum is blind to order and repeats, combines before the shuffle, and can be continued later with more
-records, which is how streams use it.
+Cells are bundled with the number of their record, so the latest cell is simply in the greatest bundle.
+Taking a maximum is blind to order and repeats, combines before the shuffle, and can be continued later with
+more records, which is how streams use it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.kinds import KEY
 
 
 def number_cells(records: DataFrame, optional_cells: Collection[str]) -> DataFrame:
-    """Turn each cell into a (record_no, value) pair. A null in ``optional_cells`` gives no pair."""
+    """Bundle the cells of each record with its ``record_no``.
 
-    def numbered(name: str) -> Column:
-        pair = F.struct("record_no", F.col(name).alias("value"))
-        return (F.when(F.col(name).isNotNull(), pair) if name in optional_cells else pair).alias(name)
-
-    return records.select(*KEY, *map(numbered, _cell_names(records.drop("record_no"))))
+    Each of the ``optional_cells`` has a bundle of its own, or none if it is null. The others share one.
+    """
+    always_sent = [name for name in records.columns if name not in ("record_no", *KEY, *optional_cells)]
+    optional = [F.when(F.col(name).isNotNull(), F.struct("record_no", name)).alias(name) for name in optional_cells]
+    return records.select(*KEY, F.struct("record_no", *always_sent).alias("always_sent"), *optional)
 
 
 def latest_cells(numbered: DataFrame) -> DataFrame:
-    """One row per key, with the latest pair of every cell."""
-    latest = [F.max(name).alias(name) for name in _cell_names(numbered)]
+    """One row per key, with the latest of each of its bundles."""
+    latest = [F.max(name).alias(name) for name in _bundles(numbered)]
     # The aggregation sorts, and the time alone settles almost every comparison.
     return numbered.groupBy("api_timestamp", "subreddit").agg(*latest)
 
 
 def cell_values(numbered: DataFrame) -> DataFrame:
-    """Drop the record numbers again."""
-    return numbered.select(*KEY, *(F.col(name)["value"].alias(name) for name in _cell_names(numbered)))
+    """Unpack the bundles, and drop the record numbers."""
+    return numbered.select(*KEY, *(f"{name}.*" for name in _bundles(numbered))).drop("record_no")
 
 
 def merge_records(records: DataFrame, optional_cells: Collection[str]) -> DataFrame:
@@ -42,5 +42,5 @@ def merge_records(records: DataFrame, optional_cells: Collection[str]) -> DataFr
     return cell_values(latest_cells(number_cells(records, optional_cells)))
 
 
-def _cell_names(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in KEY]
+def _bundles(numbered: DataFrame) -> list[str]:
+    return [name for name in numbered.columns if name not in KEY]

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import (
+    blank_brackets,
     fold_to_ascii,
     join_lines,
     strip_digit_words,
-    strip_markup,
+    strip_links,
     strip_punctuation,
+    strip_tags,
 )
 from forumpulse.kinds import KEY
 
@@ -25,7 +27,9 @@ def clean(rows: DataFrame, text: str) -> DataFrame:
     return (
         rows.withColumnRenamed(text, "clean_text")
         .withColumn("clean_text", fold_to_ascii(so_far))
-        .withColumn("clean_text", join_lines(strip_punctuation(strip_markup(so_far))))
+        .withColumn("clean_text", blank_brackets(so_far))
+        .withColumn("clean_text", strip_links(so_far))
+        .withColumn("clean_text", join_lines(strip_punctuation(strip_tags(so_far))))
         .withColumn("clean_text", strip_digit_words(so_far))
     )
 

@@ -21,6 +21,12 @@ class StopWords:
         head = [row.word for row in self._table.take(max_inline + 1)]
         self._inline = head if len(head) <= max_inline else None
 
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose non-null ``word`` is no stop word."""
+        if self._inline is not None:
+            return rows.where(~F.col("word").isin(self._inline))
+        return rows.join(self._table, "word", "left_anti").select(rows.columns)
+
     def with_kept_pieces(self, texts: DataFrame) -> DataFrame:
         """Add ``pieces``: what lies between the single spaces of ``clean_text`` and is no stop word."""
         pieces = space_pieces("clean_text")
@@ -55,10 +61,9 @@ def word_lists(texts: DataFrame, stop_words: StopWords) -> DataFrame:
 
 def words(texts: DataFrame, stop_words: StopWords, *, once_per_text: bool = False) -> DataFrame:
     """Replace ``clean_text`` by one row for each ``word`` in it."""
-    listed = F.array_distinct("words") if once_per_text else F.col("words")
-    # For a plain explode, Spark adds a filter on the array's size, and that would clean each text twice.
-    exploded = word_lists(texts, stop_words).withColumn("word", F.explode_outer(listed))
-    return exploded.where(F.col("word").isNotNull()).drop("clean_text", "words")
+    pieces = F.array_distinct(space_pieces("clean_text")) if once_per_text else space_pieces("clean_text")
+    exploded = texts.withColumn("word", F.explode(pieces)).drop("clean_text")
+    return stop_words.drop_from(exploded.where(F.col("word") != ""))
 
 
 def ngrams(texts: DataFrame, stop_words: StopWords, n: int = 2) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.analytics import audits, incoming
-from forumpulse.kinds import KEY, Kind, union_kinds
+from forumpulse.kinds import COMMENT, KEY, Kind, union_kinds
 from forumpulse.sources.pulls import screen_pulls
 from forumpulse.sources.tables import InputTables
 
@@ -23,6 +23,12 @@ def stale_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_kinds(lambda kind: audits.stale_scores(kind, inputs[kind.items], inputs[kind.scores]))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forum, how many titles and comments score 0 only because the lexicon knows none of their words."""
+    inputs = InputTables(spark, data_dir)
+    return union_kinds(lambda kind: audits.lexicon_coverage(kind, inputs.for_text_work(kind.items), inputs["lexicon"]))
+
+
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which the ingest would merge different posts or comments into one row."""
     inputs = InputTables(spark, data_dir)
@@ -60,3 +66,15 @@ def post_vote_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each pulled post's votes and edits, with the time that each version held."""
     return incoming.change_history(InputTables(spark, data_dir)["post_pulls"])
+
+
+def pull_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forum, how long posts and comments waited for their first pull, and so how late averages settle."""
+    inputs = InputTables(spark, data_dir)
+    return union_kinds(lambda kind: incoming.pull_delays(kind, inputs[kind.pulls]))
+
+
+def comment_edit_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were edited or deleted between pulls, with their sentiment before and after."""
+    inputs = InputTables(spark, data_dir)
+    return incoming.edit_shifts(COMMENT, inputs["comment_pulls"], inputs["lexicon"])

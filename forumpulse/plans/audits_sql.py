@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forumpulse.plans.sql_parts import TEXT, accepted, both_kinds, pulled
+from forumpulse.plans.sql_parts import TEXT, accepted, both_kinds, clean_items, cleaned, instant, pulled, scored
 
 SCORING_BACKLOG = both_kinds(
     lambda kind: f"""
@@ -24,6 +24,17 @@ STALE_SCORES = both_kinds(
     WHERE {kind}_uid NOT IN (SELECT uuid FROM forum_{kind}s)"""
 )
 
+LEXICON_COVERAGE = both_kinds(
+    lambda kind: rf"""
+    SELECT subreddit, count(*) AS n_texts, count(*) FILTER (n_rated = 0) AS n_unrated_texts,
+        sum(len(tokens))::BIGINT AS n_tokens, sum(n_rated) / nullif(n_tokens, 0) AS rated_share
+    FROM (
+        SELECT subreddit, regexp_extract_all(clean_text, '[^\x09-\x0D\x1C-\x20]{{2,}}') AS tokens,
+            (SELECT count(valence) FROM unnest(tokens) AS used(word) JOIN lexicon USING (word)) AS n_rated
+        FROM ({clean_items(kind)}))
+    GROUP BY subreddit"""
+)
+
 KEY_COLLISIONS = both_kinds(
     lambda kind: f"""
     SELECT subreddit, api_timestamp, count(DISTINCT id) AS n_ids, max(id) FILTER (uuid IS NOT NULL) AS stored_id,
@@ -72,3 +83,25 @@ POST_VERSIONS = """
                     struct_pack(score, num_comments, title, selftext) AS state
                 FROM post_pulls WHERE id IS NOT NULL)))
     GROUP BY id, version_no, score, num_comments, title, selftext"""
+
+PULL_DELAYS = both_kinds(
+    lambda kind: f"""
+    SELECT subreddit, count(*) AS n_items, count(*) FILTER (delay > 18000) AS n_late,
+        avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+    FROM (
+        SELECT subreddit, (epoch_us(min(pulled_at)) - epoch_us(created)) / 1e6 AS delay
+        FROM (
+            SELECT p.subreddit.display_name AS subreddit, {instant("created_utc")} AS created, pulled_at
+            FROM {kind}_pulls p)
+        WHERE subreddit IS NOT NULL AND created IS NOT NULL GROUP BY subreddit, created)
+    GROUP BY subreddit"""
+)
+
+_PULLED_BODIES = f"""
+    SELECT DISTINCT record_no AS uuid, id, body, {cleaned("body")} AS clean_text
+    FROM comment_pulls WHERE id IS NOT NULL AND body IS NOT NULL"""
+
+EDIT_SHIFTS = f"""
+    SELECT id, first(sentiment_score ORDER BY uuid) AS first_score, last(sentiment_score ORDER BY uuid) AS last_score
+    FROM ({scored(_PULLED_BODIES)})
+    GROUP BY id HAVING first(body ORDER BY uuid) <> last(body ORDER BY uuid)"""

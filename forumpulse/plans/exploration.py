@@ -63,7 +63,7 @@ def most_positive_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forum_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean sentiment of each forum's titles."""
-    return titles.forum_means(_scored_titles(InputTables(spark, data_dir)))
+    return titles.forum_means(_scored_titles(InputTables(spark, data_dir), keep=()))
 
 
 def archive_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,6 @@ def archive_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return incoming.archive_text_profile(InputTables(spark, data_dir)["post_archive"], "post")
 
 
-def _scored_titles(inputs: InputTables) -> DataFrame:
+def _scored_titles(inputs: InputTables, keep: tuple[str, ...] = ("clean_text",)) -> DataFrame:
     cleaned = clean_fields(inputs.for_text_work("forum_posts"), ["title"])
-    return titles.score_titles(cleaned, inputs.stop_words(), inputs["lexicon"])
+    return titles.score_titles(cleaned, inputs.stop_words(), inputs["lexicon"], keep)

@@ -58,9 +58,12 @@ def read_landed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table after the landed JSON posts of the tracked forums are merged in, in landing order."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark, data_dir)
-    ingest.ingest_landed(store, POST, inputs["landed_lines"], inputs["tracked_forums"], RUN_ID)
-    return store[POST.items].read()
+    return _table_after_landed_lines(POST, InputTables(spark, data_dir))
+
+
+def ingest_landed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments table after the landed JSON comments of the tracked forums are merged in, in landing order."""
+    return _table_after_landed_lines(COMMENT, InputTables(spark, data_dir))
 
 
 def export_comments_by_forum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,9 @@ def _table_after_pulls(kind: Kind, inputs: InputTables) -> DataFrame:
     store = new_store(inputs.spark, inputs.folder)
     ingest.ingest_pulls(store, kind, inputs[kind.pulls], inputs["tracked_forums"], RUN_ID)
     return store[kind.items].read()
+
+
+def _table_after_landed_lines(kind: Kind, inputs: InputTables) -> DataFrame:
+    store = new_store(inputs.spark, inputs.folder)
+    ingest.ingest_landed(store, kind, inputs["landed_lines"], inputs["tracked_forums"], RUN_ID)
+    return store[kind.items].read()

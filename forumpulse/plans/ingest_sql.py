@@ -99,6 +99,9 @@ LANDED_COMMENTS = _landed("comment")
 POSTS_AFTER_LANDED_INGEST = without_uuid(
     upserted("post", accepted(f"SELECT line_no AS record_no, * FROM ({LANDED_POSTS})"))
 )
+COMMENTS_AFTER_LANDED_INGEST = without_uuid(
+    upserted("comment", accepted(f"SELECT line_no AS record_no, * FROM ({LANDED_COMMENTS})"))
+)
 
 COMMENT_TOTALS = """
     SELECT subreddit, count(*) AS n_rows, count(body) AS n_bodies,

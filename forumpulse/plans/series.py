@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.analytics import series
+from forumpulse.analytics.series import TimeRange
 from forumpulse.functions.times import MINUTE
 from forumpulse.plans.settings import DASHBOARD_RANGE
 from forumpulse.sources.tables import InputTables
 
 
-def dashboard_post_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's post panel: each forum's rolling sentiment over the last 20 days."""
-    averages = series.averages_within(InputTables(spark, data_dir)["post_scores"], DASHBOARD_RANGE)
-    return series.panel_series(averages, DASHBOARD_RANGE)
+def dashboard_post_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
+    """The dashboard's post panel: each forum's rolling sentiment between two times, by default 20 days apart."""
+    return series.panel_series(series.averages_within(InputTables(spark, data_dir)["post_scores"], shown), shown)
 
 
-def dashboard_comment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's comment panel: each forum's rolling sentiment over the last 20 days."""
-    averages = series.averages_within(InputTables(spark, data_dir)["comment_scores"], DASHBOARD_RANGE)
-    return series.panel_series(averages, DASHBOARD_RANGE)
+def dashboard_comment_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
+    """The dashboard's comment panel: each forum's rolling sentiment between two times, by default 20 days apart."""
+    return series.panel_series(series.averages_within(InputTables(spark, data_dir)["comment_scores"], shown), shown)
 
 
-def dashboard_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_hourly_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
     """The comment panel thinned to one point per tracked forum and hour."""
     inputs = InputTables(spark, data_dir)
-    averages = series.averages_within(inputs["comment_scores"], DASHBOARD_RANGE)
-    return series.hourly_series(averages, inputs["tracked_forums"], DASHBOARD_RANGE)
+    averages = series.averages_within(inputs["comment_scores"], shown)
+    return series.hourly_series(averages, inputs["tracked_forums"], shown)
 
 
 def post_sentiment_rolling_10m(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,6 @@ TRAINING_CUTOFF = datetime(2023, 6, 10, tzinfo=UTC)
 RUN_ID = "first"
 
 
-def new_store(spark: SparkSession, seed_dir: str | None = None) -> Store:
-    """A store in the scratch folder that starts from the tables in ``seed_dir``, or empty."""
-    return Store(spark, scratch_folder(spark, "store"), seed_dir)
+def new_store(spark: SparkSession, data_dir: str | None = None) -> Store:
+    """A store in the scratch folder that starts from the tables as ``data_dir`` has them now, or empty."""
+    return Store(spark, scratch_folder(spark, "store"), Store(spark, data_dir, seed=data_dir) if data_dir else None)

@@ -8,75 +8,61 @@ from forumpulse.jobs.sentiment import scores_with_averages
 from forumpulse.kinds import COMMENT, POST
 from forumpulse.plans.settings import new_store
 from forumpulse.sources.tables import InputTables
+from forumpulse.store.catalog import Store
 from forumpulse.streaming import counters, ingest, sentiment, threads
+from forumpulse.streaming.named import STREAMS
 
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table after a stream of pulled records is merged in."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark, data_dir)
-    ingest.start_ingest(store, POST, inputs.stream("post_pulls"), inputs["tracked_forums"]).awaitTermination()
-    return store[POST.items].read()
+    return _run_to_end("ingest-posts", new_store(spark, data_dir), data_dir)[POST.items].read()
 
 
 def stream_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each landed JSON line: a typed post or comment, or a place in the quarantine."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    ingest.start_landing(store, inputs.stream("landed_lines"), inputs["tracked_forums"]).awaitTermination()
-    return ingest.landing_outcomes(store)
+    return ingest.landing_outcomes(_run_to_end("landing", new_store(spark), data_dir))
 
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment score table after a stream of comments is scored."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark, data_dir)
-    sentiment.start_scoring(store, COMMENT, inputs.stream("forum_comments"), inputs["lexicon"]).awaitTermination()
-    return store[COMMENT.scores].read()
+    return _run_to_end("score-comments", new_store(spark, data_dir), data_dir)[COMMENT.scores].read()
 
 
 def stream_rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-hour rolling means of a stream of post scores, corrected as late scores arrive."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    sentiment.start_averaging(store, POST, inputs.stream("post_scores")).awaitTermination()
-    return store[POST.averages].read().drop("uuid")
+    return _run_to_end("average-posts", new_store(spark), data_dir)[POST.averages].read().drop("uuid")
 
 
 def stream_pulls_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores and rolling means that a stream of pulled comments leaves in an empty store."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    pulls = inputs.stream("comment_pulls")
-    sentiment.start_live_flow(store, COMMENT, pulls, inputs["tracked_forums"], inputs["lexicon"]).awaitTermination()
-    return scores_with_averages(store, COMMENT)
+    return scores_with_averages(_run_to_end("live-comments", new_store(spark), data_dir), COMMENT)
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forum's mean comment score over five-hour windows that advance every hour."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    sentiment.start_sliding_sentiment(store, inputs.stream("comment_scores")).awaitTermination()
-    return store.table(sentiment.SLIDING_SENTIMENT).read()
+    return sentiment.sliding_sentiment(_run_to_end("sliding-sentiment", new_store(spark), data_dir))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records and comments per forum and hour in a stream of pulled comments."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    counters.start_hourly_activity(store, inputs.stream("comment_pulls"), inputs["tracked_forums"]).awaitTermination()
-    return store.table(counters.HOURLY_ACTIVITY).read()
+    return counters.hourly_activity(_run_to_end("hourly-activity", new_store(spark), data_dir))
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forum's counts of title words in a stream of posts."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    counters.start_word_counts(store, inputs.stream("forum_posts"), inputs.stop_words()).awaitTermination()
-    return store.table(counters.TITLE_WORDS).read()
+    return counters.title_words(_run_to_end("word-counts", new_store(spark), data_dir))
 
 
 def stream_early_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that each post got in its first five hours, matched from two streams."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    threads.start_early_replies(store, inputs.stream("forum_posts"), inputs.stream("forum_comments")).awaitTermination()
-    return threads.early_replies(store)
+    return threads.early_replies(_run_to_end("early-replies", new_store(spark), data_dir))
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of discussion in each thread of a stream of comments, with their sentiment."""
-    inputs, store = InputTables(spark, data_dir), new_store(spark)
-    threads.start_bursts(store, inputs.stream("forum_comments"), inputs["lexicon"]).awaitTermination()
-    return threads.bursts(store)
+    return threads.bursts(_run_to_end("thread-bursts", new_store(spark), data_dir))
+
+
+def _run_to_end(stream: str, store: Store, data_dir: str) -> Store:
+    STREAMS[stream].start(store, InputTables(store.spark, data_dir)).awaitTermination()
+    return store

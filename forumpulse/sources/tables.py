@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.operators.words import StopWords
 from forumpulse.schemas import INPUT_TABLES
+from forumpulse.store.catalog import TABLES, Store
 from forumpulse.store.files import Location
+from forumpulse.store.table import KeyedTable
 
 # Below this many bytes per core, a table may have too few row groups to give every core one.
 _BYTES_PER_CORE = 16 << 20
@@ -16,23 +18,29 @@ _BYTES_PER_CORE = 16 << 20
 
 @dataclass(frozen=True)
 class InputTables:
-    """Reads the tables in ``folder`` with their declared schemas."""
+    """Reads the tables in ``folder`` with their declared schemas.
+
+    If the folder is also the root of a store, posts, comments and scores are read as the store has them now.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in TABLES:
+            return self._keyed(name).read()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
 
     def for_text_work(self, name: str) -> DataFrame:
-        """Posts or comments, spread over all cores if their files are too small for the scan to do that.
+        """Posts or comments, spread over all cores if their files are too few and small for the scan to do that.
 
         Cleaning and scoring a text costs far more than moving it. Large tables are not shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._location(name).size_in_bytes() < cores * _BYTES_PER_CORE:
-            return self[name].repartition(cores, "api_timestamp")
-        return self[name]
+        table, cores = self._keyed(name), self.spark.sparkContext.defaultParallelism
+        rows = table.read()
+        if table.size_in_bytes() < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
+            return rows.repartition(cores, "api_timestamp")
+        return rows
 
     def stop_words(self) -> StopWords:
         """The stop list, ready for use."""
@@ -46,5 +54,12 @@ class InputTables:
         # The file source refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(self._location(f"{{{name}}}").path)
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Write a table that the folder does not have yet."""
+        rows.to(INPUT_TABLES[name]).write.parquet(self._location(name).path)
+
+    def _keyed(self, name: str) -> KeyedTable:
+        return Store(self.spark, self.folder).table(TABLES[name], seed=self._location(name))
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / f"{name}.parquet"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumpulse import schemas
-from forumpulse.store.files import Location
+from forumpulse.store.files import Location, no_rows
 from forumpulse.store.table import KeyedTable, TableSpec
 
 TABLES = {
@@ -30,25 +30,27 @@ class Store:
     """Everything that the jobs keep, below ``root``.
 
     Args:
-        seed_dir: A folder of existing data. A table that is not written yet starts from the rows of
-            ``<seed_dir>/<table>.parquet`` if that exists, and is empty otherwise.
+        seed: The existing data, from which a table starts until it is first written: another store, or a
+            folder that may hold ``<table>.parquet``. Without any, a table starts empty.
         slice_days: Days per slice of the tables. By default this follows the size of each.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, seed_dir: str | None = None, slice_days: int | None = None
+        self, spark: SparkSession, root: str, seed: str | Store | None = None, slice_days: int | None = None
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._seed_dir = seed_dir
+        self._seed = seed
         self._slice_days = slice_days
 
     def __getitem__(self, name: str) -> KeyedTable:
         """One of the six main tables."""
-        seed = Location(self.spark, self._seed_dir) / f"{name}.parquet" if self._seed_dir else None
-        return self.table(TABLES[name], seed if seed and seed.exists() else None)
+        if isinstance(self._seed, Store):
+            return self.table(TABLES[name], self._seed[name])
+        files = Location(self.spark, self._seed) / f"{name}.parquet" if self._seed else None
+        return self.table(TABLES[name], files if files and files.exists() else None)
 
-    def table(self, spec: TableSpec, seed: Location | None = None) -> KeyedTable:
+    def table(self, spec: TableSpec, seed: Location | KeyedTable | None = None) -> KeyedTable:
         """A table that a job declares for itself."""
         return KeyedTable(spec, self.root / "tables" / spec.name, seed, self._slice_days)
 
@@ -60,12 +62,12 @@ class Store:
         """Add one run's ``rows`` to a folder, once however often the run is repeated, and read them back."""
         return (self.root / folder / f"run={quote(run_id, safe='')}").publish_rows(rows)
 
-    def appended(self, folder: str, schema: StructType | str) -> DataFrame:
+    def appended(self, folder: str, schema: StructType) -> DataFrame:
         """The columns in ``schema`` of all the rows that runs have added to a folder, if any have."""
         location = self.root / folder
         if not location.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(location.path).drop("run")
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(StructType([*schema]).add("run", "string")).parquet(location.path).drop("run")
 
     def quarantine(self, source: str, run_id: str, refused: DataFrame) -> DataFrame:
         """Keep the records of ``source`` that a run refused."""

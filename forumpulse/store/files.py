@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -86,3 +88,9 @@ class Location:
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Stands in for a folder that is not written yet. Unlike ``createDataFrame``, Spark plans it as empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(nulls).limit(0)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, grouped by application for easy expiry."""
@@ -33,12 +38,22 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep repeatable ``rows`` on the executors for a while. It leaves no files, which suits a stream's batches."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forumpulse-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder:
+            return folder
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="forumpulse-"))
+        return context.getCheckpointDir()

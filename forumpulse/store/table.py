@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumpulse.functions.times import DAY, time_slot
+from forumpulse.schemas import STRING, struct
 from forumpulse.store import layout
-from forumpulse.store.files import Location
+from forumpulse.store.files import Location, no_rows
 
 # Where a row of a merge comes from. For each key the highest wins.
 _STORED, _REMOVED, _NEW = range(3)
 
 # The folders that a row lies in, and its place within them.
 _PLACE = ("slice", layout.FORUM_FOLDER, "age")
+_FOLDER_COLUMNS = struct(**dict.fromkeys(("write", "slice", layout.FORUM_FOLDER), STRING))
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,14 @@ class Version:
     """One state of a table. Version 0 is the table before its first write.
 
     Attributes:
+        schema: The columns and types that the rows were written with.
         slices: The id of the write that holds each slice, by slice number.
         changes: The id under which the upsert that made this version left its input.
         steps: For each job, the last step that it applied and the version that this made.
     """
 
-    number: int = 0
+    number: int
+    schema: str
     slice_days: int = 0
     slices: dict[int, str] = field(default_factory=dict)
     changes: str | None = None
@@ -72,12 +76,12 @@ class KeyedTable:
     """A table with one row per key. Its first write creates it.
 
     Args:
-        seed: Parquet rows that the table holds before its first write, which copies them in.
+        seed: Parquet files or another table, whose rows this one holds until its first write copies them in.
         slice_days: Days per slice. By default this follows the size of the table.
     """
 
     def __init__(
-        self, spec: TableSpec, home: Location, seed: Location | None = None, slice_days: int | None = None
+        self, spec: TableSpec, home: Location, seed: Location | KeyedTable | None = None, slice_days: int | None = None
     ) -> None:
         self.spec = spec
         self.home = home
@@ -90,7 +94,7 @@ class KeyedTable:
         if number is None:
             number = (self.home / "versions").count("*.json")
         if number == 0:
-            return Version()
+            return Version(0, self.spec.schema.simpleString())
         saved = json.loads(self._version_file(number).read_text())
         saved["slices"] = {int(n): write for n, write in saved["slices"].items()}
         saved["steps"] = {job: tuple(step) for job, step in saved["steps"].items()}
@@ -141,6 +145,11 @@ class KeyedTable:
         versions = [self.version(later) for later in range(number + 1, until.number + 1)]
         return self._read_changes(versions, self.spec.schema)
 
+    def size_in_bytes(self, version: Version | None = None) -> int:
+        """The size of the files of a version, by default the current one."""
+        version = version or self.version()
+        return sum(folder.size_in_bytes() for folder in self._folders(version, version.slices))
+
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """The slices that only versions older than the last ``keep_versions`` use, for a retention job to expire."""
         versions = [self.version(number + 1) for number in range(self.version().number)]
@@ -154,7 +163,7 @@ class KeyedTable:
         if base.number == 0:
             slice_days = self._choose_slice_days(base)
             slices = self._write(self._distribute(self.read(base), slice_days, [self._seed])) if self._seed else {}
-            self._publish(Version(1, slice_days, slices))
+            self._publish(Version(1, base.schema, slice_days, slices))
 
     def upsert(
         self,
@@ -175,6 +184,8 @@ class KeyedTable:
                 which the job applied, nothing is written again.
         """
         base = self.version()
+        if base.schema != self.spec.schema.simpleString():
+            raise ValueError(f"{self.home.path} was created with other columns: {base.schema}")
         steps = dict(base.steps)
         if step:
             job, step_id = step
@@ -194,7 +205,7 @@ class KeyedTable:
             pooled = self._scan(base, touched).withColumn("origin", F.lit(_STORED)).unionByName(changes)
             distributed = self._distribute(pooled, slice_days, [saved, *self._folders(base, touched)])
             slices |= self._write(self._merge(distributed, keep_stored))
-        return self._publish(Version(base.number + 1, slice_days, slices, changes_id, steps))
+        return self._publish(Version(base.number + 1, base.schema, slice_days, slices, changes_id, steps))
 
     def _save_changes(self, rows: DataFrame, remove: DataFrame | None, folder: Location) -> tuple[DataFrame, list[int]]:
         """Compute the input of an upsert once. Returns it as read back, and the epoch days that it falls on."""
@@ -207,7 +218,7 @@ class KeyedTable:
         changes.observe(observation, F.collect_set(self._slot(days=1)).alias("days")).write.parquet(folder.path)
         return self._read_flat([folder], _with_origin(self.spec.schema)), observation.get["days"]
 
-    def _distribute(self, rows: DataFrame, slice_days: int, sources: Iterable[Location]) -> DataFrame:
+    def _distribute(self, rows: DataFrame, slice_days: int, sources: Iterable[Location | KeyedTable]) -> DataFrame:
         """Give each task a stretch of the table's order, so that a large forum is shared by many tasks."""
         age = layout.age(self.spec.time) if self.spec.time else F.lit(0)
         place = dict(zip(_PLACE, (self._slot(slice_days), layout.forum_folder(F.col("subreddit")), age)))
@@ -244,28 +255,29 @@ class KeyedTable:
         """The slice width for the next version. Slices only ever get thinner, which rewrites the table."""
         if self._slice_days or base.slice_days == 1:
             return self._slice_days or 1
-        size = sum(folder.size_in_bytes() for folder in [*self._folders(base, base.slices), *incoming])
-        days = layout.slice_days(size)
+        days = layout.slice_days(self.size_in_bytes(base) + sum(folder.size_in_bytes() for folder in incoming))
         return min(days, base.slice_days or days)
 
     def _slot(self, days: int) -> Column:
         return time_slot(self.spec.time, days * DAY) if self.spec.time else F.lit(0)
 
-    def _folders(self, version: Version, slices: Iterable[int]) -> list[Location]:
+    def _folders(self, version: Version, slices: Iterable[int]) -> list[Location | KeyedTable]:
         if version.number == 0:
             return [self._seed] if self._seed else []
         present = sorted(version.slices.keys() & slices)
         return [self.home / "rows" / f"write={version.slices[n]}" / f"slice={n}" for n in present]
 
     def _scan(self, version: Version, slices: Iterable[int], forum: str | None = None) -> DataFrame:
-        folders = self._folders(version, slices)
+        if version.number == 0 and isinstance(self._seed, KeyedTable):
+            return self._seed.read()
+        folders, schema = self._folders(version, slices), StructType.fromDDL(version.schema)
         if version.number == 0 or not folders:
-            return self._read_flat(folders, self.spec.schema)
-        reader = self._spark.read.schema(StructType([*self.spec.schema]).add(layout.FORUM_FOLDER, "string"))
+            return self._read_flat(folders, schema)
+        reader = self._spark.read.schema(StructType([*schema, *_FOLDER_COLUMNS]))
         rows = reader.option("basePath", (self.home / "rows").path).parquet(*(f.path for f in folders))
         if forum is not None:
             rows = rows.where(F.col(layout.FORUM_FOLDER) == layout.forum_folder(F.lit(forum)))
-        return rows.select(self.spec.schema.names)
+        return rows.select(schema.names)
 
     def _read_changes(self, versions: Iterable[Version], schema: StructType) -> DataFrame:
         folders = [self.home / "changes" / version.changes for version in versions if version.changes]
@@ -273,9 +285,7 @@ class KeyedTable:
 
     def _read_flat(self, folders: Sequence[Location], schema: StructType) -> DataFrame:
         if not folders:
-            # Unlike an empty createDataFrame, this is known to be empty when Spark plans a query.
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(0).select(nulls).limit(0)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*(f.path for f in folders)).select(schema.names)
 
     def _version_file(self, number: int) -> Location:

@@ -53,6 +53,11 @@ def start_hourly_activity(
     return start_stream(store, table.spec.name, counts, lambda changed, _: table.upsert(changed), every)
 
 
+def hourly_activity(store: Store) -> DataFrame:
+    """The current counts per forum and hour."""
+    return store.table(HOURLY_ACTIVITY).read()
+
+
 def start_word_counts(
     store: Store, posts: DataFrame, stop_words: StopWords, every: str | None = None
 ) -> StreamingQuery:
@@ -68,3 +73,8 @@ def start_word_counts(
     )
     table = store.table(TITLE_WORDS)
     return start_stream(store, table.spec.name, counts, lambda changed, _: table.upsert(changed), every)
+
+
+def title_words(store: Store) -> DataFrame:
+    """The current counts per forum and word."""
+    return store.table(TITLE_WORDS).read()

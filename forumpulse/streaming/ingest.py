@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.jobs.branches import run_branches
+from forumpulse.jobs.branches import run_steps
 from forumpulse.jobs.ingest import write_items
 from forumpulse.kinds import KEY, KINDS, Kind
 from forumpulse.operators.cells import cell_values, latest_cells, number_cells
+from forumpulse.schemas import BIGINT, STRING, TIMESTAMP, struct
 from forumpulse.sources import landed
 from forumpulse.sources.pulls import screen_pulls
 from forumpulse.store.catalog import Store
-from forumpulse.store.scratch import materialize
+from forumpulse.store.scratch import cached
 from forumpulse.store.table import TableSpec
 from forumpulse.streaming.runner import batch_run_id, start_stream
 
+_UNKNOWN_FEEDS = "landed_unknown"
+
 
 def start_ingest(
     store: Store, kind: Kind, pulls: DataFrame, tracked_forums: DataFrame, every: str | None = None
@@ -33,21 +36,13 @@ def start_ingest(
 
 
 def ingest_batch(store: Store, kind: Kind, pulls: DataFrame, tracked_forums: DataFrame, run_id: str) -> None:
-    """Store one batch of records so that ``record_no`` decides which is later, never arrival.
-
-    A side table remembers the record number behind each cell. A late record cannot overwrite a newer cell
-    there, yet it fills in those that all newer records left out.
-    """
+    """Store one batch of records so that ``record_no`` decides which is later, never arrival."""
     screened = screen_pulls(kind, pulls, tracked_forums)
-    store.quarantine(kind.pulls, run_id, screened.refused)
-
-    arrived = number_cells(screened.accepted, kind.optional_cells)
-    ledger = store.table(TableSpec(f"{kind.name}_cells", arrived.schema, "api_timestamp"))
-    earlier = ledger.read_near(arrived.select("api_timestamp")).join(arrived.select(KEY).distinct(), KEY, "left_semi")
-    step = ("stream_ingest", run_id)
-    version = ledger.upsert(latest_cells(earlier.unionByName(arrived)), step=step)
-    merged = cell_values(ledger.written_by(version))
-    write_items(store[kind.items], merged, kind.optional_cells, step)
+    run_steps(
+        store.spark,
+        upsert=lambda: _apply_in_record_order(store, kind, screened.accepted, run_id),
+        quarantine=lambda: store.quarantine(kind.pulls, run_id, screened.refused),
+    )
 
 
 def start_landing(
@@ -56,31 +51,45 @@ def start_landing(
     """Turn a stream of JSON lines into typed rows.
 
     Accepted ones are appended to ``landed/posts`` and ``landed/comments``. The others go to the
-    quarantine with their raw text.
+    quarantine with their raw text, and so do the lines of any other feed.
     """
 
+    def write_feed(kind: Kind, batch: DataFrame, run_id: str) -> None:
+        with cached(landed.parse_lines(kind, batch)) as parsed:
+            screened = landed.screen_lines(kind, parsed, tracked_forums)
+            store.append(f"landed/{kind}s", run_id, screened.accepted)
+            store.quarantine(f"landed_{kind}s", run_id, screened.refused)
+
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         run_id = batch_run_id("landing", batch_no)
-
-        def write_feed(kind: Kind) -> None:
-            screened = landed.screen_lines(kind, materialize(landed.parse_lines(kind, batch)), tracked_forums)
-            store.append(f"landed/{kind.name}s", run_id, screened.accepted)
-            store.quarantine(f"landed_{kind.name}s", run_id, screened.refused)
-
-        run_branches(store.spark, write_feed, KINDS)
+        feeds = {kind.name: partial(write_feed, kind, batch, run_id) for kind in KINDS}
+        others = batch.where(~F.col("kind").isin(*feeds).eqNullSafe(True)).withColumn("reason", F.lit("invalid"))
+        run_steps(store.spark, **feeds, others=lambda: store.quarantine(_UNKNOWN_FEEDS, run_id, others))
 
     return start_stream(store, "landing", lines, write_batch, every)
 
 
 def landing_outcomes(store: Store) -> DataFrame:
     """What became of each landed line, as read from the folders that it was written to."""
-    parsed = "id string, subreddit string, api_timestamp timestamp"
-    outputs = []
+    parsed = {"id": STRING, "subreddit": STRING, "api_timestamp": TIMESTAMP}
+    outputs = [
+        store.appended(f"quarantine/{source}", struct(line_no=BIGINT, kind=STRING, reason=STRING, **parsed))
+        for source in (*(f"landed_{kind}s" for kind in KINDS), _UNKNOWN_FEEDS)
+    ]
     for kind in KINDS:
-        accepted = store.appended(f"landed/{kind.name}s", f"record_no bigint, {parsed}")
-        refused = store.appended(f"quarantine/landed_{kind.name}s", f"line_no bigint, reason string, {parsed}")
-        outputs += [
-            accepted.select("record_no", F.lit(kind.name), F.lit("accepted"), "id", *KEY),
-            refused.select("line_no", F.lit(kind.name), "reason", "id", *KEY),
-        ]
-    return reduce(DataFrame.union, outputs).toDF("line_no", "kind", "outcome", "id", *KEY)
+        accepted = store.appended(f"landed/{kind}s", struct(record_no=BIGINT, **parsed))
+        outputs.append(accepted.select("record_no", F.lit(kind.name), F.lit("accepted"), *parsed))
+    return reduce(DataFrame.union, outputs).withColumnRenamed("reason", "outcome")
+
+
+def _apply_in_record_order(store: Store, kind: Kind, accepted: DataFrame, run_id: str) -> None:
+    """Upsert records by way of a side table that remembers the record number behind each cell.
+
+    A late record cannot overwrite a newer cell there, yet it fills in those that all newer records left out.
+    """
+    arrived = number_cells(accepted, kind.optional_cells)
+    ledger = store.table(TableSpec(f"{kind}_cells", arrived.schema, "api_timestamp"))
+    earlier = ledger.read_near(arrived.select("api_timestamp")).join(arrived.select(KEY).distinct(), KEY, "left_semi")
+    step = ("stream_ingest", run_id)
+    version = ledger.upsert(latest_cells(earlier.unionByName(arrived)), step=step)
+    write_items(store[kind.items], cell_values(ledger.written_by(version)), kind.optional_cells, step)

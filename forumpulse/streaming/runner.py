@@ -7,6 +7,7 @@ repeated.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -36,7 +38,7 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(store.spark):
+    with _STARTING, _state_on_disk(store.spark):
         return writer.option("checkpointLocation", (store.root / "streams" / name).path).start()
 
 

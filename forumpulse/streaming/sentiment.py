@@ -80,3 +80,8 @@ def start_sliding_sentiment(store: Store, scores: DataFrame, every: str | None =
     )
     table = store.table(SLIDING_SENTIMENT)
     return start_stream(store, table.spec.name, windows, lambda changed, _: table.upsert(changed), every)
+
+
+def sliding_sentiment(store: Store) -> DataFrame:
+    """The current windows, unfinished ones included."""
+    return store.table(SLIDING_SENTIMENT).read()
