@@ -1,24 +1,55 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from forumpulse import schemas
 from forumpulse.operators.words import StopWords
 from forumpulse.session import build_session
+from forumpulse.store.catalog import Store
+from forumpulse.store.files import Location
 from tests.odd_tables import LEXICON, STOP_WORDS, odd_tables
-from tests.support import frame, write_inputs
+from tests.support import Stopped, frame, write_inputs
+
+_POOL = ThreadPoolExecutor(6)
+_RUNNING: dict[pytest.Function, Future] = {}
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a ``side_by_side`` test in threads, because one small Spark job leaves most cores idle."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test = pyfuncitem.function
+    if pyfuncitem not in _RUNNING:
+        for case in pyfuncitem.session.items:
+            if case.function is test:
+                given = pyfuncitem.funcargs | case.callspec.params
+                _RUNNING[case] = _POOL.submit(test, *(given[name] for name in inspect.signature(test).parameters))
+    _RUNNING.pop(pyfuncitem).result()
+    return True
+
+
+def pytest_sessionfinish() -> None:
+    _POOL.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Far from UTC and not by whole hours, so that any reliance on the session's time zone shows.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.driver.memory": "6g",
+        # The jobs are too short to gain from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
     }
     return build_session("local[*]", settings)
 
@@ -34,13 +65,39 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def data_dirs(sample_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": write_inputs(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="session")
+def new_folder(tmp_path_factory):
+    """Gives an unused path at each call, from any thread."""
+    parent = tmp_path_factory.mktemp("folders")
+    return lambda: parent / uuid4().hex
+
+
+@pytest.fixture(scope="session")
+def new_store(spark, new_folder):
+    """Gives stores whose tables have slices of one day, like the largest ones."""
+    return lambda seed=None: Store(spark, str(new_folder()), seed, slice_days=1)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def stop_before():
+    """Given a folder, kills the next job that has written something there and is about to publish it."""
+    traps = set()
+    publish = Location._rename_to
+
+    def publish_unless_trapped(draft: Location, target: Location) -> None:
+        for trap in list(traps):
+            if target.path.startswith(trap):
+                traps.discard(trap)
+                raise Stopped(target.path)
+        publish(draft, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "_rename_to", publish_unless_trapped)
+        yield lambda folder: traps.add(folder.path)
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,13 @@ from forumpulse.schemas import INPUT_TABLES
 
 START = datetime(2023, 6, 15, tzinfo=UTC)
 
+# The keys of the fixture data_dirs.
+DATA_SETS = ("sample", "odd", "empty")
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
 
 def at(seconds: float) -> datetime:
     """The instant that many seconds after the start of the tests' day."""
@@ -45,9 +52,11 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
-    """Write rows of the input table ``name`` as one Parquet file."""
+    """Write rows of the input table ``name`` as one Parquet file, which a running stream sees only when whole."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name])), path)
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name])), draft)
+    draft.rename(path)
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -59,7 +68,7 @@ def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a statement over a folder of input tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")

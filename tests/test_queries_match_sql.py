@@ -24,7 +24,7 @@ from forumpulse.plans import (
     text,
     text_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import DATA_SETS, assert_matches_sql
 
 STATEMENTS = {
     ingest.create_store_tables: ingest_sql.STORE_COLUMNS,
@@ -77,6 +77,9 @@ STATEMENTS = {
     audits.lookup_posts: audits_sql.POST_LOOKUPS,
     audits.post_vote_estimates: audits_sql.VOTE_ESTIMATES,
     audits.post_change_history: audits_sql.POST_VERSIONS,
+    audits.lexicon_coverage: audits_sql.LEXICON_COVERAGE,
+    audits.pull_delays: audits_sql.PULL_DELAYS,
+    audits.comment_edit_shifts: audits_sql.EDIT_SHIFTS,
     community.thread_sentiment: community_sql.THREAD_SENTIMENT,
     community.sentiment_by_word: community_sql.SENTIMENT_BY_WORD,
     community.author_profiles: community_sql.AUTHOR_PROFILES,
@@ -99,21 +102,26 @@ STATEMENTS_WITHOUT_UUID = {
     ingest.ingest_posts: ingest_sql.POSTS_AFTER_INGEST,
     ingest.ingest_comments: ingest_sql.COMMENTS_AFTER_INGEST,
     ingest.ingest_landed_posts: ingest_sql.POSTS_AFTER_LANDED_INGEST,
+    ingest.ingest_landed_comments: ingest_sql.COMMENTS_AFTER_LANDED_INGEST,
     sentiment.post_sentiment_rolling_5h: sentiment_sql.POST_AVERAGES,
     sentiment.comment_sentiment_rolling_5h: sentiment_sql.COMMENT_AVERAGES,
     streams.stream_ingest_posts: ingest_sql.POSTS_AFTER_INGEST,
 }
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, data_dirs, query, data):
+    assert_matches_sql(query(spark, data_dirs[data]), STATEMENTS[query], data_dirs[data])
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("query", STATEMENTS_WITHOUT_UUID, ids=lambda query: query.__name__)
-def test_query_matches_its_statement_and_has_unique_uuids(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_matches_sql(result.drop("uuid"), STATEMENTS_WITHOUT_UUID[query], data_dir)
+def test_query_matches_its_statement_and_has_unique_uuids(spark, data_dirs, query, data):
+    result = query(spark, data_dirs[data])
+    assert_matches_sql(result.drop("uuid"), STATEMENTS_WITHOUT_UUID[query], data_dirs[data])
     uuids = [row.uuid for row in result.select("uuid").collect()]
     assert None not in uuids
     assert len(set(uuids)) == len(uuids)
