@@ -11,7 +11,7 @@ FORUM_FOLDER = "forum"
 
 # Days per slice, by the size in bytes that a table has reached. Thin slices keep upserts into a large
 # table cheap; in a small table they would only make tiny files.
-SLICE_DAYS_BY_SIZE = {0: 36_500, 4 << 30: 30, 1 << 40: 1}
+SLICE_DAYS_BY_SIZE = {0: 36_500, 1 << 30: 30, 32 << 30: 7, 256 << 30: 1}
 
 _BYTES_PER_TASK = 128 << 20
 _FEWEST_TASKS = 8
