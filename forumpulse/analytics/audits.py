@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.text import tokens
 from forumpulse.kinds import KEY, Kind
 from forumpulse.operators.cleaning import clean
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators.joins import broadcast_if_small, same_word
 
 
 def scoring_backlog(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def lexicon_coverage(kind: Kind, items: DataFrame, lexicon: DataFrame) -> DataFr
     """
     return (
         clean(items.select(*KEY, kind.text).dropna(subset=kind.text), kind.text)
-        .select(*KEY, F.explode_outer(tokens("clean_text", min_length=2)).alias("word"))
-        .join(broadcast_if_small(lexicon), "word", "left")
+        .select(*KEY, F.explode_outer(tokens("clean_text", min_length=2)).alias("token"))
+        .join(broadcast_if_small(lexicon), same_word(F.col("token"), F.col("word")), "left")
         .groupBy(KEY)
-        .agg(F.count("word").alias("n_tokens"), F.count("valence").alias("n_rated"))
+        .agg(F.count("token").alias("n_tokens"), F.count("valence").alias("n_rated"))
         .groupBy("subreddit")
         .agg(
             F.count("*").alias("n_texts"),

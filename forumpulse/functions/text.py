@@ -11,14 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space is the codes 9-13 and 28-32.
-WHITE_SPACE = r"[\x09-\x0D\x1C-\x20]"
 _WHITE_SPACE_BUT_BLANK = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F]"
 
 # What cleaning removes. Brackets and tags never reach across a line feed. If one is not closed, the rest
 # of its line is matched and put back, or each further opening mark would search that line again.
 _BRACKETS = r"\[(?:[^\]\n]*+(\])|([^\n]*+))"
 _LINK = r"(?:https?://|www\.)[^\x09-\x0D\x1C-\x20]++"
-_TAG = r"(?=<)(?:<[^>\n]*+>++|([^\n]*+))"
+_TAG = r"<(?:[^>\n]*+(>)>*+|([^\n]*+))"
 _PUNCTUATION = r"\p{Punct}"
 _WORD_WITH_DIGIT = r"(?<!\w)\p{Alpha}*+\d\w*+"
 
@@ -36,8 +35,7 @@ def fold_to_ascii(text: Column) -> Column:
 
 def blank_brackets(text: Column) -> Column:
     """Turn each ``[...]`` into one space."""
-    emptied = F.regexp_replace(text, _BRACKETS, "[$1$2")
-    return F.when(text.contains("["), F.replace(emptied, F.lit("[]"), F.lit(" "))).otherwise(text)
+    return _replace_spans(text, _BRACKETS, marks="[]", replacement=" ")
 
 
 def strip_links(text: Column) -> Column:
@@ -47,7 +45,7 @@ def strip_links(text: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Delete each ``<...>``, with any ``>`` right after it."""
-    return F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
+    return _replace_spans(text, _TAG, marks="<>", replacement="")
 
 
 def strip_punctuation(text: Column) -> Column:
@@ -70,7 +68,17 @@ def space_pieces(text: Column | str) -> Column:
     return F.split(text, " ")
 
 
+def blank_white_space(text: Column | str) -> Column:
+    """Turn every white-space character into a plain space."""
+    return F.regexp_replace(text, _WHITE_SPACE_BUT_BLANK, " ")
+
+
 def tokens(text: Column | str, min_length: int = 1) -> Column:
     """The runs of at least ``min_length`` characters between white space, in ASCII text."""
-    pieces = space_pieces(F.regexp_replace(text, _WHITE_SPACE_BUT_BLANK, " "))
-    return F.filter(pieces, lambda piece: F.octet_length(piece) >= min_length)
+    return F.filter(space_pieces(blank_white_space(text)), lambda piece: F.octet_length(piece) >= min_length)
+
+
+def _replace_spans(text: Column, pattern: str, *, marks: str, replacement: str) -> Column:
+    """Empty each closed span down to its two ``marks``, and then replace those."""
+    emptied = F.regexp_replace(text, pattern, f"{marks[0]}$1$2")
+    return F.when(text.contains(marks[0]), F.replace(emptied, F.lit(marks), F.lit(replacement))).otherwise(text)

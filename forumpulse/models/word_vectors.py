@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.operators.joins import same_word
 from forumpulse.operators.neighbours import nearest_neighbours
 from forumpulse.operators.projection import project_rows
 from forumpulse.operators.ranking import top_rows
@@ -58,8 +59,8 @@ def _meetings(texts: DataFrame, contexts: DataFrame, window: int) -> DataFrame:
     """How often each word stands near each context. Even the most frequent word has only one row per context."""
     nearby = [F.get("words", F.col("position") + offset) for offset in range(-window, window + 1) if offset]
     return (
-        texts.select("words", F.posexplode("words").alias("position", "context"))
-        .join(F.broadcast(contexts), "context")
+        texts.select("words", F.posexplode("words").alias("position", "centre"))
+        .join(F.broadcast(contexts), same_word(F.col("centre"), F.col("context")))
         .select(F.explode(F.array(*nearby)).alias("word"), "index", "share")
         .where(F.col("word").isNotNull())
         .groupBy("word", "index", "share")

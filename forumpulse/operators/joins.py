@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.times import MINUTE, seconds_between, time_slot
@@ -16,6 +16,14 @@ def broadcast_if_small(word_list: DataFrame, max_rows: int = 500_000) -> DataFra
     return F.broadcast(word_list) if word_list.select().offset(max_rows).isEmpty() else word_list
 
 
+def same_word(left: Column, right: Column) -> Column:
+    """A join condition that equals ``left == right``, but looks strings up several times faster.
+
+    It gives Spark a 64-bit number as the join key. The strings are compared only where that matches.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
 

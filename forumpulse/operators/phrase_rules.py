@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import WHITE_SPACE
+from forumpulse.functions.text import blank_white_space
 from forumpulse.operators import scoring
 
 # Idioms, and the valence that stands in for that of their words.
@@ -73,11 +73,11 @@ def score_text_with_phrases(rows: DataFrame, text: str, lexicon: DataFrame) -> D
 
 def fuse_phrases(text: Column) -> Column:
     """Join the words of each known phrase by underscores, longer phrases first."""
-    gap = f"{WHITE_SPACE}++"
+    text, gap = F.concat(F.lit(" "), blank_white_space(text), F.lit(" ")), " ++"
     for length in sorted({len(phrase.split()) for phrase in PHRASES}, reverse=True):
         choices = "|".join(gap.join(phrase.split()) for phrase in PHRASES if len(phrase.split()) == length)
-        pattern = rf"\b(?=(?:{choices})\b)" + gap.join([r"(\w++)"] * length)
-        text = F.regexp_replace(text, pattern, "_".join(f"${group + 1}" for group in range(length)))
+        pattern = f" (?=(?:{choices}) )" + gap.join([r"(\w++)"] * length)
+        text = F.regexp_replace(text, pattern, " " + "_".join(f"${group + 1}" for group in range(length)))
     return text
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.text import tokens
 from forumpulse.operators.cleaning import clean
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators.joins import broadcast_if_small, same_word
 
 # The published constants: a booster's weight by its offset from the word, the factor for a negated word,
 # the weights before and after "but", and the term that scales a sum into the range -1 to 1.
@@ -64,21 +64,21 @@ def sentiment_words(rows: DataFrame, text: str, lexicon: DataFrame, offsets: Seq
     found = (
         rows.select(*rows.drop(text).columns, tokens(text, min_length=2).alias("tokens"))
         .withColumn("first_but", F.array_position("tokens", "but") - 1)
-        .select("*", F.posexplode_outer("tokens").alias("position", "word"))
+        .select("*", F.posexplode_outer("tokens").alias("position", "token"))
         .withColumns(
             {
                 **nearby,
                 "has_text": F.col("tokens").isNotNull(),
-                "is_first_use": F.array_position("tokens", F.col("word")) - 1 == position,
+                "is_first_use": F.array_position("tokens", F.col("token")) - 1 == position,
             }
         )
         .drop("tokens")
-        .join(entries, "word", "left")
+        .join(entries, same_word(F.col("token"), F.col("word")), "left")
         .where(F.col("valence").isNotNull() | (F.coalesce(position, F.lit(0)) == 0))
     )
     for offset in offsets:
         entry = entries.toDF(*(_at(offset, column) for column in entries.columns))
-        found = found.join(entry, neighbour(offset, "token") == neighbour(offset, "word"), "left")
+        found = found.join(entry, same_word(neighbour(offset, "token"), neighbour(offset, "word")), "left")
     return found
 
 
