@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.numbers import clip
-from forumpulse.functions.times import MINUTE, hour_start, time_slot, utc_date, utc_hour
+from forumpulse.functions.times import HOUR, hour_start, time_slot, utc_date, utc_hour
 from forumpulse.kinds import Kind
 from forumpulse.operators.distributions import Grid, kernel_density
 from forumpulse.operators.ranking import number_rows
@@ -83,7 +83,7 @@ def newest_listing(kind: Kind, items: DataFrame) -> DataFrame:
         items.select("subreddit", "uuid", "id", "api_timestamp"),
         per="subreddit",
         order=F.desc("api_timestamp"),
-        chunk=-time_slot("api_timestamp", 10 * MINUTE),
+        chunk=-time_slot("api_timestamp", HOUR),
         into="place",
         limit=kind.listing_size,
     )

@@ -9,7 +9,7 @@ from forumpulse.functions.times import seconds_between
 from forumpulse.kinds import KEY
 from forumpulse.operators.cleaning import clean
 from forumpulse.operators.graphs import connected_components, page_rank
-from forumpulse.operators.joins import lookup_join
+from forumpulse.operators.joins import broadcast_if_small, lookup_join
 from forumpulse.operators.scoring import contributions, score_raw_text
 from forumpulse.store.scratch import materialize
 
@@ -102,7 +102,7 @@ def audience_overlap(posts: DataFrame, comments: DataFrame) -> DataFrame:
     members = materialize(_memberships(posts, comments))
     forum_no, block = F.col("forum_no"), F.col("block")
     numbering = F.row_number().over(Window.orderBy("subreddit")) - 1
-    forums = materialize(members.groupBy("subreddit").count().withColumn("forum_no", numbering))
+    forums = broadcast_if_small(materialize(members.groupBy("subreddit").count().withColumn("forum_no", numbering)))
     seats = members.join(forums, "subreddit").select("author", forum_no)
 
     own_block = F.floor(forum_no / _MASK_BITS)

@@ -53,7 +53,7 @@ def post_percentiles(posts: DataFrame, percents: Sequence[int] = (25, 50, 75)) -
 
 
 def frequent_bigrams(comments: DataFrame, stop_words: StopWords, min_share: float = 0.0005) -> DataFrame:
-    """The bigrams that make up ``min_share`` of all, with counts that are low by at most a tenth of that."""
+    """The bigrams that make up ``min_share`` of all, with counts that are high by at most a tenth of that."""
     bigrams = ngrams(clean(comments.select("body"), "body"), stop_words).toDF("bigram")
     return frequent_values(bigrams, "bigram", min_share=min_share, max_error=min_share / 10)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.text import space_pieces
 from forumpulse.operators.cleaning import clean
 from forumpulse.operators.distributions import histogram
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.words import StopWords, ngrams, words
 from forumpulse.store.scratch import materialize, materialize_and_measure
@@ -80,13 +81,11 @@ def collocations(cleaned: DataFrame, stop_words: StopWords, min_count: int = 5)
     bigrams, totals = materialize_and_measure(
         counted.select(halves[0].alias("first_word"), halves[1].alias("second_word"), count), n=F.sum(count)
     )
-    margins = materialize(
-        bigrams.unpivot("n_occurrences", ["first_word", "second_word"], "side", "word")
-        .groupBy("side", "word")
-        .agg(F.sum(count).alias("n"))
-    )
+    sides = bigrams.unpivot("n_occurrences", ["first_word", "second_word"], "side", "word")
+    margins, measured = materialize_and_measure(sides.groupBy("side", "word").agg(F.sum(count)), n=F.count("*"))
     frequent = bigrams.where(count >= min_count)
     for side in ("first_word", "second_word"):
-        frequent = frequent.join(margins.where(F.col("side") == side).drop("side").toDF(side, f"n_{side}"), side)
+        margin = margins.where(F.col("side") == side).drop("side").toDF(side, f"n_{side}")
+        frequent = frequent.join(broadcast_if_small(margin, measured["n"]), side)
     pmi = F.log2(count / F.col("n_first_word") * F.lit(totals["n"]) / F.col("n_second_word"))
     return frequent.select("first_word", "second_word", count, pmi.alias("pmi"))

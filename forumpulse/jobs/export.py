@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from forumpulse.jobs.branches import run_steps
 from forumpulse.store.files import Location
 from forumpulse.store.layout import FORUM_FOLDER, age, forum_folder
 
@@ -20,7 +21,8 @@ def export_by_forum(items: DataFrame, destination: str) -> DataFrame:
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     written = Location(items.sparkSession, destination).publish_rows(ordered, [FORUM_FOLDER])
     written = written.select(items.columns)
-    if _checksum(written) != _checksum(items):
+    checksums = run_steps(items.sparkSession, given=lambda: _checksum(items), written=lambda: _checksum(written))
+    if checksums["given"] != checksums["written"]:
         raise FileExistsError(f"{destination} holds other rows than those to export; choose a new folder")
     return written
 

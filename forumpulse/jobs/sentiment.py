@@ -1,6 +1,6 @@
 """Scores what is new and keeps the rolling means current.
 
-Each step notes, in the table that it writes, which version of the table before it it has caught up with.
+Each step notes, in the table that it writes, which version of its source table it has caught up with.
 Later runs look only at what changed since, and a run that stopped between two steps loses nothing.
 """
 
@@ -15,6 +15,7 @@ from forumpulse.kinds import KEY, KINDS, Kind, union_kinds
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.schemas import BIGINT, struct
 from forumpulse.store.catalog import Store
+from forumpulse.store.versions import Step, Version
 
 _SCORING = "scoring"
 _AVERAGING = "averaging"
@@ -45,7 +46,7 @@ def score_pending(store: Store, kind: Kind, lexicon: DataFrame) -> None:
         times = changed.select("api_timestamp")
         candidates = items.read_near(times, version=current).join(changed, KEY, "left_semi")
         known = scores.read_near(times)
-    scores.upsert(score_rows(kind, unscored(kind, candidates, known), lexicon), step=(_SCORING, current.number))
+    scores.upsert(score_rows(kind, unscored(kind, candidates, known), lexicon), step=_caught_up(_SCORING, current))
 
 
 def refresh_averages(store: Store, kind: Kind) -> None:
@@ -71,13 +72,13 @@ def refresh_averages(store: Store, kind: Kind) -> None:
         F.col("frame_mean").alias("sentiment_score_avg"),
         F.col("n_flagged").alias("n_new"),
     )
-    averages.upsert(rows, step=(_AVERAGING, current.number))
+    averages.upsert(rows, step=_caught_up(_AVERAGING, current))
 
 
 def last_refresh(store: Store, kind: Kind) -> DataFrame:
     """The averages that the last refresh wrote: the ``n_new`` scores in their frame, ``old_avg`` and ``new_avg``."""
     averages = store[kind.averages]
-    version, key, average = averages.version_made_by(_AVERAGING), averages.spec.key, F.col("sentiment_score_avg")
+    version, key, average = averages.version(), averages.spec.key, F.col("sentiment_score_avg")
     new = averages.written_by(version, notes=struct(n_new=BIGINT)).select(*key, "n_new", average.alias("new_avg"))
     old = averages.read_near(new.select("ingest_timestamp"), version=averages.version_before(version))
     return new.join(old.select(*key, average.alias("old_avg")), key, "left").select(*key, "n_new", "old_avg", "new_avg")
@@ -120,6 +121,11 @@ def scores_with_averages(store: Store, kind: Kind) -> DataFrame:
     return scores.join(store[kind.averages].read().drop("uuid"), ["subreddit", "ingest_timestamp"], "left")
 
 
+def _caught_up(job: str, source: Version) -> Step | None:
+    """The note that ``job`` has seen a version. Seed files can change unnoticed, so version 0 gets none."""
+    return (job, source.number) if source.number else None
+
+
 def _movement(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     new, old = F.col("new").cast("double"), F.col("old").cast("double")
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.times import utc_date, utc_hour
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 # Each effect's traits, and the number of posts at which it gets half its weight.
@@ -37,13 +38,14 @@ class EngagementModel:
 
     mean: float | None
     effects: DataFrame
+    n_combinations: int
 
     @classmethod
     def fit(cls, posts: DataFrame) -> EngagementModel:
         """Learn from posts that have the column ``actual``."""
         traits = sorted({trait for traits, _ in EFFECTS.values() for trait in traits})
         totals = _with_traits(posts).groupBy(traits).agg(F.count("*").alias("n"), F.sum("actual").alias("total"))
-        totals, overall = materialize_and_measure(totals, mean=F.sum("total") / F.sum("n"))
+        totals, overall = materialize_and_measure(totals, mean=F.sum("total") / F.sum("n"), size=F.count("*"))
 
         n, unexplained = F.col("n"), F.col("unexplained")
         fitted = totals.withColumn("unexplained", F.col("total") - n * F.lit(overall["mean"]))
@@ -51,13 +53,14 @@ class EngagementModel:
             alike = Window.partitionBy(traits)
             fitted = fitted.withColumn(effect, F.sum(unexplained).over(alike) / (F.sum(n).over(alike) + half_weight))
             fitted = fitted.withColumn("unexplained", unexplained - n * F.col(effect))
-        return cls(overall["mean"], materialize(fitted))
+        return cls(overall["mean"], materialize(fitted), overall["size"])
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted``, which is null if nothing was learned from. Unseen traits have no effect."""
         matched, predicted = _with_traits(posts), F.lit(self.mean).cast("double")
         for effect, (traits, _) in EFFECTS.items():
-            matched = matched.join(self.effects.groupBy(traits).agg(F.first(effect).alias(effect)), traits, "left")
+            values = self.effects.groupBy(traits).agg(F.first(effect).alias(effect))
+            matched = matched.join(broadcast_if_small(values, self.n_combinations), traits, "left")
             predicted += F.coalesce(effect, F.lit(0.0))
         return matched.select(*posts.columns, predicted.alias("predicted"))
 

@@ -5,7 +5,6 @@ Training is a word count, and the model is a table with one row per word, so the
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.operators.cleaning import clean
+from forumpulse.operators.joins import lookup_join
 from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize
 
@@ -27,7 +28,7 @@ def suggest_valences(posts: DataFrame, stop_words: StopWords, lexicon: DataFrame
         .withColumn("title_no", F.monotonically_increasing_id())
     )
     word, n_posts, value = F.explode("words").alias("word"), F.col("n_posts"), F.col("value")
-    values = materialize(
+    values = (
         titles.select(word, n_posts, (F.size("words") - 1).alias("n_others"))
         .groupBy("word")
         .agg(F.sum(n_posts).alias("n_titles"), F.sum(n_posts * F.col("n_others")).alias("weight"))
@@ -39,8 +40,8 @@ def suggest_valences(posts: DataFrame, stop_words: StopWords, lexicon: DataFrame
     uses = titles.select("title_no", n_posts, word)
     neighbour_mean = F.sum(n_posts * F.col("others")) / F.col("weight")
     for _ in range(steps):
-        values = materialize(
-            uses.join(values, "word")
+        values = (
+            lookup_join(uses, values, ["word"])
             .withColumn("others", F.sum(value).over(Window.partitionBy("title_no")) - value)
             .groupBy("word", "n_titles", "weight", "known")
             .agg(F.coalesce("known", neighbour_mean).alias("value"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +29,9 @@ TOPICS = schemas.struct(
 # A step of online training learns little from fewer posts than this.
 _SMALLEST_BATCH = 1_000
 
+# Keeps words that all topics share out of their descriptions (Sievert and Shirley, 2014).
+_COMMON_WORD_DISCOUNT = 0.6
+
 
 def discover_topics(
     posts: DataFrame,
@@ -74,14 +78,20 @@ def discover_topics(
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(documents)
-    topics = sorted(model.describeTopics(n_top_words).collect())
-    top_words = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
+    top_words = _top_words(model.topicsMatrix().toArray(), vocabulary, n_top_words)
 
     mixtures = model.transform(documents).select(*KEY, vector_to_array(F.col("topicDistribution")).alias("weights"))
     scores = score_text(texts.select(*KEY, "clean_text"), "clean_text", lexicon)
     return _summarize(mixtures.join(scores, KEY), top_words)
 
 
+def _top_words(weights: np.ndarray, vocabulary: list[str], n: int) -> list[str]:
+    """Describe each column of a matrix of words by topics by its ``n`` most relevant words."""
+    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
+    relevance = in_topic / overall**_COMMON_WORD_DISCOUNT
+    return [" ".join(vocabulary[word] for word in np.argsort(-topic, kind="stable")[:n]) for topic in relevance.T]
+
+
 def _summarize(posts: DataFrame, top_words: list[str]) -> DataFrame:
     """Total the topic ``weights`` and ``sentiment_score`` of posts by topic and forum."""
     weight = F.col("weight")

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 _HOPS_PER_PASS = 12
@@ -61,8 +62,10 @@ def _routes(links: DataFrame, damping: float, links_per_part: int) -> DataFrame:
         links.select(F.col("target").alias("node")), allowMissingColumns=True
     )
     n_parts = F.floor(F.count("weight") / links_per_part) + 1
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), n_parts.alias("n_parts")))
-    outward = links.join(nodes, F.col("source") == F.col("node")).select(
+    nodes, measured = materialize_and_measure(
+        ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), n_parts.alias("n_parts")), n=F.count("*")
+    )
+    outward = links.join(broadcast_if_small(nodes, measured["n"]), F.col("source") == F.col("node")).select(
         "node",
         F.pmod(F.xxhash64("target"), "n_parts").alias("part"),
         "target",
@@ -95,35 +98,32 @@ def _limit(damping: float) -> Column:
     return F.greatest(F.col("x0") + step * rate / (1 - rate), F.lit(1.0))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """A ``component`` label for every ``node`` at an end, ``a`` or ``b``, of an edge between two nodes.
 
     The graph is contracted until no edge is left (after Łącki, Mirrokni and Włodarczyk, 2018). A pass
     merges nodes into nearby ones with a low hash. That shrinks any graph by a constant share on average,
-    so even long chains take a logarithmic number of ever cheaper passes.
+    so even long chains take a logarithmic number of ever cheaper passes. A label is one of its own nodes.
     """
     a, b = F.col("a"), F.col("b")
-    merges: list[DataFrame] = []
-    while True:
-        simple = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        edges, measured = materialize_and_measure(simple, n_edges=F.count("*"))
-        if not measured["n_edges"]:
-            break
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "new"), end).withColumn(end, F.col("new")).drop("new")
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "later"), "component", "left")
-        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
-    return labels
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node to its lowest neighbour by hash, or on to that one's lowest neighbour if it is lower."""
+    simple = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    edges, measured = materialize_and_measure(simple, most_nodes=2 * F.count("*"))
+    if not measured["most_nodes"]:
+        return edges.toDF("node", "component")
+
+    def follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+        """Replace the node in ``column`` by its target, if it has one."""
+        lookup = broadcast_if_small(targets.toDF(column, "target"), measured["most_nodes"])
+        return rows.join(lookup, column, "left").withColumn(column, F.coalesce("target", column)).select(rows.columns)
+
+    def priority(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    # Each node goes to its lowest neighbour, or on to that one's lowest neighbour if it is lower still.
     both_ways = edges.toDF("node", "other").union(edges.select("b", "a"))
-    offer = F.struct(F.xxhash64(F.lit(seed), "other").alias("hash"), "other")
-    lowest = materialize(both_ways.groupBy("node").agg(F.min(offer).alias("near")))
-    two_steps = lowest.join(lowest.toDF("via", "far"), F.col("near.other") == F.col("via"))
-    return materialize(two_steps.select("node", F.least("near", "far")["other"].alias("component")))
+    nearest = materialize(both_ways.groupBy("node").agg(F.min(priority("other"))["node"].alias("near")))
+    reached = follow(nearest.withColumn("far", F.col("near")), "far", nearest)
+    merges = materialize(reached.select("node", F.least(priority("near"), priority("far"))["node"].alias("component")))
+
+    contracted = follow(follow(edges, "a", merges), "b", merges)
+    return follow(merges, "component", connected_components(contracted, seed + 1))

@@ -3,50 +3,35 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.store.scratch import materialize_and_measure
+# The sketches of all tasks are first merged in this many groups, so that no one task has to read them all.
+_MERGE_GROUPS = 512
 
 
 def frequent_values(rows: DataFrame, value: str, *, min_share: float, max_error: float) -> DataFrame:
-    """The non-null strings that make up about ``min_share`` of a column, with ``n_estimate`` and ``n_total``.
+    """The non-null values that make up about ``min_share`` of a column, with ``n_estimate`` and ``n_total``.
 
-    Each task keeps a Misra-Gries summary of ``1 / max_error`` counters, and the summaries are added up. An
-    estimate is never too high, and at most ``max_error * n_total`` too low. Every value that reaches
-    ``min_share`` is returned, and none that falls short of it by more than ``max_error``.
+    Each task fills a frequent-items sketch, whose size follows from ``max_error`` alone. An estimate is
+    never too low, and at most ``max_error * n_total`` too high. So every value that reaches ``min_share``
+    is returned, and none that falls short of it by more than ``max_error``.
     """
-    capacity = math.ceil(1 / max_error)
-
-    def shrink(parts: list[pa.Table]) -> pa.Table:
-        """Add up counts, then lower all of them until at most ``capacity`` stay above zero."""
-        summed = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        counts = summed["counts_sum"]
-        if len(counts) > capacity:
-            counts = pc.subtract(counts, counts.sort("descending")[capacity])
-        return pa.table({"values": summed["values"], "counts": counts}).filter(pc.greater(counts, 0))
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The task's counters, and under a null value the number of occurrences that they leave out."""
-        parts: list[pa.Table] = []
-        n_seen = 0
-        for batch in batches:
-            n_seen += len(batch)
-            parts.append(pa.Table.from_struct_array(batch[value].value_counts()))
-            if sum(map(len, parts)) > 10 * capacity:
-                parts = [shrink(parts)]
-        if parts:
-            summary = shrink(parts)
-            n_left_out = n_seen - pc.sum(summary["counts"], min_count=0).as_py()
-            yield from summary.to_batches()
-            yield pa.record_batch([[None], [n_left_out]], schema=summary.schema)
-
-    summaries = rows.select(value).dropna().mapInArrow(summarize, "values string, counts long")
-    added = summaries.groupBy(F.col("values").alias(value)).agg(F.sum("counts").alias("n_estimate"))
-    estimates, totals = materialize_and_measure(added, n=F.coalesce(F.sum("n_estimate"), F.lit(0)))
-    frequent = estimates.dropna().where(F.col("n_estimate") >= (min_share - max_error) * totals["n"])
-    return frequent.withColumn("n_total", F.lit(totals["n"]).cast("long"))
+    if not 0 < max_error < min_share:
+        raise ValueError(f"max_error must lie between 0 and min_share, but is {max_error}")
+    n_best = math.ceil(1 / (min_share - max_error))
+    # A sketch errs by at most 3.5 over its number of slots, and tracks values in three quarters of them.
+    n_tracked = F.lit(max(math.ceil(0.75 * 3.5 / max_error), n_best))
+    merged = F.call_function("approx_top_k_combine", "sketch", n_tracked)
+    best = F.call_function("approx_top_k_estimate", "sketch", F.lit(n_best))
+    return (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.call_function("approx_top_k_accumulate", value, n_tracked).alias("sketch"), F.count("*").alias("n"))
+        # Spark cannot merge no sketches at all. With a constant key, no rows give no group instead.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(best).alias(value, "n_estimate"), "n_total")
+        .where(F.col("n_estimate") >= min_share * F.col("n_total"))
+    )

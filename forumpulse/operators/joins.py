@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumpulse.functions.times import MINUTE, seconds_between, time_slot
-from forumpulse.store.scratch import materialize
+from forumpulse.functions.times import HOUR, seconds_between, time_slot
+from forumpulse.store.scratch import materialize, materialize_and_measure
 
+MAX_BROADCAST_ROWS = 500_000
 
-def broadcast_if_small(word_list: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has at most ``max_rows``; else joins shuffle it."""
-    return F.broadcast(word_list) if word_list.select().offset(max_rows).isEmpty() else word_list
+
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has few enough; else joins shuffle it.
+
+    Give ``n_rows`` if that many are known to be the most it can have. Otherwise a short job checks.
+    """
+    is_small = table.select().offset(MAX_BROADCAST_ROWS).isEmpty() if n_rows is None else n_rows <= MAX_BROADCAST_ROWS
+    return F.broadcast(table) if is_small else table
 
 
 def same_word(left: Column, right: Column) -> Column:
@@ -27,11 +33,11 @@ def same_word(left: Column, right: Column) -> Column:
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
 
-    Adaptive execution cannot split a hot partition while the other side keeps the partitioning of its
-    aggregation. Once that side is written out it can, and if the files turn out to be below Spark's
-    broadcast threshold, ``rows`` are not shuffled at all.
+    The aggregate is written out and counted. A small one is broadcast. With a large one, adaptive execution
+    splits the hot partitions, which it could not while that side kept the partitioning of its aggregation.
     """
-    return rows.join(materialize(lookup), list(on), how)
+    written, measured = materialize_and_measure(lookup, n_rows=F.count("*"))
+    return rows.join(broadcast_if_small(written, measured["n_rows"]), list(on), how)
 
 
 def as_of_join(
@@ -41,7 +47,7 @@ def as_of_join(
     key: str,
     left_time: str,
     right_time: str,
-    slot_seconds: int = 10 * MINUTE,
+    slot_seconds: int = HOUR,
 ) -> DataFrame:
     """Give each left row the latest right row of its key at or before its time, or nulls without one.
 

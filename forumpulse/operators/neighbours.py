@@ -51,8 +51,11 @@ def _nearest_pivots(pivots: np.ndarray, n: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def nearest(batch: pa.Array) -> pa.Array:
-        similarity = batch.flatten().to_numpy().reshape(len(batch), -1) @ pivots.T
-        return pa.array(list(np.argsort(-similarity, axis=1, kind="stable")[:, :n].astype(np.int32)))
+        vectors = batch.flatten().to_numpy().reshape(len(batch), -1)
+        found = []
+        for chunk in np.array_split(vectors, math.ceil(len(vectors) / _QUERIES_PER_PRODUCT)):
+            found.extend(np.argsort(-chunk @ pivots.T, axis=1, kind="stable")[:, :n].astype(np.int32))
+        return pa.array(found)
 
     return nearest("vector")
 
@@ -64,18 +67,23 @@ def _each(count: str) -> Column:
 def _search(visitors: DataFrame, members: DataFrame, block: list[str], k: int) -> DataFrame:
     """Each visitor's most similar other words, at least ``k`` if there are as many, among the members of its block."""
 
+    def take_best(similarity: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of each row's ``n`` largest entries. Of equal ones, the first wins."""
+        rows, columns, values = np.arange(len(similarity)), [], []
+        for _ in range(n):
+            columns.append(similarity.argmax(axis=1))
+            values.append(similarity[rows, columns[-1]])
+            similarity[rows, columns[-1]] = -np.inf
+        return np.column_stack(columns).ravel(), np.column_stack(values).ravel()
+
     def search_block(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = [pa.table({"word": asking["word"][:0], "neighbour": held["word"][:0], "similarity": np.empty(0)})]
         if len(asking) and len(held):
-            # Sorted input makes the choice among equally similar words repeatable.
-            asking, held = asking.sort_by("word"), held.sort_by("word")
+            asking, held, n_best = asking.sort_by("word"), held.sort_by("word"), min(k + 1, len(held))
             queries, candidates = (np.stack(side["vector"].to_numpy()) for side in (asking, held))
-            n_best = min(k + 1, len(held))
-            for start in range(0, len(asking), _QUERIES_PER_PRODUCT):
-                similarity = queries[start : start + _QUERIES_PER_PRODUCT] @ candidates.T
-                rows = np.arange(len(similarity)).repeat(n_best)
-                best = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:].ravel()
-                hits = [asking["word"].take(start + rows), held["word"].take(best), similarity[rows, best].clip(-1, 1)]
+            for rows in np.array_split(np.arange(len(asking)), math.ceil(len(asking) / _QUERIES_PER_PRODUCT)):
+                best, similarity = take_best(queries[rows] @ candidates.T, n_best)
+                hits = [asking["word"].take(rows.repeat(n_best)), held["word"].take(best), similarity.clip(-1, 1)]
                 found.append(pa.table(hits, schema=found[0].schema))
         return pa.concat_tables(found)
 

@@ -59,7 +59,9 @@ def sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pending comments into an averaged table, and list the means that had to be written again."""
     store = new_store(spark, data_dir)
+    store[COMMENT.scores].create()
     sentiment.refresh_averages(store, COMMENT)
+
     sentiment.score_pending(store, COMMENT, InputTables(spark, data_dir)["lexicon"])
     sentiment.refresh_averages(store, COMMENT)
     return sentiment.last_refresh(store, COMMENT)

@@ -13,9 +13,9 @@ one writer at a time.
 
 from __future__ import annotations
 
-import json
+import logging
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
@@ -27,6 +27,9 @@ from forumpulse.functions.times import DAY, time_slot
 from forumpulse.schemas import STRING, struct
 from forumpulse.store import layout
 from forumpulse.store.files import Location, no_rows
+from forumpulse.store.versions import Step, Version, VersionFiles
+
+log = logging.getLogger(__name__)
 
 # Where a row of a merge comes from. For each key the highest wins.
 _STORED, _REMOVED, _NEW = range(3)
@@ -50,28 +53,6 @@ class TableSpec:
         return [column for column in ("subreddit", self.time, *self.other_keys) if column]
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is the table before its first write.
-
-    Attributes:
-        schema: The columns and types that the rows were written with.
-        slices: The id of the write that holds each slice, by slice number.
-        changes: The id under which the upsert that made this version left its input.
-        steps: For each job, the last step that it applied and the version that this made.
-    """
-
-    number: int
-    schema: str
-    slice_days: int = 0
-    slices: dict[int, str] = field(default_factory=dict)
-    changes: str | None = None
-    steps: dict[str, tuple[str | int, int]] = field(default_factory=dict)
-
-    def last_step(self, job: str) -> str | int | None:
-        return self.steps[job][0] if job in self.steps else None
-
-
 class KeyedTable:
     """A table with one row per key. Its first write creates it.
 
@@ -88,17 +69,13 @@ class KeyedTable:
         self._spark = home.spark
         self._seed = seed
         self._slice_days = slice_days
+        self._versions = VersionFiles(home / "versions")
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the current one."""
         if number is None:
-            number = (self.home / "versions").count("*.json")
-        if number == 0:
-            return Version(0, self.spec.schema.simpleString())
-        saved = json.loads(self._version_file(number).read_text())
-        saved["slices"] = {int(n): write for n, write in saved["slices"].items()}
-        saved["steps"] = {job: tuple(step) for job, step in saved["steps"].items()}
-        return Version(**saved)
+            number = self._versions.latest_number()
+        return self._versions.read(number) if number else Version(0, self.spec.schema.simpleString())
 
     def version_made_by(self, job: str) -> Version:
         """The version that the last step of ``job`` made."""
@@ -163,7 +140,7 @@ class KeyedTable:
         if base.number == 0:
             slice_days = self._choose_slice_days(base)
             slices = self._write(self._distribute(self.read(base), slice_days, [self._seed])) if self._seed else {}
-            self._publish(Version(1, base.schema, slice_days, slices))
+            self._versions.publish(base.successor(slice_days, slices))
 
     def upsert(
         self,
@@ -171,7 +148,7 @@ class KeyedTable:
         *,
         keep_stored: Collection[str] = (),
         remove: DataFrame | None = None,
-        step: tuple[str, str | int] | None = None,
+        step: Step | None = None,
     ) -> Version:
         """Insert ``rows``, one per key, in place of stored rows with the same key, and return the new version.
 
@@ -180,18 +157,13 @@ class KeyedTable:
         Args:
             keep_stored: Columns in which a null leaves the stored value.
             remove: Keys to take out of the table, unless they are among ``rows``.
-            step: A job's name and an id of its current step, such as a run id. If that is the last step
-                which the job applied, nothing is written again.
+            step: If this is the last step that its job applied, nothing is written again.
         """
         base = self.version()
         if base.schema != self.spec.schema.simpleString():
             raise ValueError(f"{self.home.path} was created with other columns: {base.schema}")
-        steps = dict(base.steps)
-        if step:
-            job, step_id = step
-            if base.last_step(job) == step_id:
-                return self.version_made_by(job)
-            steps[job] = (step_id, base.number + 1)
+        if step and base.has_applied(step):
+            return self.version_made_by(job=step[0])
 
         changes_id = uuid4().hex
         saved = self.home / "changes" / changes_id
@@ -205,7 +177,7 @@ class KeyedTable:
             pooled = self._scan(base, touched).withColumn("origin", F.lit(_STORED)).unionByName(changes)
             distributed = self._distribute(pooled, slice_days, [saved, *self._folders(base, touched)])
             slices |= self._write(self._merge(distributed, keep_stored))
-        return self._publish(Version(base.number + 1, base.schema, slice_days, slices, changes_id, steps))
+        return self._versions.publish(base.successor(slice_days, slices, changes_id, step))
 
     def _save_changes(self, rows: DataFrame, remove: DataFrame | None, folder: Location) -> tuple[DataFrame, list[int]]:
         """Compute the input of an upsert once. Returns it as read back, and the epoch days that it falls on."""
@@ -215,7 +187,9 @@ class KeyedTable:
             removed = remove.select(*self.spec.key, F.lit(_REMOVED).alias("origin"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         observation = Observation()
-        changes.observe(observation, F.collect_set(self._slot(days=1)).alias("days")).write.parquet(folder.path)
+        figures = F.count("*").alias("n_rows"), F.collect_set(self._slot(days=1)).alias("days")
+        changes.observe(observation, *figures).write.parquet(folder.path)
+        log.info("%s: upserting %d rows", self.spec.name, observation.get["n_rows"])
         return self._read_flat([folder], _with_origin(self.spec.schema)), observation.get["days"]
 
     def _distribute(self, rows: DataFrame, slice_days: int, sources: Iterable[Location | KeyedTable]) -> DataFrame:
@@ -247,10 +221,6 @@ class KeyedTable:
         ordered.write.partitionBy(*_PLACE[:-1]).parquet(folder.path)
         return {int(name.removeprefix("slice=")): write for name in folder.names("slice=*")}
 
-    def _publish(self, version: Version) -> Version:
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
-        return version
-
     def _choose_slice_days(self, base: Version, *incoming: Location) -> int:
         """The slice width for the next version. Slices only ever get thinner, which rewrites the table."""
         if self._slice_days or base.slice_days == 1:
@@ -288,9 +258,6 @@ class KeyedTable:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*(f.path for f in folders)).select(schema.names)
 
-    def _version_file(self, number: int) -> Location:
-        return self.home / "versions" / f"{number:010d}.json"
-
 
 def _with_origin(schema: StructType) -> StructType:
     return StructType([*schema]).add("origin", "integer")

@@ -1,4 +1,4 @@
-"""Running counts. Spark's state holds the totals, and each batch upserts those that it changed."""
+"""Running counts. Each batch upserts the totals that it changed."""
 
 from __future__ import annotations
 
@@ -22,6 +22,14 @@ HOURLY_ACTIVITY = TableSpec(
     time="hour_start",
 )
 
+# The record numbers and comment ids behind the hourly counts. ``counter`` says which count one belongs to.
+_COUNTED = TableSpec(
+    "hourly_identities",
+    struct(subreddit=STRING, hour_start=TIMESTAMP, counter=STRING, identity=STRING),
+    time="hour_start",
+    other_keys=("counter", "identity"),
+)
+
 TITLE_WORDS = TableSpec(
     "title_words",
     struct(subreddit=STRING, word=STRING, n_occurrences=BIGINT, first_seen=TIMESTAMP, last_seen=TIMESTAMP),
@@ -35,22 +43,25 @@ def start_hourly_activity(
 ) -> StreamingQuery:
     """Count the distinct accepted records and comments of each forum and UTC hour, exactly.
 
-    A comment can be pulled again at any later time, so the state keeps every record number and id. It is
-    spread over the tasks by those, not by forum or hour.
+    A comment can be pulled again at any later time, so nothing may be forgotten. What has been counted lies
+    in a store table, not in executor state, and a batch opens only the slices of its own hours.
     """
-    accepted = screen_pulls(COMMENT, comment_pulls, tracked_forums).accepted
-    hour = ["subreddit", "hour_start"]
+    counted, table, hour = store.table(_COUNTED), store.table(HOURLY_ACTIVITY), HOURLY_ACTIVITY.key
     identities = {"n_records": F.col("record_no").cast("string"), "n_comments": F.col("id")}
-    counts = (
-        accepted.withColumns({"hour_start": hour_start("api_timestamp"), **identities})
+    counts = [F.count_if(F.col("counter") == name).alias(name) for name in identities]
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        touched = counted.written_by(counted.upsert(batch.distinct())).select(hour).distinct()
+        recounted = counted.read_near(touched.select("hour_start")).groupBy(hour).agg(*counts)
+        table.upsert(recounted.join(touched, hour))
+
+    arriving = (
+        screen_pulls(COMMENT, comment_pulls, tracked_forums)
+        .accepted.withColumns({"hour_start": hour_start("api_timestamp"), **identities})
         .unpivot(hour, list(identities), "counter", "identity")
         .where(F.col("identity").isNotNull())
-        .dropDuplicates()
-        .groupBy(hour)
-        .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in identities))
     )
-    table = store.table(HOURLY_ACTIVITY)
-    return start_stream(store, table.spec.name, counts, lambda changed, _: table.upsert(changed), every)
+    return start_stream(store, table.spec.name, arriving, write_batch, every)
 
 
 def hourly_activity(store: Store) -> DataFrame:
@@ -61,7 +72,10 @@ def hourly_activity(store: Store) -> DataFrame:
 def start_word_counts(
     store: Store, posts: DataFrame, stop_words: StopWords, every: str | None = None
 ) -> StreamingQuery:
-    """Count the title words of each forum, with the first and last time that each was used."""
+    """Count the title words of each forum, with the first and last time that each was used.
+
+    Spark's state holds one row per forum and word, however many posts there are.
+    """
     counts = (
         words(clean(posts.select(*KEY, "title"), "title"), stop_words)
         .groupBy("subreddit", "word")

@@ -21,7 +21,7 @@ from forumpulse.operators.runs import sessions
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
 from forumpulse.store.catalog import Store
-from forumpulse.store.scratch import materialize_and_measure
+from forumpulse.store.scratch import cached
 from forumpulse.store.table import TableSpec
 from forumpulse.streaming.runner import batch_run_id, start_stream
 
@@ -92,22 +92,13 @@ def start_bursts(store: Store, comments: DataFrame, lexicon: DataFrame, every: s
     table = store.table(_BURSTS)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        score, time = F.col("sentiment_score"), F.col("api_timestamp")
-        spans = score_raw_text(batch, "body", lexicon).withColumns(
-            {
-                "first": time,
-                "last": time,
-                "n_comments": F.lit(1),
-                "n_scored": score.isNotNull().cast("int"),
-                "score_total": score,
-            }
-        )
-        arrived, measured = materialize_and_measure(_fused(spans), start=F.min(F.unix_seconds("first")))
-        if measured["start"] is None:
-            return
-        reach = (datetime.fromtimestamp(second, UTC) for second in (measured["start"] - BURST_PAUSE, LAST_EPOCH_SECOND))
-        reachable = table.read_between(*reach).join(arrived, THREAD, "left_semi")
-        table.upsert(_fused(reachable.unionByName(arrived)), remove=reachable, step=(table.spec.name, batch_no))
+        with cached(_fused(_single_comment_spans(batch, lexicon))) as arrived:
+            (start,) = arrived.agg(F.min(F.unix_seconds("first"))).first()
+            if start is None:
+                return
+            reach = [datetime.fromtimestamp(second, UTC) for second in (start - BURST_PAUSE, LAST_EPOCH_SECOND)]
+            reachable = table.read_between(*reach).join(arrived.select(THREAD).distinct(), THREAD, "left_semi")
+            table.upsert(_fused(reachable.unionByName(arrived)), remove=reachable, step=(table.spec.name, batch_no))
 
     in_threads = comments.where(F.col("submission_id").isNotNull()).select(*KEY, "submission_id", "body")
     return start_stream(store, table.spec.name, in_threads, write_batch, every)
@@ -136,5 +127,11 @@ def _replies(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:
     return pairs.withColumn("delay_seconds", seconds_between("posted", "replied")).select(EARLY_REPLIES.names)
 
 
+def _single_comment_spans(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    score, time = F.col("sentiment_score"), F.col("api_timestamp")
+    totals = {"n_comments": F.lit(1), "n_scored": score.isNotNull().cast("int"), "score_total": score}
+    return score_raw_text(comments, "body", lexicon).withColumns({"first": time, "last": time, **totals})
+
+
 def _fused(spans: DataFrame) -> DataFrame:
     return sessions(spans, keys=THREAD, max_pause=BURST_PAUSE, measures=_BURST_TOTALS)

@@ -118,7 +118,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "subreddit": nested("display_name", [None, *FORUMS]),
             "created_utc": time().timestamp() if draw.random() < 0.7 else odd_time,
         }
-        return members | ({"submission": nested("id", IDS), "ups": votes(), "downs": votes()} if kind == "comment" else {})
+        if kind == "comment":
+            members |= {"submission": nested("id", IDS), "ups": votes(), "downs": votes()}
+        return members
 
     def pulls(kind: str) -> list[dict]:
         rows = []

@@ -80,7 +80,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 @pytest.mark.parametrize(
     "line",
-    ["ingest", "query nothing", "rescore reply --run-id a", "show post_scores --match id", "query post_topics --store s"],
+    ["ingest", "query nothing", "export reply folder", "show post_scores --match id", "query post_topics --store s"],
 )
 def test_wrong_arguments_are_refused_before_spark_starts(line):
     with pytest.raises(SystemExit) as refusal:

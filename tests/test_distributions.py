@@ -97,4 +97,4 @@ def test_frequent_values_survive_a_tail_far_longer_than_the_summaries(spark):
     assert [value for value, *_ in found] == ["", "edge", "hot"]
     for value, estimate, total in found:
         assert total == len(values)
-        assert 0 <= counts[value] - estimate <= 0.005 * total
+        assert 0 <= estimate - counts[value] <= 0.005 * total

@@ -53,7 +53,7 @@ def test_frequent_bigrams(spark, data_dirs, data):
     for bigram, n_estimate, n_total in result:
         assert n_total == total
         assert counts[bigram] >= 0.00045 * total
-        assert 0 <= counts[bigram] - n_estimate <= 0.00005 * total
+        assert 0 <= n_estimate - counts[bigram] <= 0.00005 * total
 
 
 def test_sentiment_density(spark, data_dirs, data):

@@ -17,7 +17,7 @@ from forumpulse.plans.settings import DASHBOARD_RANGE
 from forumpulse.sources.tables import InputTables
 from forumpulse.store.catalog import TABLES
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, dicts, frame, run_sql, tuples
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, dicts, frame, run_sql, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -49,29 +49,30 @@ def test_the_application_finishes_after_a_stop_at_any_stage(inputs, new_store, s
     assert versions(store) == dict.fromkeys(TABLES, 1)
 
 
+def ingest_all(store, inputs):
+    return ingest.run_ingest(store, inputs, inputs["tracked_forums"], "run")
+
+
+def ingest_unseen(store, inputs):
+    return ingest.ingest_unseen(store, COMMENT, inputs[COMMENT.pulls], inputs["tracked_forums"], "run")
+
+
+def rescore(store, inputs):
+    return sentiment.rescore_all(store, POST, inputs["lexicon"], "run")
+
+
+# For each job: where it writes its last report, and what it must return.
 REPORTING_JOBS = {
-    "ingest": (
-        lambda store, inputs: ingest.run_ingest(store, inputs, inputs["tracked_forums"], "run"),
-        "reports/ingest_summary/post_pulls",
-        ingest_sql.INGEST_SUMMARY,
-    ),
-    "unseen": (
-        lambda store, inputs: ingest.ingest_unseen(store, COMMENT, inputs[COMMENT.pulls], inputs["tracked_forums"], "1"),
-        "reports",
-        ingest_sql.UNSEEN_COMMENTS,
-    ),
-    "rescore": (
-        lambda store, inputs: sentiment.rescore_all(store, POST, inputs["lexicon"], "run"),
-        "reports",
-        sentiment_sql.RESCORING_CHANGES,
-    ),
+    ingest_all: ("reports/ingest_summary/post_pulls", ingest_sql.INGEST_SUMMARY),
+    ingest_unseen: ("reports", ingest_sql.UNSEEN_COMMENTS),
+    rescore: ("reports", sentiment_sql.RESCORING_CHANGES),
 }
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("name", REPORTING_JOBS)
-def test_a_job_that_stopped_after_its_upsert_reports_like_an_unbroken_one(inputs, new_store, stop_before, name):
-    job, report_folder, statement = REPORTING_JOBS[name]
+@pytest.mark.parametrize("job", REPORTING_JOBS)
+def test_a_job_that_stopped_after_its_upsert_reports_like_an_unbroken_one(inputs, new_store, stop_before, job):
+    report_folder, statement = REPORTING_JOBS[job]
     store = new_store(inputs.folder)
     stop_before(store.root / report_folder)
     with is_stopped():
@@ -117,6 +118,16 @@ def test_a_later_run_scores_only_new_rows_and_rewrites_only_the_means_they_reach
     ]
 
 
+def test_rows_added_to_seed_files_are_scored_and_averaged_by_the_next_run(new_store, lexicon, tmp_path):
+    store = new_store(str(tmp_path))
+    for number, title in enumerate(["good", ""]):
+        post = {"uuid": str(number), "subreddit": "main", "api_timestamp": at(number), "title": title}
+        write_table(tmp_path / "forum_posts.parquet" / f"{number}.parquet", POST.items, [post])
+        sentiment.update_sentiment(store, POST, lexicon)
+
+    assert [row[-1] for row in tuples(sentiment.scores_with_averages(store, POST))] == pytest.approx([0.4404, 0.2202])
+
+
 def test_creating_tables_again_leaves_their_rows(spark, inputs, new_store):
     store = new_store(inputs.folder)
     application.create_tables(store)

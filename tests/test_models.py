@@ -184,7 +184,8 @@ def test_topics_recover_the_themes_of_forums(spark, stop_words, lexicon):
 
 def test_similar_words_come_from_the_same_theme(spark, tmp_path):
     draw = random.Random(2)
-    texts = [" the ".join(draw.choices(theme, k=6)) for theme in THEMES.values() for _ in range(60)] + [None, *ODD_TEXTS]
+    texts = [" the ".join(draw.choices(theme, k=6)) for theme in THEMES.values() for _ in range(60)]
+    texts += [None, *ODD_TEXTS]
     rows = [{"subreddit": "main", "api_timestamp": at(n), "title": text, "body": text} for n, text in enumerate(texts)]
     folder = write_inputs(tmp_path, forum_posts=rows[:60], forum_comments=rows[60:], stop_words=STOP_WORDS)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumpulse.analytics.series import TimeRange
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators import joins
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.plans import exploration, sentiment_sql, series, text
 from forumpulse.sources.tables import InputTables
@@ -52,12 +53,30 @@ def test_top_lists_are_trimmed_before_their_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 15, Partial" in plan_of(text.trending_words(spark, odd_dir))
 
 
-def test_a_list_is_broadcast_only_up_to_its_bound(spark, plan_of):
+@pytest.mark.parametrize(("size", "is_broadcast"), [(5, True), (6, False)])
+def test_a_table_is_broadcast_only_up_to_the_bound(spark, plan_of, monkeypatch, size, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for size, is_broadcast in ((5, True), (6, False)):
-        joined = session.range(9).join(broadcast_if_small(session.range(size), max_rows=5), "id")
+    rows, table = session.range(9), session.range(size)
+
+    for joined in (rows.join(joins.broadcast_if_small(table), "id"), joins.lookup_join(rows, table, ["id"])):
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert joined.count() == size
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 60_000, 1, 8).withColumn("key", F.least("id", F.lit(1_000)))
+
+    joined = joins.lookup_join(rows, rows.groupBy("key").count(), ["key"])
+
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
 
 
 ORDERS = {

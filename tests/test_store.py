@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from forumpulse.functions.times import DAY
 from forumpulse.schemas import INT, STRING, TIMESTAMP, struct

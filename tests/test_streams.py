@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,7 @@ CASES = {
     "ingest-posts": (True, lambda store: store["forum_posts"].read().drop("uuid"), ingest_sql.POSTS_AFTER_INGEST),
     "score-comments": (True, lambda store: store["comment_scores"].read(), sentiment_sql.UPDATED_COMMENT_SCORES),
     "average-posts": (False, lambda store: store["post_averages"].read().drop("uuid"), sentiment_sql.POST_AVERAGES),
-    "live-comments": (False, lambda store: scores_with_averages(store, COMMENT), streams_sql.PULLED_SCORES_WITH_AVERAGES),
+    "live-comments": (False, partial(scores_with_averages, kind=COMMENT), streams_sql.PULLED_SCORES_WITH_AVERAGES),
     "landing": (False, ingest.landing_outcomes, streams_sql.LANDING_OUTCOMES),
     "early-replies": (False, threads.early_replies, streams_sql.EARLY_REPLIES),
     "thread-bursts": (False, threads.bursts, streams_sql.THREAD_BURSTS),
