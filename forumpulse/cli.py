@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -49,6 +50,7 @@ ARGUMENTS = {
     "--end": {"type": instant, "help": "show points before this time (default: now)"},
     "--forum": {"help": "read only this forum's files"},
     "--match": {**_REPEATED_ASSIGNMENT, "metavar": "COLUMN=VALUE", "help": "keep the rows with this value"},
+    "--set": {**_REPEATED_ASSIGNMENT, "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--keep-versions": {"type": int, "default": 2, "help": "how many versions must stay readable (default: 2)"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "work through a backlog this many files at a time"},
@@ -79,7 +81,7 @@ COMMANDS = {
     commands.show: ["table", "--forum", "--match"],
     commands.superseded: ["--keep-versions"],
     commands.stream: ["stream", "--every", "--files-per-batch"],
-    commands.query: ["query"],
+    commands.query: ["query", "--set"],
 }
 
 
@@ -98,14 +100,10 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on ``spark`` or on a session made for it."""
-    parser = build_parser()
-    options = parser.parse_args(arguments)
+    options = _parse(arguments)
     if options.command is None:
-        width = max(map(len, QUERIES))
-        print("\n".join(f"{name:{width}}  {_summary(query)}" for name, query in QUERIES.items()))
+        _list_queries()
         return
-    if options.command is commands.query and options.store:
-        parser.error("a query reads one folder: give the store's root as --data")
 
     logging.basicConfig()
     logging.getLogger("forumpulse").setLevel(logging.INFO)
@@ -116,6 +114,35 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _deliver(result, options)
 
 
+def _parse(arguments: Sequence[str] | None) -> Namespace:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.command is commands.query:
+        if options.store:
+            parser.error("a query reads one folder: give the store's root as --data")
+        defaults = _parameters(QUERIES[options.query])
+        readers = {name: instant if isinstance(value, datetime) else type(value) for name, value in defaults.items()}
+        try:
+            options.set = {name: readers[name](text) for name, text in options.set}
+        except KeyError as unknown:
+            parser.error(f"{options.query} has no parameter {unknown}")
+        except ValueError as unreadable:
+            parser.error(str(unreadable))
+    return options
+
+
+def _list_queries() -> None:
+    width = max(map(len, QUERIES))
+    for name, query in QUERIES.items():
+        parameters = "".join(f" [{parameter}={default}]" for parameter, default in _parameters(query).items())
+        print(f"{name:{width}}  {_summary(query)}{parameters}")
+
+
+def _parameters(query: Callable) -> dict[str, object]:
+    """What a query takes beyond its session and folder, with the defaults."""
+    return {name: p.default for name, p in inspect.signature(query).parameters.items() if p.default is not p.empty}
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

@@ -121,7 +121,7 @@ def stream(store: Store, inputs: InputTables, options: Namespace) -> None:
 
 def query(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
     """Run a named query on the data folder, which it leaves unchanged."""
-    return QUERIES[options.query](inputs.spark, inputs.folder)
+    return QUERIES[options.query](inputs.spark, inputs.folder, **options.set)
 
 
 def _forums(inputs: InputTables, options: Namespace) -> DataFrame:

@@ -7,7 +7,7 @@ counted, in two passes, so the result does not depend on how they are partitione
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.operators.joins import same_word
@@ -51,7 +51,7 @@ def word_vectors(
     contexts, totals = materialize_and_measure(contexts, mass=F.sum("mass"))
     contexts = contexts.withColumn("share", F.col("mass") / F.lit(totals["mass"]))
 
-    profiles = _information(_meetings(texts, contexts, window)).join(vocabulary, "word", "left_semi")
+    profiles = _information(_meetings(texts, contexts, window).join(vocabulary, "word", "left_semi"))
     return project_rows(materialize(profiles), width=n_contexts, dimensions=dimensions)
 
 
@@ -73,16 +73,12 @@ def _information(meetings: DataFrame) -> DataFrame:
 
     A value is the pointwise mutual information, discounted where few meetings back it.
     """
-    listed = meetings.groupBy("word").agg(
-        F.collect_list(F.struct("index", "share", "count")).alias("met"), F.sum("count").alias("n_meetings")
-    )
-    n_meetings = F.col("n_meetings")
-    telling = F.filter("met", lambda met: met["count"] > n_meetings * met["share"])
-    values = F.transform(
-        "met", lambda met: F.log(met["count"] / n_meetings / met["share"]) * met["count"] / (met["count"] + 1)
-    )
+    count = F.col("count")
+    information = F.log(count / F.sum(count).over(Window.partitionBy("word")) / F.col("share"))
     return (
-        listed.withColumn("met", telling)
-        .where(F.size("met") > 0)
-        .select("word", F.col("met.index").alias("indices"), values.alias("values"))
+        meetings.withColumn("value", information * count / (count + 1))
+        .where(F.col("value") > 0)
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("index", "value")).alias("met"))
+        .select("word", F.col("met.index").alias("indices"), F.col("met.value").alias("values"))
     )

@@ -1,9 +1,10 @@
-"""Queries that learn a model. Those that predict learn only from rows before the training cutoff."""
+"""Queries that learn a model. Those that predict learn only from rows before their ``cutoff``."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,28 +19,28 @@ from forumpulse.store.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def forum_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def forum_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """A suggested forum for each later post, learned from the texts of earlier ones."""
     inputs = InputTables(spark, data_dir)
-    earlier, later = evaluation.split_at(inputs.for_text_work("forum_posts"), TRAINING_CUTOFF)
+    earlier, later = evaluation.split_at(inputs.for_text_work("forum_posts"), cutoff)
     predictions = ForumClassifier.fit(earlier, inputs.stop_words()).predict(later)
     return _reported("forum_classifier", predictions, evaluation.accuracy, "subreddit", "predicted_forum")
 
 
-def learned_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_comment_sentiment(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """A score for each later comment, learned without a lexicon from the stored scores of earlier ones."""
     inputs = InputTables(spark, data_dir)
     comments = learned_sentiment.with_stored_scores(inputs.for_text_work("forum_comments"), inputs["comment_scores"])
-    earlier, later = evaluation.split_at(comments, TRAINING_CUTOFF)
+    earlier, later = evaluation.split_at(comments, cutoff)
     scorer = learned_sentiment.LearnedScorer.fit(earlier, inputs.stop_words())
     predictions = scorer.predict(later).select("uuid", "stored_score", "predicted_score")
     return _reported("learned_sentiment", predictions, evaluation.squared_error, "stored_score", "predicted_score")
 
 
-def post_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_engagement_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The predicted and actual ln(1 + comments) of each later post, learned from earlier ones."""
     posts = engagement.with_actual(InputTables(spark, data_dir)["forum_posts"])
-    earlier, later = evaluation.split_at(posts, TRAINING_CUTOFF)
+    earlier, later = evaluation.split_at(posts, cutoff)
     predictions = engagement.EngagementModel.fit(earlier).predict(later).select("uuid", "actual", "predicted")
     return _reported("post_engagement", predictions, evaluation.squared_error, "actual", "predicted")
 

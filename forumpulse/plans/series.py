@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.analytics import series
@@ -11,19 +13,25 @@ from forumpulse.plans.settings import DASHBOARD_RANGE
 from forumpulse.sources.tables import InputTables
 
 
-def dashboard_post_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
-    """The dashboard's post panel: each forum's rolling sentiment between two times, by default 20 days apart."""
-    return series.panel_series(series.averages_within(InputTables(spark, data_dir)["post_scores"], shown), shown)
+def dashboard_post_series(
+    spark: SparkSession, data_dir: str, start: datetime = DASHBOARD_RANGE.start, end: datetime = DASHBOARD_RANGE.end
+) -> DataFrame:
+    """The dashboard's post panel: each forum's rolling sentiment between two times."""
+    return _panel(InputTables(spark, data_dir)["post_scores"], TimeRange(start, end))
 
 
-def dashboard_comment_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
-    """The dashboard's comment panel: each forum's rolling sentiment between two times, by default 20 days apart."""
-    return series.panel_series(series.averages_within(InputTables(spark, data_dir)["comment_scores"], shown), shown)
+def dashboard_comment_series(
+    spark: SparkSession, data_dir: str, start: datetime = DASHBOARD_RANGE.start, end: datetime = DASHBOARD_RANGE.end
+) -> DataFrame:
+    """The dashboard's comment panel: each forum's rolling sentiment between two times."""
+    return _panel(InputTables(spark, data_dir)["comment_scores"], TimeRange(start, end))
 
 
-def dashboard_hourly_series(spark: SparkSession, data_dir: str, shown: TimeRange = DASHBOARD_RANGE) -> DataFrame:
+def dashboard_hourly_series(
+    spark: SparkSession, data_dir: str, start: datetime = DASHBOARD_RANGE.start, end: datetime = DASHBOARD_RANGE.end
+) -> DataFrame:
     """The comment panel thinned to one point per tracked forum and hour."""
-    inputs = InputTables(spark, data_dir)
+    inputs, shown = InputTables(spark, data_dir), TimeRange(start, end)
     averages = series.averages_within(inputs["comment_scores"], shown)
     return series.hourly_series(averages, inputs["tracked_forums"], shown)
 
@@ -54,3 +62,7 @@ def negative_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_sentiment_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each forum's daily comment sentiment lies from that of its previous 20 days."""
     return series.unusual_days(InputTables(spark, data_dir)["comment_scores"])
+
+
+def _panel(scores: DataFrame, shown: TimeRange) -> DataFrame:
+    return series.panel_series(series.averages_within(scores, shown), shown)

@@ -1,4 +1,4 @@
-"""What the named queries share: their dates, and where they write."""
+"""What the named queries share: their default dates, and where they write."""
 
 from __future__ import annotations
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def forum_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.distinctive_words(clean_post_text(spark, data_dir), InputTables(spark, data_dir).stop_words())
 
 
-def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_words(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The 15 words whose use in each forum's comments rose most from one 20-day period to the next."""
     inputs = InputTables(spark, data_dir)
-    return vocabulary.trending_words(inputs.for_text_work("forum_comments"), inputs.stop_words(), NOW, DASHBOARD_SPAN)
+    return vocabulary.trending_words(inputs.for_text_work("forum_comments"), inputs.stop_words(), now, DASHBOARD_SPAN)
 
 
 def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

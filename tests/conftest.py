@@ -16,28 +16,31 @@ from forumpulse.store.files import Location
 from tests.odd_tables import LEXICON, STOP_WORDS, odd_tables
 from tests.support import Stopped, frame, write_inputs
 
-_POOL = ThreadPoolExecutor(6)
 _RUNNING: dict[pytest.Function, Future] = {}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request):
+    """Start a module's ``side_by_side`` tests in threads, because one small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        for case in request.session.items:
+            if case.module is request.module and case.get_closest_marker("side_by_side"):
+                given = case.callspec.params if hasattr(case, "callspec") else {}
+                names = inspect.signature(case.function).parameters
+                arguments = [given[name] if name in given else request.getfixturevalue(name) for name in names]
+                _RUNNING[case] = pool.submit(case.function, *arguments)
+        yield
+        pool.shutdown(cancel_futures=True)
+
+
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Run the cases of a ``side_by_side`` test in threads, because one small Spark job leaves most cores idle."""
-    if not pyfuncitem.get_closest_marker("side_by_side"):
-        return None
-    test = pyfuncitem.function
+    """Wait for a test that is already running in a thread, instead of calling it again."""
     if pyfuncitem not in _RUNNING:
-        for case in pyfuncitem.session.items:
-            if case.function is test:
-                given = pyfuncitem.funcargs | case.callspec.params
-                _RUNNING[case] = _POOL.submit(test, *(given[name] for name in inspect.signature(test).parameters))
+        return None
     _RUNNING.pop(pyfuncitem).result()
     return True
 
 
-def pytest_sessionfinish() -> None:
-    _POOL.shutdown(cancel_futures=True)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

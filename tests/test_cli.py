@@ -36,7 +36,8 @@ def test_from_raw_files_to_the_dashboard(spark, tmp_path, capsys):
     ]
     assert "Very good" in run("show forum_posts --forum main --match id=p1")
     assert "Very good" not in run("show forum_posts --match id=p2")
-    assert "very good" in run("query clean_post_text")
+    assert "good" not in run("query ngram_frequencies")
+    assert "good" in run("query ngram_frequencies --set n=1")
     assert "0.4927" in run("query post_sentiment_rolling_5h")
 
     run(f"load-csv {tmp_path}/dump.csv --run-id again")
@@ -64,11 +65,13 @@ def test_command_writes_its_result(spark, odd_dir, new_folder, line):
     assert_matches_sql(spark.read.parquet(f"{folder}/result"), RESULTS[line], odd_dir)
 
 
-def test_a_stream_fills_the_store(spark, odd_dir, tmp_path):
-    places = ["--data", odd_dir, "--store", f"{tmp_path}/store"]
+@pytest.mark.side_by_side
+def test_a_stream_fills_the_store(spark, odd_dir, new_folder):
+    folder = new_folder()
+    places = ["--data", odd_dir, "--store", f"{folder}/store"]
     cli.main(["stream", "score-posts", *places], spark)
-    cli.main(["show", "post_scores", *places, "--output", f"{tmp_path}/result"], spark)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sentiment_sql.UPDATED_POST_SCORES, odd_dir)
+    cli.main(["show", "post_scores", *places, "--output", f"{folder}/result"], spark)
+    assert_matches_sql(spark.read.parquet(f"{folder}/result"), sentiment_sql.UPDATED_POST_SCORES, odd_dir)
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -78,10 +81,18 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert listed["most_positive_titles"] == "The five most positive titles."
 
 
-@pytest.mark.parametrize(
-    "line",
-    ["ingest", "query nothing", "export reply folder", "show post_scores --match id", "query post_topics --store s"],
-)
+WRONG_LINES = [
+    "ingest",
+    "export reply folder",
+    "show post_scores --match id",
+    "query nothing",
+    "query post_topics --store elsewhere",
+    "query ngram_frequencies --set m=3",
+    "query trending_words --set now=soon",
+]
+
+
+@pytest.mark.parametrize("line", WRONG_LINES)
 def test_wrong_arguments_are_refused_before_spark_starts(line):
     with pytest.raises(SystemExit) as refusal:
         cli.main([*line.split(), "--data", "unused"])

@@ -14,6 +14,8 @@ from forumpulse.operators.heavy_hitters import frequent_values
 from forumpulse.operators.ranking import number_rows, sample_per_group, top_rows
 from tests.support import frame, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_histogram_keeps_empty_bins_and_puts_the_greatest_value_in_the_last(spark):
     rows = [("spread", value) for value in (10, 12, 13, 22, 22, None)] + [("constant", 5)] * 2 + [("void", None)]
@@ -41,7 +43,6 @@ def test_density_equals_the_sum_of_all_kernels(spark):
     assert [row.density for row in curve.collect()] == pytest.approx(expected, abs=1e-15)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("size", [2, 5, 2_000])
 def test_profile_has_exact_interpolated_quantiles_across_tasks(spark, size):
     session = spark.newSession()

@@ -13,6 +13,8 @@ from forumpulse.plans.community import author_influence
 from tests.odd_tables import odd_tables
 from tests.support import frame, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def solved_ranks(weights: dict[tuple[str, str], int]) -> dict[str, float]:
     nodes = sorted({node for link in weights for node in link})
@@ -41,7 +43,6 @@ def test_page_rank_refuses_a_damping_that_cannot_converge(spark):
         page_rank(frame(spark, "source string, target string, weight long", []), damping=1.0)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_author_influence_links_commenters_to_the_earliest_post_of_their_thread(spark, data_dirs, data):
     tables = odd_tables() if data == "odd" else {"forum_posts": [], "forum_comments": []}

@@ -19,6 +19,8 @@ from forumpulse.store.catalog import TABLES
 from tests.odd_tables import odd_tables
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, dicts, frame, run_sql, tuples, write_table
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, odd_dir) -> InputTables:
@@ -33,7 +35,6 @@ def versions(store) -> dict[str, int]:
     return {name: store[name].version().number for name in TABLES}
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("stage", [COMMENT.items, COMMENT.scores, COMMENT.averages])
 def test_the_application_finishes_after_a_stop_at_any_stage(inputs, new_store, stop_before, stage):
     store = new_store(inputs.folder)
@@ -69,7 +70,6 @@ REPORTING_JOBS = {
 }
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", REPORTING_JOBS)
 def test_a_job_that_stopped_after_its_upsert_reports_like_an_unbroken_one(inputs, new_store, stop_before, job):
     report_folder, statement = REPORTING_JOBS[job]
@@ -118,11 +118,12 @@ def test_a_later_run_scores_only_new_rows_and_rewrites_only_the_means_they_reach
     ]
 
 
-def test_rows_added_to_seed_files_are_scored_and_averaged_by_the_next_run(new_store, lexicon, tmp_path):
-    store = new_store(str(tmp_path))
+def test_rows_added_to_seed_files_are_scored_and_averaged_by_the_next_run(new_store, lexicon, new_folder):
+    folder = new_folder()
+    store = new_store(str(folder))
     for number, title in enumerate(["good", ""]):
         post = {"uuid": str(number), "subreddit": "main", "api_timestamp": at(number), "title": title}
-        write_table(tmp_path / "forum_posts.parquet" / f"{number}.parquet", POST.items, [post])
+        write_table(folder / "forum_posts.parquet" / f"{number}.parquet", POST.items, [post])
         sentiment.update_sentiment(store, POST, lexicon)
 
     assert [row[-1] for row in tuples(sentiment.scores_with_averages(store, POST))] == pytest.approx([0.4404, 0.2202])
@@ -140,8 +141,8 @@ def test_creating_tables_again_leaves_their_rows(spark, inputs, new_store):
     assert store[POST.scores].read().count() == inputs[POST.scores].count() + 1
 
 
-def test_export_is_an_exact_copy_by_forum_and_never_replaces_other_rows(inputs, tmp_path):
-    comments, destination = inputs[COMMENT.items], str(tmp_path / "export")
+def test_export_is_an_exact_copy_by_forum_and_never_replaces_other_rows(inputs, new_folder):
+    comments, destination = inputs[COMMENT.items], str(new_folder() / "export")
     export_by_forum(comments, destination)
 
     assert_same_rows(export_by_forum(comments, destination), comments)
@@ -153,8 +154,9 @@ def test_export_is_an_exact_copy_by_forum_and_never_replaces_other_rows(inputs,
         export_by_forum(comments.fillna("", ["body"]), destination)
 
 
-def test_report_writes_the_data_behind_every_chart(spark, inputs, tmp_path):
-    write_report(inputs[POST.items], inputs.stop_words(), inputs["lexicon"], str(tmp_path))
+def test_report_writes_the_data_behind_every_chart(spark, inputs, new_folder):
+    folder = new_folder()
+    write_report(inputs[POST.items], inputs.stop_words(), inputs["lexicon"], str(folder))
 
     statements = {
         "bar_charts": exploration_sql.BAR_CHARTS,
@@ -163,6 +165,6 @@ def test_report_writes_the_data_behind_every_chart(spark, inputs, tmp_path):
         "text_lengths": text_sql.LENGTH_HISTOGRAM,
         "most_positive_titles": exploration_sql.MOST_POSITIVE_TITLES,
     }
-    assert {path.name for path in tmp_path.iterdir()} == set(statements)
+    assert {path.name for path in folder.iterdir()} == set(statements)
     for name, statement in statements.items():
-        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), statement, inputs.folder)
+        assert_matches_sql(spark.read.parquet(str(folder / name)), statement, inputs.folder)

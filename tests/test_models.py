@@ -22,6 +22,8 @@ from forumpulse.sources.tables import InputTables
 from tests.odd_tables import ODD_TEXTS, STOP_WORDS, odd_tables
 from tests.support import DATA_SETS, assert_same_rows, at, dicts, frame, run_sql, tuples, write_inputs
 
+pytestmark = pytest.mark.side_by_side
+
 THEMES = {
     "kitchen": "bread butter soup oven salt flour onion pepper great".split(),
     "garage": "wheel brake engine clutch petrol piston tyre bonnet bad".split(),
@@ -50,7 +52,6 @@ def shrunk_means(pairs: list[tuple[object, float]], overall: float):
     return lambda group: (sum(groups[group]) + 5 * overall) / (len(groups[group]) + 5)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", DATA_SETS)
 def test_classifier_picks_the_likeliest_forum_by_naive_bayes(spark, data_dirs, data):
     earlier, later = split_rows("SELECT * FROM forum_posts", data_dirs[data])
@@ -132,7 +133,6 @@ def test_engagement_model_keeps_up_with_group_means_on_later_posts(spark, sample
 PREDICTING_QUERIES = [models.forum_classifier, models.learned_comment_sentiment, models.post_engagement_model]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("query", PREDICTING_QUERIES, ids=lambda query: query.__name__)
 def test_later_rows_do_not_change_each_others_predictions(spark, odd_dir, new_folder, query):
     tables = odd_tables()
@@ -147,7 +147,6 @@ def test_later_rows_do_not_change_each_others_predictions(spark, odd_dir, new_fo
     assert among_half == pytest.approx({uuid: among_all[uuid] for uuid in among_half})
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("query", PREDICTING_QUERIES, ids=lambda query: query.__name__)
 def test_predictions_are_null_without_earlier_rows(spark, new_folder, query):
     row = {"uuid": "u", "subreddit": "main", "api_timestamp": TRAINING_CUTOFF, "num_comments": 0, "body": "good"}
@@ -155,7 +154,6 @@ def test_predictions_are_null_without_earlier_rows(spark, new_folder, query):
     assert [(row[0], row[-1]) for row in tuples(query(spark, folder))] == [("u", None)]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", ["odd", "empty"])
 @pytest.mark.parametrize("query", [models.post_topics, models.similar_words], ids=lambda query: query.__name__)
 def test_unsupervised_models_give_complete_rows_or_none(spark, data_dirs, query, data):
@@ -182,12 +180,12 @@ def test_topics_recover_the_themes_of_forums(spark, stop_words, lexicon):
     assert strongest["garage"]["topic_sentiment"] < 0 < strongest["kitchen"]["topic_sentiment"]
 
 
-def test_similar_words_come_from_the_same_theme(spark, tmp_path):
+def test_similar_words_come_from_the_same_theme(spark, new_folder):
     draw = random.Random(2)
     texts = [" the ".join(draw.choices(theme, k=6)) for theme in THEMES.values() for _ in range(60)]
     texts += [None, *ODD_TEXTS]
     rows = [{"subreddit": "main", "api_timestamp": at(n), "title": text, "body": text} for n, text in enumerate(texts)]
-    folder = write_inputs(tmp_path, forum_posts=rows[:60], forum_comments=rows[60:], stop_words=STOP_WORDS)
+    folder = write_inputs(new_folder(), forum_posts=rows[:60], forum_comments=rows[60:], stop_words=STOP_WORDS)
 
     result = tuples(models.similar_words(spark, folder))
 
@@ -196,7 +194,6 @@ def test_similar_words_come_from_the_same_theme(spark, tmp_path):
     assert all(word != neighbour and theme_of[word] == theme_of[neighbour] for word, _, neighbour, _ in result)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(("probes", "least_recall"), [(8, 1.0), (3, 0.9)])
 def test_nearest_neighbours_against_all_pairs(spark, probes, least_recall):
     draw = np.random.default_rng(3)

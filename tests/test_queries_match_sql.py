@@ -26,6 +26,8 @@ from forumpulse.plans import (
 )
 from tests.support import DATA_SETS, assert_matches_sql
 
+pytestmark = pytest.mark.side_by_side
+
 STATEMENTS = {
     ingest.create_store_tables: ingest_sql.STORE_COLUMNS,
     ingest.ingest_run: ingest_sql.INGEST_SUMMARY,
@@ -109,14 +111,12 @@ STATEMENTS_WITHOUT_UUID = {
 }
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dirs, query, data):
     assert_matches_sql(query(spark, data_dirs[data]), STATEMENTS[query], data_dirs[data])
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("query", STATEMENTS_WITHOUT_UUID, ids=lambda query: query.__name__)
 def test_query_matches_its_statement_and_has_unique_uuids(spark, data_dirs, query, data):

@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forumpulse.analytics.series import TimeRange
 from forumpulse.operators import joins
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.plans import exploration, sentiment_sql, series, text
@@ -101,5 +100,5 @@ def test_a_panel_leaves_out_both_ends_of_the_range_that_it_is_given(spark, odd_d
     statement = f"""
         SELECT subreddit, sentiment_score_avg::DOUBLE, ingest_timestamp FROM ({sentiment_sql.COMMENT_AVERAGES})
         WHERE ingest_timestamp > '{start}' AND ingest_timestamp < '{end}'"""
-    panel = series.dashboard_comment_series(spark, odd_dir, TimeRange(start, end))
+    panel = series.dashboard_comment_series(spark, odd_dir, start, end)
     assert_same_rows(panel, run_sql(statement, odd_dir))

@@ -13,6 +13,8 @@ from tests import plain
 from tests.odd_tables import LEXICON, ODD_TEXTS
 from tests.support import at, frame, tuples, write_inputs
 
+pytestmark = pytest.mark.side_by_side
+
 
 def scores(spark, scorer, texts, lexicon):
     rows = frame(spark, "n int, text string", enumerate(texts))
@@ -90,7 +92,7 @@ def test_phrase_rules_by_hand(spark, lexicon):
     assert scores(spark, phrase_rules.score_text_with_phrases, sums, lexicon) == pytest.approx(expected)
 
 
-def test_full_rules_equal_a_plain_scorer_on_every_title_and_body(spark, tmp_path):
+def test_full_rules_equal_a_plain_scorer_on_every_title_and_body(spark, new_folder):
     draw = random.Random(1)
     parts = [*(entry["word"] for entry in LEXICON * 3), *phrase_rules.PHRASES, "but", "least", "so", "of", "a", "\n"]
     texts = [None, *ODD_TEXTS, *(" ".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(400))]
@@ -98,7 +100,7 @@ def test_full_rules_equal_a_plain_scorer_on_every_title_and_body(spark, tmp_path
         {"uuid": str(n), "subreddit": "main", "api_timestamp": at(n), "title": text, "body": text}
         for n, text in enumerate(texts)
     ]
-    folder = write_inputs(tmp_path, forum_posts=rows[:50], forum_comments=rows, lexicon=LEXICON)
+    folder = write_inputs(new_folder(), forum_posts=rows[:50], forum_comments=rows, lexicon=LEXICON)
 
     result = score_text_full_rules(spark, folder).collect()
 

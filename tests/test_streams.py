@@ -19,6 +19,8 @@ from forumpulse.streaming.runner import start_stream
 from tests.odd_tables import LEXICON, odd_tables
 from tests.support import Stopped, assert_matches_sql, at, tuples, write_inputs, write_table
 
+pytestmark = pytest.mark.side_by_side
+
 # For each stream: whether it starts from the stored tables, how to read its result, and what that must be.
 CASES = {
     "ingest-posts": (True, lambda store: store["forum_posts"].read().drop("uuid"), ingest_sql.POSTS_AFTER_INGEST),
@@ -54,7 +56,6 @@ def stop_after():
         yield traps.add
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", CASES)
 def test_shuffled_rows_restarts_and_a_repeated_batch(spark, odd_dir, new_folder, new_store, stop_after, name):
     is_seeded, read_result, statement = CASES[name]
@@ -77,16 +78,18 @@ def test_shuffled_rows_restarts_and_a_repeated_batch(spark, odd_dir, new_folder,
     assert_matches_sql(read_result(store), statement, odd_dir)
 
 
-def test_a_late_comment_joins_two_bursts_while_the_stream_keeps_running(spark, new_store, tmp_path):
+def test_a_late_comment_joins_two_bursts_while_the_stream_keeps_running(spark, new_store, new_folder):
+    folder = new_folder()
+
     def deliver(*seconds: int) -> None:
         thread = {"subreddit": "main", "submission_id": "p1", "body": "good"}
         rows = [thread | {"uuid": str(second), "api_timestamp": at(second)} for second in seconds]
-        write_table(tmp_path / "forum_comments.parquet" / f"{seconds[0]}.parquet", "forum_comments", rows)
+        write_table(folder / "forum_comments.parquet" / f"{seconds[0]}.parquet", "forum_comments", rows)
 
     store = new_store()
-    write_table(tmp_path / "lexicon.parquet", "lexicon", LEXICON)
+    write_table(folder / "lexicon.parquet", "lexicon", LEXICON)
     deliver(-1_800, 1_800)
-    query = STREAMS["thread-bursts"].start(store, InputTables(spark, str(tmp_path)), every="1 second")
+    query = STREAMS["thread-bursts"].start(store, InputTables(spark, str(folder)), every="1 second")
     try:
         query.processAllAvailable()
         assert threads.bursts(store).count() == 2
@@ -98,10 +101,10 @@ def test_a_late_comment_joins_two_bursts_while_the_stream_keeps_running(spark, n
     assert tuples(threads.bursts(store)) == [("main", "p1", at(-1_800), at(1_800), 3, pytest.approx(0.4404))]
 
 
-def test_lines_of_an_unknown_feed_are_quarantined_as_invalid(spark, tmp_path):
+def test_lines_of_an_unknown_feed_are_quarantined_as_invalid(spark, new_folder):
     payload = '{"id": "a", "subreddit": {"display_name": "main"}, "created_utc": 1686787200}'
     lines = [{"line_no": n, "kind": kind, "payload": payload} for n, kind in enumerate(["post", "Post", "", None])]
-    folder = write_inputs(tmp_path, landed_lines=lines, tracked_forums=[{"subreddit": "main"}])
+    folder = write_inputs(new_folder(), landed_lines=lines, tracked_forums=[{"subreddit": "main"}])
 
     assert tuples(stream_landed_lines(spark, folder)) == [
         (0, "post", "accepted", "a", "main", at(0)),

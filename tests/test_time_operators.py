@@ -15,6 +15,8 @@ from forumpulse.operators.rolling import with_rolling_mean
 from forumpulse.operators.runs import equal_state_runs, sessions
 from tests.support import START, at, frame, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def moments(seed: int, n: int, span: int) -> list[tuple[str, float]]:
     """Distinct pairs of key and second. One key is hot, and many pairs share a whole second."""
@@ -22,7 +24,6 @@ def moments(seed: int, n: int, span: int) -> list[tuple[str, float]]:
     return sorted({(draw.choice("hhhhab"), draw.randrange(span) + draw.choice([0, 0.25, 0.75])) for _ in range(n)})
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("seconds", [0, 1, 7, 1_000])
 def test_rolling_mean_covers_whole_seconds_with_both_ends(spark, seconds):
     draw = random.Random(seconds)
@@ -64,7 +65,6 @@ def test_follow_up_join_pairs_rows_once_with_both_ends_included(spark):
     assert tuples(pairs) == [(k, at(s), at(t)) for k, s in starts for key, t in replies if k == key and 0 <= t - s <= 5]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("chunk_size", [1, 7, 1_000])
 def test_runs_do_not_depend_on_where_chunks_are_cut(spark, chunk_size):
     draw = random.Random(6)
