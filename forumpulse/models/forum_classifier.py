@@ -5,13 +5,15 @@ Training is a word count, and the model is a table with one row per word, so the
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sized
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.models.texts import whole_post_text
-from forumpulse.operators.words import StopWords, word_lists, words
+from forumpulse.operators.words import StopWords, words
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 # The model has a column for each forum.
@@ -41,14 +43,11 @@ class ForumClassifier:
         if len(forums) > MAX_FORUMS:
             raise ValueError(f"cannot tell more than {MAX_FORUMS} forums apart")
 
-        columns = [f"n_{number}" for number in range(len(forums))]
-        by_forum = (
-            words(whole_post_text(posts, ["subreddit"]), stop_words)
-            .groupBy("word", "subreddit")
-            .count()
-            .withColumn("number", F.array_position(F.lit(list(forums)).cast("array<string>"), F.col("subreddit")) - 1)
-        )
-        pivoted = [F.expr(f"sum(if(number = {i}, count, 0)) AS {column}") for i, column in enumerate(columns)]
+        columns = _columns(forums)
+        place = F.array_position(F.lit(list(forums)).cast("array<string>"), F.col("subreddit"))
+        used = words(whole_post_text(posts, ["subreddit"]), stop_words)
+        by_forum = used.groupBy("word", "subreddit").count().withColumn("place", place)
+        pivoted = [F.expr(f"sum(if(place = {n}, count, 0)) AS {column}") for n, column in enumerate(columns, 1)]
         counts, totals = materialize_and_measure(
             by_forum.groupBy("word").agg(F.sum("count").alias("n_all"), *pivoted),
             n_words=F.count("*"),
@@ -68,28 +67,32 @@ class ForumClassifier:
             return labels.withColumn("predicted_forum", largest)
 
         log_posteriors = [
-            f"ln({n_posts}) + sum(ln(1 + n_{number})) - count(*) * ln({n_words + self.vocabulary_size})"
-            for number, (n_posts, n_words) in enumerate(zip(self.posts_per_forum.values(), self.words_per_forum))
+            math.log(n_posts) + F.sum(column) - F.count("*") * math.log(n_words + self.vocabulary_size)
+            for column, n_posts, n_words in zip(_columns(forums), self.posts_per_forum.values(), self.words_per_forum)
         ]
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         guesses = (
-            self._known_words(posts, max_broadcast_cells // len(forums))
+            self._evidence(posts, max_broadcast_cells // len(forums))
             .groupBy("uuid")
-            .agg(F.expr(f"array({', '.join(log_posteriors)})").alias("scores"))
+            .agg(F.array(*log_posteriors).alias("scores"))
             .select("uuid", F.element_at(F.lit(forums), best).alias("guess"))
         )
         predicted = F.coalesce("guess", largest).alias("predicted_forum")
         return labels.join(guesses, "uuid", "left").select("uuid", "subreddit", predicted)
 
-    def _known_words(self, posts: DataFrame, max_common: int) -> DataFrame:
-        """Each occurrence of a known word in ``posts``, with its counts.
+    def _evidence(self, posts: DataFrame, max_common: int) -> DataFrame:
+        """Each occurrence of a known word in ``posts``, with the logarithm of its smoothed count in each forum.
 
         At most ``max_common`` words can each make up ``1 / max_common`` of the training text. Those are
-        broadcast and cover most occurrences. Only the rare rest is shuffled, and it has no hot word.
+        broadcast and cover most occurrences. Only the rest is shuffled.
         """
+        logarithms = self.counts.withColumns({column: F.log1p(column) for column in _columns(self.posts_per_forum)})
         is_common = F.col("n_all") >= sum(self.words_per_forum) / max(max_common, 1)
-        common, rare = self.counts.where(is_common), self.counts.where(~is_common)
-        listed = materialize(word_lists(whole_post_text(posts, ["uuid"]), self.stop_words).drop("clean_text"))
-        used = listed.select("uuid", F.explode("words").alias("word"))
+        common, rare = logarithms.where(is_common), logarithms.where(~is_common)
+        used = words(materialize(whole_post_text(posts, ["uuid"])), self.stop_words)
         uncommon = used.join(F.broadcast(common.select("word")), "word", "left_anti")
         return used.join(F.broadcast(common), "word").unionByName(uncommon.join(rare, "word"))
+
+
+def _columns(forums: Sized) -> list[str]:
+    return [f"n_{number}" for number in range(len(forums))]

@@ -1,20 +1,27 @@
-"""Discovers the topics of posts with latent Dirichlet allocation."""
+"""Discovers the topics of posts as groups of words that keep turning up in the same posts.
+
+The groups come from the leading eigenvectors of the graph that links words by their shared posts. That graph
+is never built: a product with it goes from words to posts and back, in one pass over all posts. A few passes
+do, and unlike sampled training they give the same topics however the posts are partitioned.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse import schemas
 from forumpulse.kinds import KEY
 from forumpulse.models.texts import whole_post_text
+from forumpulse.operators.joins import same_word
+from forumpulse.operators.matrices import sum_matrices
+from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.scoring import score_text
-from forumpulse.operators.words import StopWords, word_lists
-from forumpulse.store.scratch import materialize_and_measure
+from forumpulse.operators.words import StopWords, words
+from forumpulse.store.files import no_rows
+from forumpulse.store.scratch import materialize, materialize_and_measure
 
 TOPICS = schemas.struct(
     topic=schemas.INT,
@@ -26,11 +33,9 @@ TOPICS = schemas.struct(
     mean_sentiment=schemas.DOUBLE,
 )
 
-# A step of online training learns little from fewer posts than this.
-_SMALLEST_BATCH = 1_000
-
-# Keeps words that all topics share out of their descriptions (Sievert and Shirley, 2014).
-_COMMON_WORD_DISCOUNT = 0.6
+# The eigenvectors are sought among this many random directions per topic, in this many passes.
+_DIRECTIONS_PER_TOPIC = 3
+_PASSES = 3
 
 
 def discover_topics(
@@ -42,7 +47,6 @@ def discover_topics(
     n_top_words: int = 10,
     vocabulary_size: int = 10_000,
     max_post_share: float = 0.2,
-    steps: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """One row per topic and forum.
@@ -52,44 +56,81 @@ def discover_topics(
     the score of the forum's posts, each weighted by how much it is about the topic.
 
     The model knows the ``vocabulary_size`` words that most posts hold, less those held by a single post or
-    by over ``max_post_share`` of them. Training takes ``steps`` random batches, which together are as large
-    as the table. Every post with a known word is then assigned, by its whole title and text.
+    by over ``max_post_share`` of them. Every post with such a word counts, by its whole title and text.
     """
-    texts, corpus = materialize_and_measure(word_lists(whole_post_text(posts, KEY), stop_words), n=F.count("*"))
-    # A word counts once per post, so that a few very long posts do not get topics of their own.
-    word_sets = texts.select(*KEY, F.array_distinct("words").alias("words"))
-    counter = CountVectorizer(
-        vocabSize=vocabulary_size,
-        minDF=2,
-        maxDF=max(max_post_share * corpus["n"], 2),
-        inputCol="words",
-        outputCol="features",
-    ).fit(word_sets)
-    vocabulary = counter.vocabulary
+    texts, corpus = materialize_and_measure(whole_post_text(posts, KEY), n_posts=F.count("*"))
+    held = words(texts, stop_words, once_per_text=True)
+    telling = held.groupBy("word").count().where(F.col("count").between(2, max(max_post_share * corpus["n_posts"], 2)))
+    known = materialize(top_rows(telling, vocabulary_size, [F.desc("count"), "word"]).select("place", "word"))
+    vocabulary = [word for _, word in sorted(known.collect())]
     if not vocabulary:
-        return posts.sparkSession.createDataFrame([], TOPICS)
+        return no_rows(posts.sparkSession, TOPICS)
+
+    documents = materialize(
+        held.join(F.broadcast(known.toDF("place", "known")), same_word(F.col("word"), F.col("known")))
+        .repartition(*KEY)
+        .groupBy(KEY)
+        .agg(F.collect_list(F.col("place") - 1).alias("word_nos"))
+    )
+    loadings = _separate(_leading_vectors(documents, len(vocabulary), n_topics, seed))
+    top_words = [_strongest_words(topic, vocabulary, n_top_words) for topic in loadings.T]
+    mixtures = documents.select(*KEY, _mixture(loadings).alias("weights"))
+    return _summarize(mixtures.join(score_text(texts, "clean_text", lexicon), KEY), top_words)
+
+
+def _leading_vectors(documents: DataFrame, n_words: int, n_topics: int, seed: int) -> np.ndarray:
+    """The leading eigenvectors of the word graph, by subspace iteration (Halko, Martinsson and Tropp, 2011).
+
+    Links are scaled down by the degrees of their words. The mean degree is added to each, or two rare words
+    that share their few posts would pass for a topic (Qin and Rohe, 2013).
+    """
+    degrees = _neighbour_sums(documents, np.ones((n_words, 1)))
+    scale = (degrees + max(degrees.mean(), 1)) ** -0.5
+    image = np.random.default_rng(seed).normal(size=(n_words, _DIRECTIONS_PER_TOPIC * n_topics))
+    for _ in range(_PASSES):
+        basis = np.linalg.qr(image).Q
+        image = scale * _neighbour_sums(documents, scale * basis)
+    return np.linalg.qr(image @ np.linalg.eigh(basis.T @ image).eigenvectors[:, -n_topics:]).Q
+
+
+def _neighbour_sums(documents: DataFrame, values: np.ndarray) -> np.ndarray:
+    """For each word and column of ``values``, the sum over the other words of its posts. Long posts weigh less."""
+
+    def sums(word_nos: pa.Array) -> np.ndarray:
+        lengths, word = word_nos.value_lengths().to_numpy(), word_nos.flatten().to_numpy()
+        post = np.arange(len(lengths)).repeat(lengths)
+        weight = np.maximum(lengths - 1, 1)[post] ** -0.5
+        others = (np.bincount(post, column[word])[post] - column[word] for column in values.T)
+        return np.column_stack([np.bincount(word, weight * column, len(values)) for column in others])
+
+    return sum_matrices(documents.select("word_nos"), sums, values.shape)
+
+
+def _separate(vectors: np.ndarray) -> np.ndarray:
+    """Turn the axes toward the most distinct words (Damle, Minden and Ying, 2019), so that each is a topic."""
+    rest, anchors = vectors, []
+    for _ in vectors.T:
+        anchors.append(np.linalg.norm(rest, axis=1).argmax())
+        direction = rest[anchors[-1]] / np.linalg.norm(rest[anchors[-1]])
+        rest = rest - np.outer(rest @ direction, direction)
+    left, _, right = np.linalg.svd(vectors[sorted(anchors)].T)
+    return np.maximum(vectors @ left @ right, 0)
+
+
+def _strongest_words(loadings: np.ndarray, vocabulary: list[str], n: int) -> str:
+    return " ".join(vocabulary[word_no] for word_no in np.argsort(-loadings)[:n] if loadings[word_no] > 0)
 
-    documents = counter.transform(word_sets)
-    model = LDA(
-        k=n_topics,
-        maxIter=steps,
-        subsamplingRate=min(max(1 / steps, _SMALLEST_BATCH / corpus["n"]), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
-    top_words = _top_words(model.topicsMatrix().toArray(), vocabulary, n_top_words)
 
-    mixtures = model.transform(documents).select(*KEY, vector_to_array(F.col("topicDistribution")).alias("weights"))
-    scores = score_text(texts.select(*KEY, "clean_text"), "clean_text", lexicon)
-    return _summarize(mixtures.join(scores, KEY), top_words)
+def _mixture(loadings: np.ndarray) -> Column:
+    """How much a post is about each topic: the squared sums of its words' loadings, scaled to add up to 1."""
 
+    @F.arrow_udf("array<double>")
+    def mixture(word_nos: pa.Array) -> pa.Array:
+        word, post = word_nos.flatten().to_numpy(), np.arange(len(word_nos)).repeat(word_nos.value_lengths())
+        strength = np.column_stack([np.bincount(post, topic[word]) ** 2 for topic in loadings.T]) + 1e-18
+        return pa.array(list(strength / strength.sum(axis=1, keepdims=True)))
 
-def _top_words(weights: np.ndarray, vocabulary: list[str], n: int) -> list[str]:
-    """Describe each column of a matrix of words by topics by its ``n`` most relevant words."""
-    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = in_topic / overall**_COMMON_WORD_DISCOUNT
-    return [" ".join(vocabulary[word] for word in np.argsort(-topic, kind="stable")[:n]) for topic in relevance.T]
+    return mixture("word_nos")
 
 
 def _summarize(posts: DataFrame, top_words: list[str]) -> DataFrame:
@@ -97,7 +138,6 @@ def _summarize(posts: DataFrame, top_words: list[str]) -> DataFrame:
     weight = F.col("weight")
     totals = (
         posts.select("*", F.posexplode_outer("weights").alias("topic", "weight"))
-        .where(weight > 0)
         .groupBy("topic", "subreddit")
         .agg(
             F.count_if(F.array_position("weights", F.array_max("weights")) == F.col("topic") + 1).alias("n_posts"),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.operators.joins import same_word
+from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
-from forumpulse.operators.projection import project_rows
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize, materialize_and_measure

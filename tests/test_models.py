@@ -14,8 +14,8 @@ from forumpulse import schemas
 from forumpulse.models.forum_classifier import ForumClassifier
 from forumpulse.models.learned_sentiment import LearnedScorer
 from forumpulse.models.topics import discover_topics
+from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
-from forumpulse.operators.projection import project_rows
 from forumpulse.plans import models, sql_parts
 from forumpulse.plans.settings import TRAINING_CUTOFF
 from forumpulse.sources.tables import InputTables
@@ -180,6 +180,23 @@ def test_topics_recover_the_themes_of_forums(spark, stop_words, lexicon):
     assert strongest["garage"]["topic_sentiment"] < 0 < strongest["kitchen"]["topic_sentiment"]
 
 
+def test_topics_are_the_same_however_the_posts_are_partitioned(spark, sample_dir):
+    inputs = InputTables(spark, sample_dir)
+    topics, again = (
+        discover_topics(posts, inputs.stop_words(), inputs["lexicon"]).toArrow()
+        for posts in (inputs["forum_posts"], inputs["forum_posts"].repartition(5, "uuid"))
+    )
+
+    assert_same_rows(topics, again)
+    assert topics.to_pandas().groupby("subreddit")["share"].sum().to_numpy() == pytest.approx(1)
+
+
+def test_a_single_known_word_makes_a_single_topic(spark, stop_words, lexicon):
+    rows = [{"subreddit": "main", "api_timestamp": at(second), "title": "good"} for second in range(2)]
+    topics = discover_topics(frame(spark, schemas.POSTS, rows), stop_words, lexicon)
+    assert tuples(topics.select("top_words", "n_posts", "share")) == [("good", 2, 1.0)]
+
+
 def test_similar_words_come_from_the_same_theme(spark, new_folder):
     draw = random.Random(2)
     texts = [" the ".join(draw.choices(theme, k=6)) for theme in THEMES.values() for _ in range(60)]
