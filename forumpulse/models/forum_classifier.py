@@ -1,98 +1,107 @@
 """Suggests the forum that a post belongs in: multinomial naive Bayes with add-one smoothing.
 
-Training is a word count, and the model is a table with one row per word, so the vocabulary has no limit.
+Training is a word count and the model is a table, so neither words nor forums have a limit. A row holds a
+word's counts for a whole block of forums, which lets one lookup score them all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sized
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.models.texts import whole_post_text
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.words import StopWords, words
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
-# The model has a column for each forum.
-MAX_FORUMS = 2_000
-
 
 @dataclass(frozen=True)
 class ForumClassifier:
     """A trained classifier.
 
     Attributes:
-        posts_per_forum: The forums, from the one with most training posts.
-        words_per_forum: How many word occurrences each of them has.
-        counts: Per ``word``, its occurrences in each forum: ``n_0``, ``n_1`` and so on, and ``n_all``.
+        forums: Per ``subreddit``, its training ``n_posts`` and ``n_words``, and a ``forum_no`` from the largest.
+        counts: Per ``word`` and ``block``, its occurrences in the block's forums, and in all as ``n_all``.
     """
 
     stop_words: StopWords
-    posts_per_forum: dict[str, int]
-    words_per_forum: list[int]
-    vocabulary_size: int
+    forums: DataFrame
     counts: DataFrame
+    n_forums: int
+    n_occurrences: int
+    vocabulary_size: int
 
     @classmethod
-    def fit(cls, posts: DataFrame, stop_words: StopWords) -> ForumClassifier:
-        sizes = posts.groupBy("subreddit").count().orderBy(F.desc("count"), "subreddit")
-        forums = dict(sizes.take(MAX_FORUMS + 1))
-        if len(forums) > MAX_FORUMS:
-            raise ValueError(f"cannot tell more than {MAX_FORUMS} forums apart")
-
-        columns = _columns(forums)
-        place = F.array_position(F.lit(list(forums)).cast("array<string>"), F.col("subreddit"))
+    def fit(cls, posts: DataFrame, stop_words: StopWords, forums_per_block: int = 64) -> ForumClassifier:
         used = words(whole_post_text(posts, ["subreddit"]), stop_words)
-        by_forum = used.groupBy("word", "subreddit").count().withColumn("place", place)
-        pivoted = [F.expr(f"sum(if(place = {n}, count, 0)) AS {column}") for n, column in enumerate(columns, 1)]
+        by_forum = materialize(used.groupBy("word", "subreddit").count())
+        forums, measured = materialize_and_measure(_numbered_forums(posts, by_forum), n_forums=F.count("*"))
+        n_forums = measured["n_forums"]
+
+        width = max(min(n_forums, forums_per_block), 1)
+        seats = [F.expr(f"sum(if(forum_no = block * {width} + {n}, count, 0)) AS seat_{n}") for n in range(width)]
         counts, totals = materialize_and_measure(
-            by_forum.groupBy("word").agg(F.sum("count").alias("n_all"), *pivoted),
-            n_words=F.count("*"),
-            **{column: F.sum(column) for column in columns},
+            by_forum.join(broadcast_if_small(forums, n_forums), "subreddit")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(n_forums / width) - 1))))
+            .groupBy("word", "block")
+            .agg(F.sum("count").alias("n_all"), *seats),
+            n_occurrences=F.sum(F.when(F.col("block") == 0, F.col("n_all"))),
+            n_words=F.count_if(F.col("block") == 0),
         )
-        return cls(stop_words, forums, [totals[column] or 0 for column in columns], totals["n_words"], counts)
+        return cls(stop_words, forums, counts, n_forums, totals["n_occurrences"] or 0, totals["n_words"])
 
     def predict(self, posts: DataFrame, max_broadcast_cells: int = 8_000_000) -> DataFrame:
         """Each post's ``uuid``, ``subreddit`` and ``predicted_forum``, which is null without training posts.
 
-        Only titles and texts are looked at. A post without known words gets the largest forum.
+        Only titles and texts are looked at. Ties, and posts without known words, go to the larger forum.
         """
-        forums = list(self.posts_per_forum)
-        labels = posts.select("uuid", "subreddit")
-        largest = F.lit(forums[0] if forums else None).cast("string")
-        if not self.vocabulary_size:
-            return labels.withColumn("predicted_forum", largest)
-
-        log_posteriors = [
-            math.log(n_posts) + F.sum(column) - F.count("*") * math.log(n_words + self.vocabulary_size)
-            for column, n_posts, n_words in zip(_columns(forums), self.posts_per_forum.values(), self.words_per_forum)
-        ]
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
+
+        def standing(forum: Column, seat: Column) -> Column:
+            log_size = F.log(forum["n_words"] + self.vocabulary_size)
+            log_posterior = F.log(forum["n_posts"]) + F.get("evidence", seat) - F.col("n_known") * log_size
+            return F.struct(log_posterior, -forum["forum_no"], forum["subreddit"].alias("forum"))
+
+        blocks = self.forums.groupBy(F.floor(F.col("forum_no") / len(self._seats)).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("forum_no", "subreddit", "n_posts", "n_words"))).alias("forums")
+        )
         guesses = (
-            self._evidence(posts, max_broadcast_cells // len(forums))
+            self._evidence(posts, max_common=max(max_broadcast_cells // max(self.n_forums, 1), 1))
+            .groupBy("uuid", "block")
+            .agg(F.count("*").alias("n_known"), F.array(*map(F.sum, self._seats)).alias("evidence"))
+            .join(broadcast_if_small(blocks, self.n_forums), "block")
             .groupBy("uuid")
-            .agg(F.array(*log_posteriors).alias("scores"))
-            .select("uuid", F.element_at(F.lit(forums), best).alias("guess"))
+            .agg(F.max(F.array_max(F.transform("forums", standing)))["forum"].alias("guess"))
         )
+        largest = self.forums.where(F.col("forum_no") == 0).select("subreddit").scalar()
         predicted = F.coalesce("guess", largest).alias("predicted_forum")
-        return labels.join(guesses, "uuid", "left").select("uuid", "subreddit", predicted)
+        return posts.join(guesses, "uuid", "left").select("uuid", "subreddit", predicted)
+
+    @property
+    def _seats(self) -> list[str]:
+        return [column for column in self.counts.columns if column.startswith("seat_")]
 
     def _evidence(self, posts: DataFrame, max_common: int) -> DataFrame:
-        """Each occurrence of a known word in ``posts``, with the logarithm of its smoothed count in each forum.
+        """Per block, each occurrence of a known word in ``posts``, with the logarithms of its smoothed counts.
 
         At most ``max_common`` words can each make up ``1 / max_common`` of the training text. Those are
         broadcast and cover most occurrences. Only the rest is shuffled.
         """
-        logarithms = self.counts.withColumns({column: F.log1p(column) for column in _columns(self.posts_per_forum)})
-        is_common = F.col("n_all") >= sum(self.words_per_forum) / max(max_common, 1)
+        logarithms = self.counts.withColumns({seat: F.log1p(seat) for seat in self._seats})
+        is_common = F.col("n_all") >= self.n_occurrences / max_common
         common, rare = logarithms.where(is_common), logarithms.where(~is_common)
         used = words(materialize(whole_post_text(posts, ["uuid"])), self.stop_words)
         uncommon = used.join(F.broadcast(common.select("word")), "word", "left_anti")
         return used.join(F.broadcast(common), "word").unionByName(uncommon.join(rare, "word"))
 
 
-def _columns(forums: Sized) -> list[str]:
-    return [f"n_{number}" for number in range(len(forums))]
+def _numbered_forums(posts: DataFrame, word_counts: DataFrame) -> DataFrame:
+    return (
+        posts.groupBy("subreddit")
+        .agg(F.count("*").alias("n_posts"))
+        .join(word_counts.groupBy("subreddit").agg(F.sum("count").alias("n_words")), "subreddit", "left")
+        .fillna(0, ["n_words"])
+        .withColumn("forum_no", F.row_number().over(Window.orderBy(F.desc("n_posts"), "subreddit")) - 1)
+    )

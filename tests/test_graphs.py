@@ -1,13 +1,15 @@
-"""PageRank against a linear solver, and connected components against a plain search."""
+"""PageRank against a linear solver, and components and overlaps on graphs whose answer is known."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from forumpulse.analytics.community import audience_overlap
 from forumpulse.operators.graphs import connected_components, page_rank
 from forumpulse.plans.community import author_influence
 from tests.odd_tables import odd_tables
@@ -58,6 +60,19 @@ def test_author_influence_links_commenters_to_the_earliest_post_of_their_thread(
     assert result == [(author, received[author], pytest.approx(rank, rel=1e-7)) for author, rank in expected.items()]
 
 
+def test_audiences_are_compared_across_more_forums_than_one_mask_holds(spark):
+    draw = random.Random(2)
+    audiences = {f"forum {number:03}": {"bot", *draw.sample("abcdefghij", 3)} for number in range(140)}
+    audiences["lonely"] = {"hermit"}
+    members = [(forum, author) for forum, audience in audiences.items() for author in [*audience, None]]
+    rows = frame(spark, "subreddit string, author string", members)
+
+    overlap = audience_overlap(rows, rows).select("forum_a", "forum_b", "n_shared")
+
+    shared = ((a, b, len(audiences[a] & audiences[b])) for a, b in combinations(audiences, 2))
+    assert tuples(overlap) == [pair for pair in shared if pair[-1]]
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     groups = [list(range(150)), list(range(200, 260)), [300, 301], [400, 401, 402]]
     edges = [*zip(groups[0], groups[0][1:]), *((230, leaf) for leaf in groups[1])]

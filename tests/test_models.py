@@ -74,10 +74,10 @@ def test_classifier_picks_the_likeliest_forum_by_naive_bayes(spark, data_dirs, d
         assert likelihood[predicted] == pytest.approx(max(likelihood.values()))
 
 
-def test_classifier_predicts_the_same_when_its_vocabulary_is_too_large_to_broadcast(spark, odd_dir, stop_words):
+def test_classifier_predicts_the_same_with_many_blocks_and_words_too_many_to_broadcast(spark, odd_dir, stop_words):
     posts = InputTables(spark, odd_dir)["forum_posts"]
-    classifier = ForumClassifier.fit(posts, stop_words)
-    assert_same_rows(classifier.predict(posts, max_broadcast_cells=300), classifier.predict(posts))
+    in_blocks = ForumClassifier.fit(posts, stop_words, forums_per_block=2).predict(posts, max_broadcast_cells=300)
+    assert_same_rows(in_blocks, ForumClassifier.fit(posts, stop_words).predict(posts))
 
 
 def test_learned_scorer_beats_mean_word_scores_on_later_comments(spark, sample_dir):
