@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.times import DAY, HOUR, hour_start, month_label, time_slot, utc_date
-from forumpulse.operators.joins import as_of_join
+from forumpulse.operators.joins import as_of_join, lookup_join
 from forumpulse.operators.rolling import frame_means, with_rolling_mean
 from forumpulse.operators.runs import equal_state_runs
 
@@ -36,6 +36,20 @@ def with_rolling_sentiment(scores: DataFrame, seconds: int = FRAME_SECONDS, flag
     return with_rolling_mean(scores, **_SCORE_SERIES, seconds=seconds, flag=flag)
 
 
+def means_reached_by(new_keys: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scores whose five-hour frame holds ``n_flagged`` of the ``new_keys``, with their ``frame_mean``.
+
+    Only the scores around a new key of their forum are averaged.
+    """
+    slot = time_slot("api_timestamp", FRAME_SECONDS)
+    reach = new_keys.select("subreddit", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
+    nearby = lookup_join(scores.withColumn("slot", slot), reach, ["subreddit", "slot"], "left_semi").drop("slot")
+    # New keys join the scores as rows without a value: frames count them, but means skip them.
+    markers = new_keys.distinct().withColumn("is_marker", F.lit(True))
+    framed = with_rolling_sentiment(nearby.unionByName(markers, allowMissingColumns=True), flag=F.col("is_marker"))
+    return framed.where(F.isnull("is_marker") & (F.col("n_flagged") > 0)).drop("is_marker")
+
+
 def rolling_averages(scores: DataFrame) -> DataFrame:
     """The five-hour mean at each score, as the averages table holds it but for the uuid."""
     return with_rolling_sentiment(scores).select(

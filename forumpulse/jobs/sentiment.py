@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.analytics.series import FRAME_SECONDS, SCORE, with_rolling_sentiment
+from forumpulse.analytics.series import FRAME_SECONDS, SCORE, means_reached_by, with_rolling_sentiment
 from forumpulse.jobs.branches import run_branches, run_steps
 from forumpulse.kinds import KEY, KINDS, Kind, union_kinds
 from forumpulse.operators.scoring import score_raw_text
@@ -59,11 +59,7 @@ def refresh_averages(store: Store, kind: Kind) -> None:
         touched = with_rolling_sentiment(scores.read(current), flag=F.lit(True))
     else:
         new = scores.written_since(caught_up, current).select(KEY)
-        nearby = scores.read_near(new.select("api_timestamp"), FRAME_SECONDS, current)
-        # New keys join the scores as rows without a value: frames count them, but means skip them.
-        markers = new.distinct().withColumn("is_marker", F.lit(True))
-        framed = with_rolling_sentiment(nearby.unionByName(markers, allowMissingColumns=True), flag=F.col("is_marker"))
-        touched = framed.where(F.isnull("is_marker") & (F.col("n_flagged") > 0))
+        touched = means_reached_by(new, scores.read_near(new.select("api_timestamp"), FRAME_SECONDS, current))
 
     rows = touched.select(
         F.uuid().alias("uuid"),

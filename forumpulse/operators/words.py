@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import space_pieces, tokens
-from forumpulse.operators.joins import lookup_join
+from forumpulse.store.scratch import materialize
 
 
 class StopWords:
@@ -42,7 +42,7 @@ class StopWords:
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list(unlisted))["piece"].alias("pieces"))
         )
-        return lookup_join(named, kept, ["text_id"], "left").drop("text_id")
+        return named.join(materialize(kept), "text_id", "left").drop("text_id")
 
 
 def without_stop_words(texts: DataFrame, stop_words: StopWords) -> DataFrame:

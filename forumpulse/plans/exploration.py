@@ -15,7 +15,7 @@ from forumpulse.store.scratch import scratch_folder
 def explore_posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data behind every chart of the exploration, and list the bars of its bar charts."""
     inputs, folder = InputTables(spark, data_dir), scratch_folder(spark, "report")
-    written = write_report(inputs["forum_posts"], inputs.stop_words(), inputs["lexicon"], folder)
+    written = write_report(inputs.for_text_work("forum_posts"), inputs.stop_words(), inputs["lexicon"], folder)
     return written["bar_charts"]
 
 

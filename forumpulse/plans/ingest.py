@@ -48,12 +48,14 @@ def ingest_unseen_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed line of the post feed as a typed row; broken lines are flagged and quarantined."""
-    return ingest.read_landed(new_store(spark), POST, InputTables(spark, data_dir)["landed_lines"], RUN_ID)
+    lines = InputTables(spark, data_dir).for_text_work("landed_lines")
+    return ingest.read_landed(new_store(spark), POST, lines, RUN_ID)
 
 
 def read_landed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed line of the comment feed as a typed row; broken lines are flagged and quarantined."""
-    return ingest.read_landed(new_store(spark), COMMENT, InputTables(spark, data_dir)["landed_lines"], RUN_ID)
+    lines = InputTables(spark, data_dir).for_text_work("landed_lines")
+    return ingest.read_landed(new_store(spark), COMMENT, lines, RUN_ID)
 
 
 def ingest_landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +82,5 @@ def _table_after_pulls(kind: Kind, inputs: InputTables) -> DataFrame:
 
 def _table_after_landed_lines(kind: Kind, inputs: InputTables) -> DataFrame:
     store = new_store(inputs.spark, inputs.folder)
-    ingest.ingest_landed(store, kind, inputs["landed_lines"], inputs["tracked_forums"], RUN_ID)
+    ingest.ingest_landed(store, kind, inputs.for_text_work("landed_lines"), inputs["tracked_forums"], RUN_ID)
     return store[kind.items].read()

@@ -13,7 +13,7 @@ from forumpulse.store.files import Location
 from forumpulse.store.table import KeyedTable
 
 # Below this many bytes per core, a table may have too few row groups to give every core one.
-_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_CORE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -27,37 +27,47 @@ class InputTables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return self._keyed(name).read()
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
+        return self._keyed(name).read() if name in TABLES else self._read_files(name)
 
     def for_text_work(self, name: str) -> DataFrame:
-        """Posts or comments, spread over all cores if their files are too few and small for the scan to do that.
+        """A table of texts, spread over all cores if its files are too few and small for the scan to do that.
 
-        Cleaning and scoring a text costs far more than moving it. Large tables are not shuffled.
+        Parsing, cleaning or scoring a text costs far more than moving it. Large tables are not shuffled.
         """
-        table, cores = self._keyed(name), self.spark.sparkContext.defaultParallelism
-        rows = table.read()
-        if table.size_in_bytes() < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
-            return rows.repartition(cores, "api_timestamp")
-        return rows
+        rows = self[name]
+        source = self._keyed(name) if name in TABLES else self._location(name)
+        return self._spread(rows) if self._leaves_cores_idle(source, rows) else rows
 
     def stop_words(self) -> StopWords:
         """The stop list, ready for use."""
         return StopWords(self["stop_words"])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, for_text_work: bool = False) -> DataFrame:
         """The table as a stream of the files that it has now and that are added later."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(self._location(f"{{{name}}}").path)
+        rows, files = reader.parquet(self._location(f"{{{name}}}").path), self._location(name)
+        if for_text_work and (not files.exists() or self._leaves_cores_idle(files, self._read_files(name))):
+            return self._spread(rows)
+        return rows
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Write a table that the folder does not have yet."""
         rows.to(INPUT_TABLES[name]).write.parquet(self._location(name).path)
 
+    def _leaves_cores_idle(self, source: Location | KeyedTable, rows: DataFrame) -> bool:
+        cores = self.spark.sparkContext.defaultParallelism
+        return source.size_in_bytes() < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        column = "line_no" if "line_no" in rows.columns else "api_timestamp"
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, column)
+
+    def _read_files(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
+
     def _keyed(self, name: str) -> KeyedTable:
         return Store(self.spark, self.folder).table(TABLES[name], seed=self._location(name))
 

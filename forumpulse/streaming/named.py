@@ -15,19 +15,23 @@ from forumpulse.streaming import counters, ingest, sentiment, threads
 
 @dataclass(frozen=True)
 class NamedStream:
-    """A function that starts a stream, the tables that it takes as streams, and the lists that it looks up."""
+    """A function that starts a stream, the tables that it takes as streams, and the lists that it looks up.
+
+    ``text_work`` says that its first step parses or cleans texts, which is worth spreading over all cores.
+    """
 
     starter: Callable[..., StreamingQuery]
     sources: tuple[str, ...]
     lists: tuple[str, ...] = ()
     kind: Kind | None = None
+    text_work: bool = False
 
     def start(
         self, store: Store, inputs: InputTables, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start or resume the stream. Without ``every``, it works through the files that are there and ends."""
         kind = [self.kind] if self.kind else []
-        sources = [inputs.stream(name, files_per_batch) for name in self.sources]
+        sources = [inputs.stream(name, files_per_batch, self.text_work) for name in self.sources]
         lists = [inputs.stop_words() if name == "stop_words" else inputs[name] for name in self.lists]
         return self.starter(store, *kind, *sources, *lists, every=every)
 
@@ -43,10 +47,10 @@ def _streams_of(kind: Kind) -> dict[str, NamedStream]:
 
 STREAMS = {
     **{name: stream for kind in KINDS for name, stream in _streams_of(kind).items()},
-    "landing": NamedStream(ingest.start_landing, ("landed_lines",), ("tracked_forums",)),
+    "landing": NamedStream(ingest.start_landing, ("landed_lines",), ("tracked_forums",), text_work=True),
     "sliding-sentiment": NamedStream(sentiment.start_sliding_sentiment, ("comment_scores",)),
     "hourly-activity": NamedStream(counters.start_hourly_activity, ("comment_pulls",), ("tracked_forums",)),
-    "word-counts": NamedStream(counters.start_word_counts, ("forum_posts",), ("stop_words",)),
+    "word-counts": NamedStream(counters.start_word_counts, ("forum_posts",), ("stop_words",), text_work=True),
     "early-replies": NamedStream(threads.start_early_replies, ("forum_posts", "forum_comments")),
-    "thread-bursts": NamedStream(threads.start_bursts, ("forum_comments",), ("lexicon",)),
+    "thread-bursts": NamedStream(threads.start_bursts, ("forum_comments",), ("lexicon",), text_work=True),
 }

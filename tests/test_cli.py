@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -81,6 +83,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert listed["most_positive_titles"] == "The five most positive titles."
 
 
+def test_the_documentation_names_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE) == list(QUERIES)
+
+
 WRONG_LINES = [
     "ingest",
     "export reply folder",
