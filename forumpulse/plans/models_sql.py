@@ -1,9 +1,17 @@
-"""What the one model query with an exact result returns, in DuckDB's SQL."""
+"""The rows that the models predict for, and the one exact result among the model queries, in DuckDB's SQL."""
 
 from __future__ import annotations
 
 from forumpulse.plans.sql_parts import clean_items, words
 
+COMMENTS_WITH_STORED_SCORES = """
+    SELECT c.*, sentiment_score_title AS score
+    FROM forum_comments c LEFT JOIN comment_scores ON uuid = comment_uid WHERE body IS NOT NULL"""
+
+POST_ENGAGEMENT = """
+    SELECT *, ln(1 + num_comments) AS actual, subreddit || (coalesce(selftext, '') = '') AS traits
+    FROM forum_posts WHERE num_comments >= 0"""
+
 _STEPS = ", ".join(
     f"""step_{step + 1} AS MATERIALIZED (
         SELECT p.word, coalesce(any_value(l.valence), sum(weight * s.valence) / sum(weight)) AS valence

@@ -7,33 +7,24 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from forumpulse.plans import estimates, sql_parts
+from forumpulse.plans import estimates, estimates_sql
 from tests.support import DATA_SETS, run_sql, tuples
 
 pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("data", DATA_SETS)]
 
 
 def test_active_authors(spark, data_dirs, data):
-    exact = """
-        SELECT subreddit, period, count(*), count(DISTINCT author)
-        FROM (
-            SELECT subreddit, author, unnest([strftime(api_timestamp, '%Y-%m'), 'all']) AS period
-            FROM (SELECT * FROM forum_posts UNION ALL BY NAME SELECT * FROM forum_comments))
-        WHERE author IS NOT NULL GROUP BY ALL"""
-    expected = [(*row, pytest.approx(n, rel=0.03)) for *row, n in tuples(run_sql(exact, data_dirs[data]))]
+    exact = tuples(run_sql(estimates_sql.ACTIVE_AUTHORS, data_dirs[data]))
+    expected = [(*row, pytest.approx(n_authors, rel=0.03)) for *row, n_authors in exact]
     assert tuples(estimates.approx_active_authors(spark, data_dirs[data])) == expected
 
 
 def test_post_quartiles(spark, data_dirs, data):
-    exact = """
-        SELECT subreddit, measure, unnest([25, 50, 75]), list(value)
-        FROM (
-            UNPIVOT (SELECT subreddit, score, num_comments, length(selftext) AS selftext_length FROM forum_posts)
-            ON score, num_comments, selftext_length INTO NAME measure VALUE value)
-        GROUP BY subreddit, measure"""
+    exact = tuples(run_sql(estimates_sql.MEASURE_VALUES, data_dirs[data]))
+
     result = tuples(estimates.approx_post_quartiles(spark, data_dirs[data]))
 
-    for (*key, n, estimate), (*exact_key, values) in zip(result, tuples(run_sql(exact, data_dirs[data])), strict=True):
+    for (*key, n, estimate), (*exact_key, values) in zip(result, exact, strict=True):
         share = key[-1] / 100
         assert (key, n) == (exact_key, len(values))
         assert estimate in values
@@ -42,9 +33,7 @@ def test_post_quartiles(spark, data_dirs, data):
 
 
 def test_frequent_bigrams(spark, data_dirs, data):
-    bodies = f"SELECT uuid, clean_text FROM ({sql_parts.clean_items('comment')})"
-    exact = f"SELECT first_word || ' ' || second_word, count(*) FROM ({sql_parts.bigrams(bodies)}) GROUP BY ALL"
-    counts = Counter(dict(tuples(run_sql(exact, data_dirs[data]))))
+    counts = Counter(dict(tuples(run_sql(estimates_sql.COMMENT_BIGRAM_COUNTS, data_dirs[data]))))
     total = counts.total()
 
     result = tuples(estimates.approx_frequent_bigrams(spark, data_dirs[data]))
@@ -57,11 +46,8 @@ def test_frequent_bigrams(spark, data_dirs, data):
 
 
 def test_sentiment_density(spark, data_dirs, data):
-    exact = """
-        SELECT subreddit, list(sentiment_score_title) FROM comment_scores
-        WHERE sentiment_score_title IS NOT NULL GROUP BY ALL"""
     grid, expected = (np.arange(201) - 100) / 100, []
-    for forum, scores in tuples(run_sql(exact, data_dirs[data])):
+    for forum, scores in tuples(run_sql(estimates_sql.SCORES_PER_FORUM, data_dirs[data])):
         curve = np.exp(-(((grid[:, None] - scores) / 0.05) ** 2) / 2).mean(axis=1) / (0.05 * np.sqrt(2 * np.pi))
         heights = (pytest.approx(height, abs=0.005 * curve.max()) for height in curve)
         expected += [(forum, number, grid[number], len(scores), height) for number, height in enumerate(heights)]
@@ -69,8 +55,7 @@ def test_sentiment_density(spark, data_dirs, data):
 
 
 def test_scatter_sample(spark, data_dirs, data):
-    exact = "SELECT uuid, subreddit, score, num_comments FROM forum_posts WHERE score NOTNULL AND num_comments NOTNULL"
-    drawable = set(tuples(run_sql(exact, data_dirs[data])))
+    drawable = set(tuples(run_sql(estimates_sql.DRAWABLE_POSTS, data_dirs[data])))
     sizes = Counter(forum for _, forum, *_ in drawable)
 
     sample = tuples(estimates.scatter_sample(spark, data_dirs[data]))

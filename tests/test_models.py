@@ -16,7 +16,7 @@ from forumpulse.models.learned_sentiment import LearnedScorer
 from forumpulse.models.topics import discover_topics
 from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
-from forumpulse.plans import models, sql_parts
+from forumpulse.plans import models, models_sql, sql_parts
 from forumpulse.plans.settings import TRAINING_CUTOFF
 from forumpulse.sources.tables import InputTables
 from tests.odd_tables import ODD_TEXTS, STOP_WORDS, odd_tables
@@ -81,10 +81,7 @@ def test_classifier_predicts_the_same_with_many_blocks_and_words_too_many_to_bro
 
 
 def test_learned_scorer_beats_mean_word_scores_on_later_comments(spark, sample_dir):
-    scored = """
-        SELECT c.*, sentiment_score_title AS score
-        FROM forum_comments c LEFT JOIN comment_scores ON uuid = comment_uid WHERE body IS NOT NULL"""
-    earlier, later = split_rows(scored, sample_dir)
+    earlier, later = split_rows(models_sql.COMMENTS_WITH_STORED_SCORES, sample_dir)
     earlier = [row for row in earlier if row["score"] is not None]
     words, overall = words_by_key(sql_parts.clean_items("comment"), sample_dir), mean(row["score"] for row in earlier)
     word_score = shrunk_means([(word, row["score"]) for row in earlier for word in set(words(row))], overall)
@@ -117,10 +114,7 @@ def test_learned_scorer_solves_the_ridge_regression(spark, stop_words):
 
 
 def test_engagement_model_keeps_up_with_group_means_on_later_posts(spark, sample_dir):
-    posts = """
-        SELECT *, ln(1 + num_comments) AS actual, subreddit || (coalesce(selftext, '') = '') AS traits
-        FROM forum_posts WHERE num_comments >= 0"""
-    earlier, later = split_rows(posts, sample_dir)
+    earlier, later = split_rows(models_sql.POST_ENGAGEMENT, sample_dir)
     baseline = shrunk_means([(row["traits"], row["actual"]) for row in earlier], mean(row["actual"] for row in earlier))
 
     result = tuples(models.post_engagement_model(spark, sample_dir))

@@ -35,6 +35,16 @@ CASES = {
     "word-counts": (False, counters.title_words, streams_sql.TITLE_WORDS_PER_FORUM),
 }
 
+# For the streams whose batches write several things in turn: the one before which they are stopped.
+MIDWAY = {
+    "ingest-posts": "tables/forum_posts",
+    "average-posts": "tables/post_averages",
+    "live-comments": "tables/comment_scores",
+    "landing": "quarantine/landed_posts",
+    "early-replies": "early_replies",
+    "hourly-activity": "tables/hourly_activity",
+}
+
 
 @pytest.fixture(scope="module")
 def stop_after():
@@ -57,23 +67,33 @@ def stop_after():
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_rows_restarts_and_a_repeated_batch(spark, odd_dir, new_folder, new_store, stop_after, name):
+def test_shuffled_rows_and_stops_change_nothing(spark, odd_dir, new_folder, new_store, stop_before, stop_after, name):
     is_seeded, read_result, statement = CASES[name]
     stream, tables, folder = STREAMS[name], odd_tables(), new_folder()
     store, inputs = new_store(odd_dir if is_seeded else None), InputTables(spark, str(folder))
     for table in stream.lists:
         write_table(folder / f"{table}.parquet", table, tables[table])
 
-    for delivery in range(3):
+    def deliver(third: int) -> None:
         for table in stream.sources:
             shuffled = random.Random(1).sample(tables[table], len(tables[table]))
-            write_table(folder / f"{table}.parquet" / f"{delivery}.parquet", table, shuffled[delivery::3])
-        if delivery == 1:
-            stop_after(store)
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                stream.start(store, inputs).awaitTermination()
-        else:
-            stream.start(store, inputs, files_per_batch=1).awaitTermination()
+            write_table(folder / f"{table}.parquet" / f"{third}.parquet", table, shuffled[third::3])
+
+    def run() -> None:
+        stream.start(store, inputs, files_per_batch=1).awaitTermination()
+
+    deliver(0)
+    run()
+    deliver(1)
+    if name in MIDWAY:
+        stop_before(store.root / MIDWAY[name])
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
+    stop_after(store)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    deliver(2)
+    run()
 
     assert_matches_sql(read_result(store), statement, odd_dir)
 
