@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from forumpulse import schemas
 from forumpulse.functions.numbers import parse_int, parse_number
 from forumpulse.functions.times import from_epoch_seconds
-from forumpulse.kinds import COMMENT
+from forumpulse.kinds import COMMENT, POST
 from forumpulse.sources import word_lists
 from forumpulse.sources.files import read_archive_csv, read_landed_files
 from forumpulse.sources.landed import parse_lines
@@ -78,6 +79,25 @@ def test_json_lines_keep_their_sound_members(spark, tmp_path):
     assert [(row.is_valid, row.id, row.upvotes, row.author) for row in sorted(rows)] == list(expected.values())
 
 
+def test_json_lines_are_judged_as_a_strict_parser_does(spark):
+    sound = '{"id": "a\\"", "score": -0, "x": [1, {"id": 2}], "created_utc": 1.6867872e9}'
+    lines = [sound[:cut] + mark + sound[cut + 1 :] for cut in range(len(sound) + 1) for mark in ["", *'"\\,]}0\t']]
+    lines += ['{"id": "a",}', '{"ID": "upper"}', '{"score": 1' + "0" * 50 + "}", "\ufeff{}", "{} \n"]
+    landed = frame(spark, schemas.INPUT_TABLES["landed_lines"], [(n, "post", line) for n, line in enumerate(lines)])
+
+    def expected(line: str) -> tuple:
+        try:
+            record = json.loads(line)
+        except ValueError:
+            return False, None, None
+        score = record.get("score")
+        return True, record.get("id"), score if type(score) is int and abs(score) < 2**31 else None
+
+    parsed = parse_lines(POST, landed).select("line_no", "is_valid", "id", "score")
+
+    assert tuples(parsed) == [(n, *expected(line)) for n, line in enumerate(lines)]
+
+
 def test_a_ratings_file_becomes_a_lexicon_with_modifiers(spark, tmp_path):
     (tmp_path / "ratings.txt").write_text("word\tvalence\ngood\t1.0\t0.9\t[1, 2]\n\ngood\t1.9\nnope\t-1.2\n")
 
