@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import tokens
+from forumpulse.functions.times import HOUR
 from forumpulse.kinds import KEY, Kind
 from forumpulse.operators.cleaning import clean
 from forumpulse.operators.joins import broadcast_if_small, same_word
+from forumpulse.operators.rolling import frame_means
 
 
 def scoring_backlog(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
@@ -63,6 +65,21 @@ def lexicon_coverage(kind: Kind, items: DataFrame, lexicon: DataFrame) -> DataFr
     )
 
 
+def listing_headroom(kind: Kind, items: DataFrame, hours_between_pulls: int) -> DataFrame:
+    """Per forum, the most rows that were ever created within one pull interval, and when that first happened.
+
+    A pull lists only a forum's newest rows. Where ``listing_share`` nears 1, it is about to miss some.
+    """
+    counted = items.select(*KEY, F.lit(1).alias("one"))
+    seconds = hours_between_pulls * HOUR
+    frames = frame_means(counted, key="subreddit", time="api_timestamp", value="one", seconds=seconds, flag=F.lit(True))
+    return frames.groupBy("subreddit").agg(
+        F.max("n_flagged").alias("peak_rows"),
+        F.min(F.struct(-F.col("n_flagged"), "last_time"))["last_time"].alias("peak_at"),
+        (F.max("n_flagged") / kind.listing_size).alias("listing_share"),
+    )
+
+
 def key_collisions(items: DataFrame, accepted: DataFrame) -> DataFrame:
     """The keys under which an ingest of ``accepted`` would merge different ids, and the id that would stay."""
     stored = items.select(*KEY, "id", F.lit(True).alias("is_stored"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumpulse import commands
 from forumpulse.kinds import KINDS
 from forumpulse.plans.index import QUERIES
+from forumpulse.schemas import ARCHIVE_CELLS
 from forumpulse.session import build_session
 from forumpulse.sources.tables import InputTables
 from forumpulse.store.catalog import TABLES, Store
@@ -56,6 +57,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "work through a backlog this many files at a time"},
     "kind": {"type": {kind.name: kind for kind in KINDS}.get, "choices": KINDS},
     "files": {"help": "a file, a folder or a pattern"},
+    "column": {"choices": ARCHIVE_CELLS.names},
     "destination": {"help": "the folder to write"},
     "table": {"choices": TABLES},
     "stream": {"choices": STREAMS},
@@ -70,6 +72,7 @@ COMMANDS = {
     commands.ingest: ["--run-id", "--forums"],
     commands.ingest_new: ["kind", "--run-id", "--forums"],
     commands.load_json: ["kind", "files", "--run-id", "--forums"],
+    commands.profile_csv: ["files", "column"],
     commands.load_csv: ["files", "--run-id"],
     commands.validate: ["--run-id", "--forums"],
     commands.sentiment: [],

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.analytics.incoming import archive_number_profile, archive_text_profile
 from forumpulse.analytics.series import TimeRange
 from forumpulse.jobs import application
 from forumpulse.jobs.export import export_by_forum
@@ -16,6 +17,7 @@ from forumpulse.jobs.report import write_report
 from forumpulse.jobs.sentiment import rescore_all, run_sentiment
 from forumpulse.plans.index import QUERIES
 from forumpulse.sources import word_lists
+from forumpulse.sources.archive import NUMBER_CELLS
 from forumpulse.sources.files import read_archive_csv, read_landed_files
 from forumpulse.sources.tables import InputTables
 from forumpulse.store.catalog import TABLES, Store
@@ -57,6 +59,12 @@ def load_json(store: Store, inputs: InputTables, options: Namespace) -> DataFram
     return ingest_landed(store, options.kind, lines, _forums(inputs, options), options.run_id)
 
 
+def profile_csv(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
+    """Profile one column of a CSV dump before loading it."""
+    profile = archive_number_profile if options.column in NUMBER_CELLS else archive_text_profile
+    return profile(read_archive_csv(store.spark, options.files), options.column)
+
+
 def load_csv(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
     """Store the posts of a CSV dump."""
     return load_archive(store, read_archive_csv(store.spark, options.files), options.run_id)

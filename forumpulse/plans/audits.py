@@ -29,6 +29,12 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_kinds(lambda kind: audits.lexicon_coverage(kind, inputs.for_text_work(kind.items), inputs["lexicon"]))
 
 
+def listing_headroom(spark: SparkSession, data_dir: str, hours_between_pulls: int = 6) -> DataFrame:
+    """How close each forum has come to getting more posts or comments between two pulls than one pull lists."""
+    inputs = InputTables(spark, data_dir)
+    return union_kinds(lambda kind: audits.listing_headroom(kind, inputs[kind.items], hours_between_pulls))
+
+
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which the ingest would merge different posts or comments into one row."""
     inputs = InputTables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forumpulse.plans.sql_parts import TEXT, accepted, both_kinds, clean_items, cleaned, instant, pulled, scored
+from forumpulse.plans.sql_parts import TEXT, accepted, both_kinds, clean_items, cleaned, frame, instant, pulled, scored
 
 SCORING_BACKLOG = both_kinds(
     lambda kind: f"""
@@ -35,6 +35,15 @@ LEXICON_COVERAGE = both_kinds(
     GROUP BY subreddit"""
 )
 
+LISTING_HEADROOM = both_kinds(
+    lambda kind: f"""
+    SELECT subreddit, max(n) AS peak_rows,
+        first(api_timestamp ORDER BY n DESC, date_trunc('second', api_timestamp), api_timestamp DESC) AS peak_at,
+        max(n) / {2000 if kind == "post" else 10000} AS listing_share
+    FROM (SELECT *, count(*) OVER {frame(6 * 3600)} AS n FROM forum_{kind}s)
+    GROUP BY subreddit"""
+)
+
 KEY_COLLISIONS = both_kinds(
     lambda kind: f"""
     SELECT subreddit, api_timestamp, count(DISTINCT id) AS n_ids, max(id) FILTER (uuid IS NOT NULL) AS stored_id,

@@ -26,6 +26,8 @@ def test_from_raw_files_to_the_dashboard(spark, tmp_path, capsys):
     (tmp_path / "comments.json").write_text(json.dumps(comment) + "\n<html>busy</html>\n")
     (tmp_path / "dump.csv").write_text(f"{','.join(schemas.ARCHIVE_CELLS.names)}\np1,1,ann,Very good,,main,5,{second},")
 
+    assert "5.0" in run(f"profile-csv {tmp_path}/dump.csv score")
+    assert "Very good" in run(f"profile-csv {tmp_path}/dump.csv title")
     run(f"add-lists --forums main --lexicon {tmp_path}/ratings.txt --stop-words english")
     run(f"load-csv {tmp_path}/dump.csv --run-id dump")
     run(f"load-json comment {tmp_path}/comments.json --run-id feed")

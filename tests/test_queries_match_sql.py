@@ -80,6 +80,7 @@ STATEMENTS = {
     audits.post_vote_estimates: audits_sql.VOTE_ESTIMATES,
     audits.post_change_history: audits_sql.POST_VERSIONS,
     audits.lexicon_coverage: audits_sql.LEXICON_COVERAGE,
+    audits.listing_headroom: audits_sql.LISTING_HEADROOM,
     audits.pull_delays: audits_sql.PULL_DELAYS,
     audits.comment_edit_shifts: audits_sql.EDIT_SHIFTS,
     community.thread_sentiment: community_sql.THREAD_SENTIMENT,
