@@ -7,19 +7,28 @@ import warnings
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.llm import warc
+from forumpulse.llm.decontamination import leak_report
+from forumpulse.llm.language_model import language_model_scores
+from forumpulse.llm.near_duplicates import JoinSettings, near_duplicate_groups
 from forumpulse.llm.packing import cut_pieces, place_pieces
 from forumpulse.llm.pseudonyms import pseudonymize
 from forumpulse.llm.quality import judge_quality
 from forumpulse.llm.repeated_passages import remove_repeated_passages
 from forumpulse.llm.tables import read_documents, read_table
+from forumpulse.llm.toxicity import toxicity_scores, train_toxicity
 from forumpulse.llm.url_filter import judge_urls, url_index
 from forumpulse.llm.web_archive import WebArchive
+from forumpulse.llm.window_classifier import WindowClassifier
 from forumpulse.store.scratch import scratch_folder
 
+HELD_OUT_FOLD = 2
+TOXICITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -47,11 +56,33 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark the quarter whose labels the model has not seen."""
+    documents = read_documents(spark, data_dir)
+    scores = toxicity_scores(documents, toxicity_model(documents, data_dir))
+    return scores.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, word for word or reworded."""
+    return leak_report(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece goes."""
     return packing_list(read_documents(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, and keep the lowest id of each group."""
+    return near_duplicate_groups(read_documents(spark, data_dir), JoinSettings(shingle_words=4))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that has learned from six sevenths of them."""
+    return language_model_scores(read_documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every page as a WARC record in a new archive, and describe the records that come back from it."""
     archive = WebArchive(spark, scratch_folder(spark, "archive"))
@@ -77,6 +108,17 @@ def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | None
     return judge_urls(read_table(spark, data_dir, "pages"), url_index(rules, blocklist))
 
 
+def is_held_out(n_folds: int) -> Column:
+    """Whether a row's ``doc_id`` is in the one fold of ``n_folds`` that models do not learn from. Null is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(HELD_OUT_FOLD)
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> WindowClassifier:
+    """A model of those labels of the data folder that are not held out."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~is_held_out(TOXICITY_FOLDS)))
+
+
 def packing_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of ``documents``, with a checksum in place of their ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
