@@ -1,8 +1,7 @@
 """A comment scorer learned from stored scores: ridge regression on the words of the body.
 
-One pass over all training comments finds the words whose comments depart most from the mean score. A
-second sums up the normal equations for those words, so there is no loop over the data. The model has a
-fixed size, and scoring needs no shuffle.
+Every word is a feature, found by its hash, so the model has a fixed size without leaving any word out.
+Training is a few dozen passes over the comments, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def with_stored_scores(comments: DataFrame, comment_scores: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class LearnedScorer:
-    """A trained scorer. Where no word told anything about the scores, there is only their mean."""
+    """A trained scorer. Where the scores do not vary, there is only their mean."""
 
     stop_words: StopWords
     mean_score: float | None
@@ -38,9 +37,9 @@ class LearnedScorer:
 
     @classmethod
     def fit(
-        cls, comments: DataFrame, stop_words: StopWords, n_words: int = 1_000, penalty: float = 5.0
+        cls, comments: DataFrame, stop_words: StopWords, n_weights: int = 1 << 18, penalty: float = 5.0
     ) -> LearnedScorer:
-        """Learn weights for ``n_words`` words, at most 4,096, from the rows with a ``body`` and a ``stored_score``.
+        """Learn ``n_weights`` weights, which all words share by hash, from each ``body`` and ``stored_score``.
 
         Minimises the sum of squared errors plus ``penalty`` times the sum of squared word weights, so a
         word's weight stays near zero until enough comments speak for it.
@@ -49,18 +48,17 @@ class LearnedScorer:
             _with_words(comments.select("body", "stored_score").dropna(), stop_words),
             n=F.count("*"),
             mean=F.avg("stored_score"),
-            deviation=F.stddev_pop("stored_score"),
+            deviation=F.stddev_samp("stored_score"),
         )
-        vocabulary = _telling_words(examples, scores["mean"], n_words, penalty) if scores["deviation"] else []
-        if not vocabulary:
+        if not scores["deviation"]:
             return cls(stop_words, scores["mean"], None)
 
         # MLlib averages the errors and measures them in standard deviations of the label.
         strength = penalty * scores["deviation"] / scores["n"]
         stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="held"),
+            HashingTF(numFeatures=n_weights, inputCol="words", outputCol="held"),
             Normalizer(inputCol="held", outputCol="features"),
-            LinearRegression(labelCol="stored_score", regParam=strength, standardization=False, solver="normal"),
+            LinearRegression(labelCol="stored_score", regParam=strength, standardization=False, solver="l-bfgs", tol=0),
         ]
         return cls(stop_words, scores["mean"], Pipeline(stages=stages).fit(examples))
 
@@ -77,15 +75,3 @@ def _with_words(comments: DataFrame, stop_words: StopWords) -> DataFrame:
     """Replace ``body`` by its distinct ``words``."""
     listed = word_lists(clean(comments.fillna("", ["body"]), "body"), stop_words)
     return listed.withColumn("words", F.array_distinct("words")).drop("clean_text")
-
-
-def _telling_words(examples: DataFrame, mean_score: float, n_words: int, penalty: float) -> list[str]:
-    """The ``n_words`` words that would each, on their own, take most off the squared error."""
-    excess = F.sum(F.col("stored_score") - mean_score)
-    gains = (
-        examples.select(F.explode("words").alias("word"), "stored_score")
-        .groupBy("word")
-        .agg(F.round(excess * excess / (F.count("*") + penalty), 9).alias("gain"))
-        .where(F.col("gain") > 0)
-    )
-    return [row.word for row in gains.orderBy(F.desc("gain"), "word").take(n_words)]

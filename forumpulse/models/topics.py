@@ -1,8 +1,10 @@
 """Discovers the topics of posts as groups of words that keep turning up in the same posts.
 
 The groups come from the leading eigenvectors of the graph that links words by their shared posts. That graph
-is never built: a product with it goes from words to posts and back, in one pass over all posts. A few passes
-do, and unlike sampled training they give the same topics however the posts are partitioned.
+is never built: a product with it goes from words to posts and back, as a join and two aggregations. A few
+passes do, and unlike sampled training they give the same topics however the posts are partitioned.
+
+Every word takes part. Its ``vector`` is a row of a table, and only matrices as wide as that are gathered.
 """
 
 from __future__ import annotations
@@ -15,12 +17,11 @@ from pyspark.sql import functions as F
 from forumpulse import schemas
 from forumpulse.kinds import KEY
 from forumpulse.models.texts import whole_post_text
-from forumpulse.operators.joins import same_word
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.matrices import sum_matrices
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.scoring import score_text
-from forumpulse.operators.words import StopWords, words
-from forumpulse.store.files import no_rows
+from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 TOPICS = schemas.struct(
@@ -32,22 +33,19 @@ TOPICS = schemas.struct(
     share=schemas.DOUBLE,
     mean_sentiment=schemas.DOUBLE,
 )
+NO_TOPIC = -1
 
 # The eigenvectors are sought among this many random directions per topic, in this many passes.
 _DIRECTIONS_PER_TOPIC = 3
 _PASSES = 3
 
+# A faint link of each word to itself, so that one which recurs but always stands alone can still be a topic.
+_OWN_LINK = 1e-3
+_NEGLIGIBLE = 1e-10
+
 
 def discover_topics(
-    posts: DataFrame,
-    stop_words: StopWords,
-    lexicon: DataFrame,
-    *,
-    n_topics: int = 10,
-    n_top_words: int = 10,
-    vocabulary_size: int = 10_000,
-    max_post_share: float = 0.2,
-    seed: int = 0,
+    posts: DataFrame, stop_words: StopWords, lexicon: DataFrame, *, n_topics: int = 10, n_top_words: int = 10, seed: int = 0
 ) -> DataFrame:
     """One row per topic and forum.
 
@@ -55,101 +53,163 @@ def discover_topics(
     forum's posts, ``n_posts`` counts those in which it is the strongest topic, and ``mean_sentiment`` is
     the score of the forum's posts, each weighted by how much it is about the topic.
 
-    The model knows the ``vocabulary_size`` words that most posts hold, less those held by a single post or
-    by over ``max_post_share`` of them. Every post with such a word counts, by its whole title and text.
+    Every post counts, by its whole title and text. Those without a word of any topic fall under ``NO_TOPIC``.
     """
-    texts, corpus = materialize_and_measure(whole_post_text(posts, KEY), n_posts=F.count("*"))
-    held = words(texts, stop_words, once_per_text=True)
-    telling = held.groupBy("word").count().where(F.col("count").between(2, max(max_post_share * corpus["n_posts"], 2)))
-    known = materialize(top_rows(telling, vocabulary_size, [F.desc("count"), "word"]).select("place", "word"))
-    vocabulary = [word for _, word in sorted(known.collect())]
-    if not vocabulary:
-        return no_rows(posts.sparkSession, TOPICS)
-
-    documents = materialize(
-        held.join(F.broadcast(known.toDF("place", "known")), same_word(F.col("word"), F.col("known")))
-        .repartition(*KEY)
-        .groupBy(KEY)
-        .agg(F.collect_list(F.col("place") - 1).alias("word_nos"))
-    )
-    loadings = _separate(_leading_vectors(documents, len(vocabulary), n_topics, seed))
-    top_words = [_strongest_words(topic, vocabulary, n_top_words) for topic in loadings.T]
-    mixtures = documents.select(*KEY, _mixture(loadings).alias("weights"))
-    return _summarize(mixtures.join(score_text(texts, "clean_text", lexicon), KEY), top_words)
+    listed = word_lists(whole_post_text(posts, KEY), stop_words)
+    texts = materialize(listed.withColumn("words", F.array_distinct("words")))
+    # Long posts weigh less.
+    weight = F.pow(F.greatest(F.size("words") - 1, F.lit(1)), -0.5)
+    held = texts.select(*KEY, weight.alias("weight"), F.size("words").alias("length"), F.explode("words").alias("word"))
 
+    vocabulary, n_words = _vocabulary(held)
+    vectors, n_found = _leading_vectors(held, vocabulary, n_words, n_topics, seed)
+    loadings = materialize(_separate(vectors, n_found))
+    mixtures = held.join(broadcast_if_small(loadings, n_words), "word").groupBy(KEY).agg(_sum("vector", n_found))
+    scores = score_text(texts.drop("words"), "clean_text", lexicon)
+    return _summarize(scores.join(mixtures, KEY, "left"), _top_words(loadings, n_top_words))
 
-def _leading_vectors(documents: DataFrame, n_words: int, n_topics: int, seed: int) -> np.ndarray:
-    """The leading eigenvectors of the word graph, by subspace iteration (Halko, Martinsson and Tropp, 2011).
+
+def _vocabulary(held: DataFrame) -> tuple[DataFrame, int]:
+    """Each word's ``scale``, and the ``own_weight`` with which it comes back to itself through its posts.
 
     Links are scaled down by the degrees of their words. The mean degree is added to each, or two rare words
     that share their few posts would pass for a topic (Qin and Rohe, 2013).
     """
-    degrees = _neighbour_sums(documents, np.ones((n_words, 1)))
-    scale = (degrees + max(degrees.mean(), 1)) ** -0.5
-    image = np.random.default_rng(seed).normal(size=(n_words, _DIRECTIONS_PER_TOPIC * n_topics))
-    for _ in range(_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = scale * _neighbour_sums(documents, scale * basis)
-    return np.linalg.qr(image @ np.linalg.eigh(basis.T @ image).eigenvectors[:, -n_topics:]).Q
-
+    words, measured = materialize_and_measure(
+        held.groupBy("word").agg(
+            F.sum(F.col("weight") * (F.col("length") - 1)).alias("degree"),
+            (F.sum("weight") - _OWN_LINK * (F.count("*") - 1)).alias("own_weight"),
+        ),
+        n_words=F.count("*"),
+        mean_degree=F.greatest(F.avg("degree"), F.lit(1.0)),
+    )
+    scale = F.pow(F.col("degree") + measured["mean_degree"], -0.5)
+    return words.select("word", "own_weight", scale.alias("scale")), measured["n_words"]
 
-def _neighbour_sums(documents: DataFrame, values: np.ndarray) -> np.ndarray:
-    """For each word and column of ``values``, the sum over the other words of its posts. Long posts weigh less."""
 
-    def sums(word_nos: pa.Array) -> np.ndarray:
-        lengths, word = word_nos.value_lengths().to_numpy(), word_nos.flatten().to_numpy()
-        post = np.arange(len(lengths)).repeat(lengths)
-        weight = np.maximum(lengths - 1, 1)[post] ** -0.5
-        others = (np.bincount(post, column[word])[post] - column[word] for column in values.T)
-        return np.column_stack([np.bincount(word, weight * column, len(values)) for column in others])
+def _leading_vectors(held: DataFrame, words: DataFrame, n_words: int, n_topics: int, seed: int) -> tuple[DataFrame, int]:
+    """The leading eigenvectors of the word graph, by subspace iteration (Halko, Martinsson and Tropp, 2011).
 
-    return sum_matrices(documents.select("word_nos"), sums, values.shape)
+    Also returns how many there are, which is less than ``n_topics`` if the graph has no more.
+    """
+    width = _DIRECTIONS_PER_TOPIC * n_topics
+    vector = F.array(*(F.xxhash64("word", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(width)))
+    for _ in range(_PASSES):
+        words = materialize(_with_image(held, words.withColumn("vector", vector).drop("image"), n_words, width))
+        own_products, mixed_products = _products(words, width)
+        change = _orthonormalizer(own_products)
+        vector, width = _times("image", change), change.shape[1]
+        if not width:
+            return words.select("word", "vector").limit(0), 0
+    leading = np.linalg.eigh(mixed_products).eigenvectors[:, -n_topics:]
+    change = leading @ _orthonormalizer(leading.T @ own_products @ leading)
+    return materialize(words.select("word", _times("image", change).alias("vector"))), change.shape[1]
+
+
+def _with_image(held: DataFrame, words: DataFrame, n_words: int, width: int) -> DataFrame:
+    """Add the product of the graph with ``vector``: for each word, the scaled sum over the other words of its posts."""
+    scaled = broadcast_if_small(words.select("word", _scaled("vector", F.col("scale")).alias("vector")), n_words)
+    per_post = held.join(scaled, "word").groupBy(*KEY, "weight").agg(F.collect_list("word"), _sum("vector", width))
+    returned = (
+        per_post.toDF(*KEY, "weight", "words", "vector")
+        .select(_scaled("vector", F.col("weight")).alias("returned"), F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(_sum("returned", width))
+    )
+    scale = F.col("scale")
+    image = F.zip_with("returned", "vector", lambda total, own: scale * (total - F.col("own_weight") * scale * own))
+    return words.join(returned, "word").withColumn("image", image).drop("returned")
 
 
-def _separate(vectors: np.ndarray) -> np.ndarray:
-    """Turn the axes toward the most distinct words (Damle, Minden and Ying, 2019), so that each is a topic."""
-    rest, anchors = vectors, []
-    for _ in vectors.T:
-        anchors.append(np.linalg.norm(rest, axis=1).argmax())
-        direction = rest[anchors[-1]] / np.linalg.norm(rest[anchors[-1]])
-        rest = rest - np.outer(rest @ direction, direction)
-    left, _, right = np.linalg.svd(vectors[sorted(anchors)].T)
-    return np.maximum(vectors @ left @ right, 0)
+def _products(words: DataFrame, width: int) -> np.ndarray:
+    """The products of the images with themselves, and of the vectors with the images."""
 
+    def products(images: pa.Array, vectors: pa.Array) -> np.ndarray:
+        images, vectors = (column.flatten().to_numpy().reshape(-1, width) for column in (images, vectors))
+        return np.hstack([images, vectors]).T @ images
 
-def _strongest_words(loadings: np.ndarray, vocabulary: list[str], n: int) -> str:
-    return " ".join(vocabulary[word_no] for word_no in np.argsort(-loadings)[:n] if loadings[word_no] > 0)
+    return sum_matrices(words.select("image", "vector"), products, (2 * width, width)).reshape(2, width, width)
 
 
-def _mixture(loadings: np.ndarray) -> Column:
-    """How much a post is about each topic: the squared sums of its words' loadings, scaled to add up to 1."""
+def _orthonormalizer(products: np.ndarray) -> np.ndarray:
+    """What makes columns with these products orthonormal. It leaves out the directions that they lack."""
+    squares, directions = np.linalg.eigh(products)
+    present = squares > _NEGLIGIBLE * max(squares.max(), _NEGLIGIBLE)
+    return directions[:, present] / np.sqrt(squares[present])
 
-    @F.arrow_udf("array<double>")
-    def mixture(word_nos: pa.Array) -> pa.Array:
-        word, post = word_nos.flatten().to_numpy(), np.arange(len(word_nos)).repeat(word_nos.value_lengths())
-        strength = np.column_stack([np.bincount(post, topic[word]) ** 2 for topic in loadings.T]) + 1e-18
-        return pa.array(list(strength / strength.sum(axis=1, keepdims=True)))
 
-    return mixture("word_nos")
+def _separate(vectors: DataFrame, width: int) -> DataFrame:
+    """Turn the axes toward the most distinct words (Damle, Minden and Ying, 2019), so that each is a topic."""
+    anchors, remainder = [], np.eye(width)
+    for _ in range(width):
+        length = F.round(_sum_of_squares(_times("vector", remainder)), 9)
+        anchors.append(vectors.select("word", "vector", length.alias("length")).orderBy(F.desc("length"), "word").first())
+        direction = anchors[-1].vector @ remainder
+        remainder -= np.outer(direction, direction) / (direction @ direction)
+    if not anchors:
+        return vectors
+    left, _, right = np.linalg.svd(np.array([anchor.vector for anchor in sorted(anchors)]).T)
+    turned = _times("vector", left @ right)
+    return vectors.withColumn("vector", F.transform(turned, lambda value: F.when(value > _NEGLIGIBLE, value).otherwise(0)))
+
+
+def _top_words(loadings: DataFrame, n: int) -> DataFrame:
+    """The words of each topic that stand out most from their mean loading, which general words do not."""
+    mean = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value) / (F.size("vector") + 1)
+    leads = loadings.select("word", mean.alias("mean"), F.posexplode("vector").alias("topic", "loading"))
+    lead = F.round(F.col("loading") - F.col("mean"), 9)
+    return (
+        top_rows(leads.where(lead > 0), n, [lead.desc(), "word"], per=["topic"])
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("top_words"))
+    )
 
 
-def _summarize(posts: DataFrame, top_words: list[str]) -> DataFrame:
-    """Total the topic ``weights`` and ``sentiment_score`` of posts by topic and forum."""
-    weight = F.col("weight")
+def _summarize(posts: DataFrame, top_words: DataFrame) -> DataFrame:
+    """Total the posts by topic and forum. A post is about each topic by the square of its words' loadings."""
+    weight, strength = F.col("weight"), F.col("strength")
+    weights = F.when(strength > 0, F.transform("vector", lambda value: value * value / strength + 1e-18))
+    is_strongest = F.array_position("weights", F.array_max("weights")) == F.col("topic") + 1
     totals = (
-        posts.select("*", F.posexplode_outer("weights").alias("topic", "weight"))
+        posts.withColumn("strength", _sum_of_squares(F.col("vector")))
+        .withColumn("weights", weights)
+        .select("*", F.posexplode_outer("weights").alias("topic", "weight"))
+        .fillna({"topic": NO_TOPIC, "weight": 1.0})
         .groupBy("topic", "subreddit")
         .agg(
-            F.count_if(F.array_position("weights", F.array_max("weights")) == F.col("topic") + 1).alias("n_posts"),
+            F.count_if(F.isnull("weights") | is_strongest).alias("n_posts"),
             F.sum(weight).alias("weight"),
             F.sum(weight * F.col("sentiment_score")).alias("weighted_score"),
         )
     )
     per_topic, per_forum = Window.partitionBy("topic"), Window.partitionBy("subreddit")
     described = {
-        "top_words": F.get(F.lit(top_words), "topic"),
+        "top_words": F.coalesce("top_words", F.lit("")),
         "topic_sentiment": F.sum("weighted_score").over(per_topic) / F.sum(weight).over(per_topic),
         "share": weight / F.sum(weight).over(per_forum),
         "mean_sentiment": F.col("weighted_score") / weight,
     }
-    return totals.withColumns(described).select(TOPICS.names)
+    return totals.join(top_words, "topic", "left").withColumns(described).select(TOPICS.names)
+
+
+def _sum(vector: str, width: int) -> Column:
+    """An aggregate: the sum of arrays, place by place, under their name."""
+    sums = ", ".join(f"sum({vector}[{place}])" for place in range(width))
+    return F.expr(f"array({sums})").cast("array<double>").alias(vector)
+
+
+def _scaled(vector: str, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)
+
+
+def _sum_of_squares(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ matrix
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * matrix.shape[1], values.ravel())
+
+    return product(vector)

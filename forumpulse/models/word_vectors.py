@@ -1,25 +1,28 @@
 """Finds words that are used alike, as candidates for the lexicon and the stop list.
 
-A word is described by the common words around it, weighted by positive pointwise mutual information, and
-that description is reduced to its main axes (Levy, Goldberg and Dagan, TACL 2015). The texts are only
-counted, in two passes, so the result does not depend on how they are partitioned.
+A word is described by all the words around it, weighted by positive pointwise mutual information, and that
+description is reduced to its main axes (Levy, Goldberg and Dagan, TACL 2015). On the way, contexts are hashed
+with random signs into a fixed number of columns, which keeps angles (Weinberger and others, 2009). The texts
+are only counted, so the result does not depend on how they are partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.operators.joins import same_word
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
-from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.words import StopWords, word_lists
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 # Flattens the frequencies of context words, which keeps rare ones from looking too informative.
 _CONTEXT_SMOOTHING = 0.75
 
+# Contexts that a word meets no more than by chance count a little, in case it has no others.
+_LEAST_INFORMATION = 1e-3
+
 
 def similar_words(cleaned: DataFrame, stop_words: StopWords, *, k: int = 5, min_count: int = 5) -> DataFrame:
     """For each word of ``clean_text`` that occurs ``min_count`` times, the ``k`` used most like it."""
@@ -33,51 +36,49 @@ def word_vectors(
     *,
     min_count: int = 5,
     window: int = 3,
-    n_contexts: int = 1_000,
+    width: int = 1_024,
     dimensions: int = 64,
 ) -> DataFrame:
     """A ``vector`` of length 1 for each ``word`` that occurs ``min_count`` times and has a context.
 
-    The contexts are the ``n_contexts`` most frequent words, where they stand within ``window`` words.
+    Its contexts are all words, however rare, that stand within ``window`` words of it.
     """
     texts = materialize(word_lists(cleaned.select("clean_text"), stop_words).select("words"))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = materialize(counts.where(F.col("count") >= min_count))
-    contexts = top_rows(vocabulary, n_contexts, [F.desc("count"), "word"]).select(
-        F.col("word").alias("context"),
-        (F.col("place") - 1).alias("index"),
-        F.pow("count", _CONTEXT_SMOOTHING).alias("mass"),
+    position = F.col("position")
+    uses = texts.select("words", F.posexplode("words").alias("position", "word"))
+    n_nearby = F.least(position, F.lit(window)) + F.least(F.size("words") - 1 - position, F.lit(window))
+    mass = F.pow("count", _CONTEXT_SMOOTHING)
+    vocabulary, totals = materialize_and_measure(
+        uses.groupBy("word").agg(F.count("*").alias("count"), F.sum(n_nearby).alias("n_meetings")),
+        n_words=F.count("*"),
+        mass=F.sum(mass),
     )
-    contexts, totals = materialize_and_measure(contexts, mass=F.sum("mass"))
-    contexts = contexts.withColumn("share", F.col("mass") / F.lit(totals["mass"]))
-
-    profiles = _information(_meetings(texts, contexts, window).join(vocabulary, "word", "left_semi"))
-    return project_rows(materialize(profiles), width=n_contexts, dimensions=dimensions)
+    eligible = vocabulary.where(F.col("count") >= min_count).select("word", "n_meetings")
+    contexts = vocabulary.select(F.col("word").alias("context"), (mass / F.lit(totals["mass"])).alias("share"))
 
-
-def _meetings(texts: DataFrame, contexts: DataFrame, window: int) -> DataFrame:
-    """How often each word stands near each context. Even the most frequent word has only one row per context."""
-    nearby = [F.get("words", F.col("position") + offset) for offset in range(-window, window + 1) if offset]
-    return (
-        texts.select("words", F.posexplode("words").alias("position", "centre"))
-        .join(F.broadcast(contexts), same_word(F.col("centre"), F.col("context")))
-        .select(F.explode(F.array(*nearby)).alias("word"), "index", "share")
-        .where(F.col("word").isNotNull())
-        .groupBy("word", "index", "share")
+    nearby = [F.get("words", position + offset) for offset in range(-window, window + 1) if offset]
+    meetings = (
+        uses.select("word", F.explode(F.array(*nearby)).alias("context"))
+        .groupBy("word", "context")
         .count()
+        .join(broadcast_if_small(eligible, totals["n_words"]), "word")
+        .join(broadcast_if_small(contexts, totals["n_words"]), "context")
     )
+    return project_rows(materialize(_hashed_profiles(meetings, width)), width=width, dimensions=dimensions)
 
 
-def _information(meetings: DataFrame) -> DataFrame:
-    """Per word, the ``indices`` of the contexts that it meets more often than by chance, and their ``values``.
+def _hashed_profiles(meetings: DataFrame, width: int) -> DataFrame:
+    """Per word, the ``indices`` of the columns that its contexts fall in, and their ``values``.
 
-    A value is the pointwise mutual information, discounted where few meetings back it.
+    A context adds its pointwise mutual information, discounted where few meetings back it. Summing by column
+    first leaves even the most frequent word only ``width`` rows.
     """
     count = F.col("count")
-    information = F.log(count / F.sum(count).over(Window.partitionBy("word")) / F.col("share"))
+    information = F.greatest(F.log(count / F.col("n_meetings") / F.col("share")), F.lit(_LEAST_INFORMATION))
+    sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
     return (
-        meetings.withColumn("value", information * count / (count + 1))
-        .where(F.col("value") > 0)
+        meetings.groupBy("word", F.pmod(F.xxhash64("context"), width).alias("index"))
+        .agg(F.sum(sign * information * count / (count + 1)).alias("value"))
         .groupBy("word")
         .agg(F.collect_list(F.struct("index", "value")).alias("met"))
         .select("word", F.col("met.index").alias("indices"), F.col("met.value").alias("values"))

@@ -12,25 +12,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators.matrices import sum_matrices
 from forumpulse.operators.ranking import top_rows
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
-# Bounds the pivots that every task holds. Beyond it cells grow, and are searched in several parts.
-_MAX_CELLS = 65_536
 _QUERIES_PER_PRODUCT = 512
+_REFINEMENTS = 2
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, probes: int = 16) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, probes: int | None = None) -> DataFrame:
     """For each ``word`` and ``vector``, the ``k`` nearest other words: ``neighbour``, ``similarity``, ``place``.
 
-    Words are grouped into cells of about ``cell_size`` around pivots, and each word searches the whole of
-    the ``probes`` cells that are nearest to it. The work thus grows with the number of words, not with its
-    square. Up to ``probes * cell_size`` words every cell is searched and the result is exact; beyond that,
-    more probes buy more certainty.
+    At every size, n words are grouped into about the root of n cells by k-means, and each word searches the
+    whole of the ``probes`` cells that are nearest to it: by default three times the root of their number.
+    The search is approximate, and more probes buy more certainty. A task compares ``cell_size`` words at a time.
     """
     vectors, measured = materialize_and_measure(vectors, n_words=F.count("*"))
-    n_cells = min(math.ceil(measured["n_words"] / cell_size), _MAX_CELLS)
+    n_cells = math.ceil(math.sqrt(measured["n_words"]))
+    probes = probes or math.ceil(3 * math.sqrt(n_cells))
     pivots = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word"), "word").take(n_cells)], np.float32)
+    for _ in range(_REFINEMENTS if n_cells else 0):
+        pivots = _cell_directions(vectors, pivots)
     placed = materialize(vectors.withColumn("cells", _nearest_pivots(pivots, probes)))
     visits = placed.select("word", "vector", F.posexplode("cells").alias("choice", "cell"))
 
@@ -39,13 +42,26 @@ def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, pr
     loads = visits.groupBy("cell").agg(
         F.ceil(F.count_if(is_home) / cell_size).alias("n_parts"), F.ceil(F.count("*") / cell_size).alias("n_queues")
     )
-    visits = visits.join(F.broadcast(loads.where(F.col("n_parts") > 0)), "cell")
+    visits = visits.join(broadcast_if_small(loads.where(F.col("n_parts") > 0), n_cells), "cell")
     visitors = visits.withColumn("queue", F.pmod(F.hash("word"), "n_queues")).withColumn("part", _each("n_parts"))
     members = visits.where(is_home).withColumn("part", F.pmod(F.xxhash64("word"), "n_parts"))
     found = _search(visitors, members.withColumn("queue", _each("n_queues")), ["cell", "part", "queue"], k)
     return top_rows(found, k, [F.desc("similarity"), "neighbour"], per=["word"])
 
 
+def _cell_directions(vectors: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """One step of k-means: turn each pivot to the mean direction of the vectors that are nearest to it."""
+
+    def sums(batch: pa.Array) -> np.ndarray:
+        points, totals = batch.flatten().to_numpy().reshape(len(batch), -1), np.zeros(pivots.shape)
+        for chunk in np.array_split(points, math.ceil(len(points) / _QUERIES_PER_PRODUCT)):
+            np.add.at(totals, (chunk @ pivots.T).argmax(axis=1), chunk)
+        return totals
+
+    totals = sum_matrices(vectors.select("vector"), sums, pivots.shape)
+    return (totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
 def _nearest_pivots(pivots: np.ndarray, n: int) -> Column:
     """The numbers of the ``n`` pivots that are nearest to ``vector``, the nearest first."""
 

@@ -57,12 +57,12 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.discover_topics(inputs.for_text_work("forum_posts"), inputs.stop_words(), inputs["lexicon"])
 
 
-def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_words(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """For each common word of posts and comments, the five words that are used most like it."""
     inputs = InputTables(spark, data_dir)
     posts = clean_fields(inputs.for_text_work("forum_posts"))
     comments = clean_fields(inputs.for_text_work("forum_comments"), ["body"])
-    return word_vectors.similar_words(posts.unionByName(comments), inputs.stop_words())
+    return word_vectors.similar_words(posts.unionByName(comments), inputs.stop_words(), min_count=min_count)
 
 
 def _reported(

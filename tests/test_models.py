@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -13,7 +15,9 @@ import pytest
 from forumpulse import schemas
 from forumpulse.models.forum_classifier import ForumClassifier
 from forumpulse.models.learned_sentiment import LearnedScorer
-from forumpulse.models.topics import discover_topics
+from forumpulse.models.topics import NO_TOPIC, discover_topics
+from forumpulse.models.word_vectors import similar_words, word_vectors
+from forumpulse.operators.cleaning import clean_fields
 from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
 from forumpulse.plans import models, models_sql, sql_parts
@@ -113,6 +117,13 @@ def test_learned_scorer_solves_the_ridge_regression(spark, stop_words):
     assert [score for *_, score in tuples(predicted)] == pytest.approx(expected, abs=1e-6)
 
 
+def test_learned_scorer_has_a_weight_for_each_of_many_words(spark, stop_words):
+    spellings = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)]
+    comments = frame(spark, "body string, stored_score double", [(word, n % 2 - 0.5) for n, word in enumerate(spellings)])
+    predicted = tuples(LearnedScorer.fit(comments, stop_words, penalty=0.1).predict(comments))
+    assert mean(abs(stored - score) < 0.1 for stored, score in predicted) > 0.95
+
+
 def test_engagement_model_keeps_up_with_group_means_on_later_posts(spark, sample_dir):
     earlier, later = split_rows(models_sql.POST_ENGAGEMENT, sample_dir)
     baseline = shrunk_means([(row["traits"], row["actual"]) for row in earlier], mean(row["actual"] for row in earlier))
@@ -162,11 +173,10 @@ def test_topics_recover_the_themes_of_forums(spark, stop_words, lexicon):
     texts += [("garden", None), ("garden", ""), ("silent", "unheard")]
     rows = [{"subreddit": forum, "api_timestamp": at(n), "selftext": text} for n, (forum, text) in enumerate(texts)]
 
-    topics = discover_topics(
-        frame(spark, schemas.POSTS, rows), stop_words, lexicon, n_topics=3, n_top_words=9, max_post_share=0.5
-    )
+    topics = dicts(discover_topics(frame(spark, schemas.POSTS, rows), stop_words, lexicon, n_topics=3, n_top_words=9))
 
-    strongest = {row["subreddit"]: row for row in sorted(dicts(topics), key=lambda row: row["share"])}
+    assert {row["subreddit"]: row["n_posts"] for row in topics if row["topic"] == NO_TOPIC} == {"garden": 2, "silent": 1}
+    strongest = {row["subreddit"]: row for row in sorted(topics, key=lambda row: row["share"]) if row["top_words"]}
     assert {forum: sorted(row["top_words"].split()) for forum, row in strongest.items()} == {
         forum: sorted(theme) for forum, theme in THEMES.items()
     }
@@ -183,6 +193,24 @@ def test_topics_are_the_same_however_the_posts_are_partitioned(spark, sample_dir
 
     assert_same_rows(topics, again)
     assert topics.to_pandas().groupby("subreddit")["share"].sum().to_numpy() == pytest.approx(1)
+    assert_same_rows(
+        topics.group_by("subreddit").aggregate([("n_posts", "sum")]), inputs["forum_posts"].groupBy("subreddit").count()
+    )
+
+
+def test_a_theme_of_the_rarest_among_eleven_thousand_words_is_found(spark, stop_words, lexicon):
+    draw, spellings = random.Random(5), ["".join(letters) for letters in product(string.ascii_lowercase, repeat=3)]
+    texts = []
+    for forum, vocabulary, n_uses in (("common", spellings[:10_500], 5), ("rare", spellings[-500:], 4)):
+        for _ in range(n_uses):
+            shuffled = [f"x{word}" for word in draw.sample(vocabulary, len(vocabulary))]
+            texts += [(forum, " ".join(shuffled[start : start + 500])) for start in range(0, len(shuffled), 500)]
+    rows = [{"subreddit": forum, "api_timestamp": at(n), "selftext": text} for n, (forum, text) in enumerate(texts)]
+
+    topics = discover_topics(frame(spark, schemas.POSTS, rows), stop_words, lexicon)
+
+    (rare,) = dicts(topics.where("subreddit = 'rare' AND n_posts > 0"))
+    assert rare["n_posts"] == 4 and [word[:2] for word in rare["top_words"].split()] == ["xz"] * 10
 
 
 def test_a_single_known_word_makes_a_single_topic(spark, stop_words, lexicon):
@@ -205,7 +233,7 @@ def test_similar_words_come_from_the_same_theme(spark, new_folder):
     assert all(word != neighbour and theme_of[word] == theme_of[neighbour] for word, _, neighbour, _ in result)
 
 
-@pytest.mark.parametrize(("probes", "least_recall"), [(8, 1.0), (3, 0.9)])
+@pytest.mark.parametrize(("probes", "least_recall"), [(20, 1.0), (3, 0.9)])
 def test_nearest_neighbours_against_all_pairs(spark, probes, least_recall):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(9, 8))[np.minimum(np.arange(400) // 33, 8)]
@@ -220,6 +248,24 @@ def test_nearest_neighbours_against_all_pairs(spark, probes, least_recall):
     assert mean(int(row.neighbour) == nearest[int(row.word), row.place - 1].item() for row in found) >= least_recall
 
 
+def test_a_word_whose_contexts_are_all_rare_has_neighbours(spark, stop_words):
+    texts = frame(spark, "clean_text string", [("hermit cave",), ("recluse cave",), ("alone",), *[("big city",)] * 9])
+    found = tuples(similar_words(texts, stop_words, k=1, min_count=1).select("word", "neighbour"))
+    assert dict(found).keys() == {"hermit", "recluse", "cave", "big", "city"} and ("hermit", "recluse") in found
+
+
+def test_default_search_finds_the_true_neighbours_of_the_sample_words(spark, sample_dir):
+    inputs = InputTables(spark, sample_dir)
+    vectors = word_vectors(clean_fields(inputs["forum_comments"], ["body"]), inputs.stop_words())
+    words, points = zip(*tuples(vectors))
+
+    found = set(tuples(nearest_neighbours(vectors, 5).select("word", "neighbour")))
+
+    nearest = np.argsort(-np.array(points) @ np.array(points).T, axis=1)[:, 1:6]
+    assert len(found) == nearest.size
+    assert mean((word, words[other]) in found for word, others in zip(words, nearest) for other in others) >= 0.9
+
+
 def test_projection_keeps_the_angles_of_a_table_of_low_rank(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(30, 3)) @ (draw.normal(size=(3, 12)) * (draw.random(12) < 0.7))
