@@ -17,6 +17,7 @@ from forumpulse.schemas import ARCHIVE_CELLS
 from forumpulse.session import build_session
 from forumpulse.sources.tables import InputTables
 from forumpulse.store.catalog import TABLES, Store
+from forumpulse.store.layout import DEFAULT_SLICE_DAYS
 from forumpulse.streaming.named import STREAMS
 
 
@@ -39,6 +40,7 @@ _REPEATED_ASSIGNMENT = {"type": assignment, "action": "append", "default": []}
 ARGUMENTS = {
     "--data": {"required": True, "metavar": "FOLDER", "help": "the folder of input tables"},
     "--store": {"metavar": "FOLDER", "help": "where the store lies (default: in the data folder)"},
+    "--slice-days": {"type": int, "default": DEFAULT_SLICE_DAYS, "help": "days per slice of new tables (default: 30)"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "how many rows of the result to show (default: 20)"},
     "--master": {"help": "the Spark master, if not started by spark-submit"},
@@ -64,7 +66,7 @@ ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of those that 'forumpulse queries' lists"},
 }
 
-SHARED_ARGUMENTS = ["--data", "--store", "--output", "--rows", "--master", "--conf"]
+SHARED_ARGUMENTS = ["--data", "--store", "--slice-days", "--output", "--rows", "--master", "--conf"]
 
 COMMANDS = {
     commands.add_lists: ["--forums", "--lexicon", "--stop-words"],
@@ -77,7 +79,11 @@ COMMANDS = {
     commands.validate: ["--run-id", "--forums"],
     commands.sentiment: [],
     commands.rescore: ["kind", "--run-id"],
-    commands.run: ["--run-id", "--start", "--end"],
+    commands.replace_lexicon: ["files"],
+    commands.change_forums: ["--run-id", "--forums"],
+    commands.repair: ["--run-id"],
+    commands.refused: ["kind"],
+    commands.run: ["--run-id", "--forums", "--start", "--end"],
     commands.dashboard: ["--start", "--end"],
     commands.report: ["destination"],
     commands.export: ["kind", "destination"],
@@ -111,8 +117,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig()
     logging.getLogger("forumpulse").setLevel(logging.INFO)
     spark = spark or build_session(options.master, dict(options.conf))
-    store = Store(spark, options.store or options.data, seed=options.data)
-    result = options.command(store, InputTables(spark, options.data), options)
+    store = Store(spark, options.store or options.data, seed=options.data, slice_days=options.slice_days)
+    result = options.command(store, InputTables(spark, options.data, options.store), options)
     if result is not None:
         _deliver(result, options)
 

@@ -7,15 +7,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forumpulse.analytics.incoming import archive_number_profile, archive_text_profile
 from forumpulse.analytics.series import TimeRange
-from forumpulse.jobs import application
+from forumpulse.jobs import application, maintenance
 from forumpulse.jobs.export import export_by_forum
 from forumpulse.jobs.ingest import ingest_landed, ingest_unseen, load_archive, run_ingest, validate_inputs
 from forumpulse.jobs.report import write_report
 from forumpulse.jobs.sentiment import rescore_all, run_sentiment
 from forumpulse.plans.index import QUERIES
+from forumpulse.schemas import INPUT_TABLES
 from forumpulse.sources import word_lists
 from forumpulse.sources.archive import NUMBER_CELLS
 from forumpulse.sources.files import read_archive_csv, read_landed_files
@@ -25,16 +27,36 @@ from forumpulse.streaming.named import STREAMS
 
 
 def add_lists(store: Store, inputs: InputTables, options: Namespace) -> None:
-    """Add the tracked forums, a lexicon or a stop list to the data folder."""
+    """Set the tracked forums, the lexicon or the stop list for later runs, without changing any table."""
     spark = inputs.spark
     if options.forums:
-        inputs.add("tracked_forums", _forums(inputs, options))
+        store.editions("tracked_forums").publish(_forums(inputs, options))
     if options.lexicon:
-        inputs.add("lexicon", word_lists.read_lexicon(spark, options.lexicon))
+        store.editions("lexicon").publish(word_lists.read_lexicon(spark, options.lexicon))
     if options.stop_words == "english":
-        inputs.add("stop_words", word_lists.english_stop_words(spark))
+        store.editions("stop_words").publish(word_lists.english_stop_words(spark))
     elif options.stop_words:
-        inputs.add("stop_words", word_lists.read_stop_words(spark, options.stop_words))
+        store.editions("stop_words").publish(word_lists.read_stop_words(spark, options.stop_words))
+
+
+def replace_lexicon(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
+    """Replace the lexicon by a file of ratings, and score the texts that hold a changed word again."""
+    return maintenance.replace_lexicon(store, word_lists.read_lexicon(store.spark, options.files))
+
+
+def change_forums(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
+    """Replace the tracked forums, and recover the quarantined pulls of those that are added."""
+    return maintenance.change_forums(store, _forums(inputs, options), options.run_id)
+
+
+def repair(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
+    """Remove rows stored twice and scores without a row, then score the rest and correct the averages."""
+    return maintenance.repair_store(store, inputs["lexicon"], options.run_id)
+
+
+def refused(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
+    """Show the pulled records that are in the quarantine, with their reasons."""
+    return store.quarantined(options.kind.pulls, StructType([*INPUT_TABLES[options.kind.pulls]]).add("reason", "string"))
 
 
 def create_tables(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
@@ -44,7 +66,7 @@ def create_tables(store: Store, inputs: InputTables, options: Namespace) -> Data
 
 
 def ingest(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
-    """Store the pulled posts and comments, and report what each forum received."""
+    """Store the newly pulled posts and comments, and report what each forum received."""
     return run_ingest(store, inputs, _forums(inputs, options), options.run_id)
 
 
@@ -87,7 +109,7 @@ def rescore(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
 
 def run(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
     """Ingest, score and average, and serve both dashboard panels."""
-    return application.run_application(store, inputs, options.run_id, _time_range(options))
+    return application.run_application(store, inputs, options.run_id, _time_range(options), _forums(inputs, options))
 
 
 def dashboard(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from forumpulse.analytics.series import TimeRange, panel_series
 from forumpulse.jobs.branches import run_branches
-from forumpulse.jobs.ingest import ingest_pulls
+from forumpulse.jobs.ingest import ingest_new_files
 from forumpulse.jobs.sentiment import update_sentiment
 from forumpulse.kinds import KINDS, Kind, union_kinds
 from forumpulse.sources.tables import InputTables
@@ -18,15 +18,17 @@ def create_tables(store: Store) -> None:
     run_branches(store.spark, lambda name: store[name].create(), TABLES)
 
 
-def run_application(store: Store, inputs: InputTables, run_id: str, shown: TimeRange) -> DataFrame:
-    """Ingest, score and average posts and comments, and return both dashboard panels.
+def run_application(
+    store: Store, inputs: InputTables, run_id: str, shown: TimeRange, tracked_forums: DataFrame | None = None
+) -> DataFrame:
+    """Ingest, score and average newly pulled posts and comments, and return both dashboard panels.
 
     Each of the six tables is upserted, which creates it if it is missing. After a stop at any stage, a run
     with the same ``run_id`` does only what is left.
     """
 
     def catch_up(kind: Kind) -> None:
-        ingest_pulls(store, kind, inputs[kind.pulls], inputs["tracked_forums"], run_id)
+        ingest_new_files(store, kind, inputs, tracked_forums or inputs["tracked_forums"], run_id)
         update_sentiment(store, kind, inputs["lexicon"])
 
     run_branches(store.spark, catch_up, KINDS)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.jobs.branches import run_steps
 from forumpulse.store.files import Location
 from forumpulse.store.layout import FORUM_FOLDER, age, forum_folder
+from forumpulse.store.runs import checksums
 
 
 def export_by_forum(items: DataFrame, destination: str) -> DataFrame:
@@ -21,8 +21,7 @@ def export_by_forum(items: DataFrame, destination: str) -> DataFrame:
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     written = Location(items.sparkSession, destination).publish_rows(ordered, [FORUM_FOLDER])
     written = written.select(items.columns)
-    checksums = run_steps(items.sparkSession, given=lambda: _checksum(items), written=lambda: _checksum(written))
-    if checksums["given"] != checksums["written"]:
+    if len(set(checksums(items, written))) > 1:
         raise FileExistsError(f"{destination} holds other rows than those to export; choose a new folder")
     return written
 
@@ -36,7 +35,3 @@ def comment_totals(comments: DataFrame) -> DataFrame:
         F.min("api_timestamp").alias("oldest"),
         F.max("api_timestamp").alias("newest"),
     )
-
-
-def _checksum(rows: DataFrame) -> Row:
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()

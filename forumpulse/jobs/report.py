@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.analytics import activity, titles, vocabulary
-from forumpulse.jobs.branches import run_branches
+from forumpulse.jobs.branches import run_branches, run_steps
 from forumpulse.operators.cleaning import clean_fields
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.words import StopWords
 from forumpulse.store.files import Location
+from forumpulse.store.runs import checksums
 from forumpulse.store.scratch import materialize
 
 BARS_PER_WORD_CHART = 15
@@ -22,9 +23,16 @@ def write_report(posts: DataFrame, stop_words: StopWords, lexicon: DataFrame, fo
     """Write each result to ``<folder>/<name>`` and return them by name, as read back.
 
     Texts are cleaned once and titles scored once for all charts. Results that the folder holds already are
-    kept, so a stopped report can be finished, and a new report needs a new folder.
+    kept, so a stopped report can be finished. A folder that was begun on other input is refused.
     """
-    cleaned = materialize(clean_fields(posts))
+    report = Location(posts.sparkSession, folder)
+    cleaned, given = run_steps(
+        posts.sparkSession,
+        cleaned=lambda: materialize(clean_fields(posts)),
+        given=lambda: checksums(posts, stop_words.table, lexicon),
+    ).values()
+    if (report / "_input.json").first_value(given) != given:
+        raise FileExistsError(f"{folder} holds a report on other input; choose a new folder")
     clean_titles = cleaned.where(F.col("field") == "title").drop("field")
     scored = materialize(titles.score_titles(clean_titles, stop_words, lexicon))
     results = {
@@ -34,7 +42,6 @@ def write_report(posts: DataFrame, stop_words: StopWords, lexicon: DataFrame, fo
         "text_lengths": vocabulary.length_histogram(cleaned),
         "most_positive_titles": titles.most_positive(scored),
     }
-    report = Location(posts.sparkSession, folder)
     return run_branches(posts.sparkSession, lambda name: (report / name).publish_rows(results[name]), results)
 
 

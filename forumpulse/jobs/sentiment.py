@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forumpulse.analytics.series import FRAME_SECONDS, SCORE, means_reached_by, with_rolling_sentiment
 from forumpulse.jobs.branches import run_branches, run_steps
 from forumpulse.kinds import KEY, KINDS, Kind, union_kinds
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.schemas import BIGINT, struct
 from forumpulse.store.catalog import Store
@@ -40,13 +41,12 @@ def score_pending(store: Store, kind: Kind, lexicon: DataFrame) -> None:
     if caught_up == current.number:
         return
     if caught_up is None:
-        candidates, known = items.read(current), scores.read()
+        pending = unscored(kind, items.read(current), scores.read())
     else:
-        changed = items.written_since(caught_up, current).select(KEY)
-        times = changed.select("api_timestamp")
-        candidates = items.read_near(times, version=current).join(changed, KEY, "left_semi")
-        known = scores.read_near(times)
-    scores.upsert(score_rows(kind, unscored(kind, candidates, known), lexicon), step=_caught_up(_SCORING, current))
+        changed = items.written_since(caught_up, current).select("api_timestamp", "subreddit")
+        candidates = items.read_near(changed, version=current).join(changed, KEY, "left_semi")
+        pending = unscored_arrivals(kind, candidates, scores.read())
+    scores.upsert(score_rows(kind, pending, lexicon), step=_caught_up(_SCORING, current))
 
 
 def refresh_averages(store: Store, kind: Kind) -> None:
@@ -58,8 +58,8 @@ def refresh_averages(store: Store, kind: Kind) -> None:
     if caught_up is None:
         touched = with_rolling_sentiment(scores.read(current), flag=F.lit(True))
     else:
-        new = scores.written_since(caught_up, current).select(KEY)
-        touched = means_reached_by(new, scores.read_near(new.select("api_timestamp"), FRAME_SECONDS, current))
+        new = scores.written_since(caught_up, current).select("api_timestamp", "subreddit")
+        touched = means_reached_by(new, scores.read_near(new, FRAME_SECONDS, current))
 
     rows = touched.select(
         F.uuid().alias("uuid"),
@@ -104,6 +104,15 @@ def unscored(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
     return items.join(scores.select(F.col(kind.uid).alias("uuid")).hint("merge"), "uuid", "left_anti")
 
 
+def unscored_arrivals(kind: Kind, arrivals: DataFrame, scores: DataFrame) -> DataFrame:
+    """Like ``unscored``, for far fewer items than scores.
+
+    A score may lie at any time, so all uids are scanned. Only those of the arrivals are shuffled.
+    """
+    wanted = broadcast_if_small(arrivals.select(F.col("uuid").alias(kind.uid)))
+    return unscored(kind, arrivals, scores.select(kind.uid).join(wanted, kind.uid, "left_semi"))
+
+
 def score_rows(kind: Kind, items: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for the score table for each item whose text is not null. Stop words are left in place."""
     texts = items.where(F.col(kind.text).isNotNull()).select(F.col("uuid").alias(kind.uid), *KEY, kind.text)

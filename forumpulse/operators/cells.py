@@ -1,8 +1,7 @@
 """Merges the records of one store key cell by cell, in the order of their ``record_no``.
 
 Cells are bundled with the number of their record, so the latest cell is simply in the greatest bundle.
-Taking a maximum is blind to order and repeats, combines before the shuffle, and can be continued later with
-more records, which is how streams use it.
+Taking a maximum is blind to order and repeats, and combines before the shuffle.
 """
 
 from __future__ import annotations

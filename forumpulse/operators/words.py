@@ -17,15 +17,15 @@ class StopWords:
     """
 
     def __init__(self, table: DataFrame, max_inline: int = 10_000) -> None:
-        self._table = table.select("word").dropna()
-        head = [row.word for row in self._table.take(max_inline + 1)]
+        self.table = table.select("word").dropna()
+        head = [row.word for row in self.table.take(max_inline + 1)]
         self._inline = head if len(head) <= max_inline else None
 
     def drop_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose non-null ``word`` is no stop word."""
         if self._inline is not None:
             return rows.where(~F.col("word").isin(self._inline))
-        return rows.join(self._table, "word", "left_anti").select(rows.columns)
+        return rows.join(self.table, "word", "left_anti").select(rows.columns)
 
     def with_kept_pieces(self, texts: DataFrame) -> DataFrame:
         """Add ``pieces``: what lies between the single spaces of ``clean_text`` and is no stop word."""
@@ -38,7 +38,7 @@ class StopWords:
         spelled = spelled.select("text_id", F.posexplode(pieces).alias("position", "piece"))
         unlisted = F.when(F.col("word").isNull(), F.struct("position", "piece"))
         kept = (
-            spelled.join(self._table, F.col("piece") == F.col("word"), "left")
+            spelled.join(self.table, F.col("piece") == F.col("word"), "left")
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list(unlisted))["piece"].alias("pieces"))
         )

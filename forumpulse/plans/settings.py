@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,11 @@ TRAINING_CUTOFF = datetime(2023, 6, 10, tzinfo=UTC)
 # Every query has a store of its own, so one run id serves them all.
 RUN_ID = "first"
 
+# Such a store is not kept up to date afterwards, so slices of time would only make its files smaller.
+_A_CENTURY = 36_500
 
-def new_store(spark: SparkSession, data_dir: str | None = None) -> Store:
+
+def new_store(spark: SparkSession, data_dir: str | None = None, unseeded: Collection[str] = ()) -> Store:
     """A store in the scratch folder that starts from the tables as ``data_dir`` has them now, or empty."""
-    return Store(spark, scratch_folder(spark, "store"), Store(spark, data_dir, seed=data_dir) if data_dir else None)
+    seed = Store(spark, data_dir, seed=data_dir) if data_dir else None
+    return Store(spark, scratch_folder(spark, "store"), seed, _A_CENTURY, unseeded)

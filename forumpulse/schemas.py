@@ -104,6 +104,7 @@ ARCHIVE_CELLS = struct(
 )
 
 LEXICON = struct(word=STRING, valence=DOUBLE, boost=DOUBLE, negates=BOOLEAN)
+PHRASES = struct(phrase=STRING, role=STRING, value=DOUBLE)
 
 INPUT_TABLES = {
     "forum_posts": POSTS,
@@ -116,5 +117,6 @@ INPUT_TABLES = {
     "landed_lines": struct(line_no=BIGINT, kind=STRING, payload=STRING),
     "tracked_forums": struct(subreddit=STRING),
     "lexicon": LEXICON,
+    "lexicon_phrases": PHRASES,
     "stop_words": struct(word=STRING),
 }

@@ -55,4 +55,4 @@ def screen_lines(kind: Kind, parsed: DataFrame, tracked_forums: DataFrame) -> Sc
         tracked_forums=tracked_forums,
     )
     reason = F.when(F.col("is_valid"), F.col("reason")).otherwise("invalid")
-    return Screened(screened.accepted, screened.refused.withColumn("reason", reason))
+    return Screened(screened.judged.withColumn("reason", reason), screened.flat_columns)

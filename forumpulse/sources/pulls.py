@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ def flat_column(kind: Kind, name: str) -> Column:
     return from_epoch_seconds(member) if name == "api_timestamp" else member
 
 
-def screen_pulls(kind: Kind, pulls: DataFrame, tracked_forums: DataFrame) -> Screened:
-    """Accept the pulled records that belong to a tracked forum and have a usable creation time."""
+def screen_pulls(kind: Kind, pulls: DataFrame, tracked_forums: DataFrame, keep: Sequence[str] = ()) -> Screened:
+    """Accept the pulled records that belong to a tracked forum and have a usable creation time.
+
+    Their flat rows also hold the columns ``keep``.
+    """
     cells = [flat_column(kind, field.name).alias(field.name) for field in kind.record_fields]
     return screen(
         pulls,
         forum=flat_column(kind, "subreddit"),
         time=flat_column(kind, "api_timestamp"),
-        flat_columns=["record_no", *cells],
+        flat_columns=["record_no", *cells, *keep],
         tracked_forums=tracked_forums,
     )

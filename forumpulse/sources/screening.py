@@ -16,12 +16,22 @@ class Screened:
     """Incoming records, split in two. Each is on exactly one side.
 
     Attributes:
-        accepted: Flat rows with the store's columns, and ``record_no``, which is higher for later ones.
-        refused: The other records as they came, with a ``reason``.
+        judged: All records as they came, with a ``reason`` that is null unless they are refused.
+        flat_columns: Make a record's flat row: the store's columns and ``record_no``, which is higher for later ones.
     """
 
-    accepted: DataFrame
-    refused: DataFrame
+    judged: DataFrame
+    flat_columns: Sequence[Column | str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The flat rows of the records that can be stored."""
+        return self.judged.where(F.col("reason").isNull()).select(*self.flat_columns)
+
+    @property
+    def refused(self) -> DataFrame:
+        """The other records as they came, with their ``reason``."""
+        return self.judged.where(F.col("reason").isNotNull())
 
 
 def screen(
@@ -44,7 +54,4 @@ def screen(
         judged = records.join(tracked, forum == F.col("tracked_forum"), "left")
         reason = reason.when(F.col("tracked_forum").isNull(), "untracked_forum")
     judged = judged.select(*records.columns, reason.when(time.isNull(), "bad_time").alias("reason"))
-    return Screened(
-        accepted=judged.where(F.col("reason").isNull()).select(*flat_columns),
-        refused=judged.where(F.col("reason").isNotNull()),
-    )
+    return Screened(judged, flat_columns)

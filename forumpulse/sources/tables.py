@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.operators.words import StopWords
 from forumpulse.schemas import INPUT_TABLES
-from forumpulse.store.catalog import TABLES, Store
-from forumpulse.store.files import Location
+from forumpulse.store.catalog import LISTS, TABLES, Store
+from forumpulse.store.editions import Editions
+from forumpulse.store.files import Location, no_rows
 from forumpulse.store.table import KeyedTable
 
 # Below this many bytes per core, a table may have too few row groups to give every core one.
@@ -21,14 +24,22 @@ class InputTables:
     """Reads the tables in ``folder`` with their declared schemas.
 
     If the folder is also the root of a store, posts, comments and scores are read as the store has them now.
+    The lists are read in their current edition in that store, or in the one at ``store_root``.
     """
 
     spark: SparkSession
     folder: str
+    store_root: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in LISTS:
+            return self._editions(name).read()
         return self._keyed(name).read() if name in TABLES else self._read_files(name)
 
+    def optional_list(self, name: str) -> DataFrame | None:
+        """A list that the folder may lack."""
+        return self[name] if self._editions(name).exists() else None
+
     def for_text_work(self, name: str) -> DataFrame:
         """A table of texts, spread over all cores if its files are too few and small for the scan to do that.
 
@@ -53,9 +64,16 @@ class InputTables:
             return self._spread(rows)
         return rows
 
-    def add(self, name: str, rows: DataFrame) -> None:
-        """Write a table that the folder does not have yet."""
-        rows.to(INPUT_TABLES[name]).write.parquet(self._location(name).path)
+    def deliveries(self, name: str) -> list[str]:
+        """A name for each file of a table. A file that is written anew gets another."""
+        paths = map(unquote, self._read_files(name).inputFiles())
+        return [f"{Location(self.spark, path).stamp()} {path}" for path in paths]
+
+    def read_deliveries(self, name: str, deliveries: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``deliveries``."""
+        if not deliveries:
+            return no_rows(self.spark, INPUT_TABLES[name])
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(*(entry.partition(" ")[2] for entry in deliveries))
 
     def _leaves_cores_idle(self, source: Location | KeyedTable, rows: DataFrame) -> bool:
         cores = self.spark.sparkContext.defaultParallelism
@@ -68,6 +86,9 @@ class InputTables:
     def _read_files(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
 
+    def _editions(self, name: str) -> Editions:
+        return Store(self.spark, self.store_root or self.folder, seed=self.folder).editions(name)
+
     def _keyed(self, name: str) -> KeyedTable:
         return Store(self.spark, self.folder).table(TABLES[name], seed=self._location(name))
 

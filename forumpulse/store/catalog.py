@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import quote
 
@@ -10,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumpulse import schemas
+from forumpulse.store.editions import Editions
 from forumpulse.store.files import Location, no_rows
+from forumpulse.store.layout import DEFAULT_SLICE_DAYS
+from forumpulse.store.runs import RunLog
 from forumpulse.store.table import KeyedTable, TableSpec
 
 TABLES = {
@@ -25,6 +30,9 @@ TABLES = {
     )
 }
 
+# The small tables that are replaced as a whole.
+LISTS = ("tracked_forums", "lexicon", "lexicon_phrases", "stop_words")
+
 
 class Store:
     """Everything that the jobs keep, below ``root``.
@@ -32,19 +40,28 @@ class Store:
     Args:
         seed: The existing data, from which a table starts until it is first written: another store, or a
             folder that may hold ``<table>.parquet``. Without any, a table starts empty.
-        slice_days: Days per slice of the tables. By default this follows the size of each.
+        slice_days: Days per slice of the tables that are still to be created.
+        unseeded: The main tables that start empty all the same.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, seed: str | Store | None = None, slice_days: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: str | Store | None = None,
+        slice_days: int = DEFAULT_SLICE_DAYS,
+        unseeded: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self._seed = seed
         self._slice_days = slice_days
+        self._unseeded = unseeded
 
     def __getitem__(self, name: str) -> KeyedTable:
         """One of the six main tables."""
+        if name in self._unseeded:
+            return self.table(TABLES[name])
         if isinstance(self._seed, Store):
             return self.table(TABLES[name], self._seed[name])
         files = Location(self.spark, self._seed) / f"{name}.parquet" if self._seed else None
@@ -54,6 +71,18 @@ class Store:
         """A table that a job declares for itself."""
         return KeyedTable(spec, self.root / "tables" / spec.name, seed, self._slice_days)
 
+    def editions(self, name: str) -> Editions:
+        """One of the ``LISTS``."""
+        if isinstance(self._seed, Store):
+            seed = self._seed.editions(name)
+        else:
+            seed = Location(self.spark, self._seed or self.root.path) / f"{name}.parquet"
+        return Editions(self.root / "lists" / name, schemas.INPUT_TABLES[name], seed)
+
+    def runs(self, job: str) -> RunLog:
+        """What the runs of a job were given."""
+        return RunLog(self.root / "runs" / job)
+
     def describe(self) -> DataFrame:
         """One row per column of the main tables, with its place, its type and the table's row count."""
         return reduce(DataFrame.unionByName, (_describe(name, self[name].read()) for name in TABLES))
@@ -62,21 +91,36 @@ class Store:
         """Add one run's ``rows`` to a folder, once however often the run is repeated, and read them back."""
         return (self.root / folder / f"run={quote(run_id, safe='')}").publish_rows(rows)
 
-    def appended(self, folder: str, schema: StructType) -> DataFrame:
-        """The columns in ``schema`` of all the rows that runs have added to a folder, if any have."""
-        location = self.root / folder
-        if not location.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(StructType([*schema]).add("run", "string")).parquet(location.path).drop("run")
+    def appended(self, folder: str, schema: StructType, runs: str = "*") -> DataFrame:
+        """The columns in ``schema`` of the rows that were added to a folder by runs whose id fits a glob pattern."""
+        return self._read_runs(folder, (self.root / folder).names(f"run={runs}"), schema)
 
     def quarantine(self, source: str, run_id: str, refused: DataFrame) -> DataFrame:
         """Keep the records of ``source`` that a run refused."""
         return self.append(f"quarantine/{source}", run_id, refused)
 
+    def quarantined(self, source: str, schema: StructType) -> DataFrame:
+        """The records of ``source`` that are refused as things stand, without those that were tried again."""
+        runs = set((self.root / "quarantine" / source).names("run=*")) - self.runs(f"retries/{source}").taken()
+        return self._read_runs(f"quarantine/{source}", runs, schema)
+
+    @contextmanager
+    def retrying(self, source: str, run_id: str, schema: StructType) -> Iterator[DataFrame]:
+        """The quarantined records, which count as released once the block ends. It must refuse anew what stays."""
+        log = self.runs(f"retries/{source}")
+        runs = [] if log.is_finished(run_id) else (self.root / "quarantine" / source).names("run=*")
+        yield self._read_runs(f"quarantine/{source}", log.take(run_id, runs), schema)
+        log.finish(run_id)
+
     def report(self, name: str, run_id: str, figures: DataFrame) -> DataFrame:
         """Keep the figures that a run reports."""
         return self.append(f"reports/{name}", run_id, figures)
 
+    def _read_runs(self, folder: str, runs: Collection[str], schema: StructType) -> DataFrame:
+        if not runs:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*((self.root / folder / run).path for run in sorted(runs)))
+
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Sequence
 from uuid import uuid4
@@ -31,9 +32,16 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def stamp(self) -> str:
+        """The file's size and time of writing, which tell it from an earlier one of its name."""
+        file_system, path = self._resolve()
+        status = file_system.getFileStatus(path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        """The paths that match a glob pattern, relative to this folder."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._glob(pattern)]
 
     def count(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
@@ -58,6 +66,12 @@ class Location:
             stream.close()
         draft._rename_to(self)
 
+    def first_value(self, value: object) -> object:
+        """The JSON value in this file, which is created with ``value`` if it does not exist."""
+        if not self.exists():
+            self.publish_text(json.dumps(value))
+        return json.loads(self.read_text())
+
     def publish_rows(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` here as Parquet unless an earlier run has, and read the folder back.
 

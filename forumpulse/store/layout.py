@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 FORUM_FOLDER = "forum"
 
-# Days per slice, by the size in bytes that a table has reached. Thin slices keep upserts into a large
-# table cheap; in a small table they would only make tiny files.
-SLICE_DAYS_BY_SIZE = {0: 36_500, 1 << 30: 30, 32 << 30: 7, 256 << 30: 1}
+# An upsert rewrites one slice of each forum that it touches. Thin slices keep that cheap in a large table,
+# but in a small one they only make tiny files.
+DEFAULT_SLICE_DAYS = 30
 
 _BYTES_PER_TASK = 128 << 20
 _FEWEST_TASKS = 8
@@ -31,11 +31,6 @@ def age(time: Column | str) -> Column:
     return -F.unix_micros(time)
 
 
-def slice_days(table_bytes: int) -> int:
-    """The slice width that suits a table of that size."""
-    return min(days for reached, days in SLICE_DAYS_BY_SIZE.items() if table_bytes >= reached)
-
-
 def writing_tasks(n_bytes: int) -> int:
     """How many tasks should write that much Parquet. Even a small table has many folders to share out."""
     return max(math.ceil(n_bytes / _BYTES_PER_TASK), _FEWEST_TASKS)

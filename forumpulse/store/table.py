@@ -1,7 +1,7 @@
 """Upserts by key on plain Parquet folders.
 
-A table is cut into slices of time. An upsert merges its rows with the slices that they fall in, writes
-those to a new folder, and then publishes a small file that names the current folder of every slice::
+A table is cut into parts, one for each forum and slice of time. An upsert merges its rows with the parts that
+they fall in, writes those to a new folder, and then publishes a small file that says where every part lies::
 
     rows/write=<id>/slice=<n>/forum=<name>/part-*.parquet    newest first
     changes/<id>/part-*.parquet                              what the upsert was given
@@ -41,16 +41,16 @@ _FOLDER_COLUMNS = struct(**dict.fromkeys(("write", "slice", layout.FORUM_FOLDER)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table keyed by ``subreddit``, its ``time`` column if it has one, and ``other_keys``."""
+    """A table keyed by ``subreddit``, its ``time`` column and ``other_keys``."""
 
     name: str
     schema: StructType
-    time: str | None
+    time: str
     other_keys: tuple[str, ...] = ()
 
     @property
     def key(self) -> list[str]:
-        return [column for column in ("subreddit", self.time, *self.other_keys) if column]
+        return ["subreddit", self.time, *self.other_keys]
 
 
 class KeyedTable:
@@ -58,12 +58,10 @@ class KeyedTable:
 
     Args:
         seed: Parquet files or another table, whose rows this one holds until its first write copies them in.
-        slice_days: Days per slice. By default this follows the size of the table.
+        slice_days: Days per slice, if the table is still to be created.
     """
 
-    def __init__(
-        self, spec: TableSpec, home: Location, seed: Location | KeyedTable | None = None, slice_days: int | None = None
-    ) -> None:
+    def __init__(self, spec: TableSpec, home: Location, seed: Location | KeyedTable | None, slice_days: int) -> None:
         self.spec = spec
         self.home = home
         self._spark = home.spark
@@ -75,7 +73,7 @@ class KeyedTable:
         """The version with that number, by default the current one."""
         if number is None:
             number = self._versions.latest_number()
-        return self._versions.read(number) if number else Version(0, self.spec.schema.simpleString())
+        return self._versions.read(number) if number else Version(0, self.spec.schema.simpleString(), self._slice_days)
 
     def version_made_by(self, job: str) -> Version:
         """The version that the last step of ``job`` made."""
@@ -88,49 +86,54 @@ class KeyedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """All rows of a version, by default the current one. Later upserts do not change the result."""
         version = version or self.version()
-        return self._scan(version, version.slices)
+        return self._scan(version, version.parts)
 
     def read_forum(self, forum: str) -> DataFrame:
         """The rows of one forum, without opening the files of the others."""
         version = self.version()
-        return self._scan(version, version.slices, forum).where(F.col("subreddit") == forum)
+        return self._scan(version, version.parts, forum).where(F.col("subreddit") == forum)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` to ``end``, both included, without opening other slices."""
         version = self.version()
-        width = version.slice_days * DAY
-        wanted = [n for n in version.slices if start.timestamp() // width <= n <= end.timestamp() // width]
+        first, last = (time.timestamp() // (version.slice_days * DAY) for time in (start, end))
+        wanted = [part for part in version.parts if first <= _slice_of(part) <= last]
         return self._scan(version, wanted).where(F.col(self.spec.time).between(start, end))
 
-    def read_near(self, times: DataFrame, seconds: int = 0, version: Version | None = None) -> DataFrame:
-        """The slices that hold all rows within ``seconds`` of a time in the one-column ``times``."""
+    def read_near(self, keys: DataFrame, seconds: int = 0, version: Version | None = None) -> DataFrame:
+        """At least all rows within ``seconds`` of a time in the first column of ``keys``.
+
+        If ``keys`` has a ``subreddit`` too, that holds only for the rows of the same forum.
+        """
         version = version or self.version()
-        if len(version.slices) <= 1:
+        if len(version.parts) <= 1:
             return self.read(version)
-        second = F.unix_seconds(times.columns[0])
+        second = F.unix_seconds(keys.columns[0])
         first, last = (F.floor((second + shift) / (version.slice_days * DAY)) for shift in (-seconds, seconds))
-        # There is at most one slice per calendar day, however many times there are.
-        wanted = times.select(F.explode(F.sequence(first, last))).distinct().collect()
-        return self._scan(version, (row[0] for row in wanted))
+        near = keys.withColumn("slice", F.explode(F.sequence(first, last)))
+        # There is at most one row for each of the table's folders, however many keys there are.
+        place = _part(F.col("slice")) if "subreddit" in keys.columns else "slice"
+        wanted = {row[0] for row in near.select(place).distinct().collect()}
+        return self._scan(version, [part for part in version.parts if wanted & {part, _slice_of(part)}])
 
     def written_by(self, version: Version, notes: StructType | None = None) -> DataFrame:
         """The rows, as given, of the upsert that made a version, with those of its ``notes`` that are asked for."""
         return self._read_changes([version], StructType([*self.spec.schema, *(notes or [])]))
 
-    def written_since(self, number: int, until: Version) -> DataFrame:
+    def written_since(self, number: int, until: Version, notes: StructType | None = None) -> DataFrame:
         """The rows, as given, of all upserts after version ``number`` and up to ``until``."""
         versions = [self.version(later) for later in range(number + 1, until.number + 1)]
-        return self._read_changes(versions, self.spec.schema)
+        return self._read_changes(versions, StructType([*self.spec.schema, *(notes or [])]))
 
     def size_in_bytes(self, version: Version | None = None) -> int:
         """The size of the files of a version, by default the current one."""
         version = version or self.version()
-        return sum(folder.size_in_bytes() for folder in self._folders(version, version.slices))
+        return sum(folder.size_in_bytes() for folder in self._folders(version, version.parts))
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """The slices that only versions older than the last ``keep_versions`` use, for a retention job to expire."""
+        """The parts that only versions older than the last ``keep_versions`` use, for a retention job to expire."""
         versions = [self.version(number + 1) for number in range(self.version().number)]
-        used = [{folder.path for folder in self._folders(version, version.slices)} for version in versions]
+        used = [{folder.path for folder in self._folders(version, version.parts)} for version in versions]
         kept = max(keep_versions, 1)
         return sorted(set().union(*used[:-kept]).difference(*used[-kept:]))
 
@@ -138,9 +141,8 @@ class KeyedTable:
         """Write the table with its seed rows, unless it exists."""
         base = self.version()
         if base.number == 0:
-            slice_days = self._choose_slice_days(base)
-            slices = self._write(self._distribute(self.read(base), slice_days, [self._seed])) if self._seed else {}
-            self._versions.publish(base.successor(slice_days, slices))
+            parts = self._write(self._distribute(self.read(base), base.slice_days, [self._seed])) if self._seed else {}
+            self._versions.publish(base.successor(parts))
 
     def upsert(
         self,
@@ -167,34 +169,33 @@ class KeyedTable:
 
         changes_id = uuid4().hex
         saved = self.home / "changes" / changes_id
-        changes, days = self._save_changes(rows, remove, saved)
+        changes, touched = self._save_changes(rows, remove, saved, base.slice_days)
 
-        slice_days = self._choose_slice_days(base, saved)
-        same_slicing = slice_days == base.slice_days
-        touched = {day // slice_days for day in days} if same_slicing else set(base.slices)
-        slices = {n: write for n, write in base.slices.items() if n not in touched}
-        if touched or not same_slicing:
+        parts = {part: write for part, write in base.parts.items() if part not in touched}
+        stored = self._folders(base, touched)
+        if touched or stored:
             pooled = self._scan(base, touched).withColumn("origin", F.lit(_STORED)).unionByName(changes)
-            distributed = self._distribute(pooled, slice_days, [saved, *self._folders(base, touched)])
-            slices |= self._write(self._merge(distributed, keep_stored))
-        return self._versions.publish(base.successor(slice_days, slices, changes_id, step))
+            parts |= self._write(self._merge(self._distribute(pooled, base.slice_days, [saved, *stored]), keep_stored))
+        return self._versions.publish(base.successor(parts, changes_id, step))
 
-    def _save_changes(self, rows: DataFrame, remove: DataFrame | None, folder: Location) -> tuple[DataFrame, list[int]]:
-        """Compute the input of an upsert once. Returns it as read back, and the epoch days that it falls on."""
+    def _save_changes(
+        self, rows: DataFrame, remove: DataFrame | None, folder: Location, slice_days: int
+    ) -> tuple[DataFrame, set[str]]:
+        """Compute the input of an upsert once. Returns it as read back, and the parts that it falls in."""
         typed = {column.name: F.col(column.name).cast(column.dataType.simpleString()) for column in self.spec.schema}
         changes = rows.withColumns({**typed, "origin": F.lit(_NEW)})
         if remove is not None:
             removed = remove.select(*self.spec.key, F.lit(_REMOVED).alias("origin"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         observation = Observation()
-        figures = F.count("*").alias("n_rows"), F.collect_set(self._slot(days=1)).alias("days")
+        figures = F.count("*").alias("n_rows"), F.collect_set(_part(self._slot(slice_days))).alias("parts")
         changes.observe(observation, *figures).write.parquet(folder.path)
         log.info("%s: upserting %d rows", self.spec.name, observation.get["n_rows"])
-        return self._read_flat([folder], _with_origin(self.spec.schema)), observation.get["days"]
+        return self._read_flat([folder], _with_origin(self.spec.schema)), set(observation.get["parts"])
 
     def _distribute(self, rows: DataFrame, slice_days: int, sources: Iterable[Location | KeyedTable]) -> DataFrame:
         """Give each task a stretch of the table's order, so that a large forum is shared by many tasks."""
-        age = layout.age(self.spec.time) if self.spec.time else F.lit(0)
+        age = layout.age(self.spec.time)
         place = dict(zip(_PLACE, (self._slot(slice_days), layout.forum_folder(F.col("subreddit")), age)))
         n_tasks = layout.writing_tasks(sum(source.size_in_bytes() for source in sources))
         return rows.withColumns(place).repartitionByRange(n_tasks, *_PLACE, *self.spec.other_keys)
@@ -214,33 +215,26 @@ class KeyedTable:
             .where(F.col("origin") != _REMOVED)
         )
 
-    def _write(self, distributed: DataFrame) -> dict[int, str]:
+    def _write(self, distributed: DataFrame) -> dict[str, str]:
         write = uuid4().hex
         folder = self.home / "rows" / f"write={write}"
         ordered = distributed.sortWithinPartitions(*_PLACE).select(*self.spec.schema.names, *_PLACE[:-1])
         ordered.write.partitionBy(*_PLACE[:-1]).parquet(folder.path)
-        return {int(name.removeprefix("slice=")): write for name in folder.names("slice=*")}
-
-    def _choose_slice_days(self, base: Version, *incoming: Location) -> int:
-        """The slice width for the next version. Slices only ever get thinner, which rewrites the table."""
-        if self._slice_days or base.slice_days == 1:
-            return self._slice_days or 1
-        days = layout.slice_days(self.size_in_bytes(base) + sum(folder.size_in_bytes() for folder in incoming))
-        return min(days, base.slice_days or days)
+        return dict.fromkeys(folder.names(f"slice=*/{layout.FORUM_FOLDER}=*"), write)
 
     def _slot(self, days: int) -> Column:
-        return time_slot(self.spec.time, days * DAY) if self.spec.time else F.lit(0)
+        return time_slot(self.spec.time, days * DAY)
 
-    def _folders(self, version: Version, slices: Iterable[int]) -> list[Location | KeyedTable]:
+    def _folders(self, version: Version, parts: Iterable[str]) -> list[Location | KeyedTable]:
         if version.number == 0:
             return [self._seed] if self._seed else []
-        present = sorted(version.slices.keys() & slices)
-        return [self.home / "rows" / f"write={version.slices[n]}" / f"slice={n}" for n in present]
+        present = sorted(version.parts.keys() & parts)
+        return [self.home / "rows" / f"write={version.parts[part]}" / part for part in present]
 
-    def _scan(self, version: Version, slices: Iterable[int], forum: str | None = None) -> DataFrame:
+    def _scan(self, version: Version, parts: Iterable[str], forum: str | None = None) -> DataFrame:
         if version.number == 0 and isinstance(self._seed, KeyedTable):
             return self._seed.read()
-        folders, schema = self._folders(version, slices), StructType.fromDDL(version.schema)
+        folders, schema = self._folders(version, parts), StructType.fromDDL(version.schema)
         if version.number == 0 or not folders:
             return self._read_flat(folders, schema)
         reader = self._spark.read.schema(StructType([*schema, *_FOLDER_COLUMNS]))
@@ -259,5 +253,14 @@ class KeyedTable:
         return self._spark.read.schema(schema).parquet(*(f.path for f in folders)).select(schema.names)
 
 
+def _part(slice_no: Column) -> Column:
+    """The path of the part in which a row's ``subreddit`` has that slice."""
+    return F.concat(F.lit("slice="), slice_no, F.lit(f"/{layout.FORUM_FOLDER}="), layout.forum_folder(F.col("subreddit")))
+
+
+def _slice_of(part: str) -> int:
+    return int(part.partition("/")[0].removeprefix("slice="))
+
+
 def _with_origin(schema: StructType) -> StructType:
     return StructType([*schema]).add("origin", "integer")

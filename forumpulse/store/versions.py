@@ -17,15 +17,16 @@ class Version:
 
     Attributes:
         schema: The columns and types that the rows were written with.
-        slices: The id of the write that holds each slice, by slice number.
+        slice_days: The width of the slices, which is fixed when the table is created.
+        parts: The id of the write that holds each part, by its path ``slice=<n>/forum=<name>``.
         changes: The id under which the upsert that made this version left its input.
         steps: For each job, the last step that it applied and the version that this made.
     """
 
     number: int
     schema: str
-    slice_days: int = 0
-    slices: dict[int, str] = field(default_factory=dict)
+    slice_days: int
+    parts: dict[str, str] = field(default_factory=dict)
     changes: str | None = None
     steps: dict[str, tuple[str | int, int]] = field(default_factory=dict)
 
@@ -36,14 +37,12 @@ class Version:
         job, step_id = step
         return self.last_step(job) == step_id
 
-    def successor(
-        self, slice_days: int, slices: dict[int, str], changes: str | None = None, step: Step | None = None
-    ) -> Version:
+    def successor(self, parts: dict[str, str], changes: str | None = None, step: Step | None = None) -> Version:
         steps = dict(self.steps)
         if step:
             job, step_id = step
             steps[job] = (step_id, self.number + 1)
-        return Version(self.number + 1, self.schema, slice_days, slices, changes, steps)
+        return Version(self.number + 1, self.schema, self.slice_days, parts, changes, steps)
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,6 @@ class VersionFiles:
 
     def read(self, number: int) -> Version:
         saved = json.loads(self._file(number).read_text())
-        saved["slices"] = {int(slice_no): write for slice_no, write in saved["slices"].items()}
         saved["steps"] = {job: tuple(step) for job, step in saved["steps"].items()}
         return Version(**saved)
 

@@ -1,4 +1,4 @@
-"""Running counts. Each batch upserts the totals that it changed."""
+"""Running counts. Each batch writes only the totals that it changed."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from forumpulse.functions.times import hour_start
 from forumpulse.kinds import COMMENT, KEY
 from forumpulse.operators.cleaning import clean
+from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.words import StopWords, words
 from forumpulse.schemas import BIGINT, STRING, TIMESTAMP, struct
 from forumpulse.sources.pulls import screen_pulls
 from forumpulse.store.catalog import Store
+from forumpulse.store.scratch import cached
 from forumpulse.store.table import TableSpec
-from forumpulse.streaming.runner import start_stream
+from forumpulse.streaming.runner import batch_run_id, start_stream
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
@@ -30,12 +32,8 @@ _COUNTED = TableSpec(
     other_keys=("counter", "identity"),
 )
 
-TITLE_WORDS = TableSpec(
-    "title_words",
-    struct(subreddit=STRING, word=STRING, n_occurrences=BIGINT, first_seen=TIMESTAMP, last_seen=TIMESTAMP),
-    time=None,
-    other_keys=("word",),
-)
+_TITLE_WORDS = "title_words"
+_WORD_TOTALS = struct(subreddit=STRING, word=STRING, n_occurrences=BIGINT, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 
 
 def start_hourly_activity(
@@ -44,16 +42,22 @@ def start_hourly_activity(
     """Count the distinct accepted records and comments of each forum and UTC hour, exactly.
 
     A comment can be pulled again at any later time, so nothing may be forgotten. What has been counted lies
-    in a store table, not in executor state, and a batch opens only the slices of its own hours.
+    in a store table, not in executor state, and a batch adds only what the parts of its own hours lack.
     """
     counted, table, hour = store.table(_COUNTED), store.table(HOURLY_ACTIVITY), HOURLY_ACTIVITY.key
     identities = {"n_records": F.col("record_no").cast("string"), "n_comments": F.col("id")}
     counts = [F.count_if(F.col("counter") == name).alias(name) for name in identities]
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        touched = counted.written_by(counted.upsert(batch.distinct())).select(hour).distinct()
-        recounted = counted.read_near(touched.select("hour_start")).groupBy(hour).agg(*counts)
-        table.upsert(recounted.join(touched, hour))
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        step, key = (table.spec.name, batch_no), _COUNTED.key
+        with cached(batch.distinct()) as arrived:
+            nearby = counted.read_near(arrived.select("hour_start", "subreddit"))
+            known = nearby.join(broadcast_if_small(arrived), key, "left_semi")
+            new = counted.written_by(counted.upsert(arrived.join(known, key, "left_anti"), step=step))
+        added = new.groupBy(hour).agg(*counts)
+        before = table.read_near(new.select("hour_start", "subreddit")).join(added, hour, "left_semi")
+        totals = [F.sum(name).alias(name) for name in identities]
+        table.upsert(before.unionByName(added).groupBy(hour).agg(*totals), step=step)
 
     arriving = (
         screen_pulls(COMMENT, comment_pulls, tracked_forums)
@@ -74,7 +78,8 @@ def start_word_counts(
 ) -> StreamingQuery:
     """Count the title words of each forum, with the first and last time that each was used.
 
-    Spark's state holds one row per forum and word, however many posts there are.
+    Spark's state holds one row per forum and word, however many posts there are. Words have no time to
+    slice a table by, so each batch appends the totals that it changed.
     """
     counts = (
         words(clean(posts.select(*KEY, "title"), "title"), stop_words)
@@ -85,10 +90,24 @@ def start_word_counts(
             F.max("api_timestamp").alias("last_seen"),
         )
     )
-    table = store.table(TITLE_WORDS)
-    return start_stream(store, table.spec.name, counts, lambda changed, _: table.upsert(changed), every)
+
+    def write_batch(changed: DataFrame, batch_no: int) -> None:
+        # A repeated batch has nothing to append, but Spark's state moves on only if all of it is read.
+        with cached(changed):
+            changed.count()
+            store.append(_TITLE_WORDS, batch_run_id(_TITLE_WORDS, batch_no), changed)
+
+    return start_stream(store, _TITLE_WORDS, counts, write_batch, every)
 
 
 def title_words(store: Store) -> DataFrame:
-    """The current counts per forum and word."""
-    return store.table(TITLE_WORDS).read()
+    """The current counts per forum and word. Totals only ever grow, so the highest of each is the latest."""
+    return (
+        store.appended(_TITLE_WORDS, _WORD_TOTALS)
+        .groupBy("subreddit", "word")
+        .agg(
+            F.max("n_occurrences").alias("n_occurrences"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.jobs.branches import run_steps
-from forumpulse.jobs.ingest import write_items
-from forumpulse.kinds import KEY, KINDS, Kind
-from forumpulse.operators.cells import cell_values, latest_cells, number_cells
+from forumpulse.jobs.record_order import apply_records
+from forumpulse.kinds import KINDS, Kind
 from forumpulse.schemas import BIGINT, STRING, TIMESTAMP, struct
 from forumpulse.sources import landed
 from forumpulse.sources.pulls import screen_pulls
 from forumpulse.store.catalog import Store
 from forumpulse.store.scratch import cached
-from forumpulse.store.table import TableSpec
-from forumpulse.streaming.runner import batch_run_id, start_stream
+from forumpulse.streaming.runner import all_batches, batch_run_id, start_stream
 
 _UNKNOWN_FEEDS = "landed_unknown"
 
@@ -40,7 +38,7 @@ def ingest_batch(store: Store, kind: Kind, pulls: DataFrame, tracked_forums: Dat
     screened = screen_pulls(kind, pulls, tracked_forums)
     run_steps(
         store.spark,
-        upsert=lambda: _apply_in_record_order(store, kind, screened.accepted, run_id),
+        upsert=lambda: apply_records(store, kind, screened.accepted, ("stream_ingest", run_id)),
         quarantine=lambda: store.quarantine(kind.pulls, run_id, screened.refused),
     )
 
@@ -70,26 +68,14 @@ def start_landing(
 
 
 def landing_outcomes(store: Store) -> DataFrame:
-    """What became of each landed line, as read from the folders that it was written to."""
+    """What became of each line of the stream, as read from the folders that it was written to."""
     parsed = {"id": STRING, "subreddit": STRING, "api_timestamp": TIMESTAMP}
+    refused, own_runs = struct(line_no=BIGINT, kind=STRING, reason=STRING, **parsed), all_batches("landing")
     outputs = [
-        store.appended(f"quarantine/{source}", struct(line_no=BIGINT, kind=STRING, reason=STRING, **parsed))
+        store.appended(f"quarantine/{source}", refused, own_runs)
         for source in (*(f"landed_{kind}s" for kind in KINDS), _UNKNOWN_FEEDS)
     ]
     for kind in KINDS:
         accepted = store.appended(f"landed/{kind}s", struct(record_no=BIGINT, **parsed))
         outputs.append(accepted.select("record_no", F.lit(kind.name), F.lit("accepted"), *parsed))
     return reduce(DataFrame.union, outputs).withColumnRenamed("reason", "outcome")
-
-
-def _apply_in_record_order(store: Store, kind: Kind, accepted: DataFrame, run_id: str) -> None:
-    """Upsert records by way of a side table that remembers the record number behind each cell.
-
-    A late record cannot overwrite a newer cell there, yet it fills in those that all newer records left out.
-    """
-    arrived = number_cells(accepted, kind.optional_cells)
-    ledger = store.table(TableSpec(f"{kind}_cells", arrived.schema, "api_timestamp"))
-    earlier = ledger.read_near(arrived.select("api_timestamp")).join(arrived.select(KEY).distinct(), KEY, "left_semi")
-    step = ("stream_ingest", run_id)
-    version = ledger.upsert(latest_cells(earlier.unionByName(arrived)), step=step)
-    write_items(store[kind.items], cell_values(ledger.written_by(version)), kind.optional_cells, step)

@@ -47,6 +47,11 @@ def batch_run_id(stream: str, batch_no: int) -> str:
     return f"{stream}-{batch_no:010d}"
 
 
+def all_batches(stream: str) -> str:
+    """The glob pattern that the run ids of a stream's batches fit."""
+    return f"{stream}-{'[0-9]' * 10}"
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open. A stream copies them as it starts."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.analytics.series import SCORE
-from forumpulse.jobs.sentiment import refresh_averages, score_rows, unscored, update_sentiment
+from forumpulse.jobs.sentiment import refresh_averages, score_rows, unscored_arrivals, update_sentiment
 from forumpulse.kinds import KEY, Kind
 from forumpulse.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from forumpulse.store.catalog import Store
@@ -29,8 +29,7 @@ def start_scoring(
     scores = store[kind.scores]
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        known = scores.read_near(batch.select("api_timestamp"))
-        scores.upsert(score_rows(kind, unscored(kind, batch, known), lexicon))
+        scores.upsert(score_rows(kind, unscored_arrivals(kind, batch, scores.read()), lexicon))
 
     return start_stream(store, f"score_{kind.items}", items.select("uuid", *KEY, kind.text), write_batch, every)
 

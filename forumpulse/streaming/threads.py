@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumpulse.analytics.community import THREAD
 from forumpulse.functions.times import HOUR, LAST_EPOCH_SECOND, MINUTE, seconds_between
 from forumpulse.kinds import KEY
-from forumpulse.operators.joins import follow_up_join
+from forumpulse.operators.joins import broadcast_if_small, follow_up_join
 from forumpulse.operators.runs import sessions
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
@@ -70,7 +70,8 @@ def start_early_replies(
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         version = table.upsert(batch, step=(name, batch_no))
         arrived = table.written_by(version)
-        earlier = table.read_near(arrived.select("api_timestamp"), EARLY_SECONDS, table.version_before(version))
+        places = arrived.select("api_timestamp", "subreddit")
+        earlier = table.read_near(places, EARLY_SECONDS, table.version_before(version))
         new = arrived.join(earlier, table.spec.key, "left_anti")
         pairs = _replies(new, new.unionByName(earlier)).unionByName(_replies(earlier, new))
         store.append(name, batch_run_id(name, batch_no), pairs)
@@ -86,19 +87,23 @@ def early_replies(store: Store) -> DataFrame:
 def start_bursts(store: Store, comments: DataFrame, lexicon: DataFrame, every: str | None = None) -> StreamingQuery:
     """Group each thread's comments into bursts that end at a pause of over 30 minutes.
 
-    A batch's bursts are fused with the stored ones of their threads, which they replace in the same
-    upsert. A late comment can thus join two bursts into one.
+    A batch's bursts are fused with the stored ones within 30 minutes of them, which they replace in the
+    same upsert. A late comment can thus join two bursts into one.
     """
-    table = store.table(_BURSTS)
+    table, first, last = store.table(_BURSTS), F.unix_seconds("first"), F.unix_seconds("last")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(_fused(_single_comment_spans(batch, lexicon))) as arrived:
-            (start,) = arrived.agg(F.min(F.unix_seconds("first"))).first()
-            if start is None:
+            start, end, n_bursts = arrived.agg(F.min(first), F.max(last), F.count("*")).first()
+            if not n_bursts:
                 return
-            reach = [datetime.fromtimestamp(second, UTC) for second in (start - BURST_PAUSE, LAST_EPOCH_SECOND)]
-            reachable = table.read_between(*reach).join(arrived.select(THREAD).distinct(), THREAD, "left_semi")
-            table.upsert(_fused(reachable.unionByName(arrived)), remove=reachable, step=(table.spec.name, batch_no))
+            since, until, forever = (
+                datetime.fromtimestamp(min(second, LAST_EPOCH_SECOND), UTC)
+                for second in (start - BURST_PAUSE, end + BURST_PAUSE + 1, LAST_EPOCH_SECOND)
+            )
+            stored = table.read_between(since, forever).where(F.col("first") <= until)
+            reached = _within_a_pause(stored, broadcast_if_small(arrived, n_bursts))
+            table.upsert(_fused(reached.unionByName(arrived)), remove=reached, step=(table.spec.name, batch_no))
 
     in_threads = comments.where(F.col("submission_id").isNotNull()).select(*KEY, "submission_id", "body")
     return start_stream(store, table.spec.name, in_threads, write_batch, every)
@@ -133,5 +138,13 @@ def _single_comment_spans(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_raw_text(comments, "body", lexicon).withColumns({"first": time, "last": time, **totals})
 
 
+def _within_a_pause(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored bursts that an arrived one continues. A thread has at most 48 bursts a day."""
+    same_thread = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in THREAD]
+    pauses = seconds_between("old.last", "new.first"), seconds_between("new.last", "old.first")
+    touches = [*same_thread, *(pause <= BURST_PAUSE for pause in pauses)]
+    return stored.alias("old").join(arrived.alias("new"), touches, "left_semi")
+
+
 def _fused(spans: DataFrame) -> DataFrame:
     return sessions(spans, keys=THREAD, max_pause=BURST_PAUSE, measures=_BURST_TOTALS)

@@ -27,6 +27,8 @@ def run_side_by_side(request):
             if case.module is request.module and case.get_closest_marker("side_by_side"):
                 given = case.callspec.params if hasattr(case, "callspec") else {}
                 names = inspect.signature(case.function).parameters
+                if "sample_dir" in case.fixturenames and "TEST_DATA_DIR" not in os.environ:
+                    continue
                 arguments = [given[name] if name in given else request.getfixturevalue(name) for name in names]
                 _RUNNING[case] = pool.submit(case.function, *arguments)
         yield
@@ -59,6 +61,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

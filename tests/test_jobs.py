@@ -84,7 +84,7 @@ def test_a_job_that_stopped_after_its_upsert_reports_like_an_unbroken_one(inputs
     assert versions(store) == written
 
 
-def test_ingest_quarantines_what_it_refuses_and_a_second_run_changes_only_uuids(inputs, new_store):
+def test_ingest_quarantines_what_it_refuses_and_a_second_run_changes_nothing(inputs, new_store):
     store = new_store(inputs.folder)
     for run_id in ("first", "second"):
         counts = ingest.ingest_pulls(store, POST, inputs[POST.pulls], inputs["tracked_forums"], run_id)
@@ -165,6 +165,6 @@ def test_report_writes_the_data_behind_every_chart(spark, inputs, new_folder):
         "text_lengths": text_sql.LENGTH_HISTOGRAM,
         "most_positive_titles": exploration_sql.MOST_POSITIVE_TITLES,
     }
-    assert {path.name for path in folder.iterdir()} == set(statements)
+    assert {path.name for path in folder.iterdir() if path.is_dir()} == set(statements)
     for name, statement in statements.items():
         assert_matches_sql(spark.read.parquet(str(folder / name)), statement, inputs.folder)

@@ -10,7 +10,6 @@ import pytest
 
 from forumpulse.functions.times import DAY
 from forumpulse.schemas import INT, STRING, TIMESTAMP, struct
-from forumpulse.store import layout
 from forumpulse.store.catalog import Store
 from forumpulse.store.scratch import materialize, scratch_folder
 from forumpulse.store.table import TableSpec
@@ -45,14 +44,15 @@ def test_upsert_replaces_inserts_removes_and_keeps_cells_that_are_not_sent(spark
     assert tuples(table.read(table.version_before(version))) == STORED
 
 
-def test_upsert_rewrites_only_the_slices_that_it_touches(spark, table):
+def test_a_late_row_rewrites_only_its_own_forum_and_slice(spark, table):
+    table.upsert(notes(spark, [("b", at(DAY), "same day", 0)]))
     before = set(files(table.read()))
 
     table.upsert(notes(spark, [("a", at(DAY + 5), "late", 0)]))
 
     (replaced,) = before - set(files(table.read()))
     assert pq.ParquetFile(replaced).read()["text"].to_pylist() == ["second"]
-    assert table.superseded_folders(keep_versions=1) == [str(replaced.parents[1])]
+    assert table.superseded_folders(keep_versions=1) == [str(replaced.parent)]
     assert table.superseded_folders(keep_versions=2) == []
 
 
@@ -106,13 +106,13 @@ def test_a_hot_forum_is_shared_by_tasks_and_lies_newest_first(spark, new_store):
     assert [table.read_forum(forum).count() for forum in ("", "007")] == [1_000, 1_000]
 
 
-def test_a_table_gets_thinner_slices_as_it_grows(spark, new_folder, monkeypatch):
-    table = Store(spark, str(new_folder())).table(SPEC)
-    assert len(table.upsert(notes(spark, STORED[:2])).slices) == 1
+def test_a_table_keeps_the_slice_width_that_it_was_created_with(spark, new_folder):
+    root = str(new_folder())
+    Store(spark, root, slice_days=1).table(SPEC).upsert(notes(spark, STORED[:1]))
 
-    monkeypatch.setattr(layout, "SLICE_DAYS_BY_SIZE", {0: 36_500, 100: 1})
+    table = Store(spark, root, slice_days=365).table(SPEC)
 
-    assert len(table.upsert(notes(spark, STORED[2:])).slices) == 3
+    assert len(table.upsert(notes(spark, STORED[1:])).parts) == 3
     assert tuples(table.read()) == STORED
 
 

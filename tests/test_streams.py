@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumpulse.functions.times import DAY, HOUR
 from forumpulse.jobs.sentiment import scores_with_averages
 from forumpulse.kinds import COMMENT
 from forumpulse.plans import ingest_sql, sentiment_sql, streams_sql
 from forumpulse.plans.streams import stream_landed_lines
 from forumpulse.sources.tables import InputTables
+from forumpulse.store.catalog import Store
 from forumpulse.streaming import counters, ingest, sentiment, threads
 from forumpulse.streaming.named import STREAMS
 from forumpulse.streaming.runner import start_stream
@@ -130,3 +134,39 @@ def test_lines_of_an_unknown_feed_are_quarantined_as_invalid(spark, new_folder):
         (0, "post", "accepted", "a", "main", at(0)),
         *((line["line_no"], line["kind"], "invalid", None, None, None) for line in lines[1:]),
     ]
+
+
+@pytest.mark.parametrize("slice_days", [1, 30, 36_500])
+def test_a_uuid_with_a_score_at_another_time_is_skipped_at_any_slice_width(spark, new_folder, slice_days):
+    comments = [{"uuid": uuid, "subreddit": "main", "api_timestamp": at(n), "body": ""} for n, uuid in enumerate("uv")]
+    scores = [{"comment_uid": uid, "subreddit": "main", "api_timestamp": at(n * 90 * DAY)} for uid, n in zip("uw", (1, 2))]
+    folder = write_inputs(new_folder(), forum_comments=comments, comment_scores=scores, lexicon=LEXICON)
+    store = Store(spark, str(new_folder()), folder, slice_days)
+    store[COMMENT.scores].create()
+
+    STREAMS["score-comments"].start(store, InputTables(spark, folder)).awaitTermination()
+
+    assert tuples(store[COMMENT.scores].read().select("comment_uid")) == [("u",), ("v",), ("w",)]
+
+
+@pytest.mark.parametrize(("name", "most_rows"), [("word-counts", 2), ("hourly-activity", 20), ("thread-bursts", 6)])
+def test_one_row_after_many_writes_only_a_few(spark, new_store, new_folder, name, most_rows):
+    """One thread gets a comment with a new word every six hours for 30 days, and then one for its first day."""
+    stream, folder, store = STREAMS[name], new_folder(), new_store()
+    for table in stream.lists:
+        write_table(folder / f"{table}.parquet", table, odd_tables()[table])
+
+    def rows_written_for(seconds: range) -> int:
+        (source,), before = stream.sources, set(Path(store.root.path).rglob("*.parquet"))
+        forum = {"display_name": "main"} if source == COMMENT.pulls else "main"
+        rows = [
+            {"subreddit": forum, "submission_id": "p1", "api_timestamp": at(second), "record_no": second}
+            | {"id": str(second), "created_utc": at(second).timestamp(), "title": "good " + "z" * (second // HOUR + 1)}
+            for second in seconds
+        ]
+        write_table(folder / f"{source}.parquet" / f"{len(rows)}.parquet", source, rows)
+        stream.start(store, InputTables(spark, str(folder))).awaitTermination()
+        return sum(pq.read_metadata(path).num_rows for path in set(Path(store.root.path).rglob("*.parquet")) - before)
+
+    assert rows_written_for(range(0, 30 * DAY, 6 * HOUR)) >= 120
+    assert rows_written_for(range(60, 61)) <= most_rows
