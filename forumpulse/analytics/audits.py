@@ -11,6 +11,7 @@ from forumpulse.kinds import KEY, Kind
 from forumpulse.operators.cleaning import clean
 from forumpulse.operators.joins import broadcast_if_small, same_word
 from forumpulse.operators.rolling import frame_means
+from forumpulse.store.scratch import materialize_and_measure
 
 
 def scoring_backlog(kind: Kind, items: DataFrame, scores: DataFrame) -> DataFrame:
@@ -124,11 +125,16 @@ def look_up(items: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Find each distinct non-null value of the one-column ``values`` in a column of ``items``.
 
     Returns the ``lookup_value``, its ``n_matches`` and the columns of the newest match, null without one.
-    Matches are reduced to one row per value before the join, so a much-repeated value costs no more.
+    Only the rows that are asked for go on from the scan, unless the requests are too many to broadcast.
     """
-    newest_first = F.struct(-F.unix_micros("api_timestamp"), "subreddit")
-    matches = items.groupBy(F.col(column).alias("lookup_value")).agg(
-        F.count("*").alias("n_matches"), *(F.min_by(name, newest_first).alias(name) for name in items.columns)
-    )
-    requests = values.toDF("lookup_value").dropna().distinct()
+    requests, measured = materialize_and_measure(values.toDF("lookup_value").dropna().distinct(), n=F.count("*"))
+    matches = items.withColumn("lookup_value", F.col(column))
+    matches = matches.join(broadcast_if_small(requests, measured["n"]), "lookup_value", "left_semi")
+    if column == "uuid":
+        matches = matches.withColumn("n_matches", F.lit(1).cast("long"))
+    else:
+        newest_first = F.struct(-F.unix_micros("api_timestamp"), "subreddit")
+        matches = matches.groupBy("lookup_value").agg(
+            F.count("*").alias("n_matches"), *(F.min_by(name, newest_first).alias(name) for name in items.columns)
+        )
     return requests.join(matches, "lookup_value", "left").fillna(0, ["n_matches"])

@@ -51,16 +51,18 @@ def thread_sentiment(posts: DataFrame, comments: DataFrame, lexicon: DataFrame)
 
 def sentiment_by_word(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per forum and lexicon word: how often it is used and negated, and what it adds to the scores."""
-    cleaned = clean(comments.select("subreddit", "body"), "body")
+    cleaned = clean(comments.select(*KEY, "body"), "body")
     return (
         contributions(cleaned, "clean_text", lexicon)
         .where(F.col("valence").isNotNull())
+        .groupBy(*KEY, "word")
+        .agg(F.count("*").alias("n_uses"), F.count_if("negated").alias("n_negated"), F.sum("contribution").alias("sum"))
         .groupBy("subreddit", "word")
         .agg(
-            F.count("*").alias("n_uses"),
-            F.count_if("is_first_use").alias("n_comments"),
-            F.count_if("negated").alias("n_negated"),
-            F.sum("contribution").alias("total_contribution"),
+            F.sum("n_uses").alias("n_uses"),
+            F.count("*").alias("n_comments"),
+            F.sum("n_negated").alias("n_negated"),
+            F.sum("sum").alias("total_contribution"),
         )
     )
 

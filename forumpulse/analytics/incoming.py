@@ -14,7 +14,7 @@ from forumpulse.operators.ranking import number_rows
 from forumpulse.operators.runs import equal_state_runs
 from forumpulse.operators.scoring import score_raw_text
 from forumpulse.sources.archive import text_cell
-from forumpulse.sources.pulls import flat_column
+from forumpulse.sources.pulls import flat_column, screen_pulls
 from forumpulse.store.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -66,16 +66,15 @@ def change_history(post_pulls: DataFrame, records_per_chunk: int = 100_000) -> D
     )
 
 
-def pull_delays(kind: Kind, pulls: DataFrame) -> DataFrame:
-    """Per forum, how long after their creation items were first pulled.
+def pull_delays(kind: Kind, pulls: DataFrame, tracked_forums: DataFrame) -> DataFrame:
+    """Per forum, how long after their creation the items that the ingest accepts were first pulled.
 
     That is how long a rolling mean may still change. ``n_late`` counts the items that took over five hours.
     """
     delay = seconds_between("api_timestamp", "first_pulled_at")
     return (
-        pulls.select("pulled_at", *(flat_column(kind, name).alias(name) for name in KEY))
-        .dropna(subset=KEY)
-        .groupBy(KEY)
+        screen_pulls(kind, pulls, tracked_forums, keep=["pulled_at"])
+        .accepted.groupBy(KEY)
         .agg(F.min("pulled_at").alias("first_pulled_at"))
         .groupBy("subreddit")
         .agg(

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumpulse.functions.text import blank_white_space
 from forumpulse.kinds import KEY
+from forumpulse.operators.cleaning import clean
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.scoring import score_text
 from forumpulse.operators.words import StopWords, without_stop_words
@@ -48,3 +50,30 @@ def forum_means(scored: DataFrame) -> DataFrame:
     return scored.groupBy("subreddit").agg(
         F.count("*").alias("n_titles"), F.avg("sentiment_score").alias("sentiment_score_avg")
     )
+
+
+def tone_pairs(posts: DataFrame, title: str, text: str, stop_words: StopWords, lexicon: DataFrame) -> DataFrame:
+    """Count each forum's posts by the tones of two of their columns, and give the mean score of each.
+
+    A tone is ``positive``, ``negative`` or ``neutral``, or ``none`` if cleaning leaves nothing to score.
+    """
+    sides = {"title": title, "text": text}
+    values = posts.select(*KEY, *(F.col(column).alias(side) for side, column in sides.items()))
+    cleaned = clean(values.unpivot(KEY, list(sides), "side", "value"), "value")
+    has_words = F.trim(blank_white_space("clean_text")) != ""
+    scored = score_titles(cleaned.withColumn("has_words", has_words), stop_words, lexicon, keep=["side", "has_words"])
+
+    def score(side: str) -> Column:
+        return F.max(F.when((F.col("side") == side) & F.col("has_words"), F.col("sentiment_score"))).alias(side)
+
+    def tone(side: str) -> Column:
+        value = F.col(side)
+        named = F.when(value > 0, "positive").when(value < 0, "negative").when(value == 0, "neutral")
+        return named.otherwise("none").alias(f"{side}_tone")
+
+    return (
+        scored.groupBy(KEY)
+        .agg(*map(score, sides))
+        .groupBy("subreddit", *map(tone, sides))
+        .agg(F.count("*").alias("n_posts"), *(F.avg(side).alias(f"{side}_mean") for side in sides))
+    )

@@ -26,6 +26,7 @@ def fold_to_ascii(text: Column) -> Column:
     """Lower-case, decompose by NFKD and drop what is not ASCII. In that order ``™`` ends up as ``TM``.
 
     Spark SQL has no normalisation function, but it ships ICU, and calling that keeps the text in the JVM.
+    Spark cannot tell that the call is deterministic and moves no filter past it, so filter rows before cleaning.
     """
     lowered = F.lower(text)
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(True))

@@ -22,7 +22,10 @@ POST_FIELDS = ("title", "selftext")
 
 
 def clean(rows: DataFrame, text: str) -> DataFrame:
-    """Replace the column ``text`` by ``clean_text``. Null stays null; spaces are not trimmed or squeezed."""
+    """Replace the column ``text`` by ``clean_text``. Null stays null; spaces are not trimmed or squeezed.
+
+    Filter ``rows`` first: a filter on the result is not pushed down to the scan.
+    """
     so_far = F.col("clean_text")
     return (
         rows.withColumnRenamed(text, "clean_text")

@@ -1,95 +1,146 @@
 """The published sentiment rules that span several words: idioms, dampers and special negations.
 
-Each known phrase is fused into one token (``kind of`` becomes ``kind_of``) and gets a lexicon entry of its
-own. Cleaned text holds no underscores, so fused tokens cannot be mistaken for words. Cleaning also removes
-capitals and punctuation, so the published rules on those have nothing to act on.
+Tokens stay in their places, so the core rules see the same neighbours as without phrases. Each phrase hangs
+on the lexicon entry of its first word, and is matched by position among the neighbours of a sentiment word.
+Cleaning removes capitals and punctuation, so the published rules on those have nothing to act on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import blank_white_space
 from forumpulse.operators import scoring
-
-# Idioms, and the valence that stands in for that of their words.
-IDIOMS = {
-    "back handed": -2.0,
-    "bad ass": 1.5,
-    "beating heart": 3.5,
-    "blow smoke": -2.0,
-    "blowing smoke": -2.0,
-    "break a leg": 2.0,
-    "bus stop": 0.0,
-    "cooking with gas": 2.0,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "in the black": 2.0,
-    "in the red": -2.0,
-    "kiss of death": -1.5,
-    "on the ball": 2.0,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "to die for": 3.0,
-    "under the weather": -2.0,
-    "upper hand": 1.0,
-    "yeah right": -2.0,
+from forumpulse.store.scratch import materialize
+
+# The published phrases by role, with their values. One-letter words are left out, as they are among tokens.
+PHRASES = {
+    "idiom": {
+        "back handed": -2.0,
+        "bad ass": 1.5,
+        "beating heart": 3.5,
+        "blow smoke": -2.0,
+        "blowing smoke": -2.0,
+        "break leg": 2.0,
+        "bus stop": 0.0,
+        "cooking with gas": 2.0,
+        "cut the mustard": 2.0,
+        "hand to mouth": -2.0,
+        "in the black": 2.0,
+        "in the red": -2.0,
+        "kiss of death": -1.5,
+        "on the ball": 2.0,
+        "the bomb": 3.0,
+        "the shit": 3.0,
+        "to die for": 3.0,
+        "under the weather": -2.0,
+        "upper hand": 1.0,
+        "yeah right": -2.0,
+    },
+    "damper": {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293},
+    "negation": {"never so": 1.25, "never this": 1.25, "without doubt": 1.0},
+    "lead": {"at least": 1.0, "least": -0.74, "very least": 1.0},
 }
 
-# Phrases that weaken the next word, and their boost.
-DAMPERS = ("just enough", "kind of", "sort of")
-DAMPING = -0.293
+# Phrases have up to three words, so one that ends three tokens before a word starts five before it.
+_MAX_WORDS = 3
+_STARTS = range(-5, 1)
+
 
-# Phrases that look like a negation but stress the next word, and by what factor.
-STRESSING = ("never so", "never this")
-STRESS = 1.25
+def score_text_with_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+    """Like ``scoring.score_text``, with ``phrases`` (``phrase``, ``role``, ``value``), by default the published ones.
 
-# Phrases in which a negator does not negate.
-NEUTRAL = ("at least", "very least", "without a doubt", "without doubt")
+    An idiom gives its value to the sentiment words in it, or counts as one if it has none. A damper acts like
+    a booster in the place of its last word. A negation is a factor that stands in for the negators in it, and
+    a lead is a factor for the very next word. Words in these last three have no valence of their own. Where
+    phrases of a role compete, the longest wins.
 
-PHRASES = (*IDIOMS, *DAMPERS, *STRESSING, *NEUTRAL)
+    Every negator acts, so two of them cancel. One with a valence, such as "no", does not count as a sentiment
+    word right before another one.
+    """
+    entries = _with_phrases(lexicon, phrases or published_phrases(rows.sparkSession))
+    opens_idiom = F.exists(_starting_at(0), lambda phrase: phrase["role"] == "idiom")
+    offsets = [offset for offset in range(_STARTS[0], _MAX_WORDS) if offset]
+    found = scoring.sentiment_words(rows, text, entries, offsets, or_where=opens_idiom)
+    found = found.withColumn("near", F.concat(*map(_starting_at, _STARTS))).withColumn("valence", _idiomatic_valence())
 
+    boosts = {offset: F.coalesce(_value_ending_at("damper", offset), _own_boost(offset)) for offset in scoring.PRECEDING}
+    contribution = scoring.boosted_valence(boosts) * _negation_factor() * scoring.contrast_weight()
+    contribution *= F.coalesce(_value_ending_at("lead", -1), F.lit(1.0))
+    only_negates = F.col("negates").eqNullSafe(True) & scoring.neighbour(1, "valence").isNotNull()
+    is_mute = only_negates | _lies_in(0, "damper", "negation", "lead")
+    return scoring.total_score(found.withColumn("contribution", F.when(~is_mute, contribution)), rows.drop(text).columns)
 
-def score_text_with_phrases(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Like ``scoring.score_text``, with the phrases above and three more rules on negation.
 
-    "least" negates the word right after it. A negator with a valence of its own, such as "no", does not
-    count as a sentiment word right before another one. And every negator acts, so two of them cancel.
-    """
-    fused = rows.withColumn(text, fuse_phrases(F.col(text)))
-    found = scoring.sentiment_words(fused, text, _with_phrase_entries(lexicon), [*scoring.PRECEDING, 1])
+def published_phrases(spark: SparkSession) -> DataFrame:
+    """``PHRASES`` as a table."""
+    columns = zip(*((phrase, role, value) for role, values in PHRASES.items() for phrase, value in values.items()))
+    return spark.tvf.inline(F.arrays_zip(*(F.lit(list(column)) for column in columns))).toDF("phrase", "role", "value")
 
-    contribution = scoring.boosted_valence()
-    for offset in scoring.PRECEDING:
-        token = scoring.neighbour(offset, "token")
-        turns = scoring.negates(offset) | (token == "least") if offset == -1 else scoring.negates(offset)
-        stresses = token.isin([_fused(phrase) for phrase in STRESSING])
-        contribution *= F.when(turns, scoring.NEGATION).when(stresses, STRESS).otherwise(1.0)
-    only_negates = F.col("negates") & scoring.neighbour(1, "valence").isNotNull()
-    contribution = F.when(~only_negates, contribution * scoring.contrast_weight())
-    return scoring.total_score(found.withColumn("contribution", contribution), rows.drop(text).columns)
 
+def _with_phrases(lexicon: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The lexicon with the ``phrases`` that start with each word."""
+    by_first_word = (
+        phrases.select(F.split("phrase", " ").alias("words"), "role", "value")
+        .where(F.size("words") <= _MAX_WORDS)
+        .groupBy(F.col("words")[0].alias("word"))
+        .agg(F.collect_list(F.struct("words", "role", "value")).alias("phrases"))
+    )
+    return materialize(lexicon.join(by_first_word, "word", "full"))
+
+
+def _starting_at(start: int) -> Column:
+    """The phrases that the text has from this offset on, each with its ``first`` and ``last`` offset."""
+
+    def goes_on(phrase: Column) -> Column:
+        following = F.array(*(scoring.neighbour(start + place, "token") for place in range(_MAX_WORDS)))
+        return F.slice(following, 1, F.size(phrase["words"])) == phrase["words"]
+
+    def placed(phrase: Column) -> Column:
+        length = F.size(phrase["words"])
+        cells = {"length": length, "last": start + length - 1, "first": F.lit(start)}
+        return F.struct(*(cell.alias(name) for name, cell in cells.items()), phrase["role"], phrase["value"])
+
+    return F.coalesce(F.transform(F.filter(scoring.neighbour(start, "phrases"), goes_on), placed), F.array())
 
-def fuse_phrases(text: Column) -> Column:
-    """Join the words of each known phrase by underscores, longer phrases first."""
-    text, gap = F.concat(F.lit(" "), blank_white_space(text), F.lit(" ")), " ++"
-    for length in sorted({len(phrase.split()) for phrase in PHRASES}, reverse=True):
-        choices = "|".join(gap.join(phrase.split()) for phrase in PHRASES if len(phrase.split()) == length)
-        pattern = f" (?=(?:{choices}) )" + gap.join([r"(\w++)"] * length)
-        text = F.regexp_replace(text, pattern, " " + "_".join(f"${group + 1}" for group in range(length)))
-    return text
 
+def _longest(role: str, fits: Callable[[Column], Column]) -> Column:
+    return F.array_max(F.filter("near", lambda phrase: (phrase["role"] == role) & fits(phrase)))
 
-def _with_phrase_entries(lexicon: DataFrame) -> DataFrame:
-    def entry(phrase: str, valence: float | None, boost: float | None) -> Column:
-        cells = {"word": _fused(phrase), "valence": valence, "boost": boost, "negates": False}
-        return F.struct(*(F.lit(value).alias(name) for name, value in cells.items()))
 
-    entries = [entry(idiom, valence, None) for idiom, valence in IDIOMS.items()]
-    entries += [entry(damper, None, DAMPING) for damper in DAMPERS]
-    return lexicon.unionByName(lexicon.sparkSession.tvf.inline(F.array(*entries)))
+def _value_ending_at(role: str, offset: int) -> Column:
+    return _longest(role, lambda phrase: phrase["last"] == offset)["value"]
 
 
-def _fused(phrase: str) -> str:
-    return phrase.replace(" ", "_")
+def _covers(phrase: Column, offset: int) -> Column:
+    return F.lit(offset).between(phrase["first"], phrase["last"])
+
+
+def _lies_in(offset: int, *roles: str) -> Column:
+    return F.exists("near", lambda phrase: phrase["role"].isin(*roles) & _covers(phrase, offset))
+
+
+def _own_boost(offset: int) -> Column:
+    return F.when(~_lies_in(offset, "damper"), scoring.boost_at(offset))
+
+
+def _idiomatic_valence() -> Column:
+    def counts_here(idiom: Column) -> Column:
+        stands_for_it = idiom["first"] == 0
+        for offset in range(1, _MAX_WORDS):
+            stands_for_it &= (idiom["last"] < offset) | scoring.neighbour(offset, "valence").isNull()
+        return _covers(idiom, 0) & (F.col("valence").isNotNull() | stands_for_it)
+
+    return F.coalesce(_longest("idiom", counts_here)["value"], "valence")
+
+
+def _negation_factor() -> Column:
+    """A negation phrase acts where its first word would as a negator: among the three tokens before."""
+    factor = F.lit(1.0)
+    for offset in scoring.PRECEDING:
+        phrase = _longest("negation", lambda phrase: phrase["first"] == offset)
+        on_its_own = F.when(scoring.negates(offset) & ~_lies_in(offset, "negation"), scoring.NEGATION)
+        factor *= F.coalesce(phrase["value"], on_its_own, F.lit(1.0))
+    return factor

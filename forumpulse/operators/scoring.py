@@ -10,7 +10,7 @@ what follows) and ``negates`` (whether it turns what follows around).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -48,15 +48,19 @@ def score_text(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
 def contributions(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """The rows of ``sentiment_words``, with ``negated`` and the word's ``contribution`` to its text's sum."""
     negated = reduce(or_, (negates(offset) for offset in PRECEDING))
-    contribution = boosted_valence() * F.when(negated, NEGATION).otherwise(1.0) * contrast_weight()
+    boosts = {offset: boost_at(offset) for offset in PRECEDING}
+    contribution = boosted_valence(boosts) * F.when(negated, NEGATION).otherwise(1.0) * contrast_weight()
     found = sentiment_words(rows, text, lexicon, PRECEDING)
     return found.withColumns({"negated": negated, "contribution": contribution})
 
 
-def sentiment_words(rows: DataFrame, text: str, lexicon: DataFrame, offsets: Sequence[int]) -> DataFrame:
+def sentiment_words(
+    rows: DataFrame, text: str, lexicon: DataFrame, offsets: Sequence[int], or_where: Column | bool = False
+) -> DataFrame:
     """One row per token with a valence, with the lexicon entries of its neighbours at ``offsets``.
 
-    The first token of a text is there even without a valence, so that no text gets lost.
+    The first token of a text is there even without a valence, so that no text gets lost, and so are the
+    tokens that meet ``or_where``.
     """
     entries = broadcast_if_small(lexicon)
     position = F.col("position")
@@ -65,16 +69,10 @@ def sentiment_words(rows: DataFrame, text: str, lexicon: DataFrame, offsets: Seq
         rows.select(*rows.drop(text).columns, tokens(text, min_length=2).alias("tokens"))
         .withColumn("first_but", F.array_position("tokens", "but") - 1)
         .select("*", F.posexplode_outer("tokens").alias("position", "token"))
-        .withColumns(
-            {
-                **nearby,
-                "has_text": F.col("tokens").isNotNull(),
-                "is_first_use": F.array_position("tokens", F.col("token")) - 1 == position,
-            }
-        )
+        .withColumns({**nearby, "has_text": F.col("tokens").isNotNull()})
         .drop("tokens")
         .join(entries, same_word(F.col("token"), F.col("word")), "left")
-        .where(F.col("valence").isNotNull() | (F.coalesce(position, F.lit(0)) == 0))
+        .where(F.col("valence").isNotNull() | (F.coalesce(position, F.lit(0)) == 0) | or_where)
     )
     for offset in offsets:
         entry = entries.toDF(*(_at(offset, column) for column in entries.columns))
@@ -92,7 +90,7 @@ def total_score(contributing: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def neighbour(offset: int, attribute: str) -> Column:
     """A lexicon column for the token at ``offset`` from the word; null if the lexicon lacks that token."""
-    return F.col(_at(offset, attribute))
+    return F.col(_at(offset, attribute) if offset else attribute)
 
 
 def negates(offset: int) -> Column:
@@ -100,13 +98,17 @@ def negates(offset: int) -> Column:
     return neighbour(offset, "negates").eqNullSafe(True)
 
 
-def boosted_valence() -> Column:
-    """The word's valence, moved away from zero by boosters before it that have no valence themselves."""
+def boost_at(offset: int) -> Column:
+    """The boost of the token at ``offset`` from the word; null if it has none, or a valence as well."""
+    return F.when(neighbour(offset, "valence").isNull(), neighbour(offset, "boost"))
+
+
+def boosted_valence(boosts: Mapping[int, Column]) -> Column:
+    """The word's valence, moved away from zero by the boosts at the offsets before it."""
     valence = F.col("valence")
     direction = F.when(valence < 0, -1.0).otherwise(1.0)
     for offset, weight in BOOST_WEIGHTS.items():
-        boost = F.when(neighbour(offset, "valence").isNull(), neighbour(offset, "boost"))
-        valence = valence + F.coalesce(direction * boost * weight, F.lit(0.0))
+        valence = valence + F.coalesce(direction * boosts[offset] * weight, F.lit(0.0))
     return valence
 
 

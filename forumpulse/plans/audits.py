@@ -75,9 +75,9 @@ def post_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per forum, how long posts and comments waited for their first pull, and so how late averages settle."""
+    """Per tracked forum, how long posts and comments waited for their first pull, and so how late averages settle."""
     inputs = InputTables(spark, data_dir)
-    return union_kinds(lambda kind: incoming.pull_delays(kind, inputs[kind.pulls]))
+    return union_kinds(lambda kind: incoming.pull_delays(kind, inputs[kind.pulls], inputs["tracked_forums"]))
 
 
 def comment_edit_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

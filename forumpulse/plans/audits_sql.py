@@ -102,7 +102,8 @@ PULL_DELAYS = both_kinds(
         FROM (
             SELECT p.subreddit.display_name AS subreddit, {instant("created_utc")} AS created, pulled_at
             FROM {kind}_pulls p)
-        WHERE subreddit IS NOT NULL AND created IS NOT NULL GROUP BY subreddit, created)
+        WHERE subreddit <> '' AND subreddit IN (SELECT subreddit FROM tracked_forums) AND created IS NOT NULL
+        GROUP BY subreddit, created)
     GROUP BY subreddit"""
 )
 

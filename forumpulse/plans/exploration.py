@@ -51,19 +51,25 @@ def newest_per_forum(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_kinds(lambda kind: activity.newest_listing(kind, inputs[kind.items]))
 
 
-def title_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_sentiment_ranking(spark: SparkSession, data_dir: str, column: str = "title") -> DataFrame:
     """All titles, scored without their stop words, from most negative to most positive."""
-    return titles.ranking(_scored_titles(InputTables(spark, data_dir)))
+    return titles.ranking(_scored_titles(InputTables(spark, data_dir), column))
 
 
-def most_positive_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_positive_titles(spark: SparkSession, data_dir: str, column: str = "title") -> DataFrame:
     """The five most positive titles."""
-    return titles.most_positive(_scored_titles(InputTables(spark, data_dir)))
+    return titles.most_positive(_scored_titles(InputTables(spark, data_dir), column))
 
 
-def forum_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def forum_mean_sentiment(spark: SparkSession, data_dir: str, column: str = "title") -> DataFrame:
     """The mean sentiment of each forum's titles."""
-    return titles.forum_means(_scored_titles(InputTables(spark, data_dir), keep=()))
+    return titles.forum_means(_scored_titles(InputTables(spark, data_dir), column, keep=()))
+
+
+def title_text_agreement(spark: SparkSession, data_dir: str, title: str = "title", text: str = "selftext") -> DataFrame:
+    """Per forum, how many posts have each pair of tones in their title and their text."""
+    inputs = InputTables(spark, data_dir)
+    return titles.tone_pairs(inputs.for_text_work("forum_posts"), title, text, inputs.stop_words(), inputs["lexicon"])
 
 
 def archive_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +82,6 @@ def archive_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return incoming.archive_text_profile(InputTables(spark, data_dir)["post_archive"], "post")
 
 
-def _scored_titles(inputs: InputTables, keep: tuple[str, ...] = ("clean_text",)) -> DataFrame:
-    cleaned = clean_fields(inputs.for_text_work("forum_posts"), ["title"])
+def _scored_titles(inputs: InputTables, column: str, keep: tuple[str, ...] = ("clean_text",)) -> DataFrame:
+    cleaned = clean_fields(inputs.for_text_work("forum_posts"), [column])
     return titles.score_titles(cleaned, inputs.stop_words(), inputs["lexicon"], keep)

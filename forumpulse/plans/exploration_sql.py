@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forumpulse.plans.sql_parts import STOP_LIST, both_kinds, clean_items, kept_text, number, scored
+from forumpulse.plans.sql_parts import STOP_LIST, both_kinds, clean_items, cleaned, kept_text, number, scored
 from forumpulse.plans.text_sql import BIGRAM_COUNTS, TOP_TITLE_TOKENS, WORD_COUNTS
 
 POSTS_PER_FORUM = "SELECT subreddit, count(*) AS n_posts FROM forum_posts GROUP BY subreddit"
@@ -82,3 +82,19 @@ BAR_CHARTS = f"""
     UNION ALL SELECT field || '_bigrams', ngram, n_occurrences FROM ({BIGRAM_COUNTS})
         QUALIFY row_number() OVER (PARTITION BY field ORDER BY n_occurrences DESC, ngram) <= 15
     UNION ALL SELECT 'forum_sentiment', subreddit, sentiment_score_avg FROM ({FORUM_MEANS})"""
+
+
+def _tones(column: str) -> str:
+    texts = rf"""
+        SELECT uuid, {kept_text("whole")} AS clean_text
+        FROM (SELECT uuid, {cleaned(column)} AS whole FROM forum_posts WHERE {column} IS NOT NULL), {STOP_LIST}
+        WHERE regexp_matches(whole, '[^\x09-\x0D\x1C-\x20]')"""
+    tone = "['negative', 'neutral', 'positive'][sign(sentiment_score) + 2]"
+    return f"(SELECT uuid, sentiment_score AS score, {tone} AS tone FROM ({scored(texts)}))"
+
+
+TONE_PAIRS = f"""
+    SELECT subreddit, coalesce(titles.tone, 'none') AS title_tone, coalesce(bodies.tone, 'none') AS text_tone,
+        count(*) AS n_posts, avg(titles.score) AS title_mean, avg(bodies.score) AS text_mean
+    FROM forum_posts LEFT JOIN {_tones("title")} titles USING (uuid) LEFT JOIN {_tones("selftext")} bodies USING (uuid)
+    GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumpulse.jobs import application, sentiment
+from forumpulse.jobs import application, maintenance, sentiment
 from forumpulse.kinds import COMMENT, KEY, POST, Kind, union_kinds
 from forumpulse.operators.cleaning import clean
 from forumpulse.operators.phrase_rules import score_text_with_phrases
@@ -28,7 +28,7 @@ def score_text_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         return inputs.for_text_work(kind.items).select("uuid", *KEY, kind.text).withColumnRenamed(kind.text, "text")
 
     cleaned = clean(union_kinds(texts).dropna(subset="text"), "text")
-    return score_text_with_phrases(cleaned, "clean_text", inputs["lexicon"])
+    return score_text_with_phrases(cleaned, "clean_text", inputs["lexicon"], inputs.optional_list("lexicon_phrases"))
 
 
 def score_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,11 @@ def rescore_all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.rescore_all(new_store(spark, data_dir), POST, InputTables(spark, data_dir)["lexicon"], RUN_ID)
 
 
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove rows stored twice and scores without a row, score the rest, and list rows with scores and means."""
+    return maintenance.repair_store(new_store(spark, data_dir), InputTables(spark, data_dir)["lexicon"], RUN_ID)
+
+
 def pulls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole application: ingest the pulls, score them, average them and serve both panels."""
     inputs, store = InputTables(spark, data_dir), new_store(spark, data_dir)

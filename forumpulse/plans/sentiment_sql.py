@@ -64,3 +64,20 @@ PANELS_AFTER_PULLS = both_kinds(
     FROM ({averaged(_updated_scores(kind, _ingested(kind)))})
     WHERE {IN_DASHBOARD_RANGE}"""
 )
+
+REPAIRED_ROWS = both_kinds(
+    lambda kind: f"""
+    WITH kept AS (
+        SELECT * FROM forum_{kind}s
+        QUALIFY id IS NULL OR api_timestamp = min(api_timestamp) OVER (PARTITION BY subreddit, id)
+    ), states AS (
+        SELECT uuid, kept.subreddit, kept.api_timestamp,
+            CASE WHEN {kind}_uid IS NOT NULL THEN 'kept' WHEN new IS NOT NULL THEN 'new' ELSE 'none' END AS score_state,
+            if({kind}_uid IS NULL, new, sentiment_score_title) AS sentiment_score
+        FROM kept
+        LEFT JOIN (SELECT uuid, sentiment_score AS new FROM ({scored(clean_items(kind))})) USING (uuid)
+        LEFT JOIN {kind}_scores old
+            ON {kind}_uid = uuid AND old.subreddit = kept.subreddit AND old.api_timestamp = kept.api_timestamp)
+    SELECT *, if(score_state = 'none', NULL, avg(sentiment_score) OVER {frame()})::FLOAT AS sentiment_score_avg
+    FROM states"""
+)

@@ -32,9 +32,9 @@ def text_length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) ->
     return vocabulary.length_histogram(clean_post_text(spark, data_dir), bins)
 
 
-def top_title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_title_tokens(spark: SparkSession, data_dir: str, column: str = "title") -> DataFrame:
     """The ten most frequent tokens of cleaned titles, stop words included."""
-    return vocabulary.top_tokens(clean_fields(InputTables(spark, data_dir).for_text_work("forum_posts"), ["title"]))
+    return vocabulary.top_tokens(clean_fields(InputTables(spark, data_dir).for_text_work("forum_posts"), [column]))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

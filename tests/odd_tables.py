@@ -19,6 +19,7 @@ LEXICON = [
         ("meh", 0.0, None, False),
         ("k", 1.0, None, False),
         ("very", None, 0.293, False),
+        ("so", None, 0.293, False),
         ("slightly", None, -0.293, False),
         ("super", 0.5, 0.293, False),
         ("not", None, None, True),

@@ -43,6 +43,11 @@ def test_from_raw_files_to_the_dashboard(spark, tmp_path, capsys):
     assert "good" not in run("query ngram_frequencies")
     assert "good" in run("query ngram_frequencies --set n=1")
     assert "0.4927" in run("query post_sentiment_rolling_5h")
+    assert "ann" in run("query top_title_tokens --set column=author")
+
+    (tmp_path / "ratings.txt").write_text("good\t-2.5\n")
+    run(f"replace-lexicon {tmp_path}/ratings.txt")
+    assert "-0.5849" in run("show post_averages") and "-0.5849" in run("rescore post --run-id all")
 
     run(f"load-csv {tmp_path}/dump.csv --run-id again")
     assert "forum_posts/rows" in run("superseded --keep-versions 1")

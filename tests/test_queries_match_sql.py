@@ -42,6 +42,7 @@ STATEMENTS = {
     sentiment.sentiment_run: sentiment_sql.UPDATED_SCORES_WITH_AVERAGES,
     sentiment.refresh_changed_averages: sentiment_sql.REFRESHED_AVERAGES,
     sentiment.rescore_all_posts: sentiment_sql.RESCORING_CHANGES,
+    sentiment.repair_store: sentiment_sql.REPAIRED_ROWS,
     sentiment.pulls_to_dashboard: sentiment_sql.PANELS_AFTER_PULLS,
     series.dashboard_post_series: series_sql.POST_PANEL,
     series.dashboard_comment_series: series_sql.COMMENT_PANEL,
@@ -70,6 +71,7 @@ STATEMENTS = {
     exploration.title_sentiment_ranking: exploration_sql.TITLE_RANKING,
     exploration.most_positive_titles: exploration_sql.MOST_POSITIVE_TITLES,
     exploration.forum_mean_sentiment: exploration_sql.FORUM_MEANS,
+    exploration.title_text_agreement: exploration_sql.TONE_PAIRS,
     exploration.archive_score_profile: exploration_sql.ARCHIVE_SCORE_PROFILE,
     exploration.archive_text_profile: exploration_sql.ARCHIVE_TEXT_PROFILE,
     audits.scoring_backlog: audits_sql.SCORING_BACKLOG,

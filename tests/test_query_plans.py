@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.operators import joins
 from forumpulse.operators.scoring import score_raw_text
-from forumpulse.plans import exploration, sentiment_sql, series, text
+from forumpulse.plans import audits, community, exploration, sentiment_sql, series, text
 from forumpulse.sources.tables import InputTables
 from tests.support import assert_same_rows, at, dicts, run_sql
 
@@ -52,6 +52,16 @@ def test_top_lists_are_trimmed_before_their_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 15, Partial" in plan_of(text.trending_words(spark, odd_dir))
 
 
+def test_a_lookup_drops_the_rows_that_nobody_asks_for_before_it_aggregates(spark, odd_dir, plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(audits.lookup_posts(spark, odd_dir)), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("SortAggregate")
+    assert steps.count("SortAggregate") == 2
+
+
+def test_sentiment_by_word_searches_each_text_only_for_but(spark, odd_dir, plan_of):
+    assert re.findall(r"array_position\([^,]+, (\w+)", plan_of(community.sentiment_by_word(spark, odd_dir))) == ["but"]
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(5, True), (6, False)])
 def test_a_table_is_broadcast_only_up_to_the_bound(spark, plan_of, monkeypatch, size, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)

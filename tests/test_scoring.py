@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -21,32 +23,51 @@ def scores(spark, scorer, texts, lexicon):
     return [score for _, score in tuples(scorer(rows, "text", lexicon))]
 
 
+PHRASES = [
+    *((phrase, role, value) for role, values in phrase_rules.PHRASES.items() for phrase, value in values.items()),
+    ("not at", "negation", -0.5),
+    ("not at all", "negation", -1.0),
+    ("all", "lead", 1.1),
+    ("at all", "lead", 1.0),
+    ("at all good", "idiom", 0.5),
+    ("good but bad", "idiom", -0.4),
+    ("slightly so", "damper", -0.293),
+]
+
+
 def plain_score_with_phrases(text: str) -> float:
-    words = plain.cleaned(text).split()
-    for length in (3, 2):
-        for start in range(len(words)):
-            phrase = " ".join(words[start : start + length])
-            if phrase in phrase_rules.PHRASES and phrase.count(" ") == length - 1:
-                words[start : start + length] = [phrase]
-
-    entries = [plain.entry(word) for word in words if len(word) > 1]
-    for position, word in enumerate(entry["word"] for entry in entries):
-        if word in phrase_rules.IDIOMS:
-            entries[position]["valence"] = phrase_rules.IDIOMS[word]
-        if word in phrase_rules.DAMPERS:
-            entries[position]["boost"] = -0.293
+    words = [word for word in plain.cleaned(text).split() if len(word) > 1]
+    entries, spans = [plain.entry(word) for word in [*words, ""]], defaultdict(list)
+    for (phrase, role, value), start in product(PHRASES, range(len(words))):
+        if words[start : start + len(phrase.split())] == phrase.split():
+            spans[role].append((range(start, start + len(phrase.split())), value))
+
+    def longest(role: str, fits) -> float | None:
+        return max(((len(span), span.stop, value) for span, value in spans[role] if fits(span)), default=[None])[-1]
+
+    def lies_in(place: int, *roles: str) -> bool:
+        return any(place in span for role in roles for span, _ in spans[role])
+
+    def carriers(span: range) -> list[int]:
+        return [place for place in span if entries[place]["valence"] is not None] or [span.start]
 
     total = 0.0
-    for position, (entry, following) in enumerate(zip(entries, [*entries[1:], plain.entry("")])):
-        if entry["valence"] is None or (entry["negates"] and following["valence"] is not None):
+    for place, entry in enumerate(entries[:-1]):
+        idiom = longest("idiom", lambda span: place in carriers(span))
+        value = valence = entry["valence"] if idiom is None else idiom
+        only_negates = entry["negates"] and entries[place + 1]["valence"] is not None
+        if valence is None or only_negates or lies_in(place, "damper", "negation", "lead"):
             continue
-        value = plain.boosted_and_contrasted(entries, position)
-        for distance, before in zip((1, 2, 3), reversed(entries[:position])):
-            if before["negates"] or (distance, before["word"]) == (1, "least"):
-                value *= -0.74
-            elif before["word"] in ("never so", "never this"):
-                value *= 1.25
-        total += value
+        factor = longest("lead", lambda span: span.stop == place) or 1
+        for before, weight in zip(reversed(range(place)), (1, 0.95, 0.9)):
+            boosts = entries[before]["valence"] is None and not lies_in(before, "damper") and entries[before]["boost"]
+            boost = longest("damper", lambda span: span[-1] == before) or boosts or 0
+            value += boost * weight * (-1 if valence < 0 else 1)
+            negates = entries[before]["negates"] and not lies_in(before, "negation")
+            factor *= longest("negation", lambda span: span.start == before) or (-0.74 if negates else 1)
+        if "but" in words and place != words.index("but"):
+            factor *= 0.5 if place < words.index("but") else 1.5
+        total += value * factor
     return plain.scaled(total)
 
 
@@ -63,7 +84,7 @@ def test_core_rules_by_hand(spark, lexicon):
         "super good": 0.5 + 1.9,
         "not good": 1.9 * -0.74,
         "not never good": 1.9 * -0.74,
-        "Don't a b c d feel so good": 1.9 * -0.74,
+        "Don't a b c d feel so good": (1.9 + 0.293) * -0.74,
         "not one two three good": 1.9,
         "good but bad but great": 1.9 * 0.5 + (3.1 - 2.5) * 1.5,
         "filler " * 20_000 + "bad": -2.5,
@@ -80,7 +101,8 @@ def test_phrase_rules_by_hand(spark, lexicon):
         "the bomb": 3.0,
         "bad \t ass": 1.5,
         "not the bomb": 3.0 * -0.74,
-        "never so good": 1.9 * 1.25,
+        "never so good": (1.9 + 0.293) * 1.25,
+        "not kind of very good": 1.9 + 0.293 - 0.293 * 0.95,
         "without a doubt great": 3.1,
         "least good": 1.9 * -0.74,
         "at least good": 1.9,
@@ -94,13 +116,14 @@ def test_phrase_rules_by_hand(spark, lexicon):
 
 def test_full_rules_equal_a_plain_scorer_on_every_title_and_body(spark, new_folder):
     draw = random.Random(1)
-    parts = [*(entry["word"] for entry in LEXICON * 3), *phrase_rules.PHRASES, "but", "least", "so", "of", "a", "\n"]
+    parts = [*(entry["word"] for entry in LEXICON * 3), *(phrase for phrase, *_ in PHRASES), "but", "of", "a", "\n"]
     texts = [None, *ODD_TEXTS, *(" ".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(400))]
     rows = [
         {"uuid": str(n), "subreddit": "main", "api_timestamp": at(n), "title": text, "body": text}
         for n, text in enumerate(texts)
     ]
-    folder = write_inputs(new_folder(), forum_posts=rows[:50], forum_comments=rows, lexicon=LEXICON)
+    lists = {"lexicon": LEXICON, "lexicon_phrases": [dict(zip(["phrase", "role", "value"], row)) for row in PHRASES]}
+    folder = write_inputs(new_folder(), forum_posts=rows[:50], forum_comments=rows, **lists)
 
     result = score_text_full_rules(spark, folder).collect()
 
