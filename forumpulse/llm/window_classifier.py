@@ -1,6 +1,6 @@
 """Classifies texts by the most suspect of their overlapping windows of words.
 
-Each word enters a recurrent network as two vectors: one for the word, and one summed over its runs of four
+Each word enters a recurrent network as two vectors: one for the word, and one summed over short runs of its
 characters (as UTF-8 bytes), which carries over to unseen forms of it. Both are looked up by hash, so the
 model has the same few megabytes for any vocabulary.
 """
@@ -14,21 +14,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from forumpulse.llm.arrays import bounds_of, spread
+from forumpulse.llm.arrays import bounds_of, mix, spread
 from forumpulse.llm.recurrent import initial_weights, run_network, sigmoid
-from forumpulse.llm.words import bare_words, text_slices
+from forumpulse.llm.words import bare_words, bytes_at, text_slices
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 56
 
-_WORD_BITS, _GRAM_BITS = 17, 16
+_WORD_BITS, _GRAM_BITS = 17, 17
 _VECTOR_SIZE = 8
 _UNITS = 8
 
 _WINDOWS_AT_A_TIME = 512
 _WINDOWS_PER_UPDATE = 64
 _MIN_UPDATES_PER_EPOCH = 40
-_NETWORK_RATE, _VECTOR_RATE = 0.01, 0.1
+_NETWORK_RATE, _VECTOR_RATE = 0.003, 0.05
+
+# Texts with label 1 are few and show it only here and there, so more of their windows are drawn.
+_DRAWS_BY_LABEL = np.array([1, 4])
 
 
 class Spellings(NamedTuple):
@@ -67,16 +70,18 @@ class Windows:
         return words.data[words.starts[self._starts[window]] : words.starts[last] + words.lengths[last]].tobytes()
 
     def _spell(self, examples: np.ndarray) -> Spellings:
-        """The runs of a word include the space before and after it."""
+        """A word's runs are its first four to eight bytes, and any four in a row with the spaces around it."""
         words = self._words
-        lengths = words.lengths[examples]
-        n_grams = np.maximum(lengths - 1, 1)
+        starts, lengths = words.starts[examples], words.lengths[examples]
+        n_stems = np.clip(lengths - 3, 1, 5)
+        n_grams = n_stems + lengths - 1
         owners, places = spread(n_grams)
-        four_bytes_at = np.ndarray(len(words.data) - 3, "<u4", words.data, strides=(1,))
-        grams = four_bytes_at[words.starts[examples][owners] + places - 1]
-        grams[bounds_of(n_grams)[:-1][lengths == 1]] &= 0xFFFFFF
-        word_rows = (words.hashes[examples] >> (64 - _WORD_BITS)).view(np.int64)
-        return Spellings(word_rows, (grams * np.uint32(0x9E3779B1) >> (32 - _GRAM_BITS)).astype(np.int64), n_grams)
+        past_stems = places - n_stems[owners]
+        is_stem = past_stems < 0
+        grams = bytes_at(words.data, starts[owners] + (past_stems - 1) * ~is_stem, 4 + places * is_stem)
+        gram_rows = mix(grams + grams + is_stem) >> (64 - _GRAM_BITS)
+        word_rows = words.hashes[examples] >> (64 - _WORD_BITS)
+        return Spellings(word_rows.view(np.int64), gram_rows.view(np.int64), n_grams)
 
 
 class WindowClassifier:
@@ -99,13 +104,13 @@ class WindowClassifier:
     def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int) -> None:
         """Learn from labels of whole texts, which do not say which window earned them.
 
-        In the first half of the epochs, random windows take their text's label. Then each text is stood for
-        by the window that scores highest: the likeliest cause of a 1, and the hardest case of a 0.
+        At first, random windows take their text's label. In the last epoch, each text is stood for by the
+        window that scores highest: the likeliest cause of a 1, and the hardest case of a 0.
         """
         self._weights["output_bias"][:] = math.log((labels.sum() + 0.1) / ((1 - labels).sum() + 1))
         optimizer = _Adam(self._weights)
         for epoch in range(epochs):
-            examples, targets = self._examples(texts, labels, at_random=2 * epoch < epochs)
+            examples, targets = self._examples(texts, labels, at_random=epoch < epochs - 1)
             n_passes = math.ceil(_MIN_UPDATES_PER_EPOCH * _WINDOWS_PER_UPDATE / max(len(targets), 1))
             order = self._rng.permutation(np.tile(np.arange(len(targets)), n_passes))
             for start in range(0, len(order), _WINDOWS_PER_UPDATE):
@@ -113,13 +118,15 @@ class WindowClassifier:
                 self._update(Windows(examples.take(chosen)), targets[chosen], optimizer)
 
     def _examples(self, texts: pa.Array, labels: np.ndarray, at_random: bool) -> tuple[pa.Array, np.ndarray]:
-        """The text and label of one window per text, or of several random ones if the texts are few."""
-        per_text = math.ceil(_MIN_UPDATES_PER_EPOCH * _WINDOWS_PER_UPDATE / max(len(texts), 1)) if at_random else 1
+        """The words and label of each text's highest window, or of some random ones: more if the texts are few."""
+        n_draws = _DRAWS_BY_LABEL[labels] * math.ceil(_MIN_UPDATES_PER_EPOCH * _WINDOWS_PER_UPDATE / max(len(texts), 1))
         examples, targets = [], []
         for rows in text_slices(texts, 2 << 20):
             windows = Windows(texts[rows])
             priorities = self._rng.random(len(windows.owners)) if at_random else self._logits(windows)
-            chosen = np.lexsort([-priorities, windows.owners])[spread(np.bincount(windows.owners))[1] < per_text]
+            _, places = spread(np.bincount(windows.owners))
+            is_taken = places < (n_draws[rows][windows.owners] if at_random else 1)
+            chosen = np.lexsort([-priorities, windows.owners])[is_taken]
             examples += map(windows.text_of, chosen)
             targets += labels[rows][windows.owners[chosen]].tolist()
         return pa.array(examples, pa.string()), np.array(targets, np.float32)

@@ -50,6 +50,11 @@ def text_bytes(texts: pa.Array, gap: int) -> tuple[bytes, np.ndarray, np.ndarray
     return (b" " * gap).join([b"", *encoded.to_pylist(), b""]), ends - lengths, ends
 
 
+def bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of up to eight bytes, each as one number. ``data`` must reach eight bytes beyond every start."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts] & _LOW_BYTES[lengths]
+
+
 def text_slices(texts: pa.Array, n_bytes: int = 1 << 20) -> Iterator[slice]:
     """Stretches of whole texts with about ``n_bytes`` each, which bounds the memory that work on them takes."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -77,11 +82,9 @@ def _split(texts: pa.Array, separators: str) -> Words:
 
 def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A word's hash is the sum over its 8-byte blocks, each mixed with the number of bytes that remain."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def block_hashes(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        blocks = eight_bytes_at[at] & _LOW_BYTES[np.minimum(remaining, 8)]
-        return mix(blocks + remaining.astype(np.uint64) * _GOLDEN_RATIO)
+        return mix(bytes_at(data, at, np.minimum(remaining, 8)) + remaining.astype(np.uint64) * _GOLDEN_RATIO)
 
     hashes = block_hashes(starts, lengths)
     long_words = np.flatnonzero(lengths > 8)
