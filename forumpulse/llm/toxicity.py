@@ -25,7 +25,7 @@ def train_toxicity(
 
     The model learns from a random sample of whole texts: at most ``max_documents`` and ``max_bytes``. Null
     labels and ids are ignored, a document labelled both ways is toxic, and repeated rows count once.
-    Without any label, every text with words scores 1/11.
+    Without any label, every text with words scores 0.018.
     """
     ticket = F.xxhash64(F.lit(seed), "doc_id")
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

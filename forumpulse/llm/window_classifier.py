@@ -20,11 +20,17 @@ from forumpulse.llm.words import bare_words, bytes_at, text_slices
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 56
+_USUAL_WINDOWS = 16
 
 _WORD_BITS, _GRAM_BITS = 17, 17
 _VECTOR_SIZE = 8
 _UNITS = 8
 
+# Unknown words must not count as evidence. So training starts from a low logit, and this share of the windows
+# with label 0 is shown as if all their words were unknown.
+_LOGIT_WITHOUT_EVIDENCE = -4
+_BLANKED_SHARE = 0.05
+
 _WINDOWS_AT_A_TIME = 512
 _WINDOWS_PER_UPDATE = 64
 _MIN_UPDATES_PER_EPOCH = 40
@@ -90,15 +96,20 @@ class WindowClassifier:
     def __init__(self, seed: int = 0) -> None:
         self._rng = np.random.default_rng(seed)
         self._weights = initial_weights(2 * _VECTOR_SIZE, _UNITS, self._rng)
+        self._weights["output_bias"][:] = _LOGIT_WITHOUT_EVIDENCE
         self._word_vectors = np.zeros((_VECTOR_SIZE, 1 << _WORD_BITS), np.float32)
         self._gram_vectors = np.zeros((_VECTOR_SIZE, 1 << _GRAM_BITS), np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The highest probability among the windows of each text; 0 for a text that is null or has no words."""
+        """The highest probability among the windows of each text; 0 for a text that is null or has no words.
+
+        Every window is one more chance of a false alarm, so the odds of a long text are lowered in proportion.
+        """
         scores = np.zeros(len(texts))
         for rows in text_slices(texts, 2 << 20):
             windows = Windows(texts[rows])
-            np.maximum.at(scores[rows], windows.owners, sigmoid(self._logits(windows).astype(float)))
+            excess = np.maximum(np.bincount(windows.owners) / _USUAL_WINDOWS, 1)[windows.owners]
+            np.maximum.at(scores[rows], windows.owners, sigmoid(self._logits(windows) - np.log(excess)))
         return scores
 
     def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int) -> None:
@@ -107,7 +118,6 @@ class WindowClassifier:
         At first, random windows take their text's label. In the last epoch, each text is stood for by the
         window that scores highest: the likeliest cause of a 1, and the hardest case of a 0.
         """
-        self._weights["output_bias"][:] = math.log((labels.sum() + 0.1) / ((1 - labels).sum() + 1))
         optimizer = _Adam(self._weights)
         for epoch in range(epochs):
             examples, targets = self._examples(texts, labels, at_random=epoch < epochs - 1)
@@ -137,10 +147,12 @@ class WindowClassifier:
         Vectors take plain gradient steps. Adaptive ones would let a word that occurs once explain its text.
         """
         word_rows, gram_rows, n_grams = windows.spellings
-        logits, backward = run_network(self._weights, self._embed(windows.spellings)[windows.codes], windows.present)
+        is_shown = ((targets == 1) | (self._rng.random(len(targets)) > _BLANKED_SHARE))[:, None]
+        inputs = self._embed(windows.spellings)[windows.codes] * is_shown
+        logits, backward = run_network(self._weights, inputs, windows.present)
         gradients, at_inputs = backward(sigmoid(logits) - targets)
         optimizer.step(gradients)
-        codes, at_inputs = windows.codes.ravel(), at_inputs.reshape(-1, 2 * _VECTOR_SIZE).T
+        codes, at_inputs = windows.codes.ravel(), (at_inputs * is_shown).reshape(-1, 2 * _VECTOR_SIZE).T
         at_words = np.stack([np.bincount(codes, feature, len(word_rows)) for feature in at_inputs])
         steps = (_VECTOR_RATE * at_words / np.maximum(np.linalg.norm(at_words, axis=0), 1)).astype(np.float32)
         gram_steps = np.repeat(steps[_VECTOR_SIZE:] / windows.spellings.gram_divisors, n_grams, axis=1)
