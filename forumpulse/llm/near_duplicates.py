@@ -99,8 +99,15 @@ def near_duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSet
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of ``documents`` whose id is the lowest of its group. Of rows equal in id and text, one stays."""
-    dropped = near_duplicate_groups(documents, settings).where(~F.col("kept")).select("doc_id")
-    return lookup_join(documents, dropped, ["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    doubtful, measured = materialize_and_measure(
+        near_duplicate_groups(documents, settings).groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"),
+        n_ids=F.count("*"),
+        n_repeated=F.count_if("kept"),
+    )
+    same_id = documents["doc_id"].eqNullSafe(doubtful["doc_id"])
+    single = documents.join(broadcast_if_small(doubtful, measured["n_ids"]), same_id, "left_anti")
+    repeated = documents.join(broadcast_if_small(doubtful.where("kept"), measured["n_repeated"]), same_id, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])) if measured["n_repeated"] else single
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -167,8 +174,7 @@ def _child(branch: int) -> Column:
 
 def _likeness() -> Column:
     """An aggregate: the mean similarity over all pairs of members, from how lopsided each of their bits is."""
-    leads = ", ".join(f"2 * sum(getbit(bits, {place})) - count(*)" for place in range(64))
-    mean_square = F.aggregate(F.expr(f"array({leads})"), F.lit(0.0), lambda total, lead: total + F.pow(lead, 2) / 64)
+    mean_square = F.expr(" + ".join(f"pow(2 * sum(getbit(bits, {place})) - count(*), 2)" for place in range(64))) / 64
     return (mean_square / F.count("*") - 1) / (F.count("*") - 1)
 
 

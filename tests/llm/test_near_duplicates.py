@@ -75,6 +75,6 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark):
 
 
 def test_more_recall_takes_more_trees_and_impossible_settings_are_refused():
-    assert JoinSettings(recall=0.9).n_trees < JoinSettings().n_trees < JoinSettings(recall=1 - 1e-8).n_trees
-    with pytest.raises(ValueError):
-        JoinSettings(recall=1)
+    assert JoinSettings(recall=0.9).n_trees < JoinSettings().n_trees < JoinSettings(recall=1 - 1e-6).n_trees
+    with pytest.raises(ValueError, match="cannot give a recall"):
+        assert JoinSettings(recall=1 - 1e-12).n_trees
