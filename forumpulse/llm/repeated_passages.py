@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.arrays import mix
+from forumpulse.llm.arrays import mix, sorted_set, spread
 from forumpulse.llm.shuffles import short_lived_shuffles
 from forumpulse.llm.words import small_batches, text_bytes
 from forumpulse.operators.joins import lookup_join
@@ -28,6 +28,9 @@ _REACH = 16
 _DOUBLINGS = (1, 2, 4, 8)
 _GEARS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
+# Text that repeats itself within the reach has no minima, and is cut at this length.
+_MAX_CHUNK_BYTES = 120
+
 _WHOLE_WORDS = re.compile(rb"(?<!\S)\S(?:.*\S)?(?=\s)", re.DOTALL)
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -87,10 +90,12 @@ def chunk_texts(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
     for width in _DOUBLINGS:
         lowest = np.minimum(lowest[:-width], lowest[width:])
     middle, before, after = hashes[_REACH:-_REACH], lowest[: -_REACH - 1], lowest[_REACH + 1 :]
-    cuts = np.flatnonzero((middle < before) & (middle <= after)) + _REACH + 1
-    firsts, lasts = np.searchsorted(cuts, starts, "right"), np.searchsorted(cuts, ends)
-    for start, end, first, last in zip(starts.tolist(), ends.tolist(), firsts, lasts):
-        yield joined[start:end], [0, *(cuts[first:last] - start).tolist(), end - start] if end > start else [0]
+    minima = np.flatnonzero((middle < before) & (middle <= after)) + _REACH + 1
+    cuts = sorted_set(np.concatenate([minima, starts, ends, [len(joined)]]))
+    chunks, pieces = spread(-(-np.diff(cuts) // _MAX_CHUNK_BYTES))
+    cuts = cuts[chunks] + pieces * _MAX_CHUNK_BYTES
+    for start, end, first, last in zip(starts, ends, np.searchsorted(cuts, starts), np.searchsorted(cuts, ends)):
+        yield joined[start:end], (cuts[first : last + 1] - start).tolist()
 
 
 def gear_hashes(data: bytes) -> np.ndarray:

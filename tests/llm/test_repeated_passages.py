@@ -58,6 +58,8 @@ def test_copies_and_repeats_within_a_text_go_but_stock_phrases_stay(spark):
     assert kept[6].startswith("ab") and kept[6].endswith("é") and len(kept[6]) < 70
 
 
-def test_odd_rows_stay_as_they_are(spark):
-    rows = [*ODD_TEXTS, (None, prose("twice", 80))]
-    assert tuples(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == in_order(rows)
+def test_odd_rows_stay_as_they_are_unless_they_only_repeat_a_syllable(spark):
+    rows = in_order([*ODD_TEXTS, (None, prose("twice", 80))])
+    result = tuples(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text"))
+    changed = {row[0]: kept for row, (_, kept) in zip(rows, result, strict=True) if row[1] != kept}
+    assert changed.keys() == {-9, 2**63 - 1} and all(0 < len(kept) < 300 for kept in changed.values())
