@@ -1,3 +1,3 @@
 """Ingest, score and analyse forum posts and comments on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -56,7 +56,8 @@ def repair(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
 
 def refused(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:
     """Show the pulled records that are in the quarantine, with their reasons."""
-    return store.quarantined(options.kind.pulls, StructType([*INPUT_TABLES[options.kind.pulls]]).add("reason", "string"))
+    source = options.kind.pulls
+    return store.quarantined(source, StructType([*INPUT_TABLES[source]]).add("reason", "string"))
 
 
 def create_tables(store: Store, inputs: InputTables, options: Namespace) -> DataFrame:

@@ -134,7 +134,8 @@ def repair_store(store: Store, lexicon: DataFrame, run_id: str) -> DataFrame:
 def _changed_words(editions: list[DataFrame]) -> DataFrame:
     """The words that some edition lacks, or has with another row."""
     rows = reduce(DataFrame.union, [edition.distinct() for edition in editions])
-    return materialize(rows.groupBy(rows.columns).count().where(F.col("count") < len(editions)).select("word").distinct())
+    not_in_all = rows.groupBy(rows.columns).count().where(F.col("count") < len(editions))
+    return materialize(not_in_all.select("word").distinct())
 
 
 def _holding(kind: Kind, items: DataFrame, words: DataFrame) -> DataFrame:

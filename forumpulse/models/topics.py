@@ -45,7 +45,13 @@ _NEGLIGIBLE = 1e-10
 
 
 def discover_topics(
-    posts: DataFrame, stop_words: StopWords, lexicon: DataFrame, *, n_topics: int = 10, n_top_words: int = 10, seed: int = 0
+    posts: DataFrame,
+    stop_words: StopWords,
+    lexicon: DataFrame,
+    *,
+    n_topics: int = 10,
+    n_top_words: int = 10,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per topic and forum.
 
@@ -87,7 +93,9 @@ def _vocabulary(held: DataFrame) -> tuple[DataFrame, int]:
     return words.select("word", "own_weight", scale.alias("scale")), measured["n_words"]
 
 
-def _leading_vectors(held: DataFrame, words: DataFrame, n_words: int, n_topics: int, seed: int) -> tuple[DataFrame, int]:
+def _leading_vectors(
+    held: DataFrame, words: DataFrame, n_words: int, n_topics: int, seed: int
+) -> tuple[DataFrame, int]:
     """The leading eigenvectors of the word graph, by subspace iteration (Halko, Martinsson and Tropp, 2011).
 
     Also returns how many there are, which is less than ``n_topics`` if the graph has no more.
@@ -143,14 +151,14 @@ def _separate(vectors: DataFrame, width: int) -> DataFrame:
     anchors, remainder = [], np.eye(width)
     for _ in range(width):
         length = F.round(_sum_of_squares(_times("vector", remainder)), 9)
-        anchors.append(vectors.select("word", "vector", length.alias("length")).orderBy(F.desc("length"), "word").first())
+        anchors.append(vectors.withColumn("length", length).orderBy(F.desc("length"), "word").first())
         direction = anchors[-1].vector @ remainder
         remainder -= np.outer(direction, direction) / (direction @ direction)
     if not anchors:
         return vectors
     left, _, right = np.linalg.svd(np.array([anchor.vector for anchor in sorted(anchors)]).T)
-    turned = _times("vector", left @ right)
-    return vectors.withColumn("vector", F.transform(turned, lambda value: F.when(value > _NEGLIGIBLE, value).otherwise(0)))
+    turned = F.transform(_times("vector", left @ right), lambda value: F.when(value > _NEGLIGIBLE, value).otherwise(0))
+    return vectors.withColumn("vector", turned)
 
 
 def _top_words(loadings: DataFrame, n: int) -> DataFrame:

@@ -49,7 +49,9 @@ _MAX_WORDS = 3
 _STARTS = range(-5, 1)
 
 
-def score_text_with_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+def score_text_with_phrases(
+    rows: DataFrame, text: str, lexicon: DataFrame, phrases: DataFrame | None = None
+) -> DataFrame:
     """Like ``scoring.score_text``, with ``phrases`` (``phrase``, ``role``, ``value``), by default the published ones.
 
     An idiom gives its value to the sentiment words in it, or counts as one if it has none. A damper acts like
@@ -66,12 +68,13 @@ def score_text_with_phrases(rows: DataFrame, text: str, lexicon: DataFrame, phra
     found = scoring.sentiment_words(rows, text, entries, offsets, or_where=opens_idiom)
     found = found.withColumn("near", F.concat(*map(_starting_at, _STARTS))).withColumn("valence", _idiomatic_valence())
 
-    boosts = {offset: F.coalesce(_value_ending_at("damper", offset), _own_boost(offset)) for offset in scoring.PRECEDING}
+    boosts = {offset: _boost(offset) for offset in scoring.PRECEDING}
     contribution = scoring.boosted_valence(boosts) * _negation_factor() * scoring.contrast_weight()
     contribution *= F.coalesce(_value_ending_at("lead", -1), F.lit(1.0))
     only_negates = F.col("negates").eqNullSafe(True) & scoring.neighbour(1, "valence").isNotNull()
     is_mute = only_negates | _lies_in(0, "damper", "negation", "lead")
-    return scoring.total_score(found.withColumn("contribution", F.when(~is_mute, contribution)), rows.drop(text).columns)
+    contributing = found.withColumn("contribution", F.when(~is_mute, contribution))
+    return scoring.total_score(contributing, rows.drop(text).columns)
 
 
 def published_phrases(spark: SparkSession) -> DataFrame:
@@ -122,8 +125,8 @@ def _lies_in(offset: int, *roles: str) -> Column:
     return F.exists("near", lambda phrase: phrase["role"].isin(*roles) & _covers(phrase, offset))
 
 
-def _own_boost(offset: int) -> Column:
-    return F.when(~_lies_in(offset, "damper"), scoring.boost_at(offset))
+def _boost(offset: int) -> Column:
+    return F.when(_lies_in(offset, "damper"), _value_ending_at("damper", offset)).otherwise(scoring.boost_at(offset))
 
 
 def _idiomatic_valence() -> Column:

@@ -255,7 +255,8 @@ class KeyedTable:
 
 def _part(slice_no: Column) -> Column:
     """The path of the part in which a row's ``subreddit`` has that slice."""
-    return F.concat(F.lit("slice="), slice_no, F.lit(f"/{layout.FORUM_FOLDER}="), layout.forum_folder(F.col("subreddit")))
+    forum = layout.forum_folder(F.col("subreddit"))
+    return F.concat(F.lit("slice="), slice_no, F.lit(f"/{layout.FORUM_FOLDER}="), forum)
 
 
 def _slice_of(part: str) -> int:

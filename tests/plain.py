@@ -36,18 +36,6 @@ def entry(token: str) -> dict:
     return next((row for row in LEXICON if row["word"] == token), _UNKNOWN | {"word": token})
 
 
-def boosted_and_contrasted(entries: list[dict], position: int) -> float:
-    """The valence at ``position`` after boosters and "but", but before any negation."""
-    value = valence = entries[position]["valence"]
-    for before, weight in zip(reversed(entries[:position]), (1, 0.95, 0.9)):
-        if before["boost"] is not None and before["valence"] is None:
-            value += before["boost"] * weight * (-1 if valence < 0 else 1)
-    words = [row["word"] for row in entries]
-    if "but" not in words:
-        return value
-    return value * (0.5 if position < words.index("but") else 1.5)
-
-
 def scaled(total: float) -> float:
     return round(total / math.sqrt(total * total + 15), 4)
 

@@ -87,7 +87,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(QUERIES)
-    assert listed["most_positive_titles"] == "The five most positive titles."
+    assert listed["most_positive_titles"] == "The five most positive titles. [column=title]"
 
 
 def test_the_documentation_names_every_query():

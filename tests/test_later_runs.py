@@ -74,7 +74,8 @@ def test_a_run_reads_only_new_files_and_writes_only_keys_that_gain_a_record(spar
 def test_a_dump_keeps_the_stored_name_and_text_but_not_other_cells(spark, new_store):
     def load(run_id: str, *cells: dict) -> None:
         place = {"subreddit": "main", "created_timestamp": str(at(0).timestamp())}
-        ingest.load_archive(store, frame(spark, schemas.INPUT_TABLES["post_archive"], [place | c for c in cells]), run_id)
+        lines = frame(spark, schemas.INPUT_TABLES["post_archive"], [place | own for own in cells])
+        ingest.load_archive(store, lines, run_id)
 
     store, first = new_store(), [{"line_no": 9, "title": "last", "score": "7.0"}, {"line_no": 2, "author": "early"}]
     ingest_posts(store, "pulled", pull(1, name="t3_a", selftext="text", url="link", over_18=True))
@@ -109,7 +110,8 @@ def test_a_file_load_and_the_landing_stream_share_a_store(spark, new_store, new_
     inputs = InputTables(spark, write_inputs(folder, landed_lines=lines, tracked_forums=[{"subreddit": "main"}]))
     (folder / "feed.json").write_text("cut off {\n")
 
-    ingest.ingest_landed(store, POST, read_landed_files(spark, f"{folder}/feed.json", POST), inputs["tracked_forums"], "f")
+    file_lines = read_landed_files(spark, f"{folder}/feed.json", POST)
+    ingest.ingest_landed(store, POST, file_lines, inputs["tracked_forums"], "file")
     ingest.read_landed(store, POST, inputs["landed_lines"], "batch")
     STREAMS["landing"].start(store, inputs).awaitTermination()
 

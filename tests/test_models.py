@@ -6,7 +6,7 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import cycle, product
 from statistics import mean
 
 import numpy as np
@@ -119,7 +119,7 @@ def test_learned_scorer_solves_the_ridge_regression(spark, stop_words):
 
 def test_learned_scorer_has_a_weight_for_each_of_many_words(spark, stop_words):
     spellings = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)]
-    comments = frame(spark, "body string, stored_score double", [(word, n % 2 - 0.5) for n, word in enumerate(spellings)])
+    comments = frame(spark, "body string, stored_score double", zip(spellings, cycle([-0.5, 0.5])))
     predicted = tuples(LearnedScorer.fit(comments, stop_words, penalty=0.1).predict(comments))
     assert mean(abs(stored - score) < 0.1 for stored, score in predicted) > 0.95
 
@@ -175,7 +175,8 @@ def test_topics_recover_the_themes_of_forums(spark, stop_words, lexicon):
 
     topics = dicts(discover_topics(frame(spark, schemas.POSTS, rows), stop_words, lexicon, n_topics=3, n_top_words=9))
 
-    assert {row["subreddit"]: row["n_posts"] for row in topics if row["topic"] == NO_TOPIC} == {"garden": 2, "silent": 1}
+    without_topic = {row["subreddit"]: row["n_posts"] for row in topics if row["topic"] == NO_TOPIC}
+    assert without_topic == {"garden": 2, "silent": 1}
     strongest = {row["subreddit"]: row for row in sorted(topics, key=lambda row: row["share"]) if row["top_words"]}
     assert {forum: sorted(row["top_words"].split()) for forum, row in strongest.items()} == {
         forum: sorted(theme) for forum, theme in THEMES.items()

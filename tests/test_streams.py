@@ -139,7 +139,8 @@ def test_lines_of_an_unknown_feed_are_quarantined_as_invalid(spark, new_folder):
 @pytest.mark.parametrize("slice_days", [1, 30, 36_500])
 def test_a_uuid_with_a_score_at_another_time_is_skipped_at_any_slice_width(spark, new_folder, slice_days):
     comments = [{"uuid": uuid, "subreddit": "main", "api_timestamp": at(n), "body": ""} for n, uuid in enumerate("uv")]
-    scores = [{"comment_uid": uid, "subreddit": "main", "api_timestamp": at(n * 90 * DAY)} for uid, n in zip("uw", (1, 2))]
+    times = {"u": at(90 * DAY), "w": at(180 * DAY)}
+    scores = [{"comment_uid": uid, "subreddit": "main", "api_timestamp": time} for uid, time in times.items()]
     folder = write_inputs(new_folder(), forum_comments=comments, comment_scores=scores, lexicon=LEXICON)
     store = Store(spark, str(new_folder()), folder, slice_days)
     store[COMMENT.scores].create()
