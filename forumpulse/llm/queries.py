@@ -119,11 +119,16 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> WindowClassifier:
     return train_toxicity(documents, labels.where(~is_held_out(TOXICITY_FOLDS)))
 
 
-def packing_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of ``documents``, with a checksum in place of their ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``documents`` with their token ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = cut_pieces(documents, tokenizer_file, capacity=SEQUENCE_TOKENS, end_id=END_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return cut_pieces(documents, tokenizer_file, capacity=SEQUENCE_TOKENS, end_id=END_ID)
+
+
+def packing_list(documents: DataFrame) -> DataFrame:
+    """The placed pieces of ``documents``, with a checksum in place of their ids."""
+    pieces = token_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return place_pieces(pieces, capacity=SEQUENCE_TOKENS)
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
