@@ -7,14 +7,19 @@ any other, of rows equal in id and text one stays, and an empty table gives an e
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.llm.decontamination import drop_leaks
 from forumpulse.llm.near_duplicates import drop_near_duplicates
+from forumpulse.llm.packing import assemble_sequences, place_pieces
 from forumpulse.llm.pseudonyms import with_pseudonyms
-from forumpulse.llm.queries import packing_list, pseudonym_key, toxicity_model
+from forumpulse.llm.queries import SEQUENCE_TOKENS, packing_list, pseudonym_key, token_pieces, toxicity_model
 from forumpulse.llm.tables import read_documents, read_table
 from forumpulse.llm.toxicity import drop_toxic
+from forumpulse.session import build_session
 from forumpulse.store.scratch import materialize
 
 
@@ -52,9 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but gives the sequences themselves, with their token ids, instead of the list of pieces."""
+    pieces = token_pieces(run(spark, sf_dir, STAGES[:-1]))
+    return assemble_sequences(place_pieces(pieces, capacity=SEQUENCE_TOKENS))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the new folder for the sequences")
+    options = parser.parse_args(arguments)
+    training_sequences(spark or build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
