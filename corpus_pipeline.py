@@ -57,17 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``run``, but gives the sequences themselves, with their token ids, instead of the list of pieces."""
-    pieces = token_pieces(run(spark, sf_dir, STAGES[:-1]))
+    pieces = token_pieces(_apply(STAGES[:-1], spark, sf_dir))
     return assemble_sequences(place_pieces(pieces, capacity=SEQUENCE_TOKENS))
 
 
@@ -79,5 +76,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     training_sequences(spark or build_session(), options.data).write.parquet(options.output)
 
 
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_documents(spark, sf_dir)
+    for _, stage in stages:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
+
+
 if __name__ == "__main__":
     main()
