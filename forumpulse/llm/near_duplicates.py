@@ -26,7 +26,7 @@ from forumpulse.operators.graphs import connected_components
 from forumpulse.operators.joins import broadcast_if_small, lookup_join
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
-# A branch takes several tokens at once, since every level of the trees is a round of Spark jobs.
+# A branch takes several tokens at once, since every level of the trees costs several Spark jobs.
 _TOKENS_PER_BRANCH = 3
 
 # A pair at the threshold shares this many branches of a node on average. Above 1 it can last to any depth.

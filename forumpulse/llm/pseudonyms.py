@@ -181,9 +181,7 @@ _FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "ip": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
 }
-_ANY_VALUE = re.compile(
-    "(?<![0-9A-Za-z])(?:{})(?![0-9A-SU-Za-z])".format(
-        "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _FORMATS.items())
-    ),
-    re.ASCII,
-)
+_CHOICES = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _FORMATS.items())
+
+# A value is no part of a longer word, but for the time that may follow a date.
+_ANY_VALUE = re.compile(rf"(?<![0-9A-Za-z])(?:{_CHOICES})(?:(?![0-9A-Za-z])|(?=T\d\d))", re.ASCII)

@@ -57,7 +57,7 @@ ODD_TEXTS = [
     (3, " \t\r\n\x0b\x0c"),
     (4, "One"),
     (5, "ONE"),
-    (6, "Ünï cöde İ \x00 \x1c 語語語 😀\r\nÜnï cöde İ \x00 \x1c 語語語 😀\r\n\n\n"),
+    (6, "Ünï\xa0cöde İ \x00 \x1c 語語語 😀\r\nÜnï\xa0cöde İ \x00 \x1c 語語語 😀\r\n\n\n"),
     (7, prose("twice", 80)),
     (7, prose("twice", 80)),
     (8, prose("one id", 70)),

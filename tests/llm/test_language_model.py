@@ -23,7 +23,8 @@ def plain_gibbs(pairs: list[tuple], n_words: int, rng: random.Random, n_sweeps:
     def weights(context: str, word: str) -> tuple[list[float], float]:
         own_strength, own_discount = (1.0, 0.5) if context == parent else (strength, discount)
         sizes = [size for dish in tables[context].values() for size in dish]
-        new = (own_strength + own_discount * len(sizes)) * (1 / (n_words + 1) if context == parent else chance(parent, word))
+        below = 1 / (n_words + 1) if context == parent else chance(parent, word)
+        new = (own_strength + own_discount * len(sizes)) * below
         return [*(size - own_discount for size in tables[context][word]), new], own_strength + sum(sizes)
 
     def chance(context: str, word: str) -> float:

@@ -30,7 +30,8 @@ def exact_groups(rows: list[tuple], width: int) -> list[tuple]:
         for shingle in sets[row]:
             holders[shingle].append(row)
     lowest = {doc_id: min(members) for doc_id, members in group.items()}
-    return in_order((doc_id, len(own), lowest[doc_id], lowest[doc_id] == doc_id) for (doc_id, _), own in zip(rows, sets))
+    sizes = [(doc_id, len(own)) for (doc_id, _), own in zip(rows, sets)]
+    return in_order((doc_id, size, lowest[doc_id], lowest[doc_id] == doc_id) for doc_id, size in sizes)
 
 
 def assert_exact(spark, rows: list[tuple], **settings: int) -> list[tuple]:

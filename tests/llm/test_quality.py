@@ -42,7 +42,8 @@ def test_cutoff_is_the_best_that_the_corrected_test_allows(spark):
     symbols = {"large": [*range(1, 41), *[0] * 2960], "small": [0] * 200}
     rows = [(stratum, n, 1) for stratum, counts in symbols.items() for n in counts]
     rows += [(stratum, n, 0) for stratum in symbols for n in range(1, 61)] * 3
-    table = frame(spark, "doc_id long, stratum string, n_symbols long, quality int", ((i, *r) for i, r in enumerate(rows)))
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    table = frame(spark, "doc_id long, stratum string, n_symbols long, quality int", numbered)
     plain = {"n_words": 100, "word_chars": 500, "n_lines": 1, "n_dup_lines": 0, "n_repeat_words": 0, "n_capitals": 0}
     measures = table.withColumns({name: F.lit(value) for name, value in {**plain, "base_failed": False}.items()})
 

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from forumpulse.llm import queries, queries_sql
+from forumpulse.llm.tokens import pack_ids
 from forumpulse.store.scratch import materialize
 from tests.llm.support import ODD_TEXTS, assert_columns_match_sql, documents, in_order, prose, reworded, write_corpus
 from tests.llm.test_toxicity import labelled_texts
@@ -47,6 +48,12 @@ def test_pipeline_of_empty_tables_is_empty(spark, corpus_dirs):
     assert corpus_pipeline.run(spark, corpus_dirs["empty"]).isEmpty()
 
 
+def test_command_line_writes_sequences_of_token_ids(spark, corpus_dirs, new_folder):
+    folder = write_corpus(new_folder(), documents=[{"doc_id": doc_id, "text": "Hello world"} for doc_id in (1, 2)])
+    corpus_pipeline.main([folder, f"{folder}/sequences"], spark)
+    assert tuples(spark.read.parquet(f"{folder}/sequences")) == [(0, pack_ids([15496, 995, 2]), [1], [0])]
+
+
 def test_each_stage_takes_effect_and_keeps_all_columns(spark, corpus_dirs, new_folder):
     labelled = [(100 + number, text, toxic) for number, (text, toxic) in enumerate(labelled_texts("pipeline", 300))]
     item, original = prose("item", 40), prose("original", 300)

@@ -52,7 +52,8 @@ def test_copies_and_repeats_within_a_text_go_but_stock_phrases_stay(spark):
     text, phrase = prose("copied", 100), "all rights are reserved by the authors of this page"
     unspaced = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x9000), k=300)))
     rows = [text, text, " ".join([prose("refrain", 100)] * 3), phrase, phrase, f"語{unspaced}語", f"ab{unspaced}é"]
-    kept = [text for _, text in tuples(remove_repeated_passages(documents(spark, enumerate(rows))).select("doc_id", "text"))]
+    result = remove_repeated_passages(documents(spark, enumerate(rows)))
+    kept = [text for _, text in tuples(result.select("doc_id", "text"))]
     assert kept[:2] == [text, ""] and kept[3:6] == rows[3:6]
     assert kept[2].startswith(prose("refrain", 100)) and len(kept[2]) < len(rows[2]) / 2
     assert kept[6].startswith("ab") and kept[6].endswith("é") and len(kept[6]) < 70

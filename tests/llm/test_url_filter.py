@@ -28,7 +28,8 @@ def test_blocklist_matches_brute_force(spark, options):
 
     listed = [address(rng.randint(2, 3), rng.randint(0, 2)) for _ in range(150)]
     addresses = [address(rng.randint(1, 4), rng.randint(0, 3)) for _ in range(600)]
-    index = url_index(frame(spark, RULES, []), with_clashes(frame(spark, "host string, path string", listed)), **options)
+    blocklist = with_clashes(frame(spark, "host string, path string", listed))
+    index = url_index(frame(spark, RULES, []), blocklist, **options)
     pages = frame(spark, PAGES, ((number, f"https://{host}{path}?q") for number, (host, path) in enumerate(addresses)))
 
     rows = tuples(judge_urls(with_clashes(pages), index))

@@ -32,7 +32,8 @@ PAGES = [
 
 
 def record_of(kind: bytes, block: bytes) -> bytes:
-    return b"WARC/1.0\r\ncontent-type:  %b\r\nX-Odd: \xff\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (kind, len(block), block)
+    header = b"WARC/1.0\r\ncontent-type:  %b\r\nX-Odd: \xff\r\nContent-Length: %d" % (kind, len(block))
+    return b"%b\r\n\r\n%b\r\n\r\n" % (header, block)
 
 
 FOREIGN = [
