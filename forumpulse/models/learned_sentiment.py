@@ -58,7 +58,9 @@ class LearnedScorer:
         stages = [
             HashingTF(numFeatures=n_weights, inputCol="words", outputCol="held"),
             Normalizer(inputCol="held", outputCol="features"),
-            LinearRegression(labelCol="stored_score", regParam=strength, standardization=False, solver="l-bfgs", tol=0),
+            LinearRegression(
+                labelCol="stored_score", regParam=strength, standardization=False, solver="l-bfgs", tol=1e-7
+            ),
         ]
         return cls(stop_words, scores["mean"], Pipeline(stages=stages).fit(examples))
 

@@ -76,7 +76,7 @@ def export_comments_by_forum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_after_pulls(kind: Kind, inputs: InputTables) -> DataFrame:
     store = new_store(inputs.spark, inputs.folder)
-    ingest.ingest_pulls(store, kind, inputs[kind.pulls], inputs["tracked_forums"], RUN_ID)
+    ingest.ingest_new_files(store, kind, inputs, inputs["tracked_forums"], RUN_ID)
     return store[kind.items].read()
 
 
