@@ -13,7 +13,7 @@ seats the pairs, adds up their tables by word, and sends those two numbers back.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.llm import seating, shards
-from forumpulse.llm.arrays import mix
+from forumpulse.llm.arrays import is_first, mix
 from forumpulse.llm.shards import Shard, array_row, per_array_row, per_shard, record_rows, shard_of, sums_row
 from forumpulse.llm.shuffles import short_lived_shuffles
-from forumpulse.llm.words import small_batches, spaced_words
+from forumpulse.llm.words import small_batches, spaced_words, text_slices
 from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.store.scratch import materialize
 
@@ -42,7 +42,6 @@ _PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("customers", "<i4"), ("u
 _WORD = np.dtype([("word", "<u8"), ("customers", "<i8"), ("as_context", "<i4"), ("as_dish", "<i4")])
 _TABLES = np.dtype([("word", "<u8"), ("as_context", "<i8"), ("as_dish", "<i8")])
 _DRAWS = np.dtype([("openness", "<f4"), ("mass", "<f4")])
-_TOKEN = np.dtype([("pair", "<u8"), ("row", "<i8")])
 _HASH = np.dtype("<u8")
 
 _FIGURES = ("n_tokens", "n_known", "base_score", "score")
@@ -50,6 +49,28 @@ _FIGURES = ("n_tokens", "n_known", "base_score", "score")
 Stored = Callable[[str], DataFrame]
 
 
+class _Wave(NamedTuple):
+    """The shards whose number leaves ``first`` or one of the next remainders, ``width`` in all."""
+
+    n_shards: int
+    first: int
+    width: int
+    divisor: int
+
+    def carries(self, numbers: np.ndarray) -> np.ndarray:
+        remainders = numbers - numbers // self.divisor * self.divisor
+        return (self.first <= remainders) & (remainders < self.first + self.width)
+
+
+class _Tokens(NamedTuple):
+    """For some tokens of a batch: the row, the hashes of the token before and of itself, and the pair's shard."""
+
+    owners: np.ndarray
+    contexts: np.ndarray
+    words: np.ndarray
+    shards: np.ndarray
+
+
 class _Sweep(NamedTuple):
     """The few numbers of a seating that all shards share."""
 
@@ -86,9 +107,8 @@ def language_model_scores(
     empty and has only the end token. Without training rows, all tokens are the unknown word and score 0.
     """
     spark, text = documents.sparkSession, F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        "doc_id", held_out.eqNullSafe(True).alias("held_out"), F.xxhash64("doc_id", text).alias("row"), text.alias("text")
-    )
+    row_key = F.xxhash64("doc_id", text).bitwiseOR(1)
+    rows = documents.select("doc_id", held_out.eqNullSafe(True), row_key, text).toDF("doc_id", "held_out", "row", "text")
     texts = rows.drop("doc_id")
     with short_lived_shuffles(spark):
         index = materialize(rows.withColumn("n_bytes", F.octet_length("text") + 1).drop("text"))
@@ -96,71 +116,80 @@ def language_model_scores(
         n_shards = max(math.ceil(n_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
         waves = max(1, min(waves, n_shards // spark.sparkContext.defaultParallelism))
 
+        # Nothing else is on disk yet while pairs are counted, so that takes two waves at a time.
         counted = [
-            shards.store_by_kind(per_shard(_merge_pairs, _scan(texts, _pair_rows, n_shards, wave, waves)))
-            for wave in range(waves)
+            shards.store_by_kind(per_shard(_merge_pairs, _scan(texts, _pair_rows, _Wave(n_shards, first, 2, waves))))
+            for first in range(0, waves, 2)
         ]
-
-        def of_all_waves(kind: str) -> DataFrame:
-            return reduce(DataFrame.union, [stored(kind) for stored in counted])
-
-        word_rows = per_array_row(partial(_word_rows, n_shards), of_all_waves("pairs"))
+        pairs, repeats, uses = (
+            reduce(DataFrame.union, [stored(kind) for stored in counted]) for kind in ("pairs", "repeats", "uses")
+        )
+        word_rows = per_array_row(partial(_word_rows, n_shards), pairs)
         vocabulary = shards.store_by_kind(per_shard(_merge_words, word_rows))
         n_tokens, n_words = _total(vocabulary("sizes"), 2)
 
-        sweeps = _run_sweeps(of_all_waves("repeats"), vocabulary("words"), n_words, n_shards, burn_in + n_samples, seed)
-        scorer = _Scorer([sweep for sweep, _ in sweeps[burn_in:]], n_tokens, n_words)
-        samples = [stored for _, stored in sweeps[burn_in:]]
-        sums = []
-        for wave, stored in enumerate(counted):
-            questions = per_array_row(partial(_question_rows, n_shards), stored("pairs"))
-            answers = per_shard(scorer.answer, questions, vocabulary("words"), *(own("totals") for own in samples))
-            seatings = [own("seating").where(F.col("shard") % waves == wave) for own in samples]
-            model = reduce(DataFrame.union, [stored("pairs"), answers, *seatings])
-            tokens = _scan(texts, _token_rows, n_shards, wave, waves)
-            sums.append(materialize(_score_tokens(tokens, model, stored("uses"), scorer, n_shards, shard_bytes)))
+        sweeps = _run_sweeps(repeats, vocabulary("words"), n_words, n_shards, burn_in + n_samples, seed)
+        samples, seatings = zip(*sweeps[burn_in:])
+        scorer, sums = _Scorer(samples, n_tokens, n_words), []
+        for number in range(waves):
+            is_due = F.col("shard") % waves == number
+            due_pairs = counted[number // 2]("pairs").where(is_due)
+            questions = per_array_row(partial(_question_rows, n_shards), due_pairs)
+            answers = per_shard(scorer.answer, questions, vocabulary("words"), *(own("totals") for own in seatings))
+            model = reduce(DataFrame.union, [due_pairs, answers, *(own("seating").where(is_due) for own in seatings)])
+            tokens = _scan(texts, _token_rows, _Wave(n_shards, number, 1, waves))
+            sums.append(materialize(_score_tokens(tokens, model, uses, scorer, n_shards, shard_bytes)))
 
     return _per_document(index, reduce(DataFrame.union, sums), int(n_tokens))
 
 
-def _scan(texts: DataFrame, make_rows: Callable[..., pa.RecordBatch], n_shards: int, wave: int, waves: int) -> DataFrame:
-    """Give ``make_rows`` those tokens of each batch whose pair has its shard in this wave."""
+def _scan(texts: DataFrame, make_rows: Callable[[pa.RecordBatch, _Tokens], pa.RecordBatch], wave: _Wave) -> DataFrame:
+    """Give ``make_rows`` some megabytes of rows at a time, with those of their tokens that the wave carries."""
+
+    def due_tokens(texts: pa.Array, rows: slice) -> _Tokens:
+        split = spaced_words(texts[rows])
+        words = np.insert(split.hashes, split.bounds[1:], _END)
+        contexts, owners = np.roll(words, 1), np.repeat(np.arange(rows.start, rows.stop), split.per_text + 1)
+        homes = shard_of(_pair_keys(contexts, words), wave.n_shards)
+        due = np.flatnonzero(wave.carries(homes))
+        return _Tokens(owners[due], contexts[due], words[due], homes[due])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
-            split = spaced_words(batch["text"])
-            words = np.insert(split.hashes, split.bounds[1:], _END)
-            contexts, owners = np.roll(words, 1), np.repeat(np.arange(len(batch)), split.per_text + 1)
-            due = np.flatnonzero(shard_of(_pair_keys(contexts, words), n_shards) % waves == wave)
-            yield make_rows(batch, owners[due], contexts[due], words[due], n_shards)
+        for batch in small_batches(batches, 8 << 20):
+            # Splitting is quickest on as much text as fits the processor's cache.
+            parts = [due_tokens(batch["text"], rows) for rows in text_slices(batch["text"], 1 << 19)]
+            yield make_rows(batch, _Tokens(*map(np.concatenate, zip(*parts))))
 
     return texts.mapInArrow(scan, shards.SCHEMA)
 
 
-def _pair_rows(
-    batch: pa.RecordBatch, owners: np.ndarray, contexts: np.ndarray, words: np.ndarray, n_shards: int
-) -> pa.RecordBatch:
-    trains = ~batch["held_out"].to_numpy(zero_copy_only=False)[owners]
-    keys, *columns = _add_up_pairs(contexts, words, trains, None)
-    return record_rows("counts", _records(_PAIR, *columns), shard_of(keys, n_shards))
+def _pair_rows(batch: pa.RecordBatch, tokens: _Tokens) -> pa.RecordBatch:
+    trains = ~batch["held_out"].to_numpy(zero_copy_only=False)[tokens.owners]
+    examples, *totals = _add_up_pairs(tokens.contexts, tokens.words, trains, None)
+    pairs = _records(_PAIR, tokens.contexts[examples], tokens.words[examples], *totals)
+    return record_rows("counts", pairs, tokens.shards[examples])
 
 
-def _token_rows(
-    batch: pa.RecordBatch, owners: np.ndarray, contexts: np.ndarray, words: np.ndarray, n_shards: int
-) -> pa.RecordBatch:
-    keys, rows = _pair_keys(contexts, words), batch["row"].to_numpy()
-    return record_rows("tokens", _records(_TOKEN, keys, rows[owners]), shard_of(keys, n_shards), rows.sum() % 2**31)
+def _token_rows(batch: pa.RecordBatch, tokens: _Tokens) -> pa.RecordBatch:
+    """For each shard the keys of its pairs. Those of one row follow the row's own key, which is odd."""
+    order, rows = shards.shard_order(tokens.shards), batch["row"].to_numpy().view(_HASH)
+    owners, homes = tokens.owners[order], tokens.shards[order]
+    starts = np.flatnonzero(is_first(owners) | is_first(homes))
+    keys = np.insert(_pair_keys(tokens.contexts, tokens.words)[order], starts, rows[owners[starts]])
+    return record_rows("tokens", keys, np.insert(homes, starts, homes[starts]), origin=rows.sum() >> 33)
 
 
 def _merge_pairs(shard: Shard) -> Iterator[pa.RecordBatch]:
     """All pairs of a shard, and apart from them the repeated ones. Only those have a seating to draw."""
     counts = shard.records("counts", _PAIR)
-    _, contexts, words, customers, uses = _add_up_pairs(*(counts[name] for name in _PAIR.names))
-    for kind, chosen in (("pairs", slice(None)), ("repeats", customers > 1)):
-        places, distinct = pd.factorize(np.concatenate([contexts[chosen], words[chosen]]), sort=True)
-        context_places, word_places = places.astype(np.int32).reshape(2, -1)
-        arrays = {"words": distinct, "context": context_places, "word": word_places, "customers": customers[chosen]}
-        yield array_row(kind, shard.number, **arrays)
+    examples, customers, uses = _add_up_pairs(*(counts[name] for name in _PAIR.names))
+    words, places = np.unique(np.stack([counts["context"][examples], counts["word"][examples]]), return_inverse=True)
+    # In the order of their contexts, pairs compress to a quarter less.
+    order = np.argsort(places[0])
+    for kind, chosen in (("pairs", order), ("repeats", order[customers[order] > 1])):
+        is_used = np.bincount(places[:, chosen].ravel(), minlength=len(words)) > 0
+        context, word = (np.cumsum(is_used, dtype=np.int32) - 1)[places[:, chosen]]
+        yield array_row(kind, shard.number, words=words[is_used], context=context, word=word, customers=customers[chosen])
     yield sums_row("uses", shard.number, [uses.sum()])
 
 
@@ -187,7 +216,8 @@ def _run_sweeps(
     rng, last, draws, sweeps = np.random.default_rng(seed), _Sweep(0, strength=1.0, discount=0.75), [], []
     for number in range(1, n_sweeps + 1):
         seated = per_shard(partial(_seat_pairs, last, n_shards, seed), repeats, *draws)
-        stored = shards.store_by_kind(per_shard(partial(_seat_parent, last, seed), seated, words))
+        swept = per_shard(partial(_seat_parent, last, seed), seated, words)
+        stored = shards.store_by_kind(swept if number < n_sweeps else swept.where(F.col("kind") != "draws"))
         customers, tables, mass, *likelihoods = _total(stored("sums"), 3 + seating.STRENGTHS.size * seating.DISCOUNTS.size)
         spare_mass = rng.gamma(PARENT_STRENGTH + PARENT_DISCOUNT * tables)
         last = _Sweep(
@@ -253,7 +283,7 @@ def _question_rows(n_shards: int, shard: int, pairs: dict[str, np.ndarray]) -> p
 class _Scorer:
     """Turns the kept seatings into probabilities."""
 
-    def __init__(self, samples: list[_Sweep], n_tokens: float, n_words: float) -> None:
+    def __init__(self, samples: Sequence[_Sweep], n_tokens: float, n_words: float) -> None:
         self._samples, self._n_tokens, self._n_words = samples, n_tokens, n_words
         per_sample = ("<f4", (len(samples),))
         self._answer = np.dtype([("customers", "<i8"), ("new_table", *per_sample), ("in_parent", *per_sample)])
@@ -282,9 +312,10 @@ class _Scorer:
             at_new_table = answers["new_table"][:, number][context] * answers["in_parent"][:, number][word]
             chances += (customers - sample.discount * tables + at_new_table) / (sample.strength + in_restaurant)
 
-        tokens = shard.records("tokens", _TOKEN)
-        places = pd.Index(_pair_keys(pairs["words"][context], pairs["words"][word])).get_indexer(tokens["pair"])
-        (owners, row_keys), counts = pd.factorize(tokens["row"]), answers["customers"][word[places]]
+        keys = shard.records("tokens", _HASH)
+        is_row = keys & 1 == 1
+        places = pd.Index(_pair_keys(pairs["words"][context], pairs["words"][word])).get_indexer(keys[~is_row])
+        owners, counts = np.cumsum(is_row)[~is_row] - 1, answers["customers"][word[places]]
         per_token = {
             "n_tokens": np.ones(len(owners)),
             "n_known": counts > 0,
@@ -292,7 +323,7 @@ class _Scorer:
             "score": np.log10(chances / len(self._samples))[places],
         }
         sums = {name: np.bincount(owners, values).astype(float) for name, values in per_token.items()}
-        return pa.table({"row": row_keys, **sums})
+        return pa.table({"row": keys[is_row].view(np.int64), **sums})
 
 
 def _score_tokens(
@@ -336,18 +367,19 @@ def _per_document(index: DataFrame, sums: DataFrame, train_tokens: int) -> DataF
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
+    """An even 64-bit hash of each pair."""
+    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words) << 1
 
 
 def _add_up_pairs(
     contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, uses: np.ndarray | None
 ) -> tuple[np.ndarray, ...]:
-    """The distinct pairs in the order of their keys: key, context, word, training tokens and all tokens."""
+    """For each distinct pair: a place where it stands, its training tokens and all its tokens."""
     keys, places = np.unique(_pair_keys(contexts, words), return_inverse=True)
     examples = np.empty(len(keys), np.int64)
     examples[places] = np.arange(len(places))
     totals = (np.bincount(places, counts).astype(np.int64) for counts in (customers, uses))
-    return keys, contexts[examples], words[examples], *totals
+    return examples, *totals
 
 
 def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:

@@ -54,9 +54,14 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return ((hashes >> 32) * n_shards >> 32).view(np.int64)
 
 
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """A stable order by shard. NumPy sorts narrow numbers by radix."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def record_rows(kind: str, records: np.ndarray, shards: np.ndarray, origin: int = 0) -> pa.RecordBatch:
     """One row for each of ``shards`` with the records that go there, in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = shard_order(shards)
     firsts = np.flatnonzero(is_first(shards[order]))
     offsets = (np.append(firsts, len(order)) * records.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(f"V{records.itemsize}").take(order))]
@@ -103,7 +108,7 @@ def per_array_row(work: Callable[[int, dict[str, np.ndarray]], pa.RecordBatch],
 def store_by_kind(table: DataFrame) -> Callable[[str], DataFrame]:
     """Write the table to scratch. The result reads back the rows of one kind, and touches no others."""
     path = scratch_folder(table.sparkSession, "shards")
-    table.write.partitionBy("kind").option("parquet.enable.dictionary", "false").parquet(path)
+    table.write.partitionBy("kind").option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     stored = table.sparkSession.read.schema(SCHEMA).parquet(path)
     return lambda kind: stored.where(F.col("kind") == kind)
 
