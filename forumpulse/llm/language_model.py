@@ -44,7 +44,8 @@ _TABLES = np.dtype([("word", "<u8"), ("as_context", "<i8"), ("as_dish", "<i8")])
 _DRAWS = np.dtype([("openness", "<f4"), ("mass", "<f4")])
 _HASH = np.dtype("<u8")
 
-_FIGURES = ("n_tokens", "n_known", "base_score", "score")
+_ROW = np.dtype([("row", "<u8"), ("n_tokens", "<i4"), ("n_known", "<i4"), ("base_score", "<f8"), ("score", "<f8")])
+_FIGURES = _ROW.names[1:]
 
 Stored = Callable[[str], DataFrame]
 
@@ -286,10 +287,10 @@ class _Scorer:
     def __init__(self, samples: Sequence[_Sweep], n_tokens: float, n_words: float) -> None:
         self._samples, self._n_tokens, self._n_words = samples, n_tokens, n_words
         per_sample = ("<f4", (len(samples),))
-        self._answer = np.dtype([("customers", "<i8"), ("new_table", *per_sample), ("in_parent", *per_sample)])
+        self._answer = np.dtype([("customers", "<i8"), ("tables", *per_sample), ("in_parent", *per_sample)])
 
     def answer(self, shard: Shard) -> Iterator[pa.RecordBatch]:
-        """For each word asked about and each sample, the weight of a new table after it and its parent chance."""
+        """For each word asked about and each sample, the tables of its restaurant and its chance in the parent."""
         (own,) = shard.arrays("words")
         answers = np.zeros(len(own["words"]), self._answer)
         answers["customers"] = own["customers"]
@@ -297,33 +298,29 @@ class _Scorer:
             spare = (PARENT_STRENGTH + PARENT_DISCOUNT * sample.parent_tables) / (self._n_words + 1)
             seated = totals["as_dish"] - PARENT_DISCOUNT * totals["in_parent"]
             answers["in_parent"][:, number] = (seated + spare) / (PARENT_STRENGTH + sample.parent_customers)
-            answers["new_table"][:, number] = sample.strength + sample.discount * totals["as_context"]
+            answers["tables"][:, number] = totals["as_context"]
         asked = answers.take(np.searchsorted(own["words"], shard.records("questions", _HASH)))
         yield record_rows("answers", asked, shard.origins("questions", _HASH), shard.number)
 
-    def score(self, rows: pa.Table) -> pa.Table:
-        """What the tokens in a shard add to the figures of their documents."""
-        shard = Shard(rows)
+    def score(self, n_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+        """What the tokens in a shard add to the figures of their rows."""
         (pairs,), answers = shard.arrays("pairs"), shard.records("answers", self._answer)
         context, word, customers = pairs["context"], pairs["word"], pairs["customers"]
         tables, chances, in_restaurant = np.minimum(customers, 1), 0.0, answers["customers"][context]
         for number, (sample, seated) in enumerate(zip(self._samples, shard.arrays("seating"), strict=True)):
             tables[customers > 1] = seated["tables"]
-            at_new_table = answers["new_table"][:, number][context] * answers["in_parent"][:, number][word]
+            opening = sample.strength + sample.discount * answers["tables"][:, number].astype(float)
+            at_new_table = opening[context] * answers["in_parent"][:, number][word]
             chances += (customers - sample.discount * tables + at_new_table) / (sample.strength + in_restaurant)
 
         keys = shard.records("tokens", _HASH)
         is_row = keys & 1 == 1
         places = pd.Index(_pair_keys(pairs["words"][context], pairs["words"][word])).get_indexer(keys[~is_row])
         owners, counts = np.cumsum(is_row)[~is_row] - 1, answers["customers"][word[places]]
-        per_token = {
-            "n_tokens": np.ones(len(owners)),
-            "n_known": counts > 0,
-            "base_score": np.log10((counts + 1) / (self._n_tokens + self._n_words + 1)),
-            "score": np.log10(chances / len(self._samples))[places],
-        }
-        sums = {name: np.bincount(owners, values).astype(float) for name, values in per_token.items()}
-        return pa.table({"row": keys[is_row].view(np.int64), **sums})
+        base_scores = np.log10((counts + 1) / (self._n_tokens + self._n_words + 1))
+        scores, rows = np.log10(chances / len(self._samples))[places], keys[is_row]
+        sums = (np.bincount(owners, values) for values in (None, counts > 0, base_scores, scores))
+        yield record_rows("figures", _records(_ROW, rows, *sums), shard_of(rows, n_shards), shard.number)
 
 
 def _score_tokens(
@@ -335,15 +332,15 @@ def _score_tokens(
     split_tokens = tokens.join(parts, "shard").withColumn("part", F.col("origin") % F.col("n_parts"))
     copied_model = model.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
 
-    def score(rows: pa.Table) -> pa.Table:
-        return scorer.score(rows)
+    def add_up(rows: pa.Table) -> pa.Table:
+        figures = Shard(rows).records("figures", _ROW)
+        places, row_keys = pd.factorize(figures["row"])
+        return pa.table({"row": row_keys.view(np.int64), **{name: np.bincount(places, figures[name]) for name in _FIGURES}})
 
     return (
-        split_tokens.union(copied_model)
-        .groupBy("shard", "part")
-        .applyInArrow(score, "row long, " + ", ".join(f"{name} double" for name in _FIGURES))
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        per_shard(partial(scorer.score, n_shards), split_tokens, copied_model, parted_by=["part"])
+        .groupBy("shard")
+        .applyInArrow(add_up, "row long, " + ", ".join(f"{name} double" for name in _FIGURES))
     )
 
 

@@ -22,8 +22,6 @@ SITTING = 128
 DISCOUNTS = np.arange(1, 20) / 20
 STRENGTHS = 10 ** (np.arange(-2, 11) / 2)
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def log_stirling_numbers(discounts: np.ndarray) -> np.ndarray:
     """The logarithm of S, indexed by customers, tables and discount."""
@@ -71,8 +69,8 @@ def restaurant_likelihoods(customers: np.ndarray, tables: np.ndarray) -> np.ndar
     """What restaurants with these totals add to the log-likelihood of each strength and discount."""
 
     def log_rising(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        distinct, counts = np.unique(lengths, return_counts=True)
-        return _log_gamma(starts[..., None] + distinct) @ counts - len(lengths) * _log_gamma(starts)
+        (distinct, counts), log_gamma = np.unique(lengths, return_counts=True), np.vectorize(math.lgamma, "d")
+        return log_gamma(starts[..., None] + distinct) @ counts - len(lengths) * log_gamma(starts)
 
     opening = tables.sum() * np.log(DISCOUNTS) + log_rising(STRENGTHS[:, None] / DISCOUNTS, tables)
     return opening - log_rising(STRENGTHS, customers)[:, None]

@@ -85,13 +85,15 @@ def unpack_arrays(data: bytes | pa.Buffer) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(zstandard.decompress(data))))
 
 
-def per_shard(work: Callable[[Shard], Iterator[pa.RecordBatch]], *tables: DataFrame) -> DataFrame:
-    """Run ``work`` on the rows that the tables have for each shard."""
+def per_shard(
+    work: Callable[[Shard], Iterator[pa.RecordBatch]], *tables: DataFrame, parted_by: Iterable[str] = ()
+) -> DataFrame:
+    """Run ``work`` on the rows that the tables have for each shard, or for each part that further columns mark."""
 
     def run(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(work(Shard(rows))))
 
-    return reduce(DataFrame.union, tables).groupBy("shard").applyInArrow(run, SCHEMA)
+    return reduce(DataFrame.union, tables).groupBy("shard", *parted_by).applyInArrow(run, SCHEMA)
 
 
 def per_array_row(work: Callable[[int, dict[str, np.ndarray]], pa.RecordBatch], table: DataFrame) -> DataFrame:
