@@ -4,85 +4,37 @@ Each word has a restaurant whose customers are the words that follow it. Every t
 one shared parent restaurant, whose own tables draw evenly from the known words and one unknown word. Gibbs
 sweeps draw the seating of all restaurants, and a word's probability is the mean over the last few seatings.
 
-The model grows with the corpus and is never gathered in one place. Pairs are sharded by their own hash and
-words by theirs, so a frequent word burdens no shard. Two drawn numbers per word make all pairs independent:
-the word's ``mass`` in the parent, and the ``openness`` of its restaurant to new tables. A sweep therefore
-seats the pairs, adds up their tables by word, and sends those two numbers back.
+The model holds every pair of the corpus, grows with it, and is never gathered in one place. To score, each
+shard of pairs asks the shards of words about its own, and the tokens of all documents come to their pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm import seating, shards
-from forumpulse.llm.arrays import is_first, mix
-from forumpulse.llm.shards import Shard, array_row, per_array_row, per_shard, record_rows, shard_of, sums_row
+from forumpulse.llm import shards
+from forumpulse.llm.arrays import is_first
+from forumpulse.llm.pair_counts import Tokens, Wave, count_pairs, count_words, pair_keys, scan_tokens
+from forumpulse.llm.shards import Shard, record_rows, records, shard_of
 from forumpulse.llm.shuffles import short_lived_shuffles
-from forumpulse.llm.words import small_batches, spaced_words, text_slices
+from forumpulse.llm.sweeps import PARENT_DISCOUNT, PARENT_STRENGTH, Sweep, run_sweeps
 from forumpulse.operators.joins import broadcast_if_small
-from forumpulse.store.scratch import materialize
+from forumpulse.store.scratch import materialize, materialize_and_measure
 
-PARENT_DISCOUNT, PARENT_STRENGTH = 0.5, 1.0
-
-# The hash of the token that ends a text, which is also the context of its first word.
-_END = np.uint64(0)
-
-_PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("customers", "<i4"), ("uses", "<i4")])
-_WORD = np.dtype([("word", "<u8"), ("customers", "<i8"), ("as_context", "<i4"), ("as_dish", "<i4")])
-_TABLES = np.dtype([("word", "<u8"), ("as_context", "<i8"), ("as_dish", "<i8")])
-_DRAWS = np.dtype([("openness", "<f4"), ("mass", "<f4")])
 _HASH = np.dtype("<u8")
-
 _ROW = np.dtype([("row", "<u8"), ("n_tokens", "<i4"), ("n_known", "<i4"), ("base_score", "<f8"), ("score", "<f8")])
 _FIGURES = _ROW.names[1:]
 
-Stored = Callable[[str], DataFrame]
-
-
-class _Wave(NamedTuple):
-    """The shards whose number leaves ``first`` or one of the next remainders, ``width`` in all."""
-
-    n_shards: int
-    first: int
-    width: int
-    divisor: int
-
-    def carries(self, numbers: np.ndarray) -> np.ndarray:
-        remainders = numbers - numbers // self.divisor * self.divisor
-        return (self.first <= remainders) & (remainders < self.first + self.width)
-
-
-class _Tokens(NamedTuple):
-    """For some tokens of a batch: the row, the hashes of the token before and of itself, and the pair's shard."""
-
-    owners: np.ndarray
-    contexts: np.ndarray
-    words: np.ndarray
-    shards: np.ndarray
-
-
-class _Sweep(NamedTuple):
-    """The few numbers of a seating that all shards share."""
-
-    number: int
-    strength: float
-    discount: float
-    parent_customers: float = 0.0
-    parent_tables: float = 0.0
-    parent_weight: float = 1.0
-    spare_mass: float = 0.0
-    total_mass: float = 1.0
+# Prose has about twice as many bytes per token, so only a shard with a very frequent pair is scored in parts.
+_BYTES_PER_TOKEN = 3
 
 
 def language_model_scores(
@@ -100,195 +52,57 @@ def language_model_scores(
     Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and then one end token.
     ``score`` is the text's log10 probability, and ``base_score`` that under add-one word counts, as a
     yardstick. ``n_known`` counts the tokens that training has seen, of which there were ``train_tokens``.
+    A training text has taught the model its own pairs, so only the ``perplexity`` of held-out ones is fair.
 
-    A shard stands for about ``shard_bytes`` of text. Tokens go to their shards in ``waves``, each of which
-    scans the texts, so that only that share of them is in shuffle files at any time.
+    A shard stands for about ``shard_bytes`` of text. Tokens go to their shards in up to ``waves``, each of
+    which scans the texts, so that only that share of them is in shuffle files at any time.
 
     Every input row gives one row and counts in training, also if it is repeated or has no id. A null text is
     empty and has only the end token. Without training rows, all tokens are the unknown word and score 0.
     """
     spark, text = documents.sparkSession, F.coalesce("text", F.lit(""))
-    row_key = F.xxhash64("doc_id", text).bitwiseOR(1)
-    rows = documents.select("doc_id", held_out.eqNullSafe(True), row_key, text).toDF("doc_id", "held_out", "row", "text")
-    texts = rows.drop("doc_id")
+    rows = documents.select("doc_id", held_out.eqNullSafe(True), F.xxhash64("doc_id", text).bitwiseOR(1), text)
+    rows = rows.toDF("doc_id", "held_out", "row", "text")
     with short_lived_shuffles(spark):
-        index = materialize(rows.withColumn("n_bytes", F.octet_length("text") + 1).drop("text"))
-        n_bytes = index.select(F.sum("n_bytes")).first()[0] or 0
-        n_shards = max(math.ceil(n_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-        waves = max(1, min(waves, n_shards // spark.sparkContext.defaultParallelism))
+        index, measured = materialize_and_measure(
+            rows.withColumn("n_bytes", F.octet_length("text") + 1).drop("text"), n_bytes=F.sum("n_bytes")
+        )
+        cores = spark.sparkContext.defaultParallelism
+        n_shards = max(math.ceil((measured["n_bytes"] or 0) / shard_bytes), cores)
+        waves = min(waves, n_shards // cores)
 
         # Nothing else is on disk yet while pairs are counted, so that takes two waves at a time.
-        counted = [
-            shards.store_by_kind(per_shard(_merge_pairs, _scan(texts, _pair_rows, _Wave(n_shards, first, 2, waves))))
-            for first in range(0, waves, 2)
-        ]
-        pairs, repeats, uses = (
-            reduce(DataFrame.union, [stored(kind) for stored in counted]) for kind in ("pairs", "repeats", "uses")
-        )
-        word_rows = per_array_row(partial(_word_rows, n_shards), pairs)
-        vocabulary = shards.store_by_kind(per_shard(_merge_words, word_rows))
-        n_tokens, n_words = _total(vocabulary("sizes"), 2)
+        texts = rows.select("held_out", "text")
+        counted = [count_pairs(texts, Wave(n_shards, waves, first, width=2)) for first in range(0, waves, 2)]
+        vocabulary = count_words(_union([stored("pairs") for stored in counted]), n_shards)
+        words, (n_tokens, n_words) = vocabulary("words"), shards.total(vocabulary("sizes"), 2)
 
-        sweeps = _run_sweeps(repeats, vocabulary("words"), n_words, n_shards, burn_in + n_samples, seed)
+        repeats, n_sweeps = _union([stored("repeats") for stored in counted]), burn_in + n_samples
+        sweeps = run_sweeps(repeats, words, n_words=n_words, n_shards=n_shards, n_sweeps=n_sweeps, seed=seed)
         samples, seatings = zip(*sweeps[burn_in:])
-        scorer, sums = _Scorer(samples, n_tokens, n_words), []
+        scorer, sums = _Scorer(samples, n_tokens, n_words, n_shards), []
         for number in range(waves):
-            is_due = F.col("shard") % waves == number
-            due_pairs = counted[number // 2]("pairs").where(is_due)
-            questions = per_array_row(partial(_question_rows, n_shards), due_pairs)
-            answers = per_shard(scorer.answer, questions, vocabulary("words"), *(own("totals") for own in seatings))
-            model = reduce(DataFrame.union, [due_pairs, answers, *(own("seating").where(is_due) for own in seatings)])
-            tokens = _scan(texts, _token_rows, _Wave(n_shards, number, 1, waves))
-            sums.append(materialize(_score_tokens(tokens, model, uses, scorer, n_shards, shard_bytes)))
-
-    return _per_document(index, reduce(DataFrame.union, sums), int(n_tokens))
-
-
-def _scan(texts: DataFrame, make_rows: Callable[[pa.RecordBatch, _Tokens], pa.RecordBatch], wave: _Wave) -> DataFrame:
-    """Give ``make_rows`` some megabytes of rows at a time, with those of their tokens that the wave carries."""
-
-    def due_tokens(texts: pa.Array, rows: slice) -> _Tokens:
-        split = spaced_words(texts[rows])
-        words = np.insert(split.hashes, split.bounds[1:], _END)
-        contexts, owners = np.roll(words, 1), np.repeat(np.arange(rows.start, rows.stop), split.per_text + 1)
-        homes = shard_of(_pair_keys(contexts, words), wave.n_shards)
-        due = np.flatnonzero(wave.carries(homes))
-        return _Tokens(owners[due], contexts[due], words[due], homes[due])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 8 << 20):
-            # Splitting is quickest on as much text as fits the processor's cache.
-            parts = [due_tokens(batch["text"], rows) for rows in text_slices(batch["text"], 1 << 19)]
-            yield make_rows(batch, _Tokens(*map(np.concatenate, zip(*parts))))
-
-    return texts.mapInArrow(scan, shards.SCHEMA)
-
-
-def _pair_rows(batch: pa.RecordBatch, tokens: _Tokens) -> pa.RecordBatch:
-    trains = ~batch["held_out"].to_numpy(zero_copy_only=False)[tokens.owners]
-    examples, *totals = _add_up_pairs(tokens.contexts, tokens.words, trains, None)
-    pairs = _records(_PAIR, tokens.contexts[examples], tokens.words[examples], *totals)
-    return record_rows("counts", pairs, tokens.shards[examples])
-
-
-def _token_rows(batch: pa.RecordBatch, tokens: _Tokens) -> pa.RecordBatch:
-    """For each shard the keys of its pairs. Those of one row follow the row's own key, which is odd."""
-    order, rows = shards.shard_order(tokens.shards), batch["row"].to_numpy().view(_HASH)
-    owners, homes = tokens.owners[order], tokens.shards[order]
-    starts = np.flatnonzero(is_first(owners) | is_first(homes))
-    keys = np.insert(_pair_keys(tokens.contexts, tokens.words)[order], starts, rows[owners[starts]])
-    return record_rows("tokens", keys, np.insert(homes, starts, homes[starts]), origin=rows.sum() >> 33)
-
-
-def _merge_pairs(shard: Shard) -> Iterator[pa.RecordBatch]:
-    """All pairs of a shard, and apart from them the repeated ones. Only those have a seating to draw."""
-    counts = shard.records("counts", _PAIR)
-    examples, customers, uses = _add_up_pairs(*(counts[name] for name in _PAIR.names))
-    words, places = np.unique(np.stack([counts["context"][examples], counts["word"][examples]]), return_inverse=True)
-    # In the order of their contexts, pairs compress to a quarter less.
-    order = np.argsort(places[0])
-    for kind, chosen in (("pairs", order), ("repeats", order[customers[order] > 1])):
-        is_used = np.bincount(places[:, chosen].ravel(), minlength=len(words)) > 0
-        context, word = (np.cumsum(is_used, dtype=np.int32) - 1)[places[:, chosen]]
-        yield array_row(kind, shard.number, words=words[is_used], context=context, word=word, customers=customers[chosen])
-    yield sums_row("uses", shard.number, [uses.sum()])
-
-
-def _word_rows(n_shards: int, shard: int, pairs: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Each word's training tokens, and the tables of its pairs that have one customer and so one table."""
-    words, is_single = pairs["words"], pairs["customers"] == 1
-    customers = np.bincount(pairs["word"], pairs["customers"], len(words))
-    tables = [np.bincount(pairs[side][is_single], minlength=len(words)) for side in ("context", "word")]
-    return record_rows("counts", _records(_WORD, words, customers, *tables), shard_of(words, n_shards), shard)
-
-
-def _merge_words(shard: Shard) -> Iterator[pa.RecordBatch]:
-    counts = shard.records("counts", _WORD)
-    places, words = pd.factorize(counts["word"], sort=True)
-    totals = {name: np.bincount(places, counts[name]).astype(np.int64) for name in _WORD.names[1:]}
-    yield array_row("words", shard.number, words=words, **totals)
-    yield sums_row("sizes", shard.number, [totals["customers"].sum(), np.count_nonzero(totals["customers"])])
-
-
-def _run_sweeps(
-    repeats: DataFrame, words: DataFrame, n_words: float, n_shards: int, n_sweeps: int, seed: int
-) -> list[tuple[_Sweep, Stored]]:
-    """Each sweep's shared numbers and tables. Draws are seeded by sweep and shard, so a repeated task repeats them."""
-    rng, last, draws, sweeps = np.random.default_rng(seed), _Sweep(0, strength=1.0, discount=0.75), [], []
-    for number in range(1, n_sweeps + 1):
-        seated = per_shard(partial(_seat_pairs, last, n_shards, seed), repeats, *draws)
-        swept = per_shard(partial(_seat_parent, last, seed), seated, words)
-        stored = shards.store_by_kind(swept if number < n_sweeps else swept.where(F.col("kind") != "draws"))
-        customers, tables, mass, *likelihoods = _total(stored("sums"), 3 + seating.STRENGTHS.size * seating.DISCOUNTS.size)
-        spare_mass = rng.gamma(PARENT_STRENGTH + PARENT_DISCOUNT * tables)
-        last = _Sweep(
-            number,
-            *seating.draw_strength_and_discount(np.array(likelihoods), rng),
-            parent_customers=customers,
-            parent_tables=tables,
-            parent_weight=_openness(tables, PARENT_STRENGTH, PARENT_DISCOUNT, rng) / (n_words + 1),
-            spare_mass=spare_mass / (n_words + 1),
-            total_mass=mass + spare_mass,
-        )
-        draws = [stored("draws")]
-        sweeps.append((last, stored))
-    return sweeps
-
-
-def _seat_pairs(last: _Sweep, n_shards: int, seed: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    """Draw the tables of a shard's repeated pairs. The first sweep gives each a weight that suits its count."""
-    (pairs,), rng = shard.arrays("repeats"), np.random.default_rng([seed, last.number, shard.number, 1])
-    words, weights = pairs["words"], pairs["customers"] / 2
-    if last.number:
-        draws = shard.records("draws", _DRAWS)
-        shares = (draws["mass"].astype(float) + last.spare_mass) / last.total_mass
-        weights = draws["openness"][pairs["context"]] * shares[pairs["word"]]
-    tables, sittings = seating.draw_tables(pairs["customers"], weights, last.discount, rng)
-    totals = [np.bincount(pairs[side], tables, len(words)) for side in ("context", "word")]
-    yield record_rows("tables", _records(_TABLES, words, *totals), shard_of(words, n_shards), shard.number)
-    yield array_row("seating", shard.number, tables=tables, likelihoods=seating.dish_likelihoods(sittings))
-
-
-def _seat_parent(last: _Sweep, seed: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    """Add up the tables of a shard's words, seat them in the parent, and draw what the pairs need next."""
-    sums, likelihoods = np.zeros(3), np.zeros((len(seating.STRENGTHS), len(seating.DISCOUNTS)))
-    for seated in shard.arrays("seating"):
-        likelihoods += seated["likelihoods"]
-        yield array_row("seating", shard.number, last.number, tables=seated["tables"])
-    for own in shard.arrays("words"):
-        reported, rng = shard.records("tables", _TABLES), np.random.default_rng([seed, last.number, shard.number, 2])
-        places = np.searchsorted(own["words"], reported["word"])
-        as_context, as_dish = (
-            own[side] + np.bincount(places, reported[side], len(own[side])).astype(np.int64)
-            for side in ("as_context", "as_dish")
-        )
-        in_parent, _ = seating.draw_tables(as_dish, np.full(len(as_dish), last.parent_weight), PARENT_DISCOUNT, rng)
-        mass = rng.gamma(as_dish - PARENT_DISCOUNT * in_parent)
-        draws = _records(_DRAWS, _openness(as_context, last.strength, last.discount, rng), mass)
-        sums += as_dish.sum(), in_parent.sum(), mass.sum()
-        likelihoods += seating.restaurant_likelihoods(own["customers"], as_context)
-        yield record_rows("draws", draws[places], shard.origins("tables", _TABLES), shard.number)
-        yield array_row("totals", shard.number, last.number, as_context=as_context, as_dish=as_dish, in_parent=in_parent)
-    yield sums_row("sums", shard.number, [*sums, *likelihoods.ravel()])
-
-
-def _openness(tables: np.ndarray | float, strength: float, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """A draw whose moments are the products of ``strength + discount * tables`` that further tables bring in."""
-    return discount * rng.gamma(strength / discount + tables)
-
-
-def _question_rows(n_shards: int, shard: int, pairs: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return record_rows("questions", pairs["words"], shard_of(pairs["words"], n_shards), shard)
+            stored, is_due = counted[number // 2], F.col("shard") % waves == number
+            questions = shards.per_array_row(scorer.ask, stored("pairs").where(is_due))
+            answers = shards.per_shard(scorer.answer, questions, words, *(own("totals") for own in seatings))
+            model = _union([stored("pairs"), *(own("seating") for own in seatings)]).where(is_due).union(answers)
+            n_parts = F.ceil(_BYTES_PER_TOKEN * F.col("sums")[0] / shard_bytes).cast("int").alias("n_parts")
+            parts = broadcast_if_small(stored("uses").where(is_due).select("shard", n_parts), n_shards)
+            sums.append(materialize(_score_wave(rows, Wave(n_shards, waves, number), model, parts, scorer)))
+        return _per_document(index, _union(sums), int(n_tokens))
 
 
 class _Scorer:
-    """Turns the kept seatings into probabilities."""
+    """Turns the kept seatings into probabilities, inside tasks."""
 
-    def __init__(self, samples: Sequence[_Sweep], n_tokens: float, n_words: float) -> None:
-        self._samples, self._n_tokens, self._n_words = samples, n_tokens, n_words
+    def __init__(self, samples: Sequence[Sweep], n_tokens: float, n_words: float, n_shards: int) -> None:
+        self._samples, self._n_tokens, self._n_words, self._n_shards = samples, n_tokens, n_words, n_shards
         per_sample = ("<f4", (len(samples),))
         self._answer = np.dtype([("customers", "<i8"), ("tables", *per_sample), ("in_parent", *per_sample)])
 
+    def ask(self, shard: int, pairs: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return record_rows("questions", pairs["words"], shard_of(pairs["words"], self._n_shards), shard)
+
     def answer(self, shard: Shard) -> Iterator[pa.RecordBatch]:
         """For each word asked about and each sample, the tables of its restaurant and its chance in the parent."""
         (own,) = shard.arrays("words")
@@ -302,7 +116,7 @@ class _Scorer:
         asked = answers.take(np.searchsorted(own["words"], shard.records("questions", _HASH)))
         yield record_rows("answers", asked, shard.origins("questions", _HASH), shard.number)
 
-    def score(self, n_shards: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+    def score(self, shard: Shard) -> Iterator[pa.RecordBatch]:
         """What the tokens in a shard add to the figures of their rows."""
         (pairs,), answers = shard.arrays("pairs"), shard.records("answers", self._answer)
         context, word, customers = pairs["context"], pairs["word"], pairs["customers"]
@@ -315,30 +129,41 @@ class _Scorer:
 
         keys = shard.records("tokens", _HASH)
         is_row = keys & 1 == 1
-        places = pd.Index(_pair_keys(pairs["words"][context], pairs["words"][word])).get_indexer(keys[~is_row])
+        places = pd.Index(pair_keys(pairs["words"][context], pairs["words"][word])).get_indexer(keys[~is_row])
         owners, counts = np.cumsum(is_row)[~is_row] - 1, answers["customers"][word[places]]
         base_scores = np.log10((counts + 1) / (self._n_tokens + self._n_words + 1))
         scores, rows = np.log10(chances / len(self._samples))[places], keys[is_row]
         sums = (np.bincount(owners, values) for values in (None, counts > 0, base_scores, scores))
-        yield record_rows("figures", _records(_ROW, rows, *sums), shard_of(rows, n_shards), shard.number)
+        yield record_rows("figures", records(_ROW, rows, *sums), shard_of(rows, self._n_shards), shard.number)
 
 
-def _score_tokens(
-    tokens: DataFrame, model: DataFrame, uses: DataFrame, scorer: _Scorer, n_shards: int, shard_bytes: int
-) -> DataFrame:
-    """Sum up the tokens by row. A shard with a very frequent pair is cut into parts, each with its model."""
-    n_parts = F.ceil(3 * F.col("sums")[0] / shard_bytes).cast("int")
-    parts = broadcast_if_small(uses.select("shard", n_parts.alias("n_parts")), n_shards)
+def _token_rows(parted_shards: list[int], batch: pa.RecordBatch, tokens: Tokens) -> pa.RecordBatch:
+    """For each shard the keys of its pairs, which are even. Those of one row follow that row's key, which is odd.
+
+    In a shard with several parts, the origin comes from the row, so a rerun task sends a row to the same part.
+    """
+    order = shards.shard_order(tokens.shards)
+    rows, homes = batch["row"].to_numpy().view(_HASH)[tokens.owners[order]], tokens.shards[order]
+    origins = (rows >> 33) * np.isin(homes, parted_shards)
+    starts = np.flatnonzero(is_first(rows) | is_first(homes))
+    keys = np.insert(pair_keys(tokens.contexts, tokens.words)[order], starts, rows[starts])
+    return record_rows("tokens", keys, *(np.insert(values, starts, values[starts]) for values in (homes, origins)))
+
+
+def _score_wave(rows: DataFrame, wave: Wave, model: DataFrame, parts: DataFrame, scorer: _Scorer) -> DataFrame:
+    """Sum up a wave's tokens by row. Each shard's tokens are dealt to its ``n_parts``, which all get its model."""
+    parted_shards = [shard for shard, _ in parts.where(F.col("n_parts") > 1).collect()]
+    tokens = scan_tokens(rows.select("row", "text"), partial(_token_rows, parted_shards), wave)
     split_tokens = tokens.join(parts, "shard").withColumn("part", F.col("origin") % F.col("n_parts"))
     copied_model = model.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
 
     def add_up(rows: pa.Table) -> pa.Table:
         figures = Shard(rows).records("figures", _ROW)
-        places, row_keys = pd.factorize(figures["row"])
-        return pa.table({"row": row_keys.view(np.int64), **{name: np.bincount(places, figures[name]) for name in _FIGURES}})
+        places, keys = pd.factorize(figures["row"].view(np.int64))
+        return pa.table({"row": keys, **{name: np.bincount(places, figures[name]) for name in _FIGURES}})
 
     return (
-        per_shard(partial(scorer.score, n_shards), split_tokens, copied_model, parted_by=["part"])
+        shards.per_shard(scorer.score, split_tokens, copied_model, parted_by=["part"])
         .groupBy("shard")
         .applyInArrow(add_up, "row long, " + ", ".join(f"{name} double" for name in _FIGURES))
     )
@@ -363,27 +188,5 @@ def _per_document(index: DataFrame, sums: DataFrame, train_tokens: int) -> DataF
     )
 
 
-def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """An even 64-bit hash of each pair."""
-    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words) << 1
-
-
-def _add_up_pairs(
-    contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, uses: np.ndarray | None
-) -> tuple[np.ndarray, ...]:
-    """For each distinct pair: a place where it stands, its training tokens and all its tokens."""
-    keys, places = np.unique(_pair_keys(contexts, words), return_inverse=True)
-    examples = np.empty(len(keys), np.int64)
-    examples[places] = np.arange(len(places))
-    totals = (np.bincount(places, counts).astype(np.int64) for counts in (customers, uses))
-    return examples, *totals
-
-
-def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays(columns, dtype=dtype).view(dtype, np.ndarray)
-
-
-def _total(table: DataFrame, size: int) -> list[float]:
-    """The ``sums`` of all rows, added up place by place."""
-    zeros = table.sparkSession.range(0, 1, 1, 1).select(F.array_repeat(F.lit(0.0), size))
-    return table.select("sums").union(zeros).select(Summarizer.sum(array_to_vector(F.col("sums")))).first()[0].tolist()
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from forumpulse.store.scratch import scratch_folder
 
 SCHEMA = "shard int, origin int, data binary, sums array<double>, kind string"
 
+# A written table, which gives its rows of one kind.
+Stored = Callable[[str], DataFrame]
+
 
 class Shard:
     """The rows of one shard, inside a task."""
@@ -59,13 +64,19 @@ def shard_order(shards: np.ndarray) -> np.ndarray:
     return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
 
 
-def record_rows(kind: str, records: np.ndarray, shards: np.ndarray, origin: int = 0) -> pa.RecordBatch:
-    """One row for each of ``shards`` with the records that go there, in their order."""
+def records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    """Records with these columns as their fields."""
+    return np.rec.fromarrays(columns, dtype=dtype).view(dtype, np.ndarray)
+
+
+def record_rows(kind: str, values: np.ndarray, shards: np.ndarray, origin: int | np.ndarray = 0) -> pa.RecordBatch:
+    """One row for each of ``shards`` with the records that go there, in their order; a new one for a new origin."""
     order = shard_order(shards)
-    firsts = np.flatnonzero(is_first(shards[order]))
-    offsets = (np.append(firsts, len(order)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(f"V{records.itemsize}").take(order))]
-    return _rows(kind, shards[order[firsts]], origin, pa.Array.from_buffers(pa.binary(), len(firsts), buffers))
+    origins = np.broadcast_to(origin, len(order))[order]
+    firsts = np.flatnonzero(is_first(shards[order]) | is_first(origins))
+    offsets = (np.append(firsts, len(order)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(f"V{values.itemsize}").take(order))]
+    return _rows(kind, shards[order[firsts]], origins[firsts], pa.Array.from_buffers(pa.binary(), len(firsts), buffers))
 
 
 def array_row(kind: str, shard: int, origin: int = 0, **arrays: np.ndarray) -> pa.RecordBatch:
@@ -107,15 +118,23 @@ def per_array_row(work: Callable[[int, dict[str, np.ndarray]], pa.RecordBatch],
     return table.mapInArrow(run, SCHEMA)
 
 
-def store_by_kind(table: DataFrame) -> Callable[[str], DataFrame]:
-    """Write the table to scratch. The result reads back the rows of one kind, and touches no others."""
+def store_by_kind(table: DataFrame) -> Stored:
+    """Write the table to scratch so that each kind can be read without touching the others."""
     path = scratch_folder(table.sparkSession, "shards")
     table.write.partitionBy("kind").option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     stored = table.sparkSession.read.schema(SCHEMA).parquet(path)
     return lambda kind: stored.where(F.col("kind") == kind)
 
 
-def _rows(kind: str, shards: Iterable[int], origin: int, data: pa.Array, sums: pa.Array | None = None) -> pa.RecordBatch:
+def total(table: DataFrame, size: int) -> list[float]:
+    """The ``sums`` of all rows, added up place by place; zeros if there are none."""
+    zeros = table.sparkSession.range(0, 1, 1, 1).select(F.array_repeat(F.lit(0.0), size))
+    return table.select("sums").union(zeros).select(Summarizer.sum(array_to_vector(F.col("sums")))).first()[0].tolist()
+
+
+def _rows(
+    kind: str, shards: Iterable[int], origin: int | np.ndarray, data: pa.Array, sums: pa.Array | None = None
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int32()),
