@@ -23,7 +23,7 @@ def train_toxicity(
 ) -> WindowClassifier:
     """Fit a model to the texts that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers. Only the text is an input.
 
-    The model learns from a random sample of whole texts: at most ``max_documents`` and ``max_bytes``. Null
+    One task trains it on a random sample of whole texts: at most ``max_documents`` and ``max_bytes``. Null
     labels and ids are ignored, a document labelled both ways is toxic, and repeated rows count once.
     Without any label, every text with words scores 0.018.
     """
@@ -39,11 +39,16 @@ def train_toxicity(
         .limit(max_documents)
         .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("n_bytes") <= max_bytes)
-        .toArrow()
     )
-    model = WindowClassifier(seed)
-    model.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), epochs)
-    return model
+
+    def fit(examples: pa.Table) -> pa.Table:
+        model = WindowClassifier(seed)
+        examples = examples.sort_by([("n_bytes", "ascending"), ("doc_id", "ascending")])
+        model.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), epochs)
+        return pa.table({"model": [model.to_bytes()]})
+
+    trained = sample.groupBy().applyInArrow(fit, "model binary").collect()
+    return WindowClassifier.from_bytes(trained[0].model) if trained else WindowClassifier(seed)
 
 
 def toxicity_scores(documents: DataFrame, model: WindowClassifier, toxic_from: float = TOXIC_FROM) -> DataFrame:

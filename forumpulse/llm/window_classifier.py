@@ -7,6 +7,7 @@ model has the same few megabytes for any vocabulary.
 
 from __future__ import annotations
 
+import io
 import math
 from typing import NamedTuple
 
@@ -100,6 +101,19 @@ class WindowClassifier:
         self._word_vectors = np.zeros((_VECTOR_SIZE, 1 << _WORD_BITS), np.float32)
         self._gram_vectors = np.zeros((_VECTOR_SIZE, 1 << _GRAM_BITS), np.float32)
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> WindowClassifier:
+        """The model that ``to_bytes`` saved."""
+        model, arrays = cls(), dict(np.load(io.BytesIO(saved)))
+        model._word_vectors, model._gram_vectors, model._weights = arrays.pop("words"), arrays.pop("grams"), arrays
+        return model
+
+    def to_bytes(self) -> bytes:
+        """All that the model has learned, as a NumPy archive."""
+        saved = io.BytesIO()
+        np.savez(saved, words=self._word_vectors, grams=self._gram_vectors, **self._weights)
+        return saved.getvalue()
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability among the windows of each text; 0 for a text that is null or has no words.
 
