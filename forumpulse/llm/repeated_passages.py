@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from forumpulse.llm.arrays import mix, sorted_set, spread
 from forumpulse.llm.shuffles import short_lived_shuffles
 from forumpulse.llm.words import small_batches, text_bytes
-from forumpulse.operators.joins import lookup_join
 from forumpulse.store.scratch import materialize
 
 # The hash has 16 bits and shifts by one for each byte, so it forgets a byte after 16 more.
@@ -50,7 +49,8 @@ def remove_repeated_passages(documents: DataFrame, *, min_bytes: int = 128) -> D
     chunks = texts.where(F.col("doc_id").isNotNull()).mapInArrow(_chunk_rows, "doc_id long, digest binary")
     with short_lived_shuffles(documents.sparkSession):
         holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-        shared = lookup_join(chunks, holders.where(F.col("n_copies") > 1).drop("n_copies"), ["digest"])
+        # Written out, the holders lose their partitioning, which lets Spark split the chunks of a hot digest.
+        shared = chunks.join(materialize(holders.where(F.col("n_copies") > 1).drop("n_copies")), "digest")
         is_own = F.col("doc_id") == F.col("first_id")
         per_document = materialize(
             shared.groupBy("doc_id").agg(
