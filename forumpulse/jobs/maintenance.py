@@ -22,6 +22,7 @@ from forumpulse.operators.joins import broadcast_if_small, lookup_join, same_wor
 from forumpulse.schemas import INPUT_TABLES
 from forumpulse.sources.pulls import flat_column
 from forumpulse.store.catalog import Store
+from forumpulse.store.runs import checksums
 from forumpulse.store.scratch import materialize
 from forumpulse.store.table import KeyedTable
 
@@ -59,7 +60,7 @@ def change_forums(store: Store, forums: DataFrame, run_id: str) -> DataFrame:
     ``status``, how many records were recovered, and how it stands afterwards, as in ``forum_standing``.
     """
     editions, log = store.editions("tracked_forums"), store.runs("forum_changes")
-    log.claim(run_id, forums)
+    log.claim(run_id, checksums(forums))
     old = editions.read(log.note(run_id, "old_edition", editions.latest_number()))
     new = editions.read(log.note(run_id, "new_edition", None if log.is_finished(run_id) else editions.publish(forums)))
     status = F.when(F.isnull("is_old"), "added").when(F.isnull("is_new"), "dropped").otherwise("kept")

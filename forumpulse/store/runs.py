@@ -22,10 +22,9 @@ class RunLog:
         """What the run noted under ``name``: ``value`` at its first start, and the same after every restart."""
         return self._file(run_id, name).first_value(value)
 
-    def claim(self, run_id: str, given: DataFrame) -> None:
-        """Tie the run id to these rows. It fails if the id has been used for others."""
-        sums = checksums(given)
-        if self.note(run_id, "input", sums) != sums:
+    def claim(self, run_id: str, given: list[str]) -> None:
+        """Tie the run id to the names or ``checksums`` of its input. It fails if the id has been used for others."""
+        if self.note(run_id, "input", given) != given:
             raise ValueError(f"the run id {run_id!r} was used with other input; choose a new one")
 
     def take(self, run_id: str, available: Collection[str]) -> list[str]:
