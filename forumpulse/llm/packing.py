@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.tokens import BYTES_PER_ID, pack_ids, text_encoder
+from forumpulse.llm.tokens import BYTES_PER_ID, Vocabulary, pack_ids
 from forumpulse.llm.words import small_batches
 from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.ranking import number_rows
@@ -48,12 +47,12 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, *, capacity: int, end_
     ``ids`` as little-endian 32-bit numbers. All but a document's first piece are full. A null or empty text
     gives one piece with the end id alone. Repeated rows and rows without an id are cut like any other.
     """
-    tokenizer_json, ending = Path(tokenizer_file).read_text(encoding="utf-8"), pack_ids([end_id])
+    vocabulary, ending = Vocabulary(tokenizer_file), pack_ids([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for batch in small_batches(batches):
-            encode = encode or text_encoder(tokenizer_json)
+            encode = encode or vocabulary.encoder()
             pieces = []
             for row, text in enumerate(batch["text"].to_pylist()):
                 ids = encode(text or "") + ending

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from functools import cache
+from pathlib import Path
 
-import regex
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,53 +16,68 @@ BYTES_PER_ID = 4
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
 _BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MAX_REMEMBERED_PARTS = 500_000
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def text_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids. It adds no special tokens, and takes their names as plain text.
-
-    Byte-level tokenizers spend most of their time on offsets that are not needed here. For them the text is
-    cut directly and the ids of recurring parts are remembered, which gives the same ids several times faster.
-    """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _is_plain_byte_level(tokenizer):
-        return lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-    cut, ids_of = regex.compile(_BYTE_LEVEL_PARTS).findall, _PartIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, cut(text, concurrent=False)))
-
-
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    cutter = tokenizer.pre_tokenizer
-    return (
-        isinstance(cutter, ByteLevel)
-        and cutter.use_regex
-        and not cutter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
+class Vocabulary:
+    """The content of a tokenizer file. It travels with the tasks, so executors need no copy of the file."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self._json = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._ranks = _byte_ranks(json.loads(self._json))
+
+    def encoder(self) -> Callable[[str], bytes]:
+        """A function from a text to its packed ids. It adds no special tokens, and takes their names as text.
+
+        ``tokenizers`` spends most of its time on offsets that are not needed here. So plain byte-level
+        merges are left to ``tiktoken``, which gives the same ids about six times faster.
+        """
 
+        @cache
+        def tokenizer() -> Tokenizer:
+            loaded = Tokenizer.from_str(self._json)
+            loaded.encode_special_tokens = True
+            loaded.no_truncation()
+            loaded.no_padding()
+            return loaded
 
-class _PartIds(dict):
-    """The packed ids of a part of a text, worked out when it is first asked for."""
+        def encode(text: str) -> bytes:
+            return pack_ids(tokenizer().encode(text, add_special_tokens=False).ids)
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._merge = tokenizer.model.tokenize
-        # Printable bytes stand for themselves in the vocabulary, and the others follow from U+0100 on.
-        alphabet = set(ByteLevel.alphabet())
-        stand_ins = iter(range(256, 512))
-        self._letters = "".join(chr(byte if chr(byte) in alphabet else next(stand_ins)) for byte in range(256))
+        if self._ranks is None:
+            return encode
+        merger = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PARTS, mergeable_ranks=self._ranks, special_tokens={})
 
-    def __missing__(self, part: str) -> bytes:
-        ids = pack_ids([token.id for token in self._merge(part.encode().decode("latin-1").translate(self._letters))])
-        if len(self) < _MAX_REMEMBERED_PARTS and len(part) <= 32:
-            self[part] = ids
-        return ids
+        def encode_quickly(text: str) -> bytes:
+            try:
+                return pack_ids(merger.encode_to_numpy(text, disallowed_special=()))
+            except ValueError:
+                # Its pattern matcher gives up on a very long run of white space.
+                return encode(text)
+
+        return encode_quickly
+
+
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return np.asarray(ids, "<u4").tobytes()
+
+
+def _byte_ranks(description: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer does nothing but merge bytes in the order of those ids."""
+    model, cutter = description["model"], description["pre_tokenizer"] or {}
+    is_plain = (
+        (model.get("type"), cutter.get("type"), description["normalizer"]) == ("BPE", "ByteLevel", None)
+        and cutter.get("use_regex", True)
+        and not cutter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(token["special"] for token in description["added_tokens"])
+    )
+    if not is_plain:
+        return None
+    alphabet, merged = set(ByteLevel.alphabet()), ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if not alphabet <= model["vocab"].keys() or merged != sorted(set(merged), key=model["vocab"].get):
+        return None
+    # Printable bytes stand for themselves in the vocabulary, and the others follow from U+0100 on.
+    stand_ins = iter(range(256, 512))
+    byte_of = {byte if chr(byte) in alphabet else next(stand_ins): byte for byte in range(256)}
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in (*alphabet, *merged)}

@@ -2,9 +2,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from functools import cache
-from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,18 +12,18 @@ from tokenizers import Tokenizer
 
 from forumpulse.llm import queries
 from forumpulse.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_best_fit
-from forumpulse.llm.tokens import pack_ids, text_encoder
+from forumpulse.llm.tokens import Vocabulary, pack_ids
 from tests.llm.support import ODD_TEXTS, documents, in_order, tokenizer_file, with_clashes
-from tests.support import dicts, frame, tuples
+from tests.support import dicts, frame
 
-FRAGMENTS = [*"aZ9'.é語😀 \t\r\n\x0b\x1c\x85  ​́²", "  ", "'s", "'LL", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9'.é語😀² \t\r\n\x0b\x1c\x85\xa0\N{EM SPACE}\N{COMBINING TILDE}", "'s", "'LL", " the", "<|endoftext|>"]
 
 
 @cache
 def encoders(name: str = queries.TOKENIZER_NAME):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    own = text_encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    own = Vocabulary(tokenizer_file(name)).encoder()
     return own, lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -43,6 +43,12 @@ def test_ids_equal_those_of_the_tokenizer(name, text):
     assert own(text) == pack_ids(plain(text))
 
 
+def test_ids_of_the_sample_and_of_endless_white_space_equal_those_of_the_tokenizer(sample_dir):
+    own, plain = encoders()
+    for text in [*pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist(), " " * 1_100_000 + "a"]:
+        assert own(text or "") == pack_ids(plain(text))
+
+
 @given(st.lists(st.integers(1, 20), max_size=80))
 @settings(deadline=None, database=None)
 def test_plan_fills_sequences_as_best_fit_does_piece_by_piece(lengths):
@@ -70,10 +76,10 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
         ids = [*encoders()[1](text), 2]
         ends = range(len(ids) % 64 or 64, len(ids) + 1, 64)
         expected += [(doc_id, piece, max(end - 64, 0), ids[max(end - 64, 0) : end]) for piece, end in enumerate(ends)]
-    restored = [
-        (row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][row["offset"] :][: row["length"]].tolist())
-        for row in rows
-    ]
+    restored = []
+    for row in rows:
+        ids = sequences[row["sequence_id"]][row["offset"] : row["offset"] + row["length"]]
+        restored.append((row["doc_id"], row["piece"], row["start"], ids.tolist()))
     assert in_order(restored) == in_order(expected)
 
 
