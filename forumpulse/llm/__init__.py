@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry their code with them, so executors need only the third-party packages.
+# Tasks carry their code with them, so executors need only the third-party packages. Code that runs in a task
+# must name the functions that it calls, not their module, or that would go along with all its imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

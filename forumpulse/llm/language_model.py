@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from forumpulse.llm import shards
 from forumpulse.llm.arrays import is_first
 from forumpulse.llm.pair_counts import Tokens, Wave, count_pairs, count_words, pair_keys, scan_tokens
-from forumpulse.llm.shards import Shard, record_rows, records, shard_of
+from forumpulse.llm.shards import Shard, record_rows, records, shard_of, shard_order
 from forumpulse.llm.shuffles import short_lived_shuffles
 from forumpulse.llm.sweeps import PARENT_DISCOUNT, PARENT_STRENGTH, Sweep, run_sweeps
 from forumpulse.operators.joins import broadcast_if_small
@@ -142,7 +142,7 @@ def _token_rows(parted_shards: list[int], batch: pa.RecordBatch, tokens: Tokens)
 
     In a shard with several parts, the origin comes from the row, so a rerun task sends a row to the same part.
     """
-    order = shards.shard_order(tokens.shards)
+    order = shard_order(tokens.shards)
     rows, homes = batch["row"].to_numpy().view(_HASH)[tokens.owners[order]], tokens.shards[order]
     origins = (rows >> 33) * np.isin(homes, parted_shards)
     starts = np.flatnonzero(is_first(rows) | is_first(homes))
