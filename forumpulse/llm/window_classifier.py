@@ -21,7 +21,6 @@ from forumpulse.llm.words import bare_words, bytes_at, text_slices
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 56
-_USUAL_WINDOWS = 16
 
 _WORD_BITS, _GRAM_BITS = 17, 17
 _VECTOR_SIZE = 8
@@ -40,6 +39,9 @@ _NETWORK_RATE, _VECTOR_RATE = 0.003, 0.05
 # Texts with label 1 are few and show it only here and there, so more of their windows are drawn.
 _DRAWS_BY_LABEL = np.array([1, 4])
 
+# Every window is one more chance of a false alarm, so a text gives one hard example for this many of them.
+_WINDOWS_PER_HARD_EXAMPLE = 4
+
 
 class Spellings(NamedTuple):
     """Some words by the rows that they have in the model's tables: one each, and ``n_grams`` for their runs."""
@@ -85,7 +87,9 @@ class Windows:
         owners, places = spread(n_grams)
         past_stems = places - n_stems[owners]
         is_stem = past_stems < 0
-        grams = bytes_at(words.data, starts[owners] + (past_stems - 1) * ~is_stem, 4 + places * is_stem)
+        # A stem ends with the space after its word, or a window's score would depend on the text around it.
+        n_bytes = np.where(is_stem, np.minimum(4 + places, lengths[owners] + 1), 4)
+        grams = bytes_at(words.data, starts[owners] + (past_stems - 1) * ~is_stem, n_bytes)
         gram_rows = mix(grams + grams + is_stem) >> (64 - _GRAM_BITS)
         word_rows = words.hashes[examples] >> (64 - _WORD_BITS)
         return Spellings(word_rows.view(np.int64), gram_rows.view(np.int64), n_grams)
@@ -115,22 +119,19 @@ class WindowClassifier:
         return saved.getvalue()
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The highest probability among the windows of each text; 0 for a text that is null or has no words.
-
-        Every window is one more chance of a false alarm, so the odds of a long text are lowered in proportion.
-        """
+        """The highest probability among the windows of each text; 0 for a text that is null or has no words."""
         scores = np.zeros(len(texts))
         for rows in text_slices(texts, 2 << 20):
             windows = Windows(texts[rows])
-            excess = np.maximum(np.bincount(windows.owners) / _USUAL_WINDOWS, 1)[windows.owners]
-            np.maximum.at(scores[rows], windows.owners, sigmoid(self._logits(windows) - np.log(excess)))
+            np.maximum.at(scores[rows], windows.owners, sigmoid(self._logits(windows)))
         return scores
 
     def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int) -> None:
         """Learn from labels of whole texts, which do not say which window earned them.
 
         At first, random windows take their text's label. In the last epoch, each text is stood for by the
-        window that scores highest: the likeliest cause of a 1, and the hardest case of a 0.
+        windows that score highest: the few likeliest causes of a 1, and the hardest cases of a 0, of which
+        a longer text gives more.
         """
         optimizer = _Adam(self._weights)
         for epoch in range(epochs):
@@ -142,14 +143,17 @@ class WindowClassifier:
                 self._update(Windows(examples.take(chosen)), targets[chosen], optimizer)
 
     def _examples(self, texts: pa.Array, labels: np.ndarray, at_random: bool) -> tuple[pa.Array, np.ndarray]:
-        """The words and label of each text's highest window, or of some random ones: more if the texts are few."""
+        """The words and label of each text's highest windows, or of random ones: more if the texts are few."""
         n_draws = _DRAWS_BY_LABEL[labels] * math.ceil(_MIN_UPDATES_PER_EPOCH * _WINDOWS_PER_UPDATE / max(len(texts), 1))
         examples, targets = [], []
         for rows in text_slices(texts, 2 << 20):
             windows = Windows(texts[rows])
             priorities = self._rng.random(len(windows.owners)) if at_random else self._logits(windows)
-            _, places = spread(np.bincount(windows.owners))
-            is_taken = places < (n_draws[rows][windows.owners] if at_random else 1)
+            n_windows = np.bincount(windows.owners, minlength=len(labels[rows]))
+            n_hard = -(-n_windows // _WINDOWS_PER_HARD_EXAMPLE)
+            n_hard = np.where(labels[rows] == 1, np.minimum(n_hard, _DRAWS_BY_LABEL[1]), n_hard)
+            _, places = spread(n_windows)
+            is_taken = places < (n_draws[rows] if at_random else n_hard)[windows.owners]
             chosen = np.lexsort([-priorities, windows.owners])[is_taken]
             examples += map(windows.text_of, chosen)
             targets += labels[rows][windows.owners[chosen]].tolist()

@@ -70,6 +70,24 @@ def test_unseen_forms_are_found_at_the_very_end_of_a_long_text(model):
     assert (model.scores(pa.array([clean, f"{clean} ZWOXHOPS, ba zwoxfully!"])) >= 0.3).tolist() == [False, True]
 
 
+@pytest.mark.parametrize("n_words", [20_000, 200_000])
+def test_a_passage_scores_the_same_in_a_text_of_any_length(model, n_words):
+    clean, middle = prose("harmless", n_words).split(), n_words // 2 // WINDOW_STRIDE * WINDOW_STRIDE
+    planted = [*clean[: middle + 20], *INSULTS[:2], *clean[middle + 20 :]]
+    texts = [" ".join(words) for words in (clean, planted, planted[middle : middle + WINDOW_WORDS])]
+    without, within, alone = model.scores(pa.array(texts))
+    assert without < 0.3 <= within and within == pytest.approx(alone, abs=1e-4)
+
+
+def test_a_longer_clean_text_gives_more_of_its_hardest_windows(model):
+    texts = pa.array([prose("short", 50), prose("long", 5_000), None])
+    windows = Windows(texts[1:2])
+    scores = model.scores(pa.array(map(windows.text_of, range(len(windows.owners))), pa.string()))
+    examples, targets = model._examples(texts, np.zeros(3, int), at_random=False)
+    assert len(examples) > 20 and not targets.any()
+    assert model.scores(examples[1:]) == pytest.approx(np.sort(scores)[::-1][: len(examples) - 1], abs=1e-5)
+
+
 def test_odd_rows_get_scores_and_texts_without_words_get_zero(spark, model):
     scores = dicts(toxicity_scores(documents(spark, ODD_TEXTS), model))
     assert len(scores) == len(ODD_TEXTS) and all(0 <= row["score"] < 0.3 for row in scores)
