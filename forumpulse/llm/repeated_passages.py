@@ -3,6 +3,10 @@
 A gear hash rolls over the bytes of each text, and a chunk ends wherever it is lowest within 16 bytes to either
 side. Cuts depend only on the text around them, so a passage gives the same chunks wherever it stands. Taking
 local minima instead of testing a bit mask keeps chunks near 33 bytes, so short passages are found as well.
+
+A repeat seldom starts or ends at a cut, so what is judged are windows: the shortest passages from and to every
+word. A chunk whose copies all have the same surroundings settles the windows around it. The windows that stay
+open, mostly at the edges of repeats, are matched by digests of their own.
 """
 
 from __future__ import annotations
@@ -10,11 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.llm.arrays import mix, sorted_set, spread
@@ -30,6 +35,15 @@ _GEARS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # Text that repeats itself within the reach has no minima, and is cut at this length.
 _MAX_CHUNK_BYTES = 120
 
+# A cut at a minimum depends on this many bytes before and after it.
+_LEAD, _TRAIL = 2 * _REACH, _REACH
+
+# In a run of this many bytes without a space, a passage may start and end at any character.
+_UNSPACED_BYTES = 2 * _REACH
+
+# What is known of a chunk or window: it has no copy, is the first copy, is a later one, or is not settled yet.
+_UNIQUE, _FIRST, _LATER, _OPEN = range(4)
+
 _WHOLE_WORDS = re.compile(rb"(?<!\S)\S(?:.*\S)?(?=\s)", re.DOTALL)
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -37,8 +51,8 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 def remove_repeated_passages(documents: DataFrame, *, min_bytes: int = 128) -> DataFrame:
     """Each document's ``text`` without the passages that came earlier, in it or in a document with a lower id.
 
-    A passage is a run of at least ``min_bytes`` of chunks that came earlier; shorter stock phrases stay. It
-    is trimmed to whole words, and about 40 bytes at either end lie in other chunks and stay too.
+    A passage is a run of whole words with at least ``min_bytes``, and goes from its first word to its last;
+    shorter stock phrases stay. In a script that is written without spaces, characters stand for words.
     ``removed_spans`` are offsets into the UTF-8 bytes of the old text. ``shared_bytes`` also counts the
     passages that this document holds first and keeps.
 
@@ -46,23 +60,28 @@ def remove_repeated_passages(documents: DataFrame, *, min_bytes: int = 128) -> D
     Rows with the same id do not remove anything from each other.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    chunks = texts.where(F.col("doc_id").isNotNull()).mapInArrow(_chunk_rows, "doc_id long, digest binary")
+    has_id = F.col("doc_id").isNotNull()
+
+    def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_chunk_rows(batch, min_bytes) for batch in small_batches(batches))
+
+    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            windows = _Windows(batch, min_bytes)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(windows.open_rows), "digest": windows.open_digests})
+
     with short_lived_shuffles(documents.sparkSession):
-        holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-        # Written out, the holders lose their partitioning, which lets Spark split the chunks of a hot digest.
-        shared = chunks.join(materialize(holders.where(F.col("n_copies") > 1).drop("n_copies")), "digest")
-        is_own = F.col("doc_id") == F.col("first_id")
-        per_document = materialize(
-            shared.groupBy("doc_id").agg(
-                F.collect_set(F.when(is_own, F.col("digest"))).alias("own"),
-                F.collect_set(F.when(~is_own, F.col("digest"))).alias("earlier"),
-            )
-        )
+        chunks = texts.where(has_id).mapInArrow(chunk_rows, "doc_id long, digest binary, surroundings long")
+        shared_chunks = _shared(chunks, "chunks", is_open=F.min("surroundings") != F.max("surroundings"))
+        chunked = texts.join(shared_chunks, "doc_id", "left")
+        open_windows = materialize(chunked.where(has_id).mapInArrow(window_rows, "doc_id long, digest long"))
+        shared_windows = _shared(open_windows, "windows", is_open=F.lit(False))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = zip(chunk_texts(batch["text"]), batch["own"].to_pylist(), batch["earlier"].to_pylist())
-            results = [_remove_from(*chunked, own or [], earlier or [], min_bytes) for chunked, own, earlier in rows]
+            windows = _Windows(batch, min_bytes)
+            windows.settle(batch["windows"])
+            results = map(_remove_from, windows.texts(), windows.spans(_FIRST, _LATER), windows.spans(_LATER))
             kept, shared_bytes, removed_bytes, spans = zip(*results)
             was_null = batch["text"].is_null().to_numpy(zero_copy_only=False)
             yield pa.record_batch(
@@ -75,7 +94,7 @@ def remove_repeated_passages(documents: DataFrame, *, min_bytes: int = 128) -> D
                 }
             )
 
-    return texts.join(per_document, "doc_id", "left").mapInArrow(
+    return chunked.join(shared_windows, "doc_id", "left").mapInArrow(
         remove,
         "doc_id long, text string, shared_bytes long, removed_bytes long,"
         " removed_spans array<struct<start: long, end: long>>",
@@ -84,6 +103,81 @@ def remove_repeated_passages(documents: DataFrame, *, min_bytes: int = 128) -> D
 
 def chunk_texts(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
     """Each text in UTF-8, with the offsets at which its chunks start and the last one ends."""
+    return _cut(texts).per_text()
+
+
+def gear_hashes(data: bytes) -> np.ndarray:
+    """The value of ``hash = 2 * hash + gear[byte]`` after every byte, in four passes instead of one step per byte."""
+    hashes = _GEARS.take(np.frombuffer(data, np.uint8))
+    for width in _DOUBLINGS:
+        hashes[width:] += hashes[:-width] << width
+    return hashes
+
+
+class _Chunks(NamedTuple):
+    """Some texts end to end, where each starts and ends, all cuts, and those of them that lie at a minimum."""
+
+    joined: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    cuts: np.ndarray
+    minima: np.ndarray
+
+    def per_text(self) -> Iterator[tuple[bytes, list[int]]]:
+        joined, starts, ends, cuts, _ = self
+        for start, end, first, last in zip(starts, ends, np.searchsorted(cuts, starts), np.searchsorted(cuts, ends)):
+            yield joined[start:end], (cuts[first : last + 1] - start).tolist()
+
+
+class _Windows:
+    """The windows of a batch's ``text``, settled as far as its shared ``chunks`` allow."""
+
+    def __init__(self, batch: pa.RecordBatch, min_bytes: int) -> None:
+        self._chunks = chunks = _cut(batch["text"])
+        self._starts, self._ends = starts, ends = _window_spans(chunks, min_bytes)
+
+        of_chunks, firsts = np.full(len(chunks.cuts) - 1, _UNIQUE), np.searchsorted(chunks.cuts, chunks.starts)
+        for first, (data, cuts), shared in zip(firsts, chunks.per_text(), batch["chunks"].to_pylist()):
+            if shared:
+                of_chunks[first : first + len(cuts) - 1] = _verdicts(_digests(data, cuts), shared)
+
+        # A chunk speaks for a window if every copy of the window has its cuts, and its surroundings hold the window.
+        at_minimum = np.isin(chunks.cuts, chunks.minima, kind="table")
+        telling = np.flatnonzero(at_minimum[:-1] & at_minimum[1:] & (of_chunks != _OPEN))
+        nearest = np.searchsorted(chunks.cuts[telling], starts + _LEAD)
+        is_settled = np.append(chunks.cuts[telling + 1], len(chunks.joined))[nearest] + _TRAIL <= ends
+        is_settled &= ends - starts <= min_bytes + _LEAD
+        self._verdicts = np.where(is_settled, np.append(of_chunks[telling], _OPEN)[nearest], _OPEN)
+
+        self._open = np.flatnonzero(~is_settled)
+        spans = zip(starts[self._open].tolist(), ends[self._open].tolist())
+        self.open_rows = np.searchsorted(chunks.ends, starts[self._open])
+        self.open_digests = _signed([xxhash.xxh3_64_intdigest(chunks.joined[start:end]) for start, end in spans])
+
+    def settle(self, shared_windows: pa.Array) -> None:
+        """Judge the open windows by those that each text shares."""
+        bounds = np.searchsorted(self.open_rows, np.arange(len(shared_windows) + 1))
+        self._verdicts[self._open] = _UNIQUE
+        for (first, last), shared in zip(pairwise(bounds), shared_windows.to_pylist()):
+            if shared:
+                self._verdicts[self._open[first:last]] = _verdicts(self.open_digests[first:last].tolist(), shared)
+
+    def texts(self) -> Iterator[bytes]:
+        return (self._chunks.joined[start:end] for start, end in zip(self._chunks.starts, self._chunks.ends))
+
+    def spans(self, *verdicts: int) -> list[list[tuple[int, int]]]:
+        """For each text, the stretches that its windows with these verdicts cover."""
+        chosen = np.isin(self._verdicts, verdicts, kind="sort")
+        starts, ends = self._starts[chosen], np.maximum.accumulate(self._ends[chosen])
+        gaps = np.flatnonzero(starts[1:] > ends[:-1])
+        starts, ends = np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
+        offsets, spans = self._chunks.starts.tolist(), [[] for _ in self._chunks.starts]
+        for row, start, end in zip(np.searchsorted(self._chunks.ends, starts), starts.tolist(), ends.tolist()):
+            spans[row].append((start - offsets[row], end - offsets[row]))
+        return spans
+
+
+def _cut(texts: pa.Array) -> _Chunks:
     joined, starts, ends = text_bytes(texts, gap=2 * _REACH)
     hashes = gear_hashes(joined)
     lowest = hashes
@@ -93,54 +187,82 @@ def chunk_texts(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
     minima = np.flatnonzero((middle < before) & (middle <= after)) + _REACH + 1
     cuts = sorted_set(np.concatenate([minima, starts, ends, [len(joined)]]))
     chunks, pieces = spread(-(-np.diff(cuts) // _MAX_CHUNK_BYTES))
-    cuts = cuts[chunks] + pieces * _MAX_CHUNK_BYTES
-    for start, end, first, last in zip(starts, ends, np.searchsorted(cuts, starts), np.searchsorted(cuts, ends)):
-        yield joined[start:end], (cuts[first : last + 1] - start).tolist()
+    return _Chunks(joined, starts, ends, cuts[chunks] + pieces * _MAX_CHUNK_BYTES, minima)
 
 
-def gear_hashes(data: bytes) -> np.ndarray:
-    """The value of ``hash = 2 * hash + gear[byte]`` after every byte, in four passes instead of one step per byte."""
-    hashes = _GEARS.take(np.frombuffer(data, np.uint8))
-    for width in _DOUBLINGS:
-        hashes[width:] += hashes[:-width] << width
-    return hashes
+def _window_spans(chunks: _Chunks, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, in order, of the shortest passage from every word and the shortest one to it."""
+    data = np.frombuffer(chunks.joined, np.uint8)
+    unspaced = inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    for width in (*_DOUBLINGS, _REACH):
+        unspaced = unspaced[:-width] & unspaced[width:]
+    is_start, is_end, is_character = inside & ~np.roll(inside, 1), ~inside & np.roll(inside, 1), data & 0xC0 != 0x80
+    is_start[: len(unspaced)] |= unspaced & is_character[: len(unspaced)]
+    is_end[_UNSPACED_BYTES:] |= unspaced[:-1] & is_character[_UNSPACED_BYTES:]
+    firsts, lasts = np.flatnonzero(is_start), np.flatnonzero(is_end)
+
+    ahead = np.append(lasts, len(data))[np.searchsorted(lasts, firsts + min_bytes)]
+    behind = np.searchsorted(firsts, lasts - min_bytes, side="right") - 1
+    is_new = (behind >= 0) & (ahead[behind] != lasts)
+    starts, ends = np.append(firsts, firsts[behind[is_new]]), np.append(ahead, lasts[is_new])
+    in_one_text = np.flatnonzero(ends <= chunks.ends[np.searchsorted(chunks.ends, starts)])
+    order = in_one_text[np.argsort(starts[in_one_text], kind="stable")]
+    return starts[order], ends[order]
 
 
 def _digests(data: bytes, cuts: Sequence[int]) -> list[bytes]:
     return [xxhash.xxh3_128_digest(data[start:end]) for start, end in pairwise(cuts)]
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        digests = pa.array([_digests(*chunked) for chunked in chunk_texts(batch["text"])], pa.list_(pa.binary()))
-        doc_ids = batch["doc_id"].take(digests.value_parent_indices())
-        yield pa.record_batch({"doc_id": doc_ids, "digest": digests.flatten()})
+def _signed(digests: list[int]) -> np.ndarray:
+    return np.array(digests, np.uint64).view(np.int64)
+
+
+def _chunk_rows(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Each chunk's digest, and that of its ``surroundings``: the chunk with ``min_bytes`` to either side."""
+    chunked = list(chunk_texts(batch["text"]))
+    digests, surroundings = pa.array([_digests(*text) for text in chunked], pa.list_(pa.binary())), []
+    for data, cuts in chunked:
+        padded = b" " * min_bytes + data + b" " * min_bytes
+        surroundings += [xxhash.xxh3_64_intdigest(padded[start : end + 2 * min_bytes]) for start, end in pairwise(cuts)]
+    doc_ids = batch["doc_id"].take(digests.value_parent_indices())
+    return pa.record_batch({"doc_id": doc_ids, "digest": digests.flatten(), "surroundings": _signed(surroundings)})
+
+
+def _shared(rows: DataFrame, name: str, is_open: Column) -> DataFrame:
+    """Each document's digests that have copies: those it holds first, those held earlier, and the open ones."""
+    holders = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), is_open.alias("is_open")
+    )
+    # Written out, the holders lose their partitioning, which lets Spark split the rows of a hot digest.
+    shared = rows.join(materialize(holders.where(F.col("n_copies") > 1).drop("n_copies")), "digest")
+    is_own, is_settled = F.col("doc_id") == F.col("first_id"), ~F.col("is_open")
+    kinds = {"own": is_settled & is_own, "earlier": is_settled & ~is_own, "open": ~is_settled}
+    lists = (F.collect_set(F.when(is_kind, F.col("digest"))).alias(kind) for kind, is_kind in kinds.items())
+    return materialize(shared.groupBy("doc_id").agg(F.struct(*lists).alias(name)))
+
+
+def _verdicts(digests: list, shared: dict[str, list]) -> list[int]:
+    """What is known of each of a text's digests, given in the order of the text."""
+    kinds = {"own": _FIRST, "earlier": _LATER, "open": _OPEN}
+    known, verdicts = {digest: verdict for kind, verdict in kinds.items() for digest in shared[kind]}, []
+    for digest in digests:
+        verdicts.append(known.get(digest, _UNIQUE))
+        if verdicts[-1] == _FIRST:
+            known[digest] = _LATER
+    return verdicts
 
 
 def _remove_from(
-    data: bytes, cuts: list[int], own: list[bytes], earlier: list[bytes], min_bytes: int
+    data: bytes, shared: list[tuple[int, int]], later: list[tuple[int, int]]
 ) -> tuple[bytes, int, int, list[tuple[int, int]]]:
     """What is left of a text, its shared bytes, its removed bytes and their spans."""
-    if not own and not earlier:
-        return data, 0, 0, []
-    digests, shared, seen = _digests(data, cuts), {*own, *earlier}, set(earlier)
-    came_earlier = []
-    for digest in digests:
-        came_earlier.append(digest in seen)
-        seen.add(digest)
-    shared_spans = _passages(data, cuts, [digest in shared for digest in digests], min_bytes)
-    removed = _passages(data, cuts, came_earlier, min_bytes)
+    shared_spans, removed = ([_trim(data, *span) for span in spans] for spans in (shared, later))
     edges = [0, *(edge for span in removed for edge in span), len(data)]
     kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return kept, sum(end - start for start, end in shared_spans), len(data) - len(kept), removed
 
 
-def _passages(data: bytes, cuts: list[int], marked: list[bool], min_bytes: int) -> list[tuple[int, int]]:
-    """The spans of the runs of marked chunks that are long enough."""
-    edges = [cuts[place] for place, (left, right) in enumerate(pairwise([False, *marked, False])) if left != right]
-    return [_trim(data, start, end) for start, end in zip(edges[::2], edges[1::2]) if end - start >= min_bytes]
-
-
 def _trim(data: bytes, start: int, end: int) -> tuple[int, int]:
     """Shrink a span to whole words or, in a script that is written without spaces, to whole characters."""
     with_neighbours = (data[start - 1 : start] or b" ") + data[start:end] + (data[end : end + 1] or b" ")

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+import re
+from itertools import combinations, pairwise
+from os.path import commonprefix
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
 from forumpulse.llm.repeated_passages import chunk_texts, gear_hashes, remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose, reworded
 from tests.support import dicts, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -45,7 +48,44 @@ def test_a_passage_stays_only_in_its_first_document(spark):
         else:
             ((start, end),) = (span.values() for span in row["removed_spans"])
             assert row["text"] == whole[:start] + whole[end:] and row["removed_bytes"] == end - start
-            assert f" {whole[start:end]} " in f" {passage} " and end - start > len(passage) / 3
+            # Neighbouring words that an earlier copy happens to have too are part of the repeat.
+            copies = [parts[doc_id] for doc_id in range(row["doc_id"] - 40, 0, -40)]
+            lead = max((commonprefix([before.split()[::-1], copy[0].split()[::-1]]) for copy in copies), key=len)
+            trail = max((commonprefix([after.split(), copy[2].split()]) for copy in copies), key=len)
+            assert whole[start:end] == " ".join([*lead[::-1], passage, *trail])
+
+
+@pytest.mark.parametrize("n_letters", [2, 3, 5])
+def test_passages_of_51_short_words_go_whole(spark, n_letters):
+    rng = random.Random(n_letters)
+    passages = [" ".join("".join(rng.choices(ascii_lowercase, k=n_letters)) for _ in range(51)) for _ in range(60)]
+    parts = [(f"{prose(n, n)} a{n} ", passages[n % 60], f" z{n} {prose(-n - 1, 30)}") for n in range(180)]
+    result = remove_repeated_passages(documents(spark, enumerate(map("".join, parts))))
+    assert tuples(result.select("doc_id", "text", "shared_bytes")) == [
+        (n, before + passage * (n < 60) + after, len(passage)) for n, (before, passage, after) in enumerate(parts)
+    ]
+
+
+def test_removed_spans_equal_those_of_comparing_all_runs_of_words(spark):
+    """The texts are overlapping extracts, so a passage's chunks often come first in some other passage."""
+    rng, source, texts = random.Random(0), prose("source", 2_500).split(), []
+    for _ in range(80):
+        extracts = [source[start : start + rng.randint(5, 90)] for start in rng.choices(range(2_400), k=2)]
+        texts.append(" ".join(word for extract in rng.choices(extracts, k=3) for word in extract))
+    texts += [*texts[:5], *(reworded(text, 2) for text in texts[5:15])]
+
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        marks = bytearray(len(text))
+        for (start, _), (_, end) in combinations((word.span() for word in re.finditer(r"\S+", text)), 2):
+            # A longer run is made up of two overlapping ones.
+            if 128 <= end - start <= 300:
+                if text[start:end] in seen:
+                    marks[start:end] = b"x" * (end - start)
+                seen.add(text[start:end])
+        expected[doc_id] = [run.span() for run in re.finditer(b"x+", marks)]
+    result = dicts(remove_repeated_passages(documents(spark, enumerate(texts))))
+    assert {row["doc_id"]: [tuple(span.values()) for span in row["removed_spans"]] for row in result} == expected
 
 
 def test_copies_and_repeats_within_a_text_go_but_stock_phrases_stay(spark):
