@@ -65,6 +65,19 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark):
     assert len(everything) >= 95 and len(found) >= 0.97 * len(everything)
 
 
+def test_a_space_fitted_to_a_small_sample_finds_what_checking_every_passage_finds(spark):
+    rng = random.Random(1)
+    items = [prose(("sampled", number), rng.randint(12, 70)) for number in range(250)]
+    texts = [amid_prose(reworded(item, len(item.split()) // 4, seed), seed) for seed, item in enumerate(items[:100])]
+    corpus, benchmark = documents(spark, enumerate(texts)), frame(spark, "item_id long, text string", enumerate(items))
+
+    found, everything = (
+        set(tuples(find_leaks(corpus, benchmark, settings).select("doc_id", "item_id")))
+        for settings in (SearchSettings(sample_words=700), SearchSettings(min_cosine=-np.inf))
+    )
+    assert found <= everything and len(everything) >= 95 and len(found) >= 0.97 * len(everything)
+
+
 def test_an_answer_confirms_a_loose_match_and_short_items_must_be_whole(spark):
     question = " ".join(f"term{number}" for number in range(30))
     loose = " ".join(word if place < 15 else "other" for place, word in enumerate(question.split()))
