@@ -44,15 +44,15 @@ class SearchSettings:
     A passage is a candidate from ``min_cosine`` on; for an item shorter than a passage, that is lowered by
     the root of its share. An item has leaked at ``min_overlap``, or at ``min_overlap_with_answer`` if its
     answer stands nearby. The latent space has ``rank`` dimensions and is fitted, with equal weight, to the
-    benchmark and to a sample of about ``sample_words`` of the corpus. Frequencies and the search cover all of
-    it. The benchmark is searched for in blocks of about ``block_bytes``, each with a space of its own.
+    benchmark and to every passage of the corpus. For a quick trial, ``sample_words`` fits it to only about that
+    many words. The benchmark is searched for in blocks of about ``block_bytes``, each with a space of its own.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.35
-    sample_words: int = 1_000_000
+    sample_words: int | None = None
     block_bytes: int = 128 << 10
     seed: int = 0
 
@@ -89,16 +89,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSetti
     n_blocks = math.ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes)
 
     idf, n_strips = inverse_frequencies(texts)
-    share = min(1.0, settings.sample_words / max(n_strips * STRIP_WORDS, 1))
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash"), 11) / 2.0**53
-    sample = materialize(texts.where(ticket < share).select("text").distinct())
+    fitted, n_passages = texts, n_strips
+    if settings.sample_words is not None:
+        share = min(1.0, settings.sample_words / max(n_strips * STRIP_WORDS, 1))
+        ticket = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash"), 11) / 2.0**53
+        fitted, n_passages = materialize(texts.where(ticket < share).select("text").distinct()), share * n_strips
 
     leaks = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
         search = _Search(block.sort_by("text"), idf, settings)
         if len(search.terms):
-            _fit(search, sample, n_passages=max(share * n_strips, 1))
+            _fit(search, fitted, n_passages=max(n_passages, 1))
             leaks.append(materialize(texts.mapInArrow(search.leaks_in, _LEAKS)))
     return reduce(DataFrame.union, leaks)
 
@@ -124,14 +126,14 @@ def _leaking_rows(documents: DataFrame, benchmark: DataFrame, settings: SearchSe
     return found, documents["doc_id"].eqNullSafe(found["doc_id"]) & same_text
 
 
-def _fit(search: _Search, sample: DataFrame, n_passages: float) -> None:
+def _fit(search: _Search, texts: DataFrame, n_passages: float) -> None:
     """Give the search its latent space, and the benchmark's passages in it."""
     passages, settings = Passages(search.items, search.terms, search.idf), search.settings
     is_query = passages.numbers % 2 == 0
 
     def gram(matrix: np.ndarray) -> np.ndarray:
         of_benchmark = passages.transposed_times(passages.times(matrix) * is_query[:, None]) / is_query.sum()
-        return of_benchmark + gram_product(sample, search.terms, search.idf, matrix) / n_passages
+        return of_benchmark + gram_product(texts, search.terms, search.idf, matrix) / n_passages
 
     search.axes = randomised_axes(gram, len(search.terms), settings.rank, seed=settings.seed)
     search.query_items, search.query_starts = passages.owners[is_query], STRIP_WORDS * passages.numbers[is_query]

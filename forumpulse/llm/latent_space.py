@@ -18,6 +18,7 @@ STRIP_WORDS = 16
 
 _IDF_BUCKETS = 1 << 18
 _SPARE_DIRECTIONS = 16
+_ROWS_PER_SUM = 8
 
 
 class Passages:
@@ -38,21 +39,20 @@ class Passages:
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """This matrix times one with a row for each term."""
-        weighted = np.pad(matrix * self._weights, ((1, 0), (0, 0)))
-        sums = np.zeros((self._columns.shape[1], matrix.shape[1]), weighted.dtype)
-        for start in range(0, len(sums), 512):
-            for columns in self._columns[:, start : start + 512]:
-                sums[start : start + 512] += weighted.take(columns, axis=0)
+        sums = _sum_rows(np.pad(matrix * self._weights, ((1, 0), (0, 0))), self._columns)
         return (sums[self._first] + sums[self._first + 1]) / self._lengths
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
         """The transpose of this matrix times one with a row for each passage."""
-        per_strip = np.zeros((self._columns.shape[1], matrix.shape[1]))
-        per_strip[self._first] += matrix / self._lengths
-        per_strip[self._first + 1] += matrix / self._lengths
-        strips, columns = np.nonzero(self._columns)[1], self._columns[self._columns > 0] - 1
-        sums = [np.bincount(columns, values[strips], len(self._weights)) for values in per_strip.T.copy()]
-        return np.stack(sums, axis=1) * self._weights
+        scaled = matrix / self._lengths
+        per_strip = np.zeros((self._columns.shape[1] + 1, matrix.shape[1]), scaled.dtype)
+        per_strip[self._first] = scaled
+        per_strip[self._first + 1] += scaled
+
+        columns = self._columns.T.ravel()
+        uses = np.flatnonzero(columns)
+        terms, strips = np.divmod(np.sort((columns[uses] - 1) * len(per_strip) + uses // STRIP_WORDS), len(per_strip))
+        return _sum_runs(per_strip, strips, np.bincount(terms, minlength=len(self._weights))) * self._weights
 
 
 def word_weights(hashes: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -91,13 +91,41 @@ def randomised_axes(
 ) -> np.ndarray:
     """The leading right singular vectors of a matrix A, given the product with ``A.T @ A``.
 
-    This is the randomised subspace iteration of Halko, Martinsson and Tropp (2011).
+    This is the randomised subspace iteration of Halko, Martinsson and Tropp (2011). The axes within the subspace
+    come from their Nyström form, which needs no further product, so A is read once for each of ``power_steps``.
     """
-    basis = np.random.default_rng(seed).standard_normal((n_terms, min(rank + _SPARE_DIRECTIONS, n_terms)))
-    for _ in range(power_steps):
-        basis = np.linalg.qr(gram(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ gram(basis)).eigenvectors[:, ::-1]
-    return (basis @ rotation[:, :rank]).astype(np.float32)
+    image = np.random.default_rng(seed).standard_normal((n_terms, min(rank + _SPARE_DIRECTIONS, n_terms)))
+    for _ in range(max(power_steps, 1)):
+        basis = np.linalg.qr(image).Q
+        image = gram(basis)
+    # A slight shift of all eigenvalues keeps them above the rounding errors where A has few directions.
+    image = image + (1e-6 * np.linalg.norm(image) or 1.0) * basis
+    values, directions = np.linalg.eigh(basis.T @ image)
+    return np.linalg.svd(image @ directions / np.sqrt(values), full_matrices=False).U[:, :rank].astype(np.float32)
+
+
+def _sum_rows(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each column of ``picks``, the sum of the rows of ``matrix`` that it names."""
+    sums = np.zeros((picks.shape[1], matrix.shape[1]), matrix.dtype)
+    for start in range(0, len(sums), 512):
+        for rows in picks[:, start : start + 512]:
+            sums[start : start + 512] += matrix.take(rows, axis=0)
+    return sums
+
+
+def _sum_runs(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums over runs of ``rows`` with these lengths, a few rows at a time. The last row of ``matrix`` is zero."""
+    totals = np.zeros((len(lengths), matrix.shape[1]), matrix.dtype)
+    runs, lengths = np.flatnonzero(lengths), lengths[lengths > 0]
+    while len(runs):
+        n_sums = -(-lengths // _ROWS_PER_SUM)
+        bounds, (owners, places) = bounds_of(n_sums), spread(lengths)
+        picks = np.full((bounds[-1] + 1, _ROWS_PER_SUM), len(matrix) - 1)
+        picks.ravel()[_ROWS_PER_SUM * bounds[owners] + places] = rows
+        matrix, is_done = _sum_rows(matrix, picks.T), n_sums == 1
+        totals[runs[is_done]] = matrix[bounds[:-1][is_done]]
+        runs, rows, lengths = runs[~is_done], np.flatnonzero(np.repeat(~is_done, n_sums)), n_sums[~is_done]
+    return totals
 
 
 def _strips(words: Words) -> tuple[np.ndarray, np.ndarray]:
