@@ -1,8 +1,8 @@
 """Discovers the topics of posts as groups of words that keep turning up in the same posts.
 
 The groups come from the leading eigenvectors of the graph that links words by their shared posts. That graph
-is never built: a product with it goes from words to posts and back, as a join and two aggregations. A few
-passes do, and unlike sampled training they give the same topics however the posts are partitioned.
+is never built: a product with it goes from words to posts and back within blocks of posts, and is then summed by
+word. A few passes do, and unlike sampled training they give the same topics however the posts are partitioned.
 
 Every word takes part. Its ``vector`` is a row of a table, and only matrices as wide as that are gathered.
 """
@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from forumpulse import schemas
 from forumpulse.kinds import KEY
 from forumpulse.models.texts import whole_post_text
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators.blocks import TextBlocks
 from forumpulse.operators.matrices import sum_matrices
 from forumpulse.operators.ranking import top_rows
 from forumpulse.operators.scoring import score_text
@@ -52,6 +53,7 @@ def discover_topics(
     n_topics: int = 10,
     n_top_words: int = 10,
     seed: int = 0,
+    block_words: int = 2_000_000,
 ) -> DataFrame:
     """One row per topic and forum.
 
@@ -60,22 +62,26 @@ def discover_topics(
     the score of the forum's posts, each weighted by how much it is about the topic.
 
     Every post counts, by its whole title and text. Those without a word of any topic fall under ``NO_TOPIC``.
+    A task works on posts with about ``block_words`` at a time.
     """
     listed = word_lists(whole_post_text(posts, KEY), stop_words)
-    texts = materialize(listed.withColumn("words", F.array_distinct("words")))
+    texts, measured = materialize_and_measure(
+        listed.withColumn("words", F.array_distinct("words")), n_uses=F.sum(F.size("words"))
+    )
     # Long posts weigh less.
     weight = F.pow(F.greatest(F.size("words") - 1, F.lit(1)), -0.5)
-    held = texts.select(*KEY, weight.alias("weight"), F.size("words").alias("length"), F.explode("words").alias("word"))
+    weighted = texts.select(*KEY, weight.alias("weight"), "words")
+    held = weighted.select("weight", F.size("words").alias("length"), F.explode("words").alias("word"))
+    blocks = TextBlocks(weighted, by=KEY, n_uses=measured["n_uses"] or 0, block_words=block_words)
 
-    vocabulary, n_words = _vocabulary(held)
-    vectors, n_found = _leading_vectors(held, vocabulary, n_words, n_topics, seed)
+    vectors, n_found = _leading_vectors(blocks, _vocabulary(held), n_topics, seed)
     loadings = materialize(_separate(vectors, n_found))
-    mixtures = held.join(broadcast_if_small(loadings, n_words), "word").groupBy(KEY).agg(_sum("vector", n_found))
+    mixtures = _post_sums(blocks, loadings, n_found)
     scores = score_text(texts.drop("words"), "clean_text", lexicon)
     return _summarize(scores.join(mixtures, KEY, "left"), _top_words(loadings, n_top_words))
 
 
-def _vocabulary(held: DataFrame) -> tuple[DataFrame, int]:
+def _vocabulary(held: DataFrame) -> DataFrame:
     """Each word's ``scale``, and the ``own_weight`` with which it comes back to itself through its posts.
 
     Links are scaled down by the degrees of their words. The mean degree is added to each, or two rare words
@@ -86,16 +92,13 @@ def _vocabulary(held: DataFrame) -> tuple[DataFrame, int]:
             F.sum(F.col("weight") * (F.col("length") - 1)).alias("degree"),
             (F.sum("weight") - _OWN_LINK * (F.count("*") - 1)).alias("own_weight"),
         ),
-        n_words=F.count("*"),
         mean_degree=F.greatest(F.avg("degree"), F.lit(1.0)),
     )
     scale = F.pow(F.col("degree") + measured["mean_degree"], -0.5)
-    return words.select("word", "own_weight", scale.alias("scale")), measured["n_words"]
+    return words.select("word", "own_weight", scale.alias("scale"))
 
 
-def _leading_vectors(
-    held: DataFrame, words: DataFrame, n_words: int, n_topics: int, seed: int
-) -> tuple[DataFrame, int]:
+def _leading_vectors(posts: TextBlocks, words: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, int]:
     """The leading eigenvectors of the word graph, by subspace iteration (Halko, Martinsson and Tropp, 2011).
 
     Also returns how many there are, which is less than ``n_topics`` if the graph has no more.
@@ -103,7 +106,7 @@ def _leading_vectors(
     width = _DIRECTIONS_PER_TOPIC * n_topics
     vector = F.array(*(F.xxhash64("word", F.lit(seed), F.lit(place)) / 2.0**63 for place in range(width)))
     for _ in range(_PASSES):
-        words = materialize(_with_image(held, words.withColumn("vector", vector).drop("image"), n_words, width))
+        words = materialize(_with_image(posts, words.withColumn("vector", vector).drop("image"), width))
         own_products, mixed_products = _products(words, width)
         change = _orthonormalizer(own_products)
         vector, width = _times("image", change), change.shape[1]
@@ -114,21 +117,39 @@ def _leading_vectors(
     return materialize(words.select("word", _times("image", change).alias("vector"))), change.shape[1]
 
 
-def _with_image(held: DataFrame, words: DataFrame, n_words: int, width: int) -> DataFrame:
+def _with_image(posts: TextBlocks, words: DataFrame, width: int) -> DataFrame:
     """Add the product of the graph with ``vector``: for each word, the scaled sum over the other words of its posts."""
-    scaled = broadcast_if_small(words.select("word", _scaled("vector", F.col("scale")).alias("vector")), n_words)
-    per_post = held.join(scaled, "word").groupBy(*KEY, "weight").agg(F.collect_list("word"), _sum("vector", width))
-    returned = (
-        per_post.toDF(*KEY, "weight", "words", "vector")
-        .select(_scaled("vector", F.col("weight")).alias("returned"), F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(_sum("returned", width))
-    )
+    scaled = words.select("word", _scaled("vector", F.col("scale")).alias("vector"))
+    per_block = _post_sums(posts, scaled, width, and_back=True).toDF("word", "returned")
+    returned = per_block.groupBy("word").agg(_sum("returned", width))
     scale = F.col("scale")
     image = F.zip_with("returned", "vector", lambda total, own: scale * (total - F.col("own_weight") * scale * own))
     return words.join(returned, "word").withColumn("image", image).drop("returned")
 
 
+def _post_sums(posts: TextBlocks, vectors: DataFrame, width: int, *, and_back: bool = False) -> DataFrame:
+    """Each post's sum of the ``vector`` of its words.
+
+    With ``and_back``, each word's weighted sum of those over its posts instead, in one row for each block.
+    """
+    key = [*KEY, "weight"] if and_back else list(KEY)
+
+    def add_up(texts: pa.Table, words: pa.Table, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
+        codes = [texts[name].combine_chunks().dictionary_encode(null_encoding="encode").indices for name in key]
+        _, firsts, numbers = np.unique(np.column_stack(codes), axis=0, return_index=True, return_inverse=True)
+        owners, weights = numbers.ravel()[rows], texts["weight"].to_numpy()[firsts]
+        matrix = words["vector"].combine_chunks().flatten().to_numpy().reshape(len(words), width)
+        labels = words.select(["word"]) if and_back else texts.select(key).take(firsts)
+        sums = np.empty((len(labels), width))
+        for place, values in enumerate(matrix.T.copy()):
+            totals = np.bincount(owners, values[columns], len(firsts))
+            sums[:, place] = np.bincount(columns, (totals * weights)[owners], len(words)) if and_back else totals
+        return labels.append_column("vector", pa.ListArray.from_arrays(np.arange(len(sums) + 1) * width, sums.ravel()))
+
+    fields = [vectors.schema["word"]] if and_back else [posts.schema[name] for name in key]
+    return posts.apply(vectors, add_up, StructType(fields).add("vector", ArrayType(schemas.DOUBLE)))
+
+
 def _products(words: DataFrame, width: int) -> np.ndarray:
     """The products of the images with themselves, and of the vectors with the images."""
 
