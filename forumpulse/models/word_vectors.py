@@ -8,10 +8,14 @@ are only counted, so the result does not depend on how they are partitioned.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse import schemas
+from forumpulse.operators.blocks import TextBlocks
 from forumpulse.operators.matrices import project_rows
 from forumpulse.operators.neighbours import nearest_neighbours
 from forumpulse.operators.words import StopWords, word_lists
@@ -23,6 +27,18 @@ _CONTEXT_SMOOTHING = 0.75
 # Contexts that a word meets no more than by chance count a little, in case it has no others.
 _LEAST_INFORMATION = 1e-3
 
+# A task adds up as many meetings as this many parts of a frequent word have.
+_PARTS_PER_TASK = 4
+
+_MEETINGS = schemas.struct(
+    word=schemas.STRING,
+    n_meetings=schemas.BIGINT,
+    part=schemas.INT,
+    context=ArrayType(schemas.BIGINT),
+    context_count=ArrayType(schemas.BIGINT),
+    count=ArrayType(schemas.INT),
+)
+
 
 def similar_words(cleaned: DataFrame, stop_words: StopWords, *, k: int = 5, min_count: int = 5) -> DataFrame:
     """For each word of ``clean_text`` that occurs ``min_count`` times, the ``k`` used most like it."""
@@ -38,36 +54,69 @@ def word_vectors(
     window: int = 3,
     width: int = 1_024,
     dimensions: int = 64,
+    block_words: int = 1_000_000,
 ) -> DataFrame:
     """A ``vector`` of length 1 for each ``word`` that occurs ``min_count`` times and has a context.
 
-    Its contexts are all words, however rare, that stand within ``window`` words of it.
+    Its contexts are all words, however rare, that stand within ``window`` words of it. They are counted in
+    blocks of texts with about ``block_words``, and more text takes more tasks instead of larger ones.
     """
-    texts = materialize(word_lists(cleaned.select("clean_text"), stop_words).select("words"))
+    listed = word_lists(cleaned.select("clean_text"), stop_words)
+    texts = materialize(listed.select("words", F.monotonically_increasing_id().alias("text_no")))
     position = F.col("position")
     uses = texts.select("words", F.posexplode("words").alias("position", "word"))
     n_nearby = F.least(position, F.lit(window)) + F.least(F.size("words") - 1 - position, F.lit(window))
-    mass = F.pow("count", _CONTEXT_SMOOTHING)
     vocabulary, totals = materialize_and_measure(
         uses.groupBy("word").agg(F.count("*").alias("count"), F.sum(n_nearby).alias("n_meetings")),
-        n_words=F.count("*"),
-        mass=F.sum(mass),
+        n_uses=F.sum("count"),
+        n_meetings=F.sum("n_meetings"),
+        mass=F.sum(F.pow("count", _CONTEXT_SMOOTHING)),
     )
-    eligible = vocabulary.where(F.col("count") >= min_count).select("word", "n_meetings")
-    contexts = vocabulary.select(F.col("word").alias("context"), (mass / F.lit(totals["mass"])).alias("share"))
+    blocks = TextBlocks(texts, by=["text_no"], n_uses=totals["n_uses"] or 0, block_words=block_words)
+    n_parts = F.floor(F.col("n_meetings") / block_words) + 1
+    described = vocabulary.withColumns({"hash": F.xxhash64("word"), "n_parts": n_parts})
 
-    nearby = [F.get("words", position + offset) for offset in range(-window, window + 1) if offset]
+    n_tasks = (totals["n_meetings"] or 0) // (_PARTS_PER_TASK * block_words) + 1
     meetings = (
-        uses.select("word", F.explode(F.array(*nearby)).alias("context"))
-        .groupBy("word", "context")
-        .count()
-        .join(broadcast_if_small(eligible, totals["n_words"]), "word")
-        .join(broadcast_if_small(contexts, totals["n_words"]), "context")
+        _block_meetings(blocks, described, min_count, window, width)
+        .repartition(n_tasks, "word", "part")
+        .select("word", "part", "n_meetings", F.inline(F.arrays_zip("context", "context_count", "count")))
+        .groupBy("word", "part", "n_meetings", "context", "context_count")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("share", F.pow("context_count", _CONTEXT_SMOOTHING) / F.lit(totals["mass"]))
     )
-    return project_rows(materialize(_hashed_profiles(meetings, width)), width=width, dimensions=dimensions)
+    return project_rows(materialize(_hashed_profiles(meetings, width, n_tasks)), width=width, dimensions=dimensions)
+
+
+def _block_meetings(blocks: TextBlocks, vocabulary: DataFrame, min_count: int, window: int, width: int) -> DataFrame:
+    """Per block and word, lists of the hash of each ``context``, its count in all texts, and how often they meet.
+
+    The lists of a frequent word are cut into ``n_parts``. Contexts that fall in one column share a ``part``.
+    """
+
+    def count(_: pa.Table, words: pa.Table, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
+        counts, hashes, n_parts = (words[name].to_numpy() for name in ("count", "hash", "n_parts"))
+        found = [columns[:0]]
+        for offset in range(1, window + 1):
+            same_text = rows[:-offset] == rows[offset:]
+            left, right = columns[:-offset][same_text], columns[offset:][same_text]
+            found += [left * len(words) + right, right * len(words) + left]
+        pairs, n_times = np.unique(np.concatenate(found), return_counts=True)
+        owners, contexts = np.divmod(pairs, len(words))
+
+        lists = owners * width + hashes[contexts] % width % n_parts[owners]
+        eligible = np.flatnonzero(counts[owners] >= min_count)
+        order = eligible[np.argsort(lists[eligible], kind="stable")]
+        lists, starts = np.unique(lists[order], return_index=True)
+        met = words.select(["word", "n_meetings"]).take(lists // width).append_column("part", pa.array(lists % width))
+        for name, values in (("context", hashes[contexts]), ("context_count", counts[contexts]), ("count", n_times)):
+            met = met.append_column(name, pa.ListArray.from_arrays(np.append(starts, len(order)), values[order]))
+        return met
+
+    return blocks.apply(vocabulary, count, _MEETINGS)
 
 
-def _hashed_profiles(meetings: DataFrame, width: int) -> DataFrame:
+def _hashed_profiles(meetings: DataFrame, width: int, n_tasks: int) -> DataFrame:
     """Per word, the ``indices`` of the columns that its contexts fall in, and their ``values``.
 
     A context adds its pointwise mutual information, discounted where few meetings back it. Summing by column
@@ -75,10 +124,11 @@ def _hashed_profiles(meetings: DataFrame, width: int) -> DataFrame:
     """
     count = F.col("count")
     information = F.greatest(F.log(count / F.col("n_meetings") / F.col("share")), F.lit(_LEAST_INFORMATION))
-    sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
+    sign = F.when(F.col("context") < 0, -1).otherwise(1)
     return (
-        meetings.groupBy("word", F.pmod(F.xxhash64("context"), width).alias("index"))
+        meetings.groupBy("word", "part", F.pmod("context", width).alias("index"))
         .agg(F.sum(sign * information * count / (count + 1)).alias("value"))
+        .repartition(n_tasks, "word")
         .groupBy("word")
         .agg(F.collect_list(F.struct("index", "value")).alias("met"))
         .select("word", F.col("met.index").alias("indices"), F.col("met.value").alias("values"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.operators.blocks import cogroup
 from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.operators.matrices import sum_matrices
 from forumpulse.operators.ranking import top_rows
@@ -19,6 +20,7 @@ from forumpulse.store.scratch import materialize, materialize_and_measure
 
 _QUERIES_PER_PRODUCT = 512
 _REFINEMENTS = 2
+_VISITS_PER_TASK = 100_000
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, probes: int | None = None) -> DataFrame:
@@ -45,8 +47,9 @@ def nearest_neighbours(vectors: DataFrame, k: int, *, cell_size: int = 4_000, pr
     visits = visits.join(broadcast_if_small(loads.where(F.col("n_parts") > 0), n_cells), "cell")
     visitors = visits.withColumn("queue", F.pmod(F.hash("word"), "n_queues")).withColumn("part", _each("n_parts"))
     members = visits.where(is_home).withColumn("part", F.pmod(F.xxhash64("word"), "n_parts"))
-    found = _search(visitors, members.withColumn("queue", _each("n_queues")), ["cell", "part", "queue"], k)
-    return top_rows(found, k, [F.desc("similarity"), "neighbour"], per=["word"])
+    n_tasks = measured["n_words"] * min(probes, n_cells) // _VISITS_PER_TASK + 1
+    found = _search(visitors, members.withColumn("queue", _each("n_queues")), ["cell", "part", "queue"], k, n_tasks)
+    return top_rows(found.repartition(n_tasks, "word"), k, [F.desc("similarity"), "neighbour"], per=["word"])
 
 
 def _cell_directions(vectors: DataFrame, pivots: np.ndarray) -> np.ndarray:
@@ -80,7 +83,7 @@ def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _search(visitors: DataFrame, members: DataFrame, block: list[str], k: int) -> DataFrame:
+def _search(visitors: DataFrame, members: DataFrame, block: list[str], k: int, n_tasks: int) -> DataFrame:
     """Each visitor's most similar other words, at least ``k`` if there are as many, among the members of its block."""
 
     def take_best(similarity: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +106,6 @@ def _search(visitors: DataFrame, members: DataFrame, block: list[str], k: int) -
                 found.append(pa.table(hits, schema=found[0].schema))
         return pa.concat_tables(found)
 
-    # Both sides come from one table. Fresh aliases keep Spark from confusing their columns.
-    asking, held = (
-        side.select(*(F.col(name).alias(name) for name in [*block, "word", "vector"])).groupBy(block)
-        for side in (visitors, members)
-    )
-    found = asking.cogroup(held).applyInArrow(search_block, "word string, neighbour string, similarity double")
+    groups = cogroup(*(side.select(*block, "word", "vector") for side in (visitors, members)), block, n_tasks)
+    found = groups.applyInArrow(search_block, "word string, neighbour string, similarity double")
     return found.where(F.col("word") != F.col("neighbour"))
