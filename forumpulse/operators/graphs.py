@@ -1,23 +1,32 @@
-"""PageRank and connected components as loops of joins and aggregations.
+"""PageRank and connected components as loops of shuffles and aggregations.
 
-Every pass is written to the shared scratch folder, so a lost executor costs at most one pass.
+Every pass is written to the shared scratch folder, so a lost executor costs at most one pass. The functions
+that run in tasks are nested, so that executors need no copy of this package.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.operators.blocks import cogroup
 from forumpulse.operators.joins import broadcast_if_small
 from forumpulse.store.scratch import materialize, materialize_and_measure
 
 _HOPS_PER_PASS = 12
+_LINKS_PER_BLOCK = 2_000_000
 
 # A node's value is x0. A pass also keeps what that was one, two and four hops before its end.
 _HISTORY = {1: "x1", 2: "x2", 4: "x4"}
 
+# What flows into some nodes of a block. Its age is 0, or its key in the history if it is only being kept.
+_INFLOWS = "block long, age long, ids array<long>, flows array<double>"
+
 
 def page_rank(
     links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-8, links_per_part: int = 100_000
@@ -30,62 +39,123 @@ def page_rank(
 
     Between passes each node jumps to where its values are heading, which saves over half of the hops.
     Should a pass ever gain less than plain hops would, the jumps stop, so the loop always converges.
+
+    Nodes are numbered and dealt into blocks with their links, and those of a hub are spread over one block for
+    every ``links_per_part``. A hop shuffles only what each block sends to each node, summed and packed into arrays.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    routes = materialize(_routes(links, damping, links_per_part))
-    state = routes.where(F.isnull("share")).select("node", "n_parts", F.lit(1.0).alias("x0"))
-    routes = routes.drop("n_parts")
+    nodes, n_nodes, n_blocks = _nodes(links, links_per_part)
+    routes = materialize(_routes(links, broadcast_if_small(nodes, n_nodes), damping, n_blocks))
+    state = nodes.select("id", "n_parts", F.lit(1.0).alias("x0"))
     change = F.abs(F.col("x0") - F.col("x1"))
     assured_change, jumps_help = math.inf, True
     while True:
-        for hops_left in range(_HOPS_PER_PASS, 0, -1):
-            if hops_left in _HISTORY:
-                state = state.withColumn(_HISTORY[hops_left], F.col("x0"))
-            state = _hop(state, routes)
+        state = _pass(state, routes, n_blocks)
         state, measured = materialize_and_measure(
             state, largest=F.max(change / F.col("x0")), change=F.sum(change), total=F.sum("x0")
         )
         if (measured["largest"] or 0) <= tolerance:
-            return state.select("node", (F.col("x0") / F.lit(measured["total"])).alias("rank"))
+            return state.join(nodes, "id").select("node", (F.col("x0") / F.lit(measured["total"])).alias("rank"))
         jumps_help = jumps_help and measured["change"] <= assured_change
         assured_change = measured["change"] * damping**_HOPS_PER_PASS
-        state = state.select("node", "n_parts", (_limit(damping) if jumps_help else F.col("x0")).alias("x0"))
+        state = state.select("id", "n_parts", (_limit(damping) if jumps_help else F.col("x0")).alias("x0"))
 
 
-def _routes(links: DataFrame, damping: float, links_per_part: int) -> DataFrame:
-    """The links with the ``share`` that each passes on. Those of a hub are cut into several parts.
-
-    Each node also has a route to itself, without a share, along which it keeps what it knows.
-    """
+def _nodes(links: DataFrame, links_per_part: int) -> tuple[DataFrame, int, int]:
+    """Each node's ``id``, ``out_weight`` and the ``n_parts`` of its links, then the numbers of nodes and blocks."""
     ends = links.select(F.col("source").alias("node"), "weight").unionByName(
         links.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    n_parts = F.floor(F.count("weight") / links_per_part) + 1
+    totals = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.count("weight").alias("n_links"))
     nodes, measured = materialize_and_measure(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), n_parts.alias("n_parts")), n=F.count("*")
+        totals.withColumn("id", F.monotonically_increasing_id()), n_nodes=F.count("*"), n_links=F.sum("n_links")
     )
-    outward = links.join(broadcast_if_small(nodes, measured["n"]), F.col("source") == F.col("node")).select(
-        "node",
-        F.pmod(F.xxhash64("target"), "n_parts").alias("part"),
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil((measured["n_links"] or 0) / _LINKS_PER_BLOCK))
+    n_parts = F.least(F.floor(F.col("n_links") / links_per_part) + 1, F.lit(n_blocks))
+    return nodes.select("node", "id", "out_weight", n_parts.alias("n_parts")), measured["n_nodes"], n_blocks
+
+
+def _routes(links: DataFrame, nodes: DataFrame, damping: float, n_blocks: int) -> DataFrame:
+    """The links from each ``block`` to the nodes that are at ``home`` in another, as a packed sparse matrix.
+
+    Its ``shares`` are what the links pass on, its ``columns`` are places among the ``sources``, and the links to
+    each of the ``targets`` lie together from one of the ``starts`` on. Hubs that are targets have rows of their own.
+    """
+
+    def pack(own: pa.Table) -> pa.Table:
+        own = own.sort_by("target")
+        sources, columns = np.unique(own["source"].to_numpy(), return_inverse=True)
+        targets, starts = np.unique(own["target"].to_numpy(), return_index=True)
+        arrays = sources, columns.astype(np.int32), own["share"].to_numpy(), targets, starts.astype(np.int32)
+        packed = {name: [values.tobytes()] for name, values in zip(names, arrays)}
+        return pa.table({**{name: own[name][:1] for name in key}, **packed})
+
+    key, names = ("block", "home", "n_parts"), ("sources", "columns", "shares", "targets", "starts")
+    outward = links.join(nodes, F.col("source") == F.col("node")).select(
+        F.pmod(F.col("id") + F.pmod(F.xxhash64("target"), "n_parts"), n_blocks).alias("block"),
+        F.col("id").alias("source"),
         "target",
         (damping * F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    own = nodes.select("node", F.lit(0).alias("part"), F.col("node").alias("target"), "n_parts")
-    return outward.unionByName(own, allowMissingColumns=True)
+    numbered = outward.dropna(subset="share").join(nodes, F.col("target").eqNullSafe(F.col("node")))
+    home = F.pmod("id", n_blocks).alias("home")
+    return (
+        numbered.select("block", home, "n_parts", "source", F.col("id").alias("target"), "share")
+        .repartition(n_blocks, *key)
+        .groupBy(*key)
+        .applyInArrow(pack, ", ".join([*(f"{name} long" for name in key), *(f"{name} binary" for name in names)]))
+    )
 
 
-def _hop(state: DataFrame, routes: DataFrame) -> DataFrame:
-    """Send every node's value along its links once. Its other columns stay as they are."""
-    is_own = F.isnull("share")
-    kept = [F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns if name not in ("node", "x0")]
-    value = F.sum(F.coalesce(F.col("share") * F.col("x0"), F.lit(1.0)))
-    return (
-        state.select("*", F.explode_outer(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
-        .join(routes, ["node", "part"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(value.alias("x0"), *kept)
+def _pass(state: DataFrame, routes: DataFrame, n_blocks: int) -> DataFrame:
+    """The nodes' values after a pass of hops, with their history."""
+    inflows = (
+        state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .groupBy(F.pmod(F.col("id") + F.col("part"), n_blocks).alias("block"))
+        .agg(F.collect_list(F.struct("id", (F.col("x0") - 1).alias("flow"))).alias("own"))
+        .selectExpr("block", "0L AS age", "own.id AS ids", "own.flow AS flows")
+    )
+    for hops_left in range(_HOPS_PER_PASS, 0, -1):
+        inflows = _hop(inflows, routes, n_blocks, keep_as=hops_left if hops_left in _HISTORY else None)
+    at_home = (
+        inflows.select("block", "age", F.inline(F.arrays_zip("ids", "flows")).alias("id", "flow"))
+        .where(F.pmod("id", n_blocks) == F.col("block"))
+        .unionByName(state.select("id", "n_parts"), allowMissingColumns=True)
     )
+    ages = {0: "x0", **_HISTORY}
+    values = ((1 + F.sum(F.when(F.col("age") == age, F.col("flow")).otherwise(0))).alias(ages[age]) for age in ages)
+    return at_home.groupBy("id").agg(F.max("n_parts").alias("n_parts"), *values)
+
+
+def _hop(inflows: DataFrame, routes: DataFrame, n_blocks: int, keep_as: int | None) -> DataFrame:
+    """Send every node's value along its links once. What had flowed in may be kept, under the age ``keep_as``."""
+
+    def row(block: int, age: int, ids: np.ndarray, flows: np.ndarray) -> pa.Table:
+        ids, flows = (pa.ListArray.from_arrays([0, len(values)], values) for values in (ids, flows.astype(float)))
+        return pa.table({"block": [block], "age": [age], "ids": ids, "flows": flows})
+
+    def send(key: tuple, received: pa.Table, matrices: pa.Table) -> pa.Table:
+        is_fresh = received["age"].to_numpy() == 0
+        ids, flows = (received[name].filter(is_fresh).combine_chunks().flatten() for name in ("ids", "flows"))
+        ids, places = np.unique(ids.to_numpy(), return_inverse=True)
+        totals = np.bincount(places, flows.to_numpy())
+        own = row(key[0].as_py(), keep_as or 0, ids, totals)
+        sent = [own if keep_as else own[:0], received.filter(~is_fresh).cast(own.schema)]
+
+        # The last place stands for the nodes into which nothing flows.
+        ids, totals = np.append(ids, np.iinfo(np.int64).max), np.append(totals, 0.0)
+        for matrix in matrices.to_pylist():
+            sources, targets = (np.frombuffer(matrix[name], np.int64) for name in ("sources", "targets"))
+            columns, starts = (np.frombuffer(matrix[name], np.int32) for name in ("columns", "starts"))
+            places = np.searchsorted(ids, sources)
+            values = 1 + totals[places] * (ids[places] == sources)
+            flows = np.add.reduceat(values[columns] * np.frombuffer(matrix["shares"]), starts)
+            sent += [row((matrix["home"] + part) % n_blocks, 0, targets, flows) for part in range(matrix["n_parts"])]
+        return pa.concat_tables(sent).combine_chunks()
+
+    return cogroup(inflows, routes, ["block"], n_blocks).applyInArrow(send, _INFLOWS)
 
 
 def _limit(damping: float) -> Column:
