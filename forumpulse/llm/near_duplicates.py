@@ -54,11 +54,19 @@ class JoinSettings:
 
     @property
     def n_branches(self) -> int:
-        return math.ceil(_SHARED_BRANCHES / (self.min_percent / 100) ** _TOKENS_PER_BRANCH)
+        """The branches of a node: one more than usual if no number of trees would reach ``recall`` otherwise."""
+        usual = math.ceil(_SHARED_BRANCHES / (self.min_percent / 100) ** _TOKENS_PER_BRANCH)
+        return usual if self._fewest_trees(usual) else usual + 1
 
     @property
     def n_trees(self) -> int:
-        """The fewest trees that reach ``recall``.
+        """The fewest trees that reach ``recall``."""
+        if n_trees := self._fewest_trees(self.n_branches):
+            return n_trees
+        raise ValueError(f"{N_TOKENS} tokens cannot give a recall of {self.recall} at {self.min_percent}%")
+
+    def _fewest_trees(self, n_branches: int) -> int | None:
+        """How many trees with that many branches it takes to reach ``recall``, if they can.
 
         The nodes that a pair shares form a branching process, and a tree loses the pair only if that dies
         out. How likely that is depends on how many of its tokens agree, which is binomial.
@@ -68,11 +76,11 @@ class JoinSettings:
         chances = ways * similarity**agreeing * (1 - similarity) ** (N_TOKENS - agreeing)
         shares_branch, dies_out = (agreeing / N_TOKENS) ** _TOKENS_PER_BRANCH, np.zeros(N_TOKENS + 1)
         for _ in range(200):
-            dies_out = (1 - shares_branch * (1 - dies_out)) ** self.n_branches
+            dies_out = (1 - shares_branch * (1 - dies_out)) ** n_branches
         for n_trees in range(1, 100):
             if chances @ dies_out**n_trees <= 1 - self.recall:
                 return n_trees
-        raise ValueError(f"{N_TOKENS} tokens cannot give a recall of {self.recall} at {self.min_percent}%")
+        return None
 
 
 def near_duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
