@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from forumpulse.llm import decontamination
 from forumpulse.llm.latent_space import gram_product
 from tests.llm.support import documents, prose
@@ -35,3 +36,10 @@ def test_the_latent_space_is_fitted_to_every_document(spark, corpus, fitted_coun
     leaks = decontamination.find_leaks(corpus, frame(spark, "item_id long, text string", [(7, ITEM)]))
     assert tuples(leaks.select("doc_id", "item_id")) == [(0, 7)]
     assert fitted_counts == {N_DOCUMENTS}
+
+
+def test_the_pipeline_stage_is_fitted_to_every_document(spark, corpus, fitted_counts, tmp_path):
+    frame(spark, "item_id long, text string", [(7, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, corpus, str(tmp_path))
+    assert tuples(kept.select("doc_id")) == [(number,) for number in range(1, N_DOCUMENTS)]
+    assert fitted_counts == {N_DOCUMENTS}
