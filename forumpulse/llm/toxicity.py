@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from forumpulse.llm.shuffles import short_lived_shuffles
 from forumpulse.llm.window_classifier import WindowClassifier
-from forumpulse.operators.joins import broadcast_if_small
+from forumpulse.operators.joins import lookup_join
+from forumpulse.store.scratch import materialize_and_measure
 
 TOXIC_FROM = 0.3
 
@@ -16,39 +22,39 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_documents: int = 8_000,
-    max_bytes: int = 32 << 20,
+    block_documents: int = 8_000,
+    block_bytes: int = 32 << 20,
     epochs: int = 4,
     seed: int = 0,
 ) -> WindowClassifier:
-    """Fit a model to the texts that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers. Only the text is an input.
+    """Fit a model to all texts that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers. Only the text is an input.
 
-    One task trains it on a random sample of whole texts: at most ``max_documents`` and ``max_bytes``. Null
+    The texts are dealt at random into blocks of about ``block_documents`` or ``block_bytes``, whichever is less.
+    In each epoch, every block trains a copy of the model in a task, and the copies are then averaged. Null
     labels and ids are ignored, a document labelled both ways is toxic, and repeated rows count once.
     Without any label, every text with words scores 0.018.
     """
-    ticket = F.xxhash64(F.lit(seed), "doc_id")
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(ticket).limit(max_documents)
-    so_far = Window.orderBy(ticket, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sample = (
-        documents.select("doc_id", "text")
-        .join(broadcast_if_small(drawn, max_documents), "doc_id")
-        .distinct()
-        .orderBy(ticket, "text")
-        .limit(max_documents)
-        .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("n_bytes") <= max_bytes)
-    )
-
-    def fit(examples: pa.Table) -> pa.Table:
-        model = WindowClassifier(seed)
-        examples = examples.sort_by([("n_bytes", "ascending"), ("doc_id", "ascending")])
-        model.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), epochs)
-        return pa.table({"model": [model.to_bytes()]})
-
-    trained = sample.groupBy().applyInArrow(fit, "model binary").collect()
-    return WindowClassifier.from_bytes(trained[0].model) if trained else WindowClassifier(seed)
+    model = WindowClassifier(seed)
+    with short_lived_shuffles(documents.sparkSession):
+        examples, measured = materialize_and_measure(
+            lookup_join(documents.select("doc_id", "text"), verdicts, ["doc_id"]).distinct(),
+            n_texts=F.count("*"),
+            n_bytes=F.sum(F.octet_length("text")),
+        )
+        if not measured["n_bytes"]:
+            return model
+        n_blocks = math.ceil(max(measured["n_texts"] / block_documents, measured["n_bytes"] / block_bytes))
+        blocks = (
+            examples.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id"))
+            .withColumn("block", F.pmod(F.xxhash64("ticket", "text"), n_blocks).cast("int"))
+            .repartitionById(n_blocks, "block")
+            .groupBy("block")
+        )
+        # A single block has nothing to be averaged with, so it goes through all epochs without a stop.
+        for stretch in [range(epochs)] if n_blocks == 1 else [[epoch] for epoch in range(epochs)]:
+            model.parameters = _train_copies(blocks, model.parameters, stretch, epochs, seed)
+    return model
 
 
 def toxicity_scores(documents: DataFrame, model: WindowClassifier, toxic_from: float = TOXIC_FROM) -> DataFrame:
@@ -66,6 +72,31 @@ def drop_toxic(documents: DataFrame, model: WindowClassifier, toxic_from: float
     return documents.where(_score("text", model) < toxic_from)
 
 
+def _train_copies(
+    blocks: GroupedData, parameters: np.ndarray, stretch: Sequence[int], epochs: int, seed: int
+) -> np.ndarray:
+    """The mean of what ``parameters`` become in each block during a ``stretch`` of the epochs.
+
+    A row is averaged over the blocks that changed it, so a rare word is not watered down by those that lack it.
+    """
+    columns = [f"x{place}" for place in range(parameters.shape[1])]
+
+    def train(examples: pa.Table) -> pa.Table:
+        model = WindowClassifier(seed, stream=examples["block"][0].as_py() * epochs + min(stretch, default=0))
+        model.parameters = parameters
+        examples = examples.sort_by([("ticket", "ascending"), ("text", "ascending")])
+        model.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), epochs, only=stretch)
+        trained = model.parameters
+        changed = np.flatnonzero((trained != parameters).any(axis=1))
+        return pa.table([changed, *trained[changed].T], ["row", *columns])
+
+    copies = blocks.applyInArrow(train, ", ".join(["row long", *(f"{name} float" for name in columns)]))
+    means = copies.groupBy("row").agg(*(F.avg(name).cast("float").alias(name) for name in columns)).toArrow()
+    averaged = parameters.copy()
+    averaged[means["row"].to_numpy()] = np.column_stack([means[name].to_numpy() for name in columns])
+    return averaged
+
+
 def _score(text: str, model: WindowClassifier) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

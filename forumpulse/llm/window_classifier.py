@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -96,11 +97,12 @@ class Windows:
 
 
 class WindowClassifier:
-    """An untrained model; ``fit`` trains it."""
+    """An untrained model; ``fit`` trains it. Those of one ``seed`` start alike, and each ``stream`` draws anew."""
 
-    def __init__(self, seed: int = 0) -> None:
-        self._rng = np.random.default_rng(seed)
-        self._weights = initial_weights(2 * _VECTOR_SIZE, _UNITS, self._rng)
+    def __init__(self, seed: int = 0, stream: int = 0) -> None:
+        rng = np.random.default_rng(seed)
+        self._weights = initial_weights(2 * _VECTOR_SIZE, _UNITS, rng)
+        self._rng = np.random.Generator(rng.bit_generator.jumped(stream))
         self._weights["output_bias"][:] = _LOGIT_WITHOUT_EVIDENCE
         self._word_vectors = np.zeros((_VECTOR_SIZE, 1 << _WORD_BITS), np.float32)
         self._gram_vectors = np.zeros((_VECTOR_SIZE, 1 << _GRAM_BITS), np.float32)
@@ -118,6 +120,19 @@ class WindowClassifier:
         np.savez(saved, words=self._word_vectors, grams=self._gram_vectors, **self._weights)
         return saved.getvalue()
 
+    @property
+    def parameters(self) -> np.ndarray:
+        """All that the model has learned, as one matrix: a row for each vector, and then the network's weights."""
+        network = np.concatenate([values.ravel() for values in self._weights.values()])
+        network = np.pad(network, (0, -len(network) % _VECTOR_SIZE)).reshape(-1, _VECTOR_SIZE)
+        return np.concatenate([self._word_vectors.T, self._gram_vectors.T, network])
+
+    @parameters.setter
+    def parameters(self, matrix: np.ndarray) -> None:
+        arrays = [self._word_vectors.T, self._gram_vectors.T, *self._weights.values()]
+        for values, cells in zip(arrays, np.split(matrix.ravel(), np.cumsum([values.size for values in arrays]))):
+            values[:] = cells.reshape(values.shape)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability among the windows of each text; 0 for a text that is null or has no words."""
         scores = np.zeros(len(texts))
@@ -126,15 +141,15 @@ class WindowClassifier:
             np.maximum.at(scores[rows], windows.owners, sigmoid(self._logits(windows)))
         return scores
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int) -> None:
+    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int, only: Sequence[int] | None = None) -> None:
         """Learn from labels of whole texts, which do not say which window earned them.
 
         At first, random windows take their text's label. In the last epoch, each text is stood for by the
         windows that score highest: the few likeliest causes of a 1, and the hardest cases of a 0, of which
-        a longer text gives more.
+        a longer text gives more. ``only`` names the epochs to run now, if other calls run the rest.
         """
         optimizer = _Adam(self._weights)
-        for epoch in range(epochs):
+        for epoch in range(epochs) if only is None else only:
             examples, targets = self._examples(texts, labels, at_random=epoch < epochs - 1)
             n_passes = math.ceil(_MIN_UPDATES_PER_EPOCH * _WINDOWS_PER_UPDATE / max(len(targets), 1))
             order = self._rng.permutation(np.tile(np.arange(len(targets)), n_passes))

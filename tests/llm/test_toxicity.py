@@ -65,6 +65,17 @@ def test_unseen_texts_are_classified(spark, model):
     assert np.mean([verdict == labels[doc_id] for doc_id, verdict in predicted]) >= 0.98
 
 
+@pytest.mark.parametrize("block_size", [{"block_documents": 130}, {"block_bytes": 150_000}])
+def test_a_model_averaged_over_blocks_classifies_unseen_texts_however_its_input_is_split(spark, block_size):
+    texts, labels = zip(*labelled_texts("training", 500))
+    corpus = documents(spark, [*ODD_TEXTS, *enumerate(texts, 100)])
+    given = frame(spark, "doc_id long, toxic int", [*((doc_id, 0) for doc_id, _ in ODD_TEXTS), *enumerate(labels, 100)])
+    model, again = (train_toxicity(rows, given, **block_size) for rows in (corpus, corpus.union(corpus).repartition(5)))
+    assert np.allclose(model.parameters, again.parameters)
+    texts, labels = zip(*labelled_texts("unseen", 400))
+    assert np.mean((model.scores(pa.array(texts)) >= 0.3) == labels) >= 0.98
+
+
 def test_unseen_forms_are_found_at_the_very_end_of_a_long_text(model):
     clean = prose("harmless", 30_000)
     assert (model.scores(pa.array([clean, f"{clean} ZWOXHOPS, ba zwoxfully!"])) >= 0.3).tolist() == [False, True]

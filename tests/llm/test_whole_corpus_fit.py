@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import random
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from forumpulse.llm import decontamination
 from forumpulse.llm.latent_space import gram_product
-from tests.llm.support import documents, prose
+from forumpulse.llm.queries import HELD_OUT_FOLD, TOXICITY_FOLDS
+from tests.llm.support import documents, prose, write_corpus
+from tests.llm.test_toxicity import labelled_texts
 from tests.support import frame, tuples
 
 ITEM = prose("item", 40)
@@ -43,3 +48,15 @@ def test_the_pipeline_stage_is_fitted_to_every_document(spark, corpus, fitted_co
     kept = corpus_pipeline.remove_benchmark_leaks(spark, corpus, str(tmp_path))
     assert tuples(kept.select("doc_id")) == [(number,) for number in range(1, N_DOCUMENTS)]
     assert fitted_counts == {N_DOCUMENTS}
+
+
+def test_the_toxicity_stage_learns_from_every_labelled_document(spark, new_folder):
+    """There are more texts than one task takes. Each of 30 made-up insults is in only one of them."""
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("cfjpqvy", k=9)) for _ in range(30)]
+    labelled = [*labelled_texts("many", 12_000), *((f"{insult} " * 900, 1) for insult in insults)]
+    ids = (n for n in range(2 * len(labelled)) if zlib.crc32(str(n).encode()) % TOXICITY_FOLDS != HELD_OUT_FOLD)
+    rows = [(doc_id, text, toxic) for doc_id, (text, toxic) in zip(ids, labelled)]
+    folder = write_corpus(new_folder(), labels=[{"doc_id": doc_id, "toxic": toxic} for doc_id, _, toxic in rows])
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, [row[:2] for row in rows]), folder)
+    assert set(tuples(kept.select("doc_id"))) == {(doc_id,) for doc_id, _, toxic in rows if not toxic}
